@@ -1,0 +1,128 @@
+"""Choosing the parameters to try next.
+
+The first candidates of a search are uniform draws. Later ones follow the Parzen-estimator form of
+Bayesian optimisation (Bergstra et al., 2011): trials are divided into the best quarter and the
+rest, and expected improvement is highest where the best are dense and the rest are sparse. Spark
+counts the trials per cell of each parameter's range, so any amount of history is reduced to a few
+hundred numbers, and then ranks every point of the resulting grid.
+"""
+
+import math
+import random
+from collections import defaultdict
+from functools import reduce
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from hangarcast.functions.numeric import unit_hash
+from hangarcast.ml.families import FAMILIES, Family, Parameter, Params
+from hangarcast.tracking.run_reports import usable_trials
+
+BEST_SHARE = 0.25
+CONTINUOUS_CELLS = 32
+
+# How far a search strays from the most promising point: 0 never, 1 in proportion to the density ratio.
+EXPLORATION = 0.5
+
+
+def uniform_candidates(family: Family, count: int, salt: str) -> list[Params]:
+    """Different uniform draws from the search ranges, with whole-number parameters truncated."""
+    generator = random.Random(f"{family.name}:{salt}")
+    drawn: list[Params] = []
+    while len(drawn) < min(count, math.prod(map(_cell_count, family.parameters))):
+        params = {parameter.name: parameter.draw(generator) for parameter in family.parameters}
+        if params not in drawn:
+            drawn.append(params)
+    return drawn
+
+
+def guided_candidates(trials: DataFrame, count: int, salt: str) -> dict[str, list[Params]]:
+    """Up to `count` points per family that `trials` haven't covered, drawn with a bias to the promising."""
+    noise = -F.log(-F.log(unit_hash("family", "point", salt=salt)))
+    untried = promise_grid(trials).where(F.col("times_tried") == 0)
+    chosen = best_points(untried, F.col("promise") + EXPLORATION * noise, count).collect()
+    chosen.sort(key=lambda row: row.place)
+    return {name: [row.params for row in chosen if row.family == name] for name in FAMILIES}
+
+
+def best_points(grid: DataFrame, merit: Column, count: int) -> DataFrame:
+    """The `count` points of each family with the highest `merit`, numbered by `place`."""
+    by_merit = Window.partitionBy("family").orderBy(merit.desc(), "point")
+    return grid.withColumn("place", F.row_number().over(by_merit)).where(F.col("place") <= count)
+
+
+def promise_grid(trials: DataFrame) -> DataFrame:
+    """Every grid `point` of every family: its `params`, `times_tried` and `promise`, the log density ratio."""
+    placed = trials.where(F.col("family").isin(*FAMILIES)).withColumn("point", _point_of_trial())
+    counts = _count_by_cell(usable_trials(placed))
+    grids = [_family_grid(trials, family, counts) for family in FAMILIES.values()]
+    tried = placed.groupBy("family", "point").agg(F.count("*").alias("times_tried"))
+    return (
+        reduce(lambda a, b: a.unionByName(b), grids)
+        .join(tried, ["family", "point"], "left")
+        .fillna(0, ["times_tried"])
+    )
+
+
+def _cell_count(parameter: Parameter) -> int:
+    return parameter.high - parameter.low if parameter.whole else CONTINUOUS_CELLS
+
+
+def _cell_width(parameter: Parameter) -> float:
+    return (parameter.high - parameter.low) / _cell_count(parameter)
+
+
+def _point_of_trial() -> Column:
+    """The cell of each of the family's parameters; null for one that is absent or out of range."""
+
+    def cell(parameter: Parameter) -> Column:
+        value = F.col("params")[parameter.name]
+        in_range = (value >= parameter.low) & (value < parameter.high)
+        return F.when(in_range, F.floor((value - parameter.low) / _cell_width(parameter)).cast("int"))
+
+    return F.coalesce(
+        *(F.when(F.col("family") == f.name, F.array(*map(cell, f.parameters))) for f in FAMILIES.values())
+    )
+
+
+def _count_by_cell(usable: DataFrame) -> dict[tuple[str, int, bool], dict[int, int]]:
+    """Trials per cell, by family, parameter number and whether they are among the family's best."""
+    bars = usable.groupBy("family").agg(F.percentile_approx("area_under_pr", 1 - BEST_SHARE).alias("bar"))
+    # The broadcast side has one row per family in FAMILIES.
+    cells = (
+        usable.join(F.broadcast(bars), "family")
+        .select("family", (F.col("area_under_pr") >= F.col("bar")).alias("is_best"), F.posexplode("point"))
+        .where(F.col("col").isNotNull())
+    )
+    counts = defaultdict(dict)
+    for family, number, is_best, cell, count in cells.groupBy("family", "pos", "is_best", "col").count().collect():
+        counts[family, number, is_best][cell] = count
+    return counts
+
+
+def _density(counts: dict[int, int], cells: int) -> np.ndarray:
+    """Gaussian smoothing of the counts, plus one trial's worth of uniform prior."""
+    observed = np.array([counts.get(cell, 0) for cell in range(cells)])
+    bandwidth = cells / 4 * max(observed.sum(), 1) ** -0.2
+    kernel = np.exp(-0.5 * (np.subtract.outer(np.arange(cells), np.arange(cells)) / bandwidth) ** 2)
+    return (kernel / kernel.sum(axis=0) @ observed + 1 / cells) / (observed.sum() + 1)
+
+
+def _family_grid(trials: DataFrame, family: Family, counts: dict[tuple[str, int, bool], dict[int, int]]) -> DataFrame:
+    grid, cells, params, promise = trials.sparkSession.range(0, 1, 1, 1), [], [], F.lit(0.0)
+    for number, parameter in enumerate(family.parameters):
+        best, rest = (_density(counts[family.name, number, side], _cell_count(parameter)) for side in (True, False))
+        cell, ratio = f"cell_{number}", f"log_ratio_{number}"
+        grid = grid.select("*", F.posexplode(F.lit(np.log(best / rest))).alias(cell, ratio))
+        middle = 0.0 if parameter.whole else 0.5
+        params += [F.lit(parameter.name), parameter.low + (F.col(cell) + middle) * _cell_width(parameter)]
+        cells.append(cell)
+        promise += F.col(ratio)
+    return grid.select(
+        F.lit(family.name).alias("family"),
+        F.array(*cells).alias("point"),
+        F.create_map(*params).alias("params"),
+        promise.alias("promise"),
+    )

@@ -1,0 +1,111 @@
+"""Complete training batches: from a matrix to recorded runs and saved models.
+
+Models are saved before their runs are recorded and registered afterwards. Whenever a batch stops,
+no run points to a model that isn't there, and no version to a model that was never measured.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hangarcast.domain import DEFAULT_SEED
+from hangarcast.ml.families import RANDOM_FOREST
+from hangarcast.ml.fitting import Areas, fit, measure, with_score
+from hangarcast.ml.scoring import classify
+from hangarcast.ml.training import Refit, TrainingSets, refit, tune
+from hangarcast.parallel import run_concurrently
+from hangarcast.tracking.history import Batch
+from hangarcast.tracking.run_reports import FINAL, REFITS_RUN, WINNER_RUN
+from hangarcast.tracking.store import ModelStore
+
+# Scores are rounded before models are compared, so that rounding noise can't split a tie.
+SCORE_DECIMALS = 9
+
+
+def save_and_record(store: ModelStore, refits: list[Refit]) -> None:
+    store.registry.save(*((fitted.run, fitted.pipeline) for fitted in refits))
+    store.history.record(*(fitted.run for fitted in refits))
+
+
+def train_every_family(sets: TrainingSets, store: ModelStore, batch: Batch, trials: int) -> None:
+    """Tune each family, refit it with its best parameters, and save and record the result."""
+    tune(sets, batch, trials)
+    save_and_record(store, refit(sets, batch, batch.best_params()))
+
+
+def register_and_tag(store: ModelStore, batch: Batch) -> None:
+    """Register the batch's refits and tag the best run of all time. Doing so again changes nothing."""
+    run_concurrently(store.spark, lambda: store.registry.register(batch.refits()), store.history.retag)
+
+
+def train_and_publish(sets: TrainingSets, store: ModelStore, batch: Batch, trials: int) -> str:
+    """Tune and refit every family, and save only the best, under a run of its own. Returns its family."""
+    tune(sets, batch, trials)
+    parent = batch.new_run(FINAL, REFITS_RUN).finished()
+    refits = refit(sets, batch, batch.best_params(), parent.run_id)
+    best, pipeline = max(refits, key=lambda fitted: _or_lowest(fitted.run.area_under_pr))
+    winner = batch.new_run(FINAL, WINNER_RUN, best.family, best.params).finished(best.area_under_pr)
+    store.registry.save((winner, pipeline))
+    # In the history only refits have a family, so that the winner isn't counted as a fourth.
+    store.history.record(parent, *(fitted.run for fitted in refits), winner.without_family())
+    return best.family
+
+
+def _or_lowest(area: float | None) -> float:
+    return float("-inf") if area is None else area
+
+
+class Contest(NamedTuple):
+    champion_run_id: str | None
+    train_rows: int
+    holdout_rows: int
+    champion_pr: float | None
+    challenger_pr: float | None
+    challenger_roc: float | None
+    promoted: bool
+
+
+CONTEST_SCHEMA = """
+    champion_run_id string, train_rows bigint, holdout_rows bigint,
+    champion_pr double, challenger_pr double, challenger_roc double, promoted boolean
+"""
+
+
+def challenge_champion(
+    rows: DataFrame, store: ModelStore, holdout_days: int, horizon_days: int, seed: int = DEFAULT_SEED
+) -> Contest:
+    """Fit a forest and register it if it beats the best saved model on the last `holdout_days` of `rows`.
+
+    Training stops one horizon short of the holdout, so no training label has seen the holdout's events.
+    """
+    latest = rows.agg(F.max("timeid")).first()[0]
+    age = F.datediff(F.lit(latest), "timeid")
+    in_holdout, in_training = age < holdout_days, age >= holdout_days + horizon_days
+    train_rows, holdout_rows = rows.agg(F.count_if(in_training), F.count_if(in_holdout)).first()
+    holdout = rows.where(in_holdout)
+
+    def measure_rounded(scored: DataFrame) -> Areas:
+        return measure(scored.withColumn("score", F.round("score", SCORE_DECIMALS)))
+
+    def defend() -> tuple[str | None, Areas]:
+        model = store.best_model()
+        return (None, Areas()) if model is None else (model.run_id, measure_rounded(classify(holdout, model)))
+
+    def challenge() -> Refit:
+        run = Batch(store.history).new_run(FINAL, RANDOM_FOREST.name, RANDOM_FOREST.name, RANDOM_FOREST.defaults)
+        if train_rows == 0:
+            return Refit(run.failed(), None)
+        model = fit(RANDOM_FOREST, rows.where(in_training), seed=seed)
+        return Refit(run.finished(*measure_rounded(with_score(model, holdout))), model)
+
+    (champion_run_id, (champion_pr, _)), (run, pipeline) = run_concurrently(rows.sparkSession, defend, challenge)
+    promoted = None not in (champion_pr, run.area_under_pr) and run.area_under_pr > champion_pr
+    if promoted:
+        save_and_record(store, [Refit(run, pipeline)])
+        store.registry.register(store.history.read(FINAL).where(F.col("run_id") == run.run_id))
+    else:
+        store.history.record(run)
+    return Contest(
+        champion_run_id, train_rows, holdout_rows, champion_pr, run.area_under_pr, run.area_under_roc, promoted
+    )
