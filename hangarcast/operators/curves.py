@@ -7,7 +7,8 @@ the precision of its first point. An area that the labels leave undefined is nul
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hangarcast.functions.numeric import is_alert
@@ -45,16 +46,8 @@ def binned_curve_points(scored: DataFrame, by: Sequence[str], bins: int) -> Data
     A model with hardly more distinct scores than `bins` keeps them all. `score` only orders the bins.
     """
     scored = checkpointed(scored.select(*by, "score", "label"))
-    steps = max(bins // 4, 1)
-    shares = [step / steps for step in range(1, steps + 1)]
-    quantiles = [
-        F.coalesce(F.percentile_approx(score, shares, 10 * bins), F.array().cast("array<double>"))
-        for score in (F.col("score"), F.when(F.col("label") == 1, F.col("score")))
-    ]
-    has_many_scores = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("score"), 14)) > 1.2 * bins
-    cuts = scored.groupBy(*by).agg(F.when(has_many_scores, F.sort_array(F.array_union(*quantiles))).alias("cuts"))
-
-    located = _count_cuts_below(lookup(scored, cuts, by), most_cuts=2 * steps)
+    most_cuts = max(bins * 6 // 10, 2)
+    located = _count_cuts_below(lookup(scored, _score_cuts(scored, by, most_cuts), by), most_cuts)
     bin_number = 2 * F.col("cuts_below") + F.get("cuts", "cuts_below").eqNullSafe(F.col("score")).cast("int")
     binned = located.withColumn("score", F.when(F.isnull("cuts"), F.col("score")).otherwise(bin_number))
 
@@ -65,6 +58,25 @@ def binned_curve_points(scored: DataFrame, by: Sequence[str], bins: int) -> Data
     return _with_alert_counts(_count_labels(binned, by).withColumns(totals))
 
 
+def _score_cuts(scored: DataFrame, by: Sequence[str], most_cuts: int) -> DataFrame:
+    """Each model's sorted `cuts`; null if it has no more distinct scores than cutting would give bins."""
+    steps = 2 * most_cuts
+    shares = F.lit(np.arange(1, steps + 1) / steps)
+    sketches = scored.groupBy(*by).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("score"), 14)).alias("distinct_scores"),
+        F.percentile_approx("score", shares, 10 * steps).alias("of_all"),
+        F.percentile_approx(F.when(F.col("label") == 1, F.col("score")), shares, 10 * steps).alias("of_positives"),
+    )
+
+    def every(stride: int) -> Column:
+        both = (F.col("of_all"), F.coalesce("of_positives", "of_all"))
+        return F.array_union(*(F.filter(scores, lambda _, index: (index + 1) % stride == 0) for scores in both))
+
+    # Quantiles coincide where scores are tied. The room that this leaves goes to a finer choice of them.
+    finest = F.coalesce(*(F.when(F.size(every(stride)) <= most_cuts, every(stride)) for stride in (1, 2, 3, 4)))
+    return sketches.select(*by, F.when(F.col("distinct_scores") > steps, F.sort_array(finest)).alias("cuts"))
+
+
 def _count_cuts_below(rows: DataFrame, most_cuts: int) -> DataFrame:
     """Add `cuts_below`, by a binary search of the sorted `cuts` for `score` that stays in generated code."""
     below = F.col("cuts_below")

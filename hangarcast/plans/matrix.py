@@ -1,6 +1,6 @@
 """Building the labelled aircraft-day matrix and keeping it up to date."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +70,7 @@ def matrix_monthly_backfill(
     data_dir: str,
     output: str | None = None,
     target: Target = DEFAULT_TARGET,
-    rebuild: Iterable[date] = (),
+    rebuild: Sequence[date] = (),
 ) -> DataFrame:
     """Build the stored matrix's missing months, and report the size and label balance of every month."""
     sources = FleetTables(spark, data_dir).matrix_sources

@@ -85,7 +85,9 @@ def conform(rows: DataFrame, schema: T.StructType, columns: Sequence[str], sourc
             problems.append(f"{name} is {found[name].simpleString()}, expected {declared.simpleString()}")
     if problems:
         raise SchemaError(f"{source}: " + "; ".join(problems))
-    return rows.select(*(F.col(name).cast(schema[name].dataType).alias(name) for name in columns))
+    # Even a cast to the same type keeps filters on a VARCHAR column from reaching the database.
+    casts = {name: F.col(name).cast(schema[name].dataType) for name in columns if found[name] != schema[name].dataType}
+    return rows.select(*(casts.get(name, F.col(name)).alias(name) for name in columns))
 
 
 def _converts_safely(found: T.DataType, declared: T.DataType) -> bool:

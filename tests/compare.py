@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's and with each other."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -62,3 +64,10 @@ def roc_area(scores, labels) -> float:
     negatives, positives = np.sort(scores[labels == 0]), scores[labels == 1]
     beaten = np.searchsorted(negatives, positives, "left") + np.searchsorted(negatives, positives, "right")
     return beaten.sum() / 2 / len(positives) / len(negatives)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan; once the rows have been computed, as adaptive execution left it."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
