@@ -11,7 +11,7 @@ from hangarcast.operators.sensor_days import add_totals, daily_totals
 from hangarcast.parallel import run_concurrently
 from hangarcast.sources.periods import Period
 from hangarcast.sources.stored_table import StoredTable
-from hangarcast.sources.workspace import checkpointed
+from hangarcast.sources.workspace import checkpointed, staged
 
 FILE_DAY = (*KEY, "file_name")
 
@@ -42,26 +42,35 @@ class DailyMeanStore:
 
         Returns each aircraft-day that gained or lost a reading, with its count and mean before and after.
         """
-        added = checkpointed(daily_totals(delivered, FILE_DAY))
-        names = added.select("file_name", F.lit("withdrawn").alias("change")).distinct()
-        withdrawn = lookup(self.shares.read(), names, ["file_name"], "left_semi")
-        touched = self.shares.partitions_of(withdrawn.unionByName(added))
-
-        stored = lookup(self.shares.read(touched), names, ["file_name"], "left").fillna("none", ["change"])
-        shares = checkpointed(stored.unionByName(added.withColumn("change", F.lit("added"))))
-        days = _before_and_after(shares)
+        added = staged(daily_totals(delivered, FILE_DAY), "added-shares")
+        withdrawn = staged(lookup(self.shares.read(), added, ["file_name"], "left_semi"), "withdrawn-shares")
+        shrinking = self.shares.partitions_of(withdrawn)
+        touched = shrinking | self.shares.partitions_of(added)
+
+        def kept(partitions: set[str]) -> DataFrame:
+            return lookup(self.shares.read(partitions), withdrawn, ["file_name"], "left_anti")
+
+        days = checkpointed(_before_and_after(kept(touched), withdrawn, added))
         self.means.replace(days.where(F.col("readings") > 0).select(*KEY, "readings", "sensor_avg"), touched)
-        self.shares.replace(shares.where(F.col("change") != "withdrawn").select(*added.columns), touched)
+        self.shares.replace(added.unionByName(kept(shrinking)), shrinking)
         return days.where("is_changed").drop("is_changed")
 
 
-def _before_and_after(shares: DataFrame) -> DataFrame:
-    columns = []
-    for suffix, left_out in (("_before", "added"), ("", "withdrawn")):
+def _before_and_after(kept: DataFrame, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
+    def counted(shares: DataFrame, before: bool, after: bool) -> DataFrame:
+        return shares.withColumns({"counts_before": F.lit(before), "counts": F.lit(after)})
+
+    columns = [F.bool_or(F.col("counts_before") != F.col("counts")).alias("is_changed")]
+    for suffix in ("_before", ""):
         readings, value_sum, value_count = (
-            F.sum(F.when(F.col("change") != left_out, F.col(name)))
-            for name in ("readings", "value_sum", "value_count")
+            F.sum(F.when(F.col(f"counts{suffix}"), F.col(name))) for name in ("readings", "value_sum", "value_count")
         )
         columns.append(F.zeroifnull(readings).alias(f"readings{suffix}"))
         columns.append(F.try_divide(value_sum, value_count).alias(f"sensor_avg{suffix}"))
-    return shares.groupBy(*KEY).agg(*columns, F.bool_or(F.col("change") != "none").alias("is_changed"))
+    return (
+        counted(kept, before=True, after=True)
+        .unionByName(counted(withdrawn, before=True, after=False))
+        .unionByName(counted(added, before=False, after=True))
+        .groupBy(*KEY)
+        .agg(*columns)
+    )

@@ -10,10 +10,11 @@ hundred numbers, and then ranks every point of the resulting grid.
 import math
 import random
 from collections import defaultdict
+from collections.abc import Mapping
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hangarcast.functions.numeric import unit_hash
@@ -26,6 +27,9 @@ CONTINUOUS_CELLS = 32
 # How far a search strays from the most promising point: 0 never, 1 in proportion to the density ratio.
 EXPLORATION = 0.5
 
+# Trials per cell, by family, parameter number and whether they are among the family's best.
+CellCounts = dict[tuple[str, int, bool], dict[int, int]]
+
 
 def uniform_candidates(family: Family, count: int, salt: str) -> list[Params]:
     """Different uniform draws from the search ranges, with whole-number parameters truncated."""
@@ -38,13 +42,15 @@ def uniform_candidates(family: Family, count: int, salt: str) -> list[Params]:
     return drawn
 
 
-def guided_candidates(trials: DataFrame, count: int, salt: str) -> dict[str, list[Params]]:
+def guided_candidates(
+    trials: DataFrame, count: int, salt: str, families: Mapping[str, Family] = FAMILIES
+) -> dict[str, list[Params]]:
     """Up to `count` points per family that `trials` haven't covered, drawn with a bias to the promising."""
     noise = -F.log(-F.log(unit_hash("family", "point", salt=salt)))
-    untried = promise_grid(trials).where(F.col("times_tried") == 0)
+    untried = promise_grid(trials, families).where(F.col("times_tried") == 0)
     chosen = best_points(untried, F.col("promise") + EXPLORATION * noise, count).collect()
     chosen.sort(key=lambda row: row.place)
-    return {name: [row.params for row in chosen if row.family == name] for name in FAMILIES}
+    return {name: [row.params for row in chosen if row.family == name] for name in families}
 
 
 def best_points(grid: DataFrame, merit: Column, count: int) -> DataFrame:
@@ -53,11 +59,11 @@ def best_points(grid: DataFrame, merit: Column, count: int) -> DataFrame:
     return grid.withColumn("place", F.row_number().over(by_merit)).where(F.col("place") <= count)
 
 
-def promise_grid(trials: DataFrame) -> DataFrame:
+def promise_grid(trials: DataFrame, families: Mapping[str, Family] = FAMILIES) -> DataFrame:
     """Every grid `point` of every family: its `params`, `times_tried` and `promise`, the log density ratio."""
-    placed = trials.where(F.col("family").isin(*FAMILIES)).withColumn("point", _point_of_trial())
+    placed = trials.where(F.col("family").isin(*families)).withColumn("point", _point_of_trial(families))
     counts = _count_by_cell(usable_trials(placed))
-    grids = [_family_grid(trials, family, counts) for family in FAMILIES.values()]
+    grids = [_family_grid(trials.sparkSession, family, counts) for family in families.values()]
     tried = placed.groupBy("family", "point").agg(F.count("*").alias("times_tried"))
     return (
         reduce(lambda a, b: a.unionByName(b), grids)
@@ -74,7 +80,7 @@ def _cell_width(parameter: Parameter) -> float:
     return (parameter.high - parameter.low) / _cell_count(parameter)
 
 
-def _point_of_trial() -> Column:
+def _point_of_trial(families: Mapping[str, Family]) -> Column:
     """The cell of each of the family's parameters; null for one that is absent or out of range."""
 
     def cell(parameter: Parameter) -> Column:
@@ -83,14 +89,13 @@ def _point_of_trial() -> Column:
         return F.when(in_range, F.floor((value - parameter.low) / _cell_width(parameter)).cast("int"))
 
     return F.coalesce(
-        *(F.when(F.col("family") == f.name, F.array(*map(cell, f.parameters))) for f in FAMILIES.values())
+        *(F.when(F.col("family") == f.name, F.array(*map(cell, f.parameters))) for f in families.values())
     )
 
 
-def _count_by_cell(usable: DataFrame) -> dict[tuple[str, int, bool], dict[int, int]]:
-    """Trials per cell, by family, parameter number and whether they are among the family's best."""
+def _count_by_cell(usable: DataFrame) -> CellCounts:
     bars = usable.groupBy("family").agg(F.percentile_approx("area_under_pr", 1 - BEST_SHARE).alias("bar"))
-    # The broadcast side has one row per family in FAMILIES.
+    # The broadcast side has one row per family that is searched.
     cells = (
         usable.join(F.broadcast(bars), "family")
         .select("family", (F.col("area_under_pr") >= F.col("bar")).alias("is_best"), F.posexplode("point"))
@@ -110,8 +115,8 @@ def _density(counts: dict[int, int], cells: int) -> np.ndarray:
     return (kernel / kernel.sum(axis=0) @ observed + 1 / cells) / (observed.sum() + 1)
 
 
-def _family_grid(trials: DataFrame, family: Family, counts: dict[tuple[str, int, bool], dict[int, int]]) -> DataFrame:
-    grid, cells, params, promise = trials.sparkSession.range(0, 1, 1, 1), [], [], F.lit(0.0)
+def _family_grid(spark: SparkSession, family: Family, counts: CellCounts) -> DataFrame:
+    grid, cells, params, promise = spark.range(0, 1, numPartitions=1), [], [], F.lit(0.0)
     for number, parameter in enumerate(family.parameters):
         best, rest = (_density(counts[family.name, number, side], _cell_count(parameter)) for side in (True, False))
         cell, ratio = f"cell_{number}", f"log_ratio_{number}"

@@ -40,18 +40,24 @@ PARAMETERS = (MAX_DEPTH, MAX_BINS, NUM_TREES, REG_PARAM, ELASTIC_NET, MAX_ITER)
 
 @dataclass(frozen=True)
 class Family:
-    """A kind of classifier, with what is tuned for it and the values used without tuning."""
+    """A kind of classifier, with what is tuned for it and the values used without tuning.
+
+    `rows_worth_a_task` is the least number of rows on which its work outweighs starting a task.
+    """
 
     name: str
     estimator: type[Estimator]
     parameters: tuple[Parameter, ...]
     defaults: Params
+    rows_worth_a_task: int = 5_000
 
     def classifier(self, params: Params, seed: int) -> Estimator:
         """The estimator for recorded `params`: absent or null ones take defaults, foreign ones are ignored."""
         given = {**self.defaults, **{name: value for name, value in params.items() if value is not None}}
         classifier = self.estimator(**{p.name: p.coerce(given[p.name]) for p in self.parameters})
-        return classifier.setSeed(seed) if classifier.hasParam("seed") else classifier
+        # Caching each row's node spares trees from being shipped and walked again at every level.
+        common = {"seed": seed, "cacheNodeIds": True}
+        return classifier.setParams(**{name: value for name, value in common.items() if classifier.hasParam(name)})
 
 
 DECISION_TREE = Family(
@@ -68,7 +74,8 @@ LOGISTIC_REGRESSION = Family(
     LogisticRegression,
     (REG_PARAM, ELASTIC_NET, MAX_ITER),
     {"regParam": 0.01, "elasticNetParam": 0.5, "maxIter": 24},
+    rows_worth_a_task=50_000,
 )
 
 # In the order in which they are recorded, which also settles ties between them.
-FAMILIES = {family.name: family for family in (DECISION_TREE, RANDOM_FOREST, LOGISTIC_REGRESSION)}
+FAMILIES: Mapping[str, Family] = {f.name: f for f in (DECISION_TREE, RANDOM_FOREST, LOGISTIC_REGRESSION)}

@@ -1,5 +1,6 @@
 """Fitting one MLlib pipeline, scoring rows with it and measuring the scores."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -12,16 +13,31 @@ from hangarcast.functions.numeric import is_alert
 from hangarcast.ml.families import Family, Params
 from hangarcast.ml.vectors import assembler
 from hangarcast.operators.curves import exact_areas
+from hangarcast.sources.workspace import checkpointed
 
 # Declaring both classes saves MLlib a pass to count them, and keeps a model binary if one is absent.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+# Fitting holds some hundred bytes per row in memory, far more than a row takes in a file.
+MOST_ROWS_PER_TASK = 1_000_000
+
 
 class Areas(NamedTuple):
     area_under_pr: float | None = None
     area_under_roc: float | None = None
 
 
+def spread_for_fitting(rows: DataFrame, rows_worth_a_task: int) -> DataFrame:
+    """Compute `rows` once, into partitions of equal size, for the many passes that fitting makes.
+
+    Every pass waits for its slowest task, and a join leaves all repeats of an aircraft-day together.
+    """
+    rows = checkpointed(rows)
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(count // rows_worth_a_task, cores), math.ceil(count / MOST_ROWS_PER_TASK))
+    return checkpointed(rows.repartition(tasks)) if tasks > 1 else rows
+
+
 def fit(family: Family, rows: DataFrame, params: Params | None = None, seed: int = DEFAULT_SEED) -> PipelineModel:
     """Fit the assembler and a classifier as one unit on complete, labelled rows."""
     label = F.col("label").cast("double").alias("label", metadata=BINARY_LABEL)

@@ -20,10 +20,12 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from hangarcast.domain import FEATURES
 from hangarcast.functions.numeric import logistic
+from hangarcast.ml.fitting import spread_for_fitting
 from hangarcast.sources.tables import local_rows
 
 WEIGHT_COLUMNS = ("intercept", *(f"w_{name}" for name in FEATURES))
 MODELS_PER_PASS = 256
+ROWS_WORTH_A_TASK = 10_000
 MAX_PASSES = 100
 STEP_TOLERANCE = 1e-7
 
@@ -48,9 +50,9 @@ def fit_logistic_models(rows: DataFrame, problems: DataFrame, models_per_pass: i
 
     A problem has the columns of `positive_totals`, `reg_param` and `elastic_net`; the penalty applies to
     standardised features, as in MLlib. The result keeps the problem's columns and adds `complete_rows`,
-    the minimal `objective` and the weights in the features' own units. `rows` is read once per pass.
+    the minimal `objective` and the weights in the features' own units.
     """
-    design = _Design(rows)
+    design = _Design(spread_for_fitting(rows.select(*FEATURES), ROWS_WORTH_A_TASK))
     solvable = problems.where(F.col("positives").between(1, design.count - 1))
     added = [StructField("complete_rows", LongType())]
     added += [StructField(name, DoubleType()) for name in ("objective", *WEIGHT_COLUMNS)]

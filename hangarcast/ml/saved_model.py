@@ -5,13 +5,18 @@ goes from node n to 2n if its feature is at most the threshold, else to 2n + 1.
 is the mean of the positive shares of the leaves reached.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+)
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +24,7 @@ from hangarcast.domain import FEATURES
 from hangarcast.functions.numeric import logistic
 from hangarcast.operators.matrix import is_complete
 from hangarcast.sources.schemas import TREE_NODE
+from hangarcast.sources.stored_table import read_table
 
 
 @dataclass(frozen=True)
@@ -49,6 +55,11 @@ class SavedModel:
         row = models.select(*cls.columns()).first()
         return None if row is None else cls.from_row(row)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SavedModel | None":
+        """Load the model of a stored table that holds at most one."""
+        return cls.first_of(read_table(spark, path))
+
     def score(self) -> Column:
         """The probability of label 1 for a row's features, null if any of them is."""
         features = [F.col(name).cast("double") for name in FEATURES]
@@ -58,7 +69,7 @@ class SavedModel:
         return F.when(is_complete(), _tree_scorer(self.nodes)(*features))
 
 
-def _tree_scorer(nodes: pd.DataFrame):
+def _tree_scorer(nodes: pd.DataFrame) -> Callable[..., Column]:
     """A pandas UDF that sends a whole batch of rows down each tree, one level per step.
 
     It holds nothing but arrays, so executors need no copy of this package to run it.
@@ -100,9 +111,11 @@ def export(spark: SparkSession, pipeline: PipelineModel, saved_at: str) -> dict[
     classifier = pipeline.stages[-1]
     if isinstance(classifier, LogisticRegressionModel):
         return {"weights": [classifier.intercept, *classifier.coefficients.toArray().tolist()], "nodes": []}
+    if not isinstance(classifier, (DecisionTreeClassificationModel, RandomForestClassificationModel)):
+        raise TypeError(f"a {type(classifier).__name__} can't be stated as weights or averaged trees")
 
     saved = spark.read.parquet(f"{saved_at}/stages/{len(pipeline.stages) - 1}_{classifier.uid}/data")
-    if "nodeData" in saved.columns:
+    if isinstance(classifier, RandomForestClassificationModel):
         saved = saved.select("treeID", "nodeData.*")
     else:
         saved = saved.withColumn("treeID", F.lit(0))

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from hangarcast.domain import DEFAULT_SEED
 from hangarcast.functions.calendar import month_of
 from hangarcast.ml.families import Family
-from hangarcast.ml.fitting import fit, with_score
+from hangarcast.ml.fitting import fit, spread_for_fitting, with_score
 from hangarcast.operators.splits import assign_folds
 from hangarcast.parallel import map_concurrently
 from hangarcast.sources.periods import Period, add_days
-from hangarcast.sources.workspace import staged
+from hangarcast.sources.workspace import checkpointed
 
 
 class _Holdout(NamedTuple):
@@ -38,7 +38,7 @@ def _score_holdouts(family: Family, holdouts: Sequence[_Holdout], seed: int) ->
 
 def cross_validate(rows: DataFrame, family: Family, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add `fold`, and `score` from a model fitted on the other folds; null if those lack a label."""
-    folded = staged(assign_folds(rows, folds, seed), "folds", "fold")
+    folded = spread_for_fitting(assign_folds(checkpointed(rows), folds, seed), family.rows_worth_a_task)
     present = folded.select("fold", "label").distinct().collect()
     holdouts = []
     for fold in range(1, folds + 1):
@@ -53,13 +53,9 @@ def walk_forward(rows: DataFrame, family: Family, horizon_days: int, seed: int =
 
     Months that have no such rows of both labels are left out.
     """
-    counts = (
-        rows.groupBy(
-            month_of("timeid").alias("month"), month_of(F.date_add("timeid", horizon_days)).alias("settled"), "label"
-        )
-        .agg(F.count("*").alias("rows"))
-        .collect()
-    )
+    rows = spread_for_fitting(rows, family.rows_worth_a_task)
+    months = month_of("timeid").alias("month"), month_of(F.date_add("timeid", horizon_days)).alias("settled")
+    counts = rows.groupBy(*months, "label").agg(F.count("*").alias("rows")).collect()
     holdouts = []
     for month in sorted({row.month for row in counts}):
         known = sum((Counter({row.label: row.rows}) for row in counts if row.settled < month), Counter())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hangarcast.functions.numeric import is_alert
 from hangarcast.operators.joins import lookup
 from hangarcast.operators.ordered import with_running_totals
-from hangarcast.sources.workspace import checkpointed
+from hangarcast.sources.workspace import staged
 
 
 def _count_labels(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -45,9 +45,10 @@ def binned_curve_points(scored: DataFrame, by: Sequence[str], bins: int) -> Data
     heavily tied score is never merged with its neighbours; what lies between two cuts is another.
     A model with hardly more distinct scores than `bins` keeps them all. `score` only orders the bins.
     """
-    scored = checkpointed(scored.select(*by, "score", "label"))
     most_cuts = max(bins * 6 // 10, 2)
-    located = _count_cuts_below(lookup(scored, _score_cuts(scored, by, most_cuts), by), most_cuts)
+    # Sketches depend on the order of rows, so the cuts are written once for all tasks and retries.
+    cuts = staged(_score_cuts(scored, by, most_cuts), "score-cuts")
+    located = _count_cuts_below(lookup(scored, cuts, by), most_cuts)
     bin_number = 2 * F.col("cuts_below") + F.get("cuts", "cuts_below").eqNullSafe(F.col("score")).cast("int")
     binned = located.withColumn("score", F.when(F.isnull("cuts"), F.col("score")).otherwise(bin_number))
 
@@ -64,8 +65,8 @@ def _score_cuts(scored: DataFrame, by: Sequence[str], most_cuts: int) -> DataFra
     shares = F.lit(np.arange(1, steps + 1) / steps)
     sketches = scored.groupBy(*by).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("score"), 14)).alias("distinct_scores"),
-        F.percentile_approx("score", shares, 10 * steps).alias("of_all"),
-        F.percentile_approx(F.when(F.col("label") == 1, F.col("score")), shares, 10 * steps).alias("of_positives"),
+        F.percentile_approx("score", shares, 2 * steps).alias("of_all"),
+        F.percentile_approx(F.when(F.col("label") == 1, F.col("score")), shares, 2 * steps).alias("of_positives"),
     )
 
     def every(stride: int) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hangarcast.domain import FEATURES
 from hangarcast.operators.matrix import is_complete
 from hangarcast.operators.ordered import with_running_totals
-from hangarcast.sources.workspace import checkpointed
+from hangarcast.sources.workspace import staged
 
 # Where drift bins are cut, in standard deviations from the old mean.
 DRIFT_CUTS = (-1.5, -1.0, -0.5, 0.0, 0.5, 1.0, 1.5)
@@ -74,23 +74,16 @@ def correlations(matrix: DataFrame) -> DataFrame:
 
 def drift(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Each feature's population stability index between two sets of feature rows."""
-    is_old, value = F.col("is_old"), F.col("value")
-    sides = old_rows.select(*FEATURES, F.lit(True).alias("is_old")).unionByName(
-        new_rows.select(*FEATURES, F.lit(False).alias("is_old"))
-    )
-    values = _feature_values(checkpointed(sides), "is_old").where(value.isNotNull())
-
-    # Clamping keeps the mean of a constant feature on that constant, whatever the rounding of its sum.
-    centre = F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
-    scale = values.where(is_old).groupBy("feature").agg(centre.alias("centre"), F.stddev(value).alias("spread"))
-    bin_number = sum((value > F.col("centre") + cut * F.col("spread")).cast("int") for cut in DRIFT_CUTS)
     bins = range(len(DRIFT_CUTS) + 1)
 
     def describe(side: str, on_side: Column) -> list[Column]:
+        def count(condition: Column) -> Column:
+            return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
         return [
-            F.count_if(on_side).alias(f"{side}_values"),
-            F.avg(F.when(on_side, value)).alias(f"{side}_mean"),
-            F.array(*(F.count_if(on_side & (F.col("bin") == number)) for number in bins)).alias(f"{side}_bins"),
+            count(on_side).alias(f"{side}_values"),
+            F.try_divide(F.sum(F.when(on_side, F.col("sum"))), count(on_side)).alias(f"{side}_mean"),
+            F.array(*(count(on_side & (F.col("bin") == number)) for number in bins)).alias(f"{side}_bins"),
         ]
 
     def bin_term(old_count: Column, new_count: Column) -> Column:
@@ -98,22 +91,32 @@ def drift(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
         new_share = (new_count + 1) / (F.col("new_values") + len(bins))
         return (new_share - old_share) * F.log(new_share / old_share)
 
-    # The broadcast side has one row per feature.
-    described = (
-        values.join(F.broadcast(scale), "feature", "left")
-        .withColumn("bin", bin_number)
-        .groupBy("feature")
-        .agg(*describe("old", is_old), *describe("new", ~is_old))
-    )
     index = F.aggregate(F.zip_with("old_bins", "new_bins", bin_term), F.lit(0.0), lambda a, b: a + b)
     every_feature = old_rows.sparkSession.range(1).select(F.explode(F.lit(list(FEATURES))).alias("feature"))
-    return every_feature.join(described, "feature", "left").select(
-        "feature",
-        F.zeroifnull("old_values").alias("old_values"),
-        F.zeroifnull("new_values").alias("new_values"),
-        "old_mean",
-        "new_mean",
-        F.when((F.col("old_values") > 1) & (F.col("new_values") > 0), index).alias("stability_index"),
+    return (
+        every_feature.unionByName(_drift_histogram(old_rows, new_rows), allowMissingColumns=True)
+        .groupBy("feature")
+        .agg(*describe("old", F.col("is_old")), *describe("new", ~F.col("is_old")))
+        .withColumn("stability_index", F.when((F.col("old_values") > 1) & (F.col("new_values") > 0), index))
+        .select("feature", "old_values", "new_values", "old_mean", "new_mean", "stability_index")
+    )
+
+
+def _drift_histogram(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The count and sum of values per feature, side and bin. A value on a cut goes to the bin below."""
+    old = old_rows.select(*FEATURES, F.lit(True).alias("is_old"))
+    new = new_rows.select(*FEATURES, F.lit(False).alias("is_old"))
+    value = F.col("value")
+    values = _feature_values(staged(old.unionByName(new), "drift-rows"), "is_old").where(value.isNotNull())
+
+    # Clamping keeps the mean of a constant feature on that constant, whatever the rounding of its sum.
+    centre = F.least(F.greatest(F.avg(value), F.min(value)), F.max(value)).alias("centre")
+    one_row_per_feature = values.where("is_old").groupBy("feature").agg(centre, F.stddev(value).alias("spread"))
+    bin_number = sum((value > F.col("centre") + cut * F.col("spread")).cast("int") for cut in DRIFT_CUTS)
+    return (
+        values.join(F.broadcast(one_row_per_feature), "feature", "left")
+        .groupBy("feature", "is_old", bin_number.alias("bin"))
+        .agg(F.count("*").alias("count"), F.sum(value).alias("sum"))
     )
 
 

@@ -1,6 +1,6 @@
 """How the sensor behaves: per flight, per month, against its own past and around interruptions."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from hangarcast.domain import KEY
@@ -8,6 +8,8 @@ from hangarcast.functions.calendar import day_of, month_of, seconds_between, wee
 from hangarcast.operators.events import spread_over_days
 from hangarcast.operators.sensor_days import daily_means, dated
 
+FLIGHT = ("aircraftid", "file_name")
+
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 # Quantile sketches are off by at most one part in this many, by rank.
@@ -17,44 +19,66 @@ QUANTILE_ACCURACY = 500
 DISTINCT_SKETCH_BITS = 14
 
 
+def _group_for_sorting(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group by `keys` behind their `digest`, for aggregates that Spark computes by sorting.
+
+    A sort compares eight bytes of the first key before it fetches whole rows. Those of an aircraft's
+    name are the same for all its readings; those of a digest settle nearly every comparison.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("digest"), *keys)
+
+
 def summarise_flights(readings: DataFrame) -> DataFrame:
     """One row per file: its counts, levels, extent in time and longest silence."""
-    flight = ("aircraftid", "file_name")
-    # A long recording is cut into clock hours that are reduced apart. Repeats collapse before the
-    # shuffle, so the times of one piece are bounded by the sensor's rate and not by the file's size.
-    hours = readings.groupBy(*flight, day_of("date"), F.hour("date")).agg(
-        F.count("*").alias("readings"),
-        F.count("value").alias("value_count"),
-        F.sum("value").alias("value_sum"),
-        F.min("value").alias("sensor_min"),
-        F.max("value").alias("sensor_max"),
-        F.sort_array(F.collect_set("date")).alias("times"),
-    )
     gaps_inside = F.transform("times", lambda time, index: seconds_between(F.get("times", index - 1), time))
-    previous_end = F.lag("last_reading").over(Window.partitionBy(*flight).orderBy("first_reading"))
+    days = _flight_days(readings).withColumns(
+        {"first": F.array_min("times"), "last": F.array_max("times"), "gap_inside": F.array_max(gaps_inside)}
+    )
+    previous_end = F.lag("last").over(Window.partitionBy(*FLIGHT).orderBy("first"))
     return (
-        hours.withColumns(
-            {
-                "first_reading": F.array_min("times"),
-                "last_reading": F.array_max("times"),
-                "gap_inside": F.array_max(gaps_inside),
-            }
-        )
-        .withColumn("gap_before", seconds_between(previous_end, F.col("first_reading")))
-        .groupBy(*flight)
+        days.withColumn("gap_before", seconds_between(previous_end, F.col("first")))
+        .groupBy(*FLIGHT)
         .agg(
             F.sum("readings").alias("readings"),
             (F.sum("readings") - F.sum("value_count")).alias("null_values"),
             F.try_divide(F.sum("value_sum"), F.sum("value_count")).alias("sensor_avg"),
             F.min("sensor_min").alias("sensor_min"),
             F.max("sensor_max").alias("sensor_max"),
-            F.min("first_reading").alias("first_reading"),
-            F.max("last_reading").alias("last_reading"),
+            F.min("first").alias("first_reading"),
+            F.max("last").alias("last_reading"),
             F.max(F.greatest("gap_inside", "gap_before")).alias("longest_gap_seconds"),
         )
     )
 
 
+def _flight_days(readings: DataFrame) -> DataFrame:
+    """Each file's totals per day, with the sorted `times` that decide its gaps in whole seconds.
+
+    Of the times inside one second only the first and the last can border on a gap, so the others are
+    dropped first. However large a file is, a day of it then keeps at most three times per second.
+    """
+    time = F.col("date")
+    since_midnight = time - day_of(time).cast("timestamp_ntz")
+    second = since_midnight.cast("bigint")
+    split_second = F.when(since_midnight != second.cast("interval second"), second)
+    placed = readings.withColumns({"day": day_of(time), "split_second": split_second})
+    whole_seconds = F.collect_set(F.when(F.isnull("split_second"), time))
+    pieces = _group_for_sorting(placed, *FLIGHT, "day", "split_second").agg(
+        F.count("*").alias("readings"),
+        F.count("value").alias("value_count"),
+        F.sum("value").alias("value_sum"),
+        F.min("value").alias("sensor_min"),
+        F.max("value").alias("sensor_max"),
+        F.concat(whole_seconds, F.array(F.min(time), F.max(time))).alias("times"),
+    )
+    return _group_for_sorting(pieces, *FLIGHT, "day").agg(
+        *(F.sum(name).alias(name) for name in ("readings", "value_count", "value_sum")),
+        F.min("sensor_min").alias("sensor_min"),
+        F.max("sensor_max").alias("sensor_max"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("times")))).alias("times"),
+    )
+
+
 def _daily_levels(readings: DataFrame) -> DataFrame:
     """The daily means of the days that have one."""
     return daily_means(readings.where(F.col("value").isNotNull())).drop("readings")
@@ -98,12 +122,12 @@ def level_around_events(
 def monthly_quantiles(readings: DataFrame) -> DataFrame:
     """Each aircraft's normal range per month, from sketches that merge across tasks."""
     sketch = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    measured = readings.where(F.isnotnull("date") & F.isnotnull("value")).withColumn("month_start", month_of("date"))
     return (
-        readings.where(F.isnotnull("date") & F.isnotnull("value"))
-        .groupBy("aircraftid", month_of("date").alias("month_start"))
+        _group_for_sorting(measured, "aircraftid", "month_start")
         .agg(F.count("*").alias("readings"), sketch.alias("quantiles"))
         .withColumns({name: F.col("quantiles")[index] for index, name in enumerate(QUANTILES)})
-        .drop("quantiles")
+        .drop("digest", "quantiles")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hangarcast.domain import DEFAULT_SEED, DEFAULT_TARGET, FEATURES, KEY, MATRIX_COLUMNS, Target
 from hangarcast.ml import validation, vectors
 from hangarcast.ml.families import DECISION_TREE, LOGISTIC_REGRESSION, RANDOM_FOREST, Family
-from hangarcast.ml.fitting import fit, with_prediction, with_score
+from hangarcast.ml.fitting import fit, spread_for_fitting, with_prediction, with_score
 from hangarcast.ml.logistic import WEIGHT_COLUMNS, add_positive_totals, fit_logistic_models, positive_totals
 from hangarcast.operators import splits
 from hangarcast.operators.label_checks import labels_by_subsystem
@@ -75,7 +75,7 @@ def aircraft_holdout_split(
 
 def _fit_and_score(matrix: DataFrame, family: Family, output: str | None, seed: int) -> DataFrame:
     """Fit on 80% of the complete rows, save the pipeline, and score all of them with the reloaded copy."""
-    rows = staged(splits.split_train_test(matrix.where(is_complete()), seed), "training-sets")
+    rows = spread_for_fitting(splits.split_train_test(matrix.where(is_complete()), seed), family.rows_worth_a_task)
     training, model = rows.where(F.col("split_name") == "train"), None
     if not training.isEmpty():
         path = output_folder(matrix.sparkSession, output, family.name)
@@ -156,7 +156,7 @@ def aircraft_cross_validation(
     spark: SparkSession, data_dir: str, target: Target = DEFAULT_TARGET, folds: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Score every day with a forest that never saw its aircraft."""
-    rows = checkpointed(_matrix(spark, data_dir, target).where(is_complete()))
+    rows = _matrix(spark, data_dir, target).where(is_complete())
     return validation.cross_validate(rows, RANDOM_FOREST, folds, seed).select(*MATRIX_COLUMNS, "fold", "score")
 
 
@@ -164,5 +164,5 @@ def walk_forward_backtest(
     spark: SparkSession, data_dir: str, target: Target = DEFAULT_TARGET, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Replay monthly retraining: score each month with a forest fitted on the labels settled before it."""
-    rows = staged(_matrix(spark, data_dir, target).where(is_complete()), "backtest-rows")
+    rows = _matrix(spark, data_dir, target).where(is_complete())
     return validation.walk_forward(rows, RANDOM_FOREST, target.horizon_days, seed)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hangarcast.incremental.increments import split_by_time
 from hangarcast.parallel import run_concurrently
+from hangarcast.sources.stored_table import write_table
 from hangarcast.sources.tables import FleetTables
 from hangarcast.sources.workspace import output_folder
 from hangarcast.tracking import model_reports, run_reports
@@ -78,19 +79,19 @@ def model_register(spark: SparkSession, data_dir: str, output: str | None = None
     registry.register(tables.runs, include_orphans=True)
     versions = registry.versions()
     latest = model_reports.latest_versions(versions).select("run_id", F.lit(True).alias("is_latest"))
-    return (
-        versions.join(tables.models.select("run_id", (~model_reports.is_registered()).alias("newly_registered")), "run_id")
-        .join(latest, "run_id", "left")
-        .fillna(False, ["is_latest"])
-    )
+    is_new = tables.models.select("run_id", (~model_reports.is_registered()).alias("newly_registered"))
+    return versions.join(is_new, "run_id").join(latest, "run_id", "left").fillna(False, ["is_latest"])
+
 
+def load_best_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Deliver the model of the best run that saved one to `output`, and describe it.
 
-def load_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the model of the best run that saved one; `scoring.best_model` loads it ready to score."""
+    `SavedModel.load(spark, output)` then gives it ready to score, with no need for the run history.
+    """
     tables = FleetTables(spark, data_dir)
-    return model_reports.best_saved_model(tables.runs, tables.models).select(
-        "run_id", "family", "name", "version", "area_under_pr", *model_reports.shape_columns()
-    )
+    best = model_reports.best_saved_model(tables.runs, tables.models)
+    delivered = write_table(best, output_folder(spark, output, "best-model"))
+    return delivered.select("run_id", "family", "name", "version", "area_under_pr", *model_reports.shape_columns())
 
 
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

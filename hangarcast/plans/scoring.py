@@ -16,15 +16,11 @@ from hangarcast.sources.workspace import output_folder
 from hangarcast.tracking.model_reports import best_saved_model, latest_models, latest_versions, registered_versions
 
 
-def best_model(tables: FleetTables) -> SavedModel | None:
-    """The model of the best final run that saved one, ready to score."""
-    return SavedModel.first_of(best_saved_model(tables.runs, tables.models))
-
-
 def runtime_classify(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Flag the aircraft-days of newly landed files, which have no label yet, with the best saved model."""
     tables = FleetTables(spark, data_dir)
-    scored = classify(feature_rows(readings_of(tables.files), tables.utilization), best_model(tables))
+    model = SavedModel.first_of(best_saved_model(tables.runs, tables.models))
+    scored = classify(feature_rows(readings_of(tables.files), tables.utilization), model)
     predictions = scored.select(*KEY, *FIGURES, "sensor_avg", "run_id", "score", "prediction")
     return write_table(predictions, output_folder(spark, output, "predictions"))
 

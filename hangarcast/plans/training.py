@@ -8,7 +8,8 @@ from hangarcast import workflow
 from hangarcast.domain import DEFAULT_SEED, DEFAULT_TARGET, Target
 from hangarcast.ml import selection
 from hangarcast.ml.candidates import best_points, promise_grid
-from hangarcast.ml.families import FAMILIES
+from hangarcast.ml.families import FAMILIES, RANDOM_FOREST
+from hangarcast.ml.fitting import spread_for_fitting
 from hangarcast.ml.training import TrainingSets, refit, tune
 from hangarcast.operators.matrix import build_matrix, is_complete
 from hangarcast.operators.sensor_lines import readings_of
@@ -16,7 +17,7 @@ from hangarcast.parallel import run_concurrently
 from hangarcast.settings import Settings
 from hangarcast.sources.stored_table import read_table
 from hangarcast.sources.tables import FleetTables, local_rows
-from hangarcast.sources.workspace import output_folder, staged
+from hangarcast.sources.workspace import output_folder
 from hangarcast.tracking import run_reports
 from hangarcast.tracking.history import Batch
 from hangarcast.tracking.run_reports import TUNING, WINNER_RUN
@@ -186,7 +187,7 @@ def refit_and_compare(
         lambda: Batch(store.history),
     )
     selection.save_and_record(store, refit(sets, batch, best_params))
-    ranked = run_reports.leading_runs(batch.refits(), ["experiment", "status"], places=len(FAMILIES))
+    ranked = run_reports.leading_runs(batch.refits(), ["batch_id"], places=len(FAMILIES))
     return (
         _with_sizes(ranked, sets)
         .join(best_trials.select("family", F.col("run_id").alias("trial_run_id")), "family")
@@ -204,9 +205,10 @@ def retrain_and_promote(
 ) -> DataFrame:
     """Fit a challenger, and register it only if it beats the best saved model on the most recent days."""
     tables = FleetTables(spark, data_dir)
+    complete = build_matrix(*tables.matrix_sources, target).where(is_complete())
     rows, store = run_concurrently(
         spark,
-        lambda: staged(build_matrix(*tables.matrix_sources, target).where(is_complete()), "contest-rows"),
+        lambda: spread_for_fitting(complete, RANDOM_FOREST.rows_worth_a_task),
         lambda: _store(spark, output).adopt(tables.runs, tables.models),
     )
     contest = selection.challenge_champion(rows, store, holdout_days, target.horizon_days, seed)

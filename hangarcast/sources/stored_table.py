@@ -95,7 +95,7 @@ class StoredTable:
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, position: Position = None
     ) -> "StoredTable":
-        """Put `rows` in the place of the whole table, or of the given partitions."""
+        """Put `rows` in the place of the whole table, or of the given partitions; to others they are added."""
         previous = self._latest()
         folders = {} if partitions is None else {**previous.folders, **{name: [] for name in partitions}}
         for name, folder in self._write(rows, previous.number + 1).items():

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.ml.families import FAMILIES, Params
+from hangarcast.ml.families import FAMILIES, Family, Params
 from hangarcast.sources.schemas import MODEL_RUNS
 from hangarcast.sources.stored_table import Partitioning, StoredTable
 from hangarcast.sources.tables import local_rows
@@ -92,10 +92,12 @@ class Search(NamedTuple):
 
 
 class Batch:
-    """One invocation of training. Without a `batch_id` it is new, and sorts after all recorded ones."""
+    """One invocation of training on `families`. Without a `batch_id` it is new, and sorts after all others."""
 
-    def __init__(self, history: RunHistory, batch_id: str | None = None) -> None:
-        self.history = history
+    def __init__(
+        self, history: RunHistory, batch_id: str | None = None, families: Mapping[str, Family] = FAMILIES
+    ) -> None:
+        self.history, self.families = history, families
         is_own = F.col("batch_id").eqNullSafe(batch_id)
         self.predecessor, self._last_seq = (
             history.read()
@@ -130,7 +132,7 @@ class Batch:
         return self.history.read(experiment).where(F.col("batch_id") == self.batch_id)
 
     def trials(self) -> DataFrame:
-        return run_reports.trials(self.runs(TUNING)).where(F.col("family").isin(*FAMILIES))
+        return run_reports.trials(self.runs(TUNING)).where(F.col("family").isin(*self.families))
 
     def finished_trials(self) -> DataFrame:
         return self.trials().where(F.col("status") == "finished")
@@ -148,7 +150,7 @@ class Batch:
         trial_number = F.regexp_extract("run_name", r"_iteration_(\d+)\z", 1).try_cast("int")
         found = (
             self.runs(TUNING)
-            .where(F.col("family").isin(*FAMILIES))
+            .where(F.col("family").isin(*self.families))
             .groupBy("family")
             .agg(
                 F.min(F.when(F.col("run_name") == F.col("family"), F.col("run_id"))),
@@ -156,7 +158,8 @@ class Batch:
                 F.greatest(F.max(trial_number), F.count_if(is_trial)),
             )
         )
-        searches = dict.fromkeys(FAMILIES, Search()) | {name: Search(*state) for name, *state in found.collect()}
+        searches = dict.fromkeys(self.families, Search())
+        searches |= {name: Search(*state) for name, *state in found.collect()}
         begun = [self.new_run(TUNING, name, name) for name, search in searches.items() if search.run_id is None]
         if begun:
             self.history.record(*begun)

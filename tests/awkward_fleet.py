@@ -111,6 +111,7 @@ def tables() -> dict[str, list[dict]]:
         *(reading("XY-ZER", f"2024-03-0{day} 10:00:00", 0.0) for day in (1, 2, 3)),
         *(reading("XY-DST", f"2024-03-10 {time}", None) for time in ("01:59:59.9", "02:30:00", "03:00:00.5")),
         *(reading("XY-FST", f"2024-03-10 10:00:00.{tenths}", 1.0) for tenths in (1, 1, 7)),
+        *(reading("XY-MIX", f"2024-03-10 10:00:{time}", 1.0) for time in ("00", "00.2", "00.5", "00.9", "05.1", "05.8")),
     ]
     utilization = [
         figures(

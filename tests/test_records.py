@@ -2,6 +2,7 @@
 
 import pytest
 
+from hangarcast.ml.saved_model import SavedModel
 from hangarcast.plans import records, records_sql, scoring
 from hangarcast.sources.stored_table import read_table
 from hangarcast.sources.tables import FleetTables
@@ -51,8 +52,9 @@ def test_registering_after_a_stop_or_again_changes_no_version(spark, awkward, tm
         store.registry.load("decision_tree", 1)
 
 
-def test_the_best_model_is_delivered_ready_to_score(spark, awkward):
-    model = scoring.best_model(FleetTables(spark, awkward))
+def test_the_best_model_is_delivered_ready_to_score(spark, awkward, tmp_path):
+    records.load_best_model(spark, awkward, tmp_path)
+    model = SavedModel.load(spark, tmp_path)
     on_the_thresholds = spark.sql(
         "SELECT 4.5D AS flighthours, 2 AS flightcycles, 0 AS delayedminutes, explode(array(61D, NULL)) AS sensor_avg"
     )

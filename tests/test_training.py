@@ -6,18 +6,20 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from hangarcast.domain import KEY
 from hangarcast.ml import training as tuning
 from hangarcast.ml.candidates import guided_candidates, uniform_candidates
-from hangarcast.ml.families import FAMILIES, PARAMETERS
+from hangarcast.ml.families import FAMILIES, PARAMETERS, Family, Parameter
 from hangarcast.ml.fitting import measure
 from hangarcast.ml.scoring import classify
 from hangarcast.ml.training import TrainingSets
 from hangarcast.plans import common_sql, training
 from hangarcast.sources.schemas import MODEL_RUNS
 from hangarcast.sources.tables import FleetTables, local_rows
+from hangarcast.tracking.history import Batch
 from hangarcast.tracking.store import ModelStore
 from tests.compare import assert_same, roc_area, rows_of, run_sql
 from tests.tables import logistic_model, run, write_tables
@@ -130,6 +132,14 @@ def test_tune_model(spark, medium_fleet, medium_matrix, fits):
             assert_in_range(family, tried)
 
 
+def test_any_probabilistic_classifier_can_be_tuned(spark, medium_matrix, tmp_path):
+    stages = Parameter("maxIter", "max_iter", 1, 3, whole=True)
+    boosted = Family("boosted_trees", GBTClassifier, (stages,), {"maxIter": 2})
+    batch = Batch(ModelStore(spark, str(tmp_path)).history, families={boosted.name: boosted})
+    tuning.tune(TrainingSets(spark.createDataFrame(medium_matrix).coalesce(1)), batch, budget=3, wave_size=1)
+    assert rows_of(batch.finished_trials().select("params.maxIter")) == [(1.0,), (2.0,)]
+
+
 def stopped_search() -> list[dict]:
     def trial(number, area, depth, **others):
         named = {"parent_run_id": "search", "run_name": f"decision_tree_iteration_{number}", **others}
