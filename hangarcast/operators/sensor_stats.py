@@ -122,12 +122,12 @@ def level_around_events(
 def monthly_quantiles(readings: DataFrame) -> DataFrame:
     """Each aircraft's normal range per month, from sketches that merge across tasks."""
     sketch = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    measured = readings.where(F.isnotnull("date") & F.isnotnull("value")).withColumn("month_start", month_of("date"))
     return (
-        _group_for_sorting(measured, "aircraftid", "month_start")
+        readings.where(F.isnotnull("date") & F.isnotnull("value"))
+        .groupBy("aircraftid", month_of("date").alias("month_start"))
         .agg(F.count("*").alias("readings"), sketch.alias("quantiles"))
         .withColumns({name: F.col("quantiles")[index] for index, name in enumerate(QUANTILES)})
-        .drop("digest", "quantiles")
+        .drop("quantiles")
     )
 
 

@@ -23,7 +23,7 @@ def sensor_baseline_deviation(spark: SparkSession, data_dir: str, baseline_days:
 def sensor_lead_profile(
     spark: SparkSession, data_dir: str, target: Target = DEFAULT_TARGET, days_before: int = 21, days_after: int = 7
 ) -> DataFrame:
-    """Show how the daily sensor mean moves around interruptions, to judge whether the horizon fits."""
+    """Show how the daily sensor mean moves around interruptions, to see whether the horizon fits."""
     tables = FleetTables(spark, data_dir)
     events = event_days(tables.interruptions, target)
     return sensor_stats.level_around_events(tables.readings, events, days_before, days_after)

@@ -61,32 +61,34 @@ def shape_columns() -> list[Column]:
 
 def feature_importance(models: DataFrame) -> DataFrame:
     """For each tree model and feature: its splits, and its share of the impurity that all splits remove."""
-    positives, negatives = F.col("positives").cast("double"), F.col("negatives").cast("double")
-    node, is_left, is_right = F.col("node"), F.col("node") == 2 * F.col("split"), F.col("node") > 2 * F.col("split")
 
-    def of_child(side: Column, value: Column) -> Column:
-        return F.max(F.when(side, value))
+    def describe(number: int, name: str) -> Column:
+        uses_it = F.col("feature") == number
+        share = F.try_divide(F.sum(F.when(uses_it, F.col("gain")).otherwise(0.0)), F.sum("gain"))
+        return F.struct(
+            F.lit(name).alias("feature"), F.count_if(uses_it).alias("splits"), F.round(share, 9).alias("importance")
+        )
 
-    # The fall in Gini impurity, in a form that is exactly 0 when both children have the same label mix.
-    left_rows, right_rows = (of_child(side, positives + negatives) for side in (is_left, is_right))
-    difference = of_child(is_left, positives) / left_rows - of_child(is_right, positives) / right_rows
-    gain = 2 * left_rows * right_rows / (left_rows + right_rows) * difference * difference
+    features = F.array(*(describe(number, name) for number, name in enumerate(FEATURES)))
+    return _split_gains(models).groupBy("run_id").agg(features.alias("features")).select("run_id", F.inline("features"))
+
+
+def _split_gains(models: DataFrame) -> DataFrame:
+    """The `feature` and `gain` of every split. Each tree also has a row with neither, even one that never splits."""
+    node, split = F.col("node"), F.col("split")
+    rows = (F.col("positives") + F.col("negatives")).cast("double")
+    (left_rows, left_share), (right_rows, right_share) = (
+        [F.max(F.when(node == 2 * split + side, value)) for value in (rows, F.col("positives") / rows)]
+        for side in (0, 1)
+    )
+    # The fall in Gini impurity, in a form that is exactly 0 when both children have the same mix of labels.
+    gain = 2 * left_rows * right_rows / (left_rows + right_rows) * (left_share - right_share) ** 2
 
-    # Each node reports to its own split and to its parent's, so one aggregation sees all three.
-    splits = (
+    # A node reports to its own split and to its parent's, so one aggregation sees a split with both children.
+    return (
         models.select("run_id", F.inline("nodes"))
         .withColumn("split", F.explode(F.array(F.when(F.isnotnull("feature"), node), F.shiftright(node, 1))))
-        .where(F.isnotnull("split"))
+        .where(split.isNotNull())
         .groupBy("run_id", "tree", "split")
-        .agg(F.max(F.when(node == F.col("split"), F.col("feature"))).alias("feature"), gain.alias("gain"))
+        .agg(F.max(F.when(node == split, F.col("feature"))).alias("feature"), gain.alias("gain"))
     )
-
-    def share_of(number: int, name: str) -> Column:
-        uses_it = F.col("feature") == number
-        importance = F.try_divide(F.sum(F.when(uses_it, F.col("gain")).otherwise(0.0)), F.sum("gain"))
-        return F.struct(
-            F.lit(name).alias("feature"), F.count_if(uses_it).alias("splits"), F.round(importance, 9).alias("importance")
-        )
-
-    shares = F.array(*(share_of(number, name) for number, name in enumerate(FEATURES)))
-    return splits.groupBy("run_id").agg(shares.alias("shares")).select("run_id", F.inline("shares"))

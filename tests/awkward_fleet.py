@@ -22,7 +22,9 @@ DAMAGED_FILES = [
     sensor_file("empty-XY-AAA.csv", ""),
     sensor_file("blank-XY-AAA.csv", "\n\r\n\n"),
     sensor_file("header-only-XY-AAA.csv", "date;value"),
-    sensor_file("late-header-XY-AAA.csv", "\r\n\nvalue;x;date\r\n61.5;ü;2024-03-10 02:30:00\r\n\r\n;;2024-03-11 00:00:00"),
+    sensor_file(
+        "late-header-XY-AAA.csv", "\r\n\nvalue;x;date\r\n61.5;ü;2024-03-10 02:30:00\r\n\r\n;;2024-03-11 00:00:00"
+    ),
     sensor_file("twice-XY-AAA.csv", "date;value;value\n2024-03-01 10:00:00;1;2\n"),
     sensor_file("padded-XY-AAA.csv", "date; value\n2024-03-01 10:00:00;1\n"),
     sensor_file("marked-XY-AAA.csv", "﻿date;value\n2024-03-01 10:00:00;1\n"),
@@ -111,7 +113,7 @@ def tables() -> dict[str, list[dict]]:
         *(reading("XY-ZER", f"2024-03-0{day} 10:00:00", 0.0) for day in (1, 2, 3)),
         *(reading("XY-DST", f"2024-03-10 {time}", None) for time in ("01:59:59.9", "02:30:00", "03:00:00.5")),
         *(reading("XY-FST", f"2024-03-10 10:00:00.{tenths}", 1.0) for tenths in (1, 1, 7)),
-        *(reading("XY-MIX", f"2024-03-10 10:00:{time}", 1.0) for time in ("00", "00.2", "00.5", "00.9", "05.1", "05.8")),
+        *(reading("XY-MIX", f"2024-03-10 10:00:0{time}", 1.0) for time in ("0", "0.2", "0.5", "0.9", "5.1", "5.8")),
     ]
     utilization = [
         figures(

@@ -54,7 +54,9 @@ def test_archive_survives_a_stop_and_a_replay(spark, tables, deliveries, merged_
 
 
 @pytest.mark.parametrize("stopped_table", ["daily_means", "file_shares"])
-def test_daily_means_equal_a_recomputation(spark, tables, deliveries, merged_readings, tmp_path, stopping_at, stopped_table):
+def test_daily_means_equal_a_recomputation(
+    spark, tables, deliveries, merged_readings, tmp_path, stopping_at, stopped_table
+):
     store = DailyMeanStore(spark, str(tmp_path))
     store.start_from(tables.readings)
     store.apply(deliveries[0])

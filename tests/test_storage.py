@@ -111,8 +111,9 @@ def test_database_types_are_widened_but_never_narrowed(spark):
     conformed = schemas.conform(source, schemas.AIRCRAFT_UTILIZATION, columns, "warehouse")
     assert conformed.dtypes == [("timeid", "date"), ("flightcycles", "bigint"), ("flighthours", "double")]
     assert rows_of(conformed) == [(date(2024, 1, 5), 3, 1.25)]
+    fractional = source.withColumn("flightcycles", F.lit(0.5))
     with pytest.raises(schemas.SchemaError, match="warehouse: flightcycles is double, expected bigint"):
-        schemas.conform(source.withColumn("flightcycles", F.lit(0.5)), schemas.AIRCRAFT_UTILIZATION, columns, "warehouse")
+        schemas.conform(fractional, schemas.AIRCRAFT_UTILIZATION, columns, "warehouse")
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

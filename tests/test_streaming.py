@@ -63,7 +63,8 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path):
         data_dir = write_tables(tmp_path / "data", sensor_readings=readings[part::3])
     stream = FleetStreams(spark, data_dir, {"maxFilesPerTrigger": "1"}).readings
     keep_daily_means(stream, str(tmp_path), Period.WEEK).awaitTermination()
-    means, expected = StoredTable(spark, tmp_path / "daily_means"), run_sql(data_dir, streams_sql.STREAM_DAILY_SENSOR_MEAN)
+    means = StoredTable(spark, tmp_path / "daily_means")
+    expected = run_sql(data_dir, streams_sql.STREAM_DAILY_SENSOR_MEAN)
     assert means.position == 2
     assert_same(means.read().select(*expected.schema.names), expected)
 

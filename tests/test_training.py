@@ -174,7 +174,8 @@ def test_resuming_keeps_finished_trials_even_across_a_second_stop(spark, small_f
     assert set(best) == set(FAMILIES) and best["decision_tree"] == 1
 
     stored = ModelStore(spark, str(tmp_path)).history.read()
-    assert rows_of(stored.where("status <> 'finished'").select("run_id", "status")) == [("older", "running"), ("trial3", "failed")]
+    unfinished = stored.where("status <> 'finished'").select("run_id", "status")
+    assert rows_of(unfinished) == [("older", "running"), ("trial3", "failed")]
     assert stored.where("batch_id = 'b2'").select("run_name").distinct().count() == 12
 
 
@@ -204,7 +205,7 @@ def test_nothing_is_refitted_without_trials(spark, empty):
 
 
 @pytest.mark.parametrize("has_champion", [True, False])
-def test_a_challenger_is_promoted_only_over_a_worse_champion(spark, medium_fleet, medium_matrix, tmp_path, has_champion):
+def test_promotion_needs_a_worse_champion(spark, medium_fleet, medium_matrix, tmp_path, has_champion):
     backwards = logistic_model("old", [6.0, 0.0, 0.0, 0.0, -0.1], "random_forest", 4)
     data_dir = fleet_with(
         medium_fleet,
@@ -217,7 +218,8 @@ def test_a_challenger_is_promoted_only_over_a_worse_champion(spark, medium_fleet
     rows = medium_matrix.drop_null().to_pandas()
     first_day = rows["timeid"].max() - timedelta(27)
     holdout = rows[rows["timeid"] >= first_day]
-    assert (contest.train_rows, contest.holdout_rows) == ((rows["timeid"] < first_day - timedelta(7)).sum(), len(holdout))
+    assert contest.train_rows == (rows["timeid"] < first_day - timedelta(7)).sum()
+    assert contest.holdout_rows == len(holdout)
     assert contest.challenger_roc >= sensor_roc(holdout) - 0.1
     assert (contest.champion_run_id, contest.promoted) == (("old", True) if has_champion else (None, False))
 

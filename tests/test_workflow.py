@@ -33,7 +33,8 @@ def settings(small_fleet, tmp_path):
 
 def test_new_files_are_classified_by_the_best_refit(spark, medium_fleet, medium_matrix, tmp_path):
     predictions = training.prepare_train_classify(spark, medium_fleet, tmp_path)
-    assert_same(predictions.drop("family", "score", "prediction"), run_sql(medium_fleet, common_sql.LANDED_FEATURE_ROWS))
+    new_rows = run_sql(medium_fleet, common_sql.LANDED_FEATURE_ROWS)
+    assert_same(predictions.drop("family", "score", "prediction"), new_rows)
     assert_same(read_table(spark, tmp_path / "matrix"), medium_matrix)
 
     rows, refits = predictions.toPandas(), ModelStore(spark, str(tmp_path)).history.read("final").collect()
