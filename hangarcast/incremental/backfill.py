@@ -27,7 +27,8 @@ def backfill_matrix(
     Each month is a commit of its own, so a restart goes on where the last run stopped. The readings
     are scanned once for all these months, plus one horizon so that labels see across the last end.
     """
-    matrix = StoredTable(readings.sparkSession, folder, Period.MONTH.partitioning(gather=False))
+    matrix = StoredTable(readings.sparkSession, folder, Period.MONTH.partitioning(gather=False), target)
+    matrix.check_definition()
     missing = {date.fromisoformat(name) for name in matrix.partitions_of(utilization) - matrix.partitions}
     months = sorted(missing | {Period.MONTH.first_day(day) for day in rebuild})
     ledger = day_ledger(readings, utilization, interruptions, target)

@@ -31,9 +31,9 @@ class MatrixStore:
         self, spark: SparkSession, folder: str, target: Target = DEFAULT_TARGET, period: Period = Period.MONTH
     ) -> None:
         self.spark, self.target, self.period = spark, target, period
-        self.ledger = StoredTable(spark, f"{folder}/ledger", period.partitioning())
+        self.ledger = StoredTable(spark, f"{folder}/ledger", period.partitioning(), target)
         self.figures = StoredTable(spark, f"{folder}/figures", period.partitioning())
-        self.matrix = StoredTable(spark, f"{folder}/matrix", period.partitioning())
+        self.matrix = StoredTable(spark, f"{folder}/matrix", period.partitioning(), target)
 
     def refresh(
         self,

@@ -4,10 +4,12 @@ Splits hash the key and draw no random numbers. A row therefore lands in the sam
 the layout of the input, whatever else is in it, and after any task retry.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hangarcast.domain import DEFAULT_SEED, KEY
+from hangarcast.domain import DEFAULT_SEED, FIGURES, KEY
 from hangarcast.functions.numeric import unit_hash
 from hangarcast.operators.joins import lookup
 from hangarcast.operators.ordered import numbered
@@ -15,27 +17,26 @@ from hangarcast.operators.ordered import numbered
 TEST_SHARE = 0.2
 VALIDATION_SHARE = 0.2
 
-
-def _is_test_day(seed: int) -> Column:
-    return unit_hash(*KEY, salt=f"test:{seed}") < TEST_SHARE
+# What is kept together when splitting: all rows of an aircraft, of an aircraft-day, or just exact copies.
+AIRCRAFT = ("aircraftid",)
+AIRCRAFT_DAY = KEY
+ROW = (*KEY, *FIGURES)
 
 
-def split_train_test(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add `split_name`: `train` or `test`, by aircraft-day."""
-    return rows.withColumn("split_name", F.when(_is_test_day(seed), "test").otherwise("train"))
+def _is_test(unit: Sequence[str], seed: int) -> Column:
+    return unit_hash(*unit, salt=f"test:{seed}") < TEST_SHARE
 
 
-def split_fit_validation_test(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add `split_name`: the same `test` days, and the others divided into `fit` and `validation`."""
-    is_validation = unit_hash(*KEY, salt=f"validation:{seed}") < VALIDATION_SHARE
-    name = F.when(_is_test_day(seed), "test").when(is_validation, "validation").otherwise("fit")
-    return rows.withColumn("split_name", name)
+def split_train_test(rows: DataFrame, seed: int = DEFAULT_SEED, unit: Sequence[str] = ROW) -> DataFrame:
+    """Add `split_name`: `train` or `test`."""
+    return rows.withColumn("split_name", F.when(_is_test(unit, seed), "test").otherwise("train"))
 
 
-def split_by_aircraft(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add `split_name`: `train` or `test`, the same for all days of an aircraft."""
-    is_test = unit_hash("aircraftid", salt=f"test:{seed}") < TEST_SHARE
-    return rows.withColumn("split_name", F.when(is_test, "test").otherwise("train"))
+def split_fit_validation_test(rows: DataFrame, seed: int = DEFAULT_SEED, unit: Sequence[str] = ROW) -> DataFrame:
+    """Add `split_name`: the same `test` rows, and the others divided into `fit` and `validation`."""
+    is_validation = unit_hash(*unit, salt=f"validation:{seed}") < VALIDATION_SHARE
+    name = F.when(_is_test(unit, seed), "test").when(is_validation, "validation").otherwise("fit")
+    return rows.withColumn("split_name", name)
 
 
 def assign_folds(rows: DataFrame, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:

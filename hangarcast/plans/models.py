@@ -53,7 +53,7 @@ def train_validation_test_split(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Store the matrix split by aircraft-day into 64% for fitting, 16% for validation and 20% for test."""
-    rows = splits.split_fit_validation_test(_matrix(spark, data_dir, target), seed)
+    rows = splits.split_fit_validation_test(_matrix(spark, data_dir, target), seed, splits.AIRCRAFT_DAY)
     return _write_sets(rows, output_folder(spark, output, "splits"))
 
 
@@ -65,7 +65,7 @@ def aircraft_holdout_split(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Store the matrix split 80/20 by whole aircraft, and report where each aircraft went."""
-    rows = splits.split_by_aircraft(_matrix(spark, data_dir, target), seed)
+    rows = splits.split_train_test(_matrix(spark, data_dir, target), seed, splits.AIRCRAFT)
     return (
         _write_sets(rows, output_folder(spark, output, "aircraft-splits"))
         .groupBy("aircraftid", "split_name")

@@ -46,15 +46,23 @@ class _Commit:
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     position: Position = None
+    definition: str = ""
 
 
 class StoredTable:
-    """A Parquet table at `path` that changes in whole commits. Reading needs no `partitioning`."""
+    """A Parquet table at `path` that changes in whole commits.
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None) -> None:
+    A writer gives the `partitioning` and, as `built_for`, any setting that the rows depend on. Only
+    replacing the whole table can change either, so pieces built differently are never mixed.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, partitioning: Partitioning | None = None, built_for: object = None
+    ) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partitioning = partitioning
+        self._definition = f"partitioning={partitioning and partitioning.name}, built_for={built_for}"
         self._files = FileSystem(spark, self.path)
         self._last_seen = _Commit()
 
@@ -72,8 +80,15 @@ class StoredTable:
         """The partitions written so far, including those that came out empty."""
         return set(self._latest().folders)
 
+    def check_definition(self) -> None:
+        """Refuse to go on with a table that was begun under other settings."""
+        stored = self._latest()
+        if stored.number > 0 and stored.definition != self._definition:
+            raise ValueError(f"{self.path} has {stored.definition} and can't be updated with {self._definition}")
+
     def is_behind(self, position: Position) -> bool:
         """Whether the input up to `position` has yet to be written; false when it is replayed."""
+        self.check_definition()
         return self.position is None or self.position < position
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -97,10 +112,12 @@ class StoredTable:
     ) -> "StoredTable":
         """Put `rows` in the place of the whole table, or of the given partitions; to others they are added."""
         previous = self._latest()
+        if partitions is not None:
+            self.check_definition()
         folders = {} if partitions is None else {**previous.folders, **{name: [] for name in partitions}}
         for name, folder in self._write(rows, previous.number + 1).items():
             folders[name] = [*folders.get(name, ()), folder]
-        commit = _Commit(previous.number + 1, rows.schema.jsonValue(), folders, position)
+        commit = _Commit(previous.number + 1, rows.schema.jsonValue(), folders, position, self._definition)
         self._files.publish_text(self._commit_path(commit.number), json.dumps(asdict(commit)))
         self._last_seen = commit
         return self

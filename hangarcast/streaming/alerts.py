@@ -33,7 +33,7 @@ def keep_episodes(
     The alert days are stored too, and committed last, to tell a repeated alert from a new one.
     """
     spark = predictions.sparkSession
-    episodes = StoredTable(spark, f"{folder}/episodes", period.partitioning("last_day"))
+    episodes = StoredTable(spark, f"{folder}/episodes", period.partitioning("last_day"), f"gaps of {gap_days} days")
     alert_days = StoredTable(spark, f"{folder}/alert_days", period.partitioning())
 
     def apply(batch: DataFrame, number: int) -> None:
@@ -77,8 +77,8 @@ def keep_confirmations(
 ) -> StreamingQuery:
     """Keep `folder/confirmations` at one row per alert, with the interruptions reported in its horizon."""
     spark, horizon = predictions.sparkSession, target.horizon_days
-    starts = StoredTable(spark, f"{folder}/interruption_starts", period.partitioning())
-    confirmations = StoredTable(spark, f"{folder}/confirmations", period.partitioning())
+    starts = StoredTable(spark, f"{folder}/interruption_starts", period.partitioning(), target.subsystem)
+    confirmations = StoredTable(spark, f"{folder}/confirmations", period.partitioning(), target)
 
     def apply(batch: DataFrame, number: int) -> None:
         if not confirmations.is_behind(number):

@@ -21,7 +21,7 @@ def announce_event_days(
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Append each event day to `folder/event_days` when it is first reported, and never again."""
-    announced = StoredTable(interruptions.sparkSession, f"{folder}/event_days", period.partitioning())
+    announced = StoredTable(interruptions.sparkSession, f"{folder}/event_days", period.partitioning(), target.subsystem)
 
     def apply(batch: DataFrame, number: int) -> None:
         if not announced.is_behind(number):

@@ -97,6 +97,13 @@ def test_refresh_with_a_horizon_longer_than_the_period(spark, tables, tmp_path):
     assert_same(store.matrix.read(), build_matrix(*tables.matrix_sources, target))
 
 
+@pytest.mark.parametrize("other", [{"target": Target(horizon_days=3)}, {"period": Period.DAY}])
+def test_a_stored_matrix_refuses_updates_under_other_settings(spark, tables, tmp_path, other):
+    MatrixStore(spark, str(tmp_path)).refresh(*tables.matrix_sources, datetime(2024, 4, 10))
+    with pytest.raises(ValueError, match="can't be updated with"):
+        MatrixStore(spark, str(tmp_path), **other).refresh(*tables.matrix_sources)
+
+
 def test_a_late_reading_labels_earlier_days_and_rewrites_only_their_months(spark, tmp_path):
     days = ["2024-01-10", "2024-02-23", "2024-02-24", "2024-03-02"]
     arrivals = ["2024-04-01", "2024-04-01", "2024-04-01", "2024-05-02"]

@@ -1,5 +1,6 @@
 """Splits keep every row, have the right sizes and don't depend on how the input is laid out."""
 
+from functools import partial
 from math import sqrt
 
 import pytest
@@ -39,13 +40,24 @@ def large_fleet(spark):
     return spark.range(6009).select((F.col("id") % 2003).cast("string").alias("aircraftid"), day.alias("timeid"))
 
 
-@pytest.mark.parametrize("split", [splits.split_train_test, splits.split_fit_validation_test, splits.split_by_aircraft])
-def test_other_rows_and_their_order_never_move_a_row(large_fleet, split):
+@pytest.mark.parametrize("divide", [splits.split_train_test, splits.split_fit_validation_test])
+@pytest.mark.parametrize("unit", [splits.AIRCRAFT, splits.AIRCRAFT_DAY])
+def test_other_rows_and_their_order_never_move_a_row(large_fleet, divide, unit):
+    split = partial(divide, unit=unit)
     some = F.col("aircraftid").startswith("1") & (F.col("timeid") < "2024-01-03")
     assert_same(split(large_fleet.where(some).repartition(5)), split(large_fleet).where(some))
     assert split(large_fleet).where("split_name = 'test'").count() / 6009 == pytest.approx(0.2, abs=0.03)
 
 
+def test_a_much_restated_day_is_divided_but_copies_stay_together(spark):
+    restated = spark.range(6000).withColumns(
+        {**dict.fromkeys(splits.ROW, F.lit(1)), "flighthours": F.floor(F.col("id") / 2) / 100}
+    )
+    rows = splits.split_train_test(restated).toPandas()
+    assert (rows["split_name"] == "test").mean() == pytest.approx(0.2, abs=0.03)
+    assert (rows.groupby("flighthours")["split_name"].nunique() == 1).all()
+
+
 def test_folds_differ_by_at_most_one_aircraft(large_fleet, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     sizes = splits.assign_folds(large_fleet, 5).groupBy("fold").agg(F.count_distinct("aircraftid"))
