@@ -1 +1 @@
-"""Fitting, tuning, evaluating and applying the classifiers."""
+"""Fitting, validating, saving and applying the classifiers."""

@@ -21,6 +21,8 @@ BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # Fitting holds some hundred bytes per row in memory, far more than a row takes in a file.
 MOST_ROWS_PER_TASK = 1_000_000
 
+SCORE_DECIMALS = 9
+
 
 class Areas(NamedTuple):
     area_under_pr: float | None = None
@@ -52,6 +54,11 @@ def with_score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
 
+def with_rounded_score(scored: DataFrame) -> DataFrame:
+    """Round `score` before models are compared, so that the order of additions can't split a tie."""
+    return scored.withColumn("score", F.round("score", SCORE_DECIMALS))
+
+
 def with_prediction(scored: DataFrame) -> DataFrame:
     """Add `prediction`: 1 for an alert, 0 for none, null without a score."""
     return scored.withColumn("prediction", is_alert(F.col("score")).cast("int"))

@@ -4,33 +4,65 @@ Fitting them one by one with MLlib takes dozens of passes each. With four featur
 needs about six, and one aggregation yields the gradient and curvature of every model at once.
 Labels enter the loss only through the sum of the features over the positive rows, so models with
 different labels share those passes too, and no table of rows times labels is built.
-The L1 penalty is handled as in Friedman, Hastie and Tibshirani (2010).
 """
 
 import json
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
-from itertools import islice
+from collections.abc import Sequence
+from itertools import islice, product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from hangarcast.domain import FEATURES
+from hangarcast.domain import FEATURES, KEY
 from hangarcast.functions.numeric import logistic
 from hangarcast.ml.fitting import spread_for_fitting
+from hangarcast.ml.newton import Descent, Loss
+from hangarcast.operators.joins import union_all
+from hangarcast.operators.label_checks import labels_by_subsystem
+from hangarcast.operators.matrix import is_complete
 from hangarcast.sources.tables import local_rows
+from hangarcast.sources.workspace import staged
 
 WEIGHT_COLUMNS = ("intercept", *(f"w_{name}" for name in FEATURES))
+
+# One pass sends this many weight vectors to the executors; further models get further passes.
 MODELS_PER_PASS = 256
 ROWS_WORTH_A_TASK = 10_000
 MAX_PASSES = 100
-STEP_TOLERANCE = 1e-7
 
-_SIZE = len(WEIGHT_COLUMNS)
-_UPPER_TRIANGLE = np.triu_indices(_SIZE)
+_IS_PENALISED = np.array([0.0] + [1.0] * len(FEATURES))
+_UPPER_TRIANGLE = np.triu_indices(len(WEIGHT_COLUMNS))
+
+
+def regularization_path(matrix: DataFrame, reg_params: Sequence[float], elastic_nets: Sequence[float]) -> DataFrame:
+    """One model of the matrix's label for each combination of penalty strength and L1 share."""
+    rows = spread_for_fitting(matrix.where(is_complete()).select(*FEATURES, "label"), ROWS_WORTH_A_TASK)
+    penalties = [
+        F.struct(F.lit(float(strength)).alias("reg_param"), F.lit(float(mix)).alias("elastic_net"))
+        for strength, mix in product(reg_params, elastic_nets)
+    ]
+    problems = rows.where(F.col("label") == 1).agg(*positive_totals()).select("*", F.inline(F.array(*penalties)))
+    return fit_logistic_models(rows, problems).select("reg_param", "elastic_net", "objective", *WEIGHT_COLUMNS)
+
+
+def models_by_subsystem(
+    feature_rows: DataFrame, interruptions: DataFrame, horizon_days: int, reg_param: float
+) -> DataFrame:
+    """One ridge model for each subsystem that labels some complete rows, but not all, as positive."""
+    feature_rows = staged(feature_rows, "feature-rows")
+    complete = feature_rows.where(is_complete())
+    sums = F.array(*(F.sum(F.col("positive_sums")[index]) for index in range(len(FEATURES))))
+    problems = (
+        labels_by_subsystem(feature_rows.select(*KEY).distinct(), interruptions, horizon_days)
+        .join(complete.groupBy(*KEY).agg(*positive_totals()), list(KEY))
+        .groupBy("subsystem")
+        .agg(F.sum("positives").alias("positives"), sums.alias("positive_sums"))
+        .withColumns({"reg_param": F.lit(reg_param), "elastic_net": F.lit(0.0)})
+    )
+    fitted = fit_logistic_models(spread_for_fitting(complete.select(*FEATURES), ROWS_WORTH_A_TASK), problems)
+    return fitted.select("subsystem", "complete_rows", "positives", "objective", *WEIGHT_COLUMNS)
 
 
 def positive_totals() -> list[Column]:
@@ -39,146 +71,95 @@ def positive_totals() -> list[Column]:
     return [F.count("*").alias("positives"), sums.alias("positive_sums")]
 
 
-def add_positive_totals() -> list[Column]:
-    """Aggregates that combine rows of `positive_totals`."""
-    sums = F.array(*(F.sum(F.col("positive_sums")[index]) for index in range(len(FEATURES))))
-    return [F.sum("positives").alias("positives"), sums.alias("positive_sums")]
-
-
 def fit_logistic_models(rows: DataFrame, problems: DataFrame, models_per_pass: int = MODELS_PER_PASS) -> DataFrame:
-    """Fit one model on the complete `rows` for each row of `problems` that has both labels.
+    """Fit one model on the complete `rows`, which are read once per pass, for each problem with both labels.
 
     A problem has the columns of `positive_totals`, `reg_param` and `elastic_net`; the penalty applies to
     standardised features, as in MLlib. The result keeps the problem's columns and adds `complete_rows`,
     the minimal `objective` and the weights in the features' own units.
     """
-    design = _Design(spread_for_fitting(rows.select(*FEATURES), ROWS_WORTH_A_TASK))
-    solvable = problems.where(F.col("positives").between(1, design.count - 1))
+    standardised = _StandardisedRows(rows)
     added = [StructField("complete_rows", LongType())]
     added += [StructField(name, DoubleType()) for name in ("objective", *WEIGHT_COLUMNS)]
     schema = StructType([*problems.drop("positive_sums").schema, *added])
 
-    pending, results = solvable.toLocalIterator(), [local_rows(rows.sparkSession, [], schema)]
+    pending = problems.where(F.col("positives").between(1, standardised.count - 1)).toLocalIterator()
+    results = [local_rows(rows.sparkSession, [], schema)]
     while group := list(islice(pending, models_per_pass)):
-        results.append(local_rows(rows.sparkSession, _solve(design, group), schema))
-    return reduce(lambda a, b: a.unionByName(b), results)
+        results.append(local_rows(rows.sparkSession, _solve(standardised, group), schema))
+    return union_all(results)
 
 
-class _Design:
-    """The rows with standardised features, and the sums over them that Newton's method needs."""
+class _StandardisedRows:
+    """The rows with centred and scaled features, and the passes over them."""
 
     def __init__(self, rows: DataFrame) -> None:
-        spread = [F.when(F.min(name) < F.max(name), F.stddev_samp(name)) for name in FEATURES]
+        # A constant feature gets the scale 0, which keeps its weight at 0.
+        scales = (F.when(F.min(c) < F.max(c), F.try_divide(F.lit(1.0), F.stddev_samp(c))) for c in FEATURES)
         self.count, centres, scales = rows.agg(
-            F.count("*"),
-            F.array(*(F.zeroifnull(F.avg(name)) for name in FEATURES)),
-            F.array(*(F.zeroifnull(F.try_divide(F.lit(1.0), deviation)) for deviation in spread)),
+            F.count("*"), F.array(*(F.zeroifnull(F.avg(c)) for c in FEATURES)), F.array(*map(F.zeroifnull, scales))
         ).first()
-        # A constant feature has scale 0, which keeps its weight at 0.
-        self.centres, self.scales = np.array(centres), np.array(scales)
-        self._rows = rows.select(
-            *(((F.col(name) - centre) * scale).alias(name) for name, centre, scale in zip(FEATURES, centres, scales))
+        self._centres, self._scales = np.array(centres), np.array(scales)
+        self._rows = rows.withColumns(
+            {name: (F.col(name) - centre) * scale for name, centre, scale in zip(FEATURES, centres, scales)}
         )
+
         inputs = [F.lit(1.0), *map(F.col, FEATURES)]
         margin, chance = F.col("margin"), F.col("chance")
+        variance = chance * (1 - chance)
         self._margin = sum(F.col("weights")[index] * x for index, x in enumerate(inputs))
-        self._means = [
-            F.avg(F.greatest(margin, F.lit(0.0)) - F.log(F.greatest(chance, 1 - chance))),
-            F.array(*(F.sum(chance * x) / self.count for x in inputs)),
-            F.array(
-                *(F.sum(chance * (1 - chance) * inputs[i] * inputs[j]) / self.count for i, j in zip(*_UPPER_TRIANGLE))
-            ),
+        # The loss of a negative row, log(1 + exp(margin)), in a form that can't overflow; then its derivatives.
+        self._sums = [
+            F.sum(F.greatest(margin, F.lit(0.0)) - F.log(F.greatest(chance, 1 - chance))),
+            F.array(*(F.sum(chance * x) for x in inputs)),
+            F.array(*(F.sum(variance * inputs[i] * inputs[j]) for i, j in zip(*_UPPER_TRIANGLE))),
         ]
 
-    def evaluate(self, weights: Sequence[np.ndarray]) -> list[Row]:
-        """For each weight vector: its index, the mean of log(1 + exp(margin)) and its two derivatives."""
+    def losses(self, problems: Sequence[Row], weights: Sequence[np.ndarray]) -> list[Loss]:
+        """The loss of each problem at its weights, from one pass."""
         vectors = F.from_json(F.lit(json.dumps([w.tolist() for w in weights])), "array<array<double>>")
-        return (
+        sums = (
             self._rows.select("*", F.posexplode(vectors).alias("model", "weights"))
             .withColumn("margin", self._margin)
             .withColumn("chance", logistic(F.col("margin")))
             .groupBy("model")
-            .agg(*self._means)
-            .collect()
+            .agg(*self._sums)
         )
+        return [self._loss(problems[model], weights[model], *parts) for model, *parts in sorted(sums.collect())]
 
-    def label_term(self, positives: int, positive_sums: Sequence[float]) -> np.ndarray:
-        """The mean over all rows of the label times each standardised input."""
-        sums = (np.array(positive_sums) - positives * self.centres) * self.scales
-        return np.array([positives, *sums]) / self.count
-
-    def in_own_units(self, weights: np.ndarray) -> list[float]:
-        slopes = weights[1:] * self.scales
-        return [float(weights[0] - slopes @ self.centres), *slopes.tolist()]
-
-
-@dataclass
-class _Descent:
-    """One model's progress: the best `weights` so far, and the `trial` point to evaluate next."""
-
-    label_term: np.ndarray
-    l1: np.ndarray
-    l2: np.ndarray
-    trial: np.ndarray
-    weights: np.ndarray = field(default_factory=lambda: np.full(_SIZE, np.inf))
-    objective: float = np.inf
-
-    @property
-    def converged(self) -> bool:
-        return np.abs(self.trial - self.weights).max() < STEP_TOLERANCE
-
-    def step(self, softplus: float, slope: Sequence[float], curvature: Sequence[float]) -> None:
-        """Take the evaluation of `trial`: go on from there if it is better, else halve the last step."""
-        at = self.trial
-        objective = softplus - self.label_term @ at + self.l1 @ np.abs(at) + self.l2 @ at**2 / 2
-        if objective > self.objective + 1e-13:
-            self.trial = (self.weights + at) / 2
-            return
-        hessian = np.zeros((_SIZE, _SIZE))
+    def _loss(self, problem: Row, weights: np.ndarray, value: float, slope: list, curvature: list) -> Loss:
+        """The sums took every row for negative; the loss of a positive one is lower by its margin."""
+        centred = np.array(problem.positive_sums) - problem.positives * self._centres
+        positive_inputs = np.array([problem.positives, *(centred * self._scales)])
+        hessian = np.zeros((len(weights), len(weights)))
         hessian[_UPPER_TRIANGLE] = hessian.T[_UPPER_TRIANGLE] = curvature
-        gradient = np.array(slope) - self.label_term + self.l2 * at
-        self.weights, self.objective = at, float(objective)
-        self.trial = _minimise_quadratic(at, gradient, hessian + np.diag(self.l2 + 1e-12), self.l1)
-
-
-def _minimise_quadratic(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, l1: np.ndarray) -> np.ndarray:
-    """The minimum of the quadratic model around `start` plus the L1 penalty, by coordinate descent."""
-    point = start - np.linalg.solve(hessian, gradient)
-    for _ in range(1000 if l1.any() else 0):
-        previous = point.copy()
-        for j in range(_SIZE):
-            pull = hessian[j, j] * point[j] - gradient[j] - hessian[j] @ (point - start)
-            point[j] = (pull - min(max(pull, -l1[j]), l1[j])) / hessian[j, j]
-        if np.abs(point - previous).max() < STEP_TOLERANCE / 1000:
-            break
-    return point
+        totals = (value - positive_inputs @ weights, slope - positive_inputs, hessian)
+        return Loss(*(total / self.count for total in totals))
+
+    def in_own_units(self, weights: np.ndarray) -> dict[str, float]:
+        slopes = weights[1:] * self._scales
+        return dict(zip(WEIGHT_COLUMNS, [float(weights[0] - slopes @ self._centres), *slopes.tolist()]))
 
 
-def _solve(design: _Design, problems: Sequence[Row]) -> Iterable[dict]:
-    penalised = np.array([0.0] + [1.0] * len(FEATURES))
+def _solve(rows: _StandardisedRows, problems: Sequence[Row]) -> list[dict]:
     descents = [
-        _Descent(
-            label_term=design.label_term(problem.positives, problem.positive_sums),
-            l1=problem.reg_param * problem.elastic_net * penalised,
-            l2=problem.reg_param * (1 - problem.elastic_net) * penalised,
-            trial=np.log(problem.positives / (design.count - problem.positives)) * (1 - penalised),
+        Descent(
+            start=np.log(problem.positives / (rows.count - problem.positives)) * (1 - _IS_PENALISED),
+            l1=problem.reg_param * problem.elastic_net * _IS_PENALISED,
+            l2=problem.reg_param * (1 - problem.elastic_net) * _IS_PENALISED,
         )
         for problem in problems
     ]
     for _ in range(MAX_PASSES):
-        active = [descent for descent in descents if not descent.converged]
+        active = [index for index, descent in enumerate(descents) if not descent.converged]
         if not active:
             break
-        for index, *evaluation in design.evaluate([descent.trial for descent in active]):
-            active[index].step(*evaluation)
+        losses = rows.losses([problems[index] for index in active], [descents[index].trial for index in active])
+        for index, loss in zip(active, losses):
+            descents[index].step(loss)
     else:
         raise ArithmeticError(f"logistic models did not converge in {MAX_PASSES} passes; raise the penalty")
     return [
-        {
-            **problem.asDict(),
-            "complete_rows": design.count,
-            "objective": descent.objective,
-            **dict(zip(WEIGHT_COLUMNS, design.in_own_units(descent.weights))),
-        }
-        for problem, descent in zip(problems, descents)
+        {**problem.asDict(), "complete_rows": rows.count, "objective": fit.objective, **rows.in_own_units(fit.weights)}
+        for problem, fit in zip(problems, descents)
     ]

@@ -1,13 +1,13 @@
 """Applying saved models to feature rows."""
 
 from collections.abc import Iterator
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.ml.fitting import with_prediction
 from hangarcast.ml.saved_model import SavedModel
+from hangarcast.operators.joins import union_all
 
 # The tree nodes and the models that one pass sends to every executor: some 40 MB at most. A forest
 # within the search ranges has up to 100,303 nodes. Models beyond these bounds get further passes.
@@ -37,7 +37,7 @@ def classify(rows: DataFrame, model: SavedModel | None) -> DataFrame:
 def classify_with_each(rows: DataFrame, models: DataFrame, nodes_per_pass: int = NODES_PER_PASS) -> DataFrame:
     """Like `classify`, with one output row per row and model of a table of models."""
     passes = [_apply(rows, group) for group in _load_in_groups(models, nodes_per_pass)]
-    return with_prediction(reduce(lambda a, b: a.unionByName(b), passes))
+    return with_prediction(union_all(passes))
 
 
 def _load_in_groups(models: DataFrame, nodes_per_pass: int) -> Iterator[list[SavedModel]]:

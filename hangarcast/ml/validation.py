@@ -6,7 +6,6 @@ of its test rows. Holding out whole aircraft, or everything after a date, doesn'
 
 from collections import Counter
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,6 +15,7 @@ from hangarcast.domain import DEFAULT_SEED
 from hangarcast.functions.calendar import month_of
 from hangarcast.ml.families import Family
 from hangarcast.ml.fitting import fit, spread_for_fitting, with_score
+from hangarcast.operators.joins import union_all
 from hangarcast.operators.splits import assign_folds
 from hangarcast.parallel import map_concurrently
 from hangarcast.sources.periods import Period, add_days
@@ -33,7 +33,7 @@ def _score_holdouts(family: Family, holdouts: Sequence[_Holdout], seed: int) ->
         return with_score(model, holdout.held_out)
 
     scored = map_concurrently(holdouts[0].held_out.sparkSession, score, holdouts)
-    return reduce(lambda a, b: a.unionByName(b), scored)
+    return union_all(scored)
 
 
 def cross_validate(rows: DataFrame, family: Family, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Joins that stay balanced when one key holds much of the data."""
+"""Combining DataFrames."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,3 +18,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     digest = F.xxhash64(*on)
     joined = rows.withColumn("_digest", digest).join(table.withColumn("_digest", digest), ["_digest", *on], how)
     return joined.drop("_digest")
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, matched by column name; a column that a part lacks is null there."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hangarcast.domain import DEFAULT_TARGET, FEATURES, KEY, Target
 from hangarcast.operators.events import target_events, with_outcome
-from hangarcast.operators.joins import lookup
+from hangarcast.operators.joins import lookup, union_all
 from hangarcast.operators.sensor_days import daily_means, dated, mean_of_totals
 from hangarcast.operators.utilization import daily_figures
 
@@ -35,7 +35,7 @@ def ledger_entries(
     ]
     if interruptions is not None:
         entries.append(target_events(interruptions, target).select(*KEY, one.alias("events")))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), entries)
+    return union_all(entries)
 
 
 def add_entries(entries: DataFrame) -> DataFrame:

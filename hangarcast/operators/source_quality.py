@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.domain import FIGURES, KEY
+from hangarcast.operators.joins import union_all
 from hangarcast.operators.utilization import known_aircraft
 
 HOURS_PER_DAY = 24
@@ -39,7 +40,7 @@ def quality_report(readings: DataFrame, utilization: DataFrame, interruptions: D
             known=known,
         ),
     ]
-    return reduce(lambda a, b: a.unionByName(b), reports)
+    return union_all(reports)
 
 
 def _any_null(columns: Sequence[str]) -> Column:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hangarcast.domain import DEFAULT_SEED, FIGURES, KEY
+from hangarcast.domain import DEFAULT_SEED, KEY
 from hangarcast.functions.numeric import unit_hash
 from hangarcast.operators.joins import lookup
 from hangarcast.operators.ordered import numbered
@@ -17,22 +17,23 @@ from hangarcast.operators.ordered import numbered
 TEST_SHARE = 0.2
 VALIDATION_SHARE = 0.2
 
-# What is kept together when splitting: all rows of an aircraft, of an aircraft-day, or just exact copies.
+# What a split keeps together. Rows of one day share their sensor mean and label, so a day is the least.
 AIRCRAFT = ("aircraftid",)
 AIRCRAFT_DAY = KEY
-ROW = (*KEY, *FIGURES)
 
 
 def _is_test(unit: Sequence[str], seed: int) -> Column:
     return unit_hash(*unit, salt=f"test:{seed}") < TEST_SHARE
 
 
-def split_train_test(rows: DataFrame, seed: int = DEFAULT_SEED, unit: Sequence[str] = ROW) -> DataFrame:
+def split_train_test(rows: DataFrame, seed: int = DEFAULT_SEED, unit: Sequence[str] = AIRCRAFT_DAY) -> DataFrame:
     """Add `split_name`: `train` or `test`."""
     return rows.withColumn("split_name", F.when(_is_test(unit, seed), "test").otherwise("train"))
 
 
-def split_fit_validation_test(rows: DataFrame, seed: int = DEFAULT_SEED, unit: Sequence[str] = ROW) -> DataFrame:
+def split_fit_validation_test(
+    rows: DataFrame, seed: int = DEFAULT_SEED, unit: Sequence[str] = AIRCRAFT_DAY
+) -> DataFrame:
     """Add `split_name`: the same `test` rows, and the others divided into `fit` and `validation`."""
     is_validation = unit_hash(*unit, salt=f"validation:{seed}") < VALIDATION_SHARE
     name = F.when(_is_test(unit, seed), "test").when(is_validation, "validation").otherwise("fit")

@@ -1,24 +1,21 @@
 """Preparing the matrix for learning, and fitting and validating classifiers with fixed parameters."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.domain import DEFAULT_SEED, DEFAULT_TARGET, FEATURES, KEY, MATRIX_COLUMNS, Target
-from hangarcast.ml import validation, vectors
+from hangarcast.domain import DEFAULT_SEED, DEFAULT_TARGET, KEY, MATRIX_COLUMNS, Target
+from hangarcast.ml import logistic, validation, vectors
 from hangarcast.ml.families import DECISION_TREE, LOGISTIC_REGRESSION, RANDOM_FOREST, Family
 from hangarcast.ml.fitting import fit, spread_for_fitting, with_prediction, with_score
-from hangarcast.ml.logistic import WEIGHT_COLUMNS, add_positive_totals, fit_logistic_models, positive_totals
 from hangarcast.operators import splits
-from hangarcast.operators.label_checks import labels_by_subsystem
 from hangarcast.operators.matrix import build_matrix, feature_rows, is_complete
 from hangarcast.parallel import run_concurrently
 from hangarcast.sources.stored_table import Partitioning, StoredTable, write_table
 from hangarcast.sources.tables import FleetTables
-from hangarcast.sources.workspace import checkpointed, output_folder, staged
+from hangarcast.sources.workspace import checkpointed, output_folder
 
 
 def _matrix(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
@@ -53,7 +50,7 @@ def train_validation_test_split(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Store the matrix split by aircraft-day into 64% for fitting, 16% for validation and 20% for test."""
-    rows = splits.split_fit_validation_test(_matrix(spark, data_dir, target), seed, splits.AIRCRAFT_DAY)
+    rows = splits.split_fit_validation_test(_matrix(spark, data_dir, target), seed)
     return _write_sets(rows, output_folder(spark, output, "splits"))
 
 
@@ -125,13 +122,7 @@ def logistic_regularization_path(
     elastic_nets: Sequence[float] = (0.0, 0.5),
 ) -> DataFrame:
     """Fit the logistic model to convergence under several penalties, to show which features survive."""
-    rows = checkpointed(_matrix(spark, data_dir, target).where(is_complete()).select(*FEATURES, "label"))
-    penalties = [
-        F.struct(F.lit(float(strength)).alias("reg_param"), F.lit(float(mix)).alias("elastic_net"))
-        for strength, mix in product(reg_params, elastic_nets)
-    ]
-    problems = rows.where(F.col("label") == 1).agg(*positive_totals()).select("*", F.inline(F.array(*penalties)))
-    return fit_logistic_models(rows, problems).select("reg_param", "elastic_net", "objective", *WEIGHT_COLUMNS)
+    return logistic.regularization_path(_matrix(spark, data_dir, target), reg_params, elastic_nets)
 
 
 def subsystem_logistic_models(
@@ -139,17 +130,8 @@ def subsystem_logistic_models(
 ) -> DataFrame:
     """Fit one ridge logistic model per subsystem, to see which others the same features can predict."""
     tables = FleetTables(spark, data_dir)
-    rows = staged(feature_rows(tables.readings, tables.utilization), "feature-rows")
-    complete = rows.where(is_complete())
-    problems = (
-        labels_by_subsystem(rows.select(*KEY).distinct(), tables.interruptions, target.horizon_days)
-        .join(complete.groupBy(*KEY).agg(*positive_totals()), list(KEY))
-        .groupBy("subsystem")
-        .agg(*add_positive_totals())
-        .withColumns({"reg_param": F.lit(reg_param), "elastic_net": F.lit(0.0)})
-    )
-    fitted = fit_logistic_models(complete, problems)
-    return fitted.select("subsystem", "complete_rows", "positives", "objective", *WEIGHT_COLUMNS)
+    rows = feature_rows(tables.readings, tables.utilization)
+    return logistic.models_by_subsystem(rows, tables.interruptions, target.horizon_days, reg_param)
 
 
 def aircraft_cross_validation(

@@ -1,12 +1,11 @@
 """Applying saved models, without any training."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hangarcast.domain import DEFAULT_TARGET, FIGURES, KEY, Target
+from hangarcast.ml.fitting import with_rounded_score
 from hangarcast.ml.saved_model import SavedModel
 from hangarcast.ml.scoring import classify, classify_with_each
-from hangarcast.ml.selection import SCORE_DECIMALS
 from hangarcast.operators.curves import exact_areas
 from hangarcast.operators.matrix import build_matrix, feature_rows, is_complete
 from hangarcast.operators.sensor_lines import readings_of
@@ -39,7 +38,7 @@ def registered_model_comparison(spark: SparkSession, data_dir: str, target: Targ
     tables, model = FleetTables(spark, data_dir), ["name", "version"]
     rows = build_matrix(*tables.matrix_sources, target).where(is_complete())
     scored = classify_with_each(rows, latest_models(tables.models))
-    measured = exact_areas(scored.withColumn("score", F.round("score", SCORE_DECIMALS)), model)
+    measured = exact_areas(with_rounded_score(scored), model)
     return (
         latest_versions(registered_versions(tables.models))
         .join(measured.withColumnRenamed("scored_rows", "complete_rows"), model, "left")

@@ -2,26 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hangarcast import workflow
 from hangarcast.domain import DEFAULT_SEED, DEFAULT_TARGET, Target
-from hangarcast.ml import selection
-from hangarcast.ml.candidates import best_points, promise_grid
 from hangarcast.ml.families import FAMILIES, RANDOM_FOREST
-from hangarcast.ml.fitting import spread_for_fitting
-from hangarcast.ml.training import TrainingSets, refit, tune
 from hangarcast.operators.matrix import build_matrix, is_complete
 from hangarcast.operators.sensor_lines import readings_of
 from hangarcast.parallel import run_concurrently
 from hangarcast.settings import Settings
 from hangarcast.sources.stored_table import read_table
-from hangarcast.sources.tables import FleetTables, local_rows
+from hangarcast.sources.tables import FleetTables
 from hangarcast.sources.workspace import output_folder
 from hangarcast.tracking import run_reports
 from hangarcast.tracking.history import Batch
 from hangarcast.tracking.run_reports import TUNING, WINNER_RUN
 from hangarcast.tracking.store import ModelStore
+from hangarcast.tuning import selection
+from hangarcast.tuning.candidates import best_points, promise_grid
+from hangarcast.tuning.promotion import challenge_champion
+from hangarcast.tuning.search import TrainingSets, refit, tune
 
 AREAS = ("area_under_pr", "area_under_roc")
 
@@ -186,7 +185,7 @@ def refit_and_compare(
         lambda: dict(best_trials.select("family", "params").collect()),
         lambda: Batch(store.history),
     )
-    selection.save_and_record(store, refit(sets, batch, best_params))
+    store.save_and_record(*refit(sets, batch, best_params))
     ranked = run_reports.leading_runs(batch.refits(), ["batch_id"], places=len(FAMILIES))
     return (
         _with_sizes(ranked, sets)
@@ -203,13 +202,8 @@ def retrain_and_promote(
     holdout_days: int = 28,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Fit a challenger, and register it only if it beats the best saved model on the most recent days."""
+    """Fit a new forest, and register it only if it beats the best saved model on the most recent days."""
     tables = FleetTables(spark, data_dir)
     complete = build_matrix(*tables.matrix_sources, target).where(is_complete())
-    rows, store = run_concurrently(
-        spark,
-        lambda: spread_for_fitting(complete, RANDOM_FOREST.rows_worth_a_task),
-        lambda: _store(spark, output).adopt(tables.runs, tables.models),
-    )
-    contest = selection.challenge_champion(rows, store, holdout_days, target.horizon_days, seed)
-    return local_rows(spark, [contest._asdict()], StructType.fromDDL(selection.CONTEST_SCHEMA))
+    store = _store(spark, output).adopt(tables.runs, tables.models)
+    return challenge_champion(complete, store, RANDOM_FOREST, holdout_days, target.horizon_days, seed).as_rows(spark)

@@ -140,6 +140,12 @@ class StoredTable:
             touched = self.partitions_of(rows)
         return self.replace(combine(self.read(touched).unionByName(rows)), touched, position)
 
+    def compact(self) -> "StoredTable":
+        """Rewrite the partitions that appends have scattered over several folders; rows and position stay."""
+        commit = self._latest()
+        scattered = [name for name, folders in commit.folders.items() if len(folders) > 1]
+        return self.replace(self.read(scattered), scattered, commit.position) if scattered else self
+
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or stopped writes, which may go once no running job reads them."""
         commit = self._latest()

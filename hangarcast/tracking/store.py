@@ -100,6 +100,11 @@ class ModelStore:
         run_concurrently(self.spark, partial(self.history.append, runs), partial(self.registry.append, models))
         return self
 
+    def save_and_record(self, *fitted: tuple[Run, PipelineModel]) -> None:
+        """Save models and then record their runs, so that no stop leaves a run without its model."""
+        self.registry.save(*fitted)
+        self.history.record(*(run for run, _ in fitted))
+
     def best_model(self, measured_only: bool = True) -> SavedModel | None:
         """The model of the best final run that saved one."""
         runs, models = self.history.read(FINAL), self.registry.read()

@@ -11,7 +11,6 @@ import math
 import random
 from collections import defaultdict
 from collections.abc import Mapping
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hangarcast.functions.numeric import unit_hash
 from hangarcast.ml.families import FAMILIES, Family, Parameter, Params
+from hangarcast.operators.joins import union_all
 from hangarcast.tracking.run_reports import usable_trials
 
 BEST_SHARE = 0.25
@@ -65,11 +65,7 @@ def promise_grid(trials: DataFrame, families: Mapping[str, Family] = FAMILIES) -
     counts = _count_by_cell(usable_trials(placed))
     grids = [_family_grid(trials.sparkSession, family, counts) for family in families.values()]
     tried = placed.groupBy("family", "point").agg(F.count("*").alias("times_tried"))
-    return (
-        reduce(lambda a, b: a.unionByName(b), grids)
-        .join(tried, ["family", "point"], "left")
-        .fillna(0, ["times_tried"])
-    )
+    return union_all(grids).join(tried, ["family", "point"], "left").fillna(0, ["times_tried"])
 
 
 def _cell_count(parameter: Parameter) -> int:

@@ -3,16 +3,7 @@
 import random
 from datetime import datetime, timedelta
 
-from tests.tables import (
-    figures,
-    interruption,
-    logged_score,
-    logistic_model,
-    reading,
-    run,
-    sensor_file,
-    tree_model,
-)
+from tests.tables import figures, interruption, logged_score, logistic_model, reading, run, sensor_file, tree_model
 
 # The first aircraft is drawn far more often than the others.
 AIRCRAFT = ["XY-HOT"] * 4 + ["XY-AAA", "XY-BBB", "xy-aaa", "AA (1)", "ab"]

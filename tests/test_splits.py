@@ -49,15 +49,6 @@ def test_other_rows_and_their_order_never_move_a_row(large_fleet, divide, unit):
     assert split(large_fleet).where("split_name = 'test'").count() / 6009 == pytest.approx(0.2, abs=0.03)
 
 
-def test_a_much_restated_day_is_divided_but_copies_stay_together(spark):
-    restated = spark.range(6000).withColumns(
-        {**dict.fromkeys(splits.ROW, F.lit(1)), "flighthours": F.floor(F.col("id") / 2) / 100}
-    )
-    rows = splits.split_train_test(restated).toPandas()
-    assert (rows["split_name"] == "test").mean() == pytest.approx(0.2, abs=0.03)
-    assert (rows.groupby("flighthours")["split_name"].nunique() == 1).all()
-
-
 def test_folds_differ_by_at_most_one_aircraft(large_fleet, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     sizes = splits.assign_folds(large_fleet, 5).groupBy("fold").agg(F.count_distinct("aircraftid"))

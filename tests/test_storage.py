@@ -74,6 +74,13 @@ def test_a_new_reader_finds_the_latest_of_many_commits(spark, table, days):
         assert read_table(spark, table.path).count() == 2 + day
 
 
+def test_compacting_keeps_rows_and_position(table, days):
+    table.append(days("2024-02-06"), position=2).append(days("2024-02-07"), position=3)
+    before = stored_days(table.read())
+    assert (stored_days(table.compact().read()), table.position) == (before, 3)
+    assert len(table.read().inputFiles()) == 2
+
+
 def test_nothing_in_the_output_folder_is_removed(spark, tmp_path, days):
     (tmp_path / "notes.txt").write_text("kept")
     table = StoredTable(spark, tmp_path).replace(days("2024-01-05"))

@@ -10,17 +10,17 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from hangarcast.domain import KEY
-from hangarcast.ml import training as tuning
-from hangarcast.ml.candidates import guided_candidates, uniform_candidates
 from hangarcast.ml.families import FAMILIES, PARAMETERS, Family, Parameter
 from hangarcast.ml.fitting import measure
 from hangarcast.ml.scoring import classify
-from hangarcast.ml.training import TrainingSets
 from hangarcast.plans import common_sql, training
 from hangarcast.sources.schemas import MODEL_RUNS
 from hangarcast.sources.tables import FleetTables, local_rows
 from hangarcast.tracking.history import Batch
 from hangarcast.tracking.store import ModelStore
+from hangarcast.tuning import search
+from hangarcast.tuning.candidates import guided_candidates, uniform_candidates
+from hangarcast.tuning.search import TrainingSets
 from tests.compare import assert_same, roc_area, rows_of, run_sql
 from tests.tables import logistic_model, run, write_tables
 
@@ -45,13 +45,13 @@ def fleet_with(source: str, folder, **replaced) -> str:
 @pytest.fixture
 def fits(monkeypatch):
     """The family and the aircraft-days of every fit that tuning and refitting make."""
-    seen, fit = [], tuning.fit
+    seen, fit = [], search.fit
 
     def spy(family, rows, *arguments):
         seen.append((family.name, set(rows_of(rows.select(*KEY)))))
         return fit(family, rows, *arguments)
 
-    monkeypatch.setattr(tuning, "fit", spy)
+    monkeypatch.setattr(search, "fit", spy)
     return seen
 
 
@@ -98,6 +98,11 @@ def test_without_interruptions_no_area_is_defined_and_no_run_wins(spark, small_f
     assert rows_of(result.select("area_under_pr", "area_under_roc", "best_model")) == [(None, None, False)] * 3
 
 
+def test_an_empty_matrix_is_refused_with_a_reason(spark, empty):
+    with pytest.raises(ValueError, match="too few rows"):
+        training.train_and_select(spark, empty)
+
+
 def test_train_and_publish_winner(spark, medium_fleet, tmp_path):
     result = {row.run_name: row for row in training.train_and_publish_winner(spark, medium_fleet, tmp_path).collect()}
     assert len(result) == 10
@@ -136,7 +141,7 @@ def test_any_probabilistic_classifier_can_be_tuned(spark, medium_matrix, tmp_pat
     stages = Parameter("maxIter", "max_iter", 1, 3, whole=True)
     boosted = Family("boosted_trees", GBTClassifier, (stages,), {"maxIter": 2})
     batch = Batch(ModelStore(spark, str(tmp_path)).history, families={boosted.name: boosted})
-    tuning.tune(TrainingSets(spark.createDataFrame(medium_matrix).coalesce(1)), batch, budget=3, wave_size=1)
+    search.tune(TrainingSets(spark.createDataFrame(medium_matrix).coalesce(1)), batch, budget=3, wave_size=1)
     assert rows_of(batch.finished_trials().select("params.maxIter")) == [(1.0,), (2.0,)]
 
 
@@ -232,9 +237,9 @@ def test_promotion_needs_a_worse_champion(spark, medium_fleet, medium_matrix, tm
 
 def test_a_stronger_champion_stays(spark, medium_fleet, tmp_path, monkeypatch):
     def fit_on_swapped_labels(family, rows, seed):
-        return tuning.fit(family, rows.withColumn("label", 1 - F.col("label")), seed=seed)
+        return search.fit(family, rows.withColumn("label", 1 - F.col("label")), seed=seed)
 
-    monkeypatch.setattr("hangarcast.ml.selection.fit", fit_on_swapped_labels)
+    monkeypatch.setattr("hangarcast.tuning.promotion.fit", fit_on_swapped_labels)
     contest = training.retrain_and_promote(spark, medium_fleet, tmp_path).first()
     assert contest.champion_pr > contest.challenger_pr and not contest.promoted
     store, earlier = ModelStore(spark, str(tmp_path)), FleetTables(spark, medium_fleet)
