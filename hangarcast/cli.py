@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from enum import Enum
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,12 @@ from hangarcast.plans import (
     streams,
     training,
 )
-from hangarcast.settings import STAGE_SETTINGS, SettingsError, load_settings
+from hangarcast.settings import STAGE_SETTINGS, load_settings
 
 PLAN_MODULES = (ingest, matrix, labels, exploration, models, training, records, scoring, monitoring, streams)
 
+_SHOW_DEFAULT = "default: %(default)s"
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the plan modules that take a session and a data folder."""
@@ -38,27 +41,28 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _add_job(commands: Any, name: str, job: Callable[..., DataFrame]) -> None:
-    """Give a job a command whose options are its keyword arguments."""
-    description = inspect.getdoc(job)
-    parser = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    """Offer a job's keyword arguments as options."""
     parser.set_defaults(job=job)
     parser.add_argument("data_dir", help="the folder of the fleet's Parquet tables")
     parser.add_argument("--save-to", help="write the result as Parquet to this new folder instead of showing it")
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        option, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
-        if kind is Target:
-            parser.add_argument("--subsystem", default=DEFAULT_TARGET.subsystem)
-            parser.add_argument("--horizon-days", type=int, default=DEFAULT_TARGET.horizon_days)
-            continue
-        item = get_args(kind)[0] if get_args(kind) else kind
-        parser.add_argument(
-            option,
-            type=item.fromisoformat if item in (date, datetime) else item,
-            nargs="+" if get_origin(kind) is Sequence else None,
-            default=parameter.default,
-            help="default: %(default)s",
-        )
+    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+        if name == "output":
+            parser.add_argument("--output", help="where the job keeps its tables; default: a new scratch folder")
+        elif name == "target":
+            parser.add_argument("--subsystem", default=DEFAULT_TARGET.subsystem, help=_SHOW_DEFAULT)
+            parser.add_argument("--horizon-days", type=int, default=DEFAULT_TARGET.horizon_days, help=_SHOW_DEFAULT)
+        else:
+            is_list = get_origin(parameter.annotation) is Sequence
+            kind = get_args(parameter.annotation)[0] if is_list else parameter.annotation
+            parser.add_argument(
+                f"--{name.replace('_', '-')}",
+                type=kind.fromisoformat if kind in (date, datetime) else kind,
+                nargs="+" if is_list else None,
+                choices=list(kind) if issubclass(kind, Enum) else None,
+                default=parameter.default,
+                help=_SHOW_DEFAULT,
+            )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -69,7 +73,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--batch-id", default=argparse.SUPPRESS, help="the same id again resumes that run")
     run.add_argument("--stages", nargs="+", choices=list(STAGE_SETTINGS), default=argparse.SUPPRESS)
     for name, job in jobs().items():
-        _add_job(commands, name, job)
+        description = inspect.getdoc(job)
+        summary = description.splitlines()[0].replace("%", "%%")
+        _add_options(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
@@ -84,18 +90,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("hangarcast").setLevel(logging.INFO)
 
-    if "settings" in options:
-        try:
-            settings = load_settings(options.pop("settings"), **options)
-        except SettingsError as error:
-            parser.error(str(error))
+    try:
+        settings = load_settings(options.pop("settings"), **options) if "settings" in options else None
+        if "subsystem" in options:
+            options["target"] = Target(options.pop("subsystem"), options.pop("horizon_days"))
+    except ValueError as error:
+        parser.error(str(error))
+
+    if settings is not None:
         workflow.run(_session(), settings)
-        return
+    else:
+        _run_job(**options)
+
 
-    job, save_to = options.pop("job"), options.pop("save_to")
-    if "subsystem" in options:
-        options["target"] = Target(options.pop("subsystem"), options.pop("horizon_days"))
-    result = job(_session(), **options)
+def _run_job(job: Callable[..., DataFrame], save_to: str | None, **arguments: Any) -> None:
+    result = job(_session(), **arguments)
     if save_to is None:
         result.show(truncate=False)
     else:

@@ -2,17 +2,22 @@
 
 from collections.abc import Iterable
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.domain import DEFAULT_TARGET, Target
 from hangarcast.functions.calendar import month_of
-from hangarcast.operators.matrix import day_ledger, labelled_days, with_figures
+from hangarcast.operators.matrix import build_matrix, day_ledger, labelled_days, with_figures
 from hangarcast.sources.periods import Period, add_days
 from hangarcast.sources.stored_table import StoredTable
 from hangarcast.sources.workspace import staged
 
+# Months that share one scan of the readings. Where these are stored in time order, so that a scan
+# skips the other months, 1 costs hardly more and loses the least work in a stop.
+MONTHS_PER_SCAN = 6
+
 
 def backfill_matrix(
     readings: DataFrame,
@@ -21,24 +26,30 @@ def backfill_matrix(
     folder: str,
     target: Target = DEFAULT_TARGET,
     rebuild: Iterable[date] = (),
+    months_per_scan: int = MONTHS_PER_SCAN,
 ) -> StoredTable:
     """Build the months that the matrix in `folder` lacks, and those of the days in `rebuild`.
 
-    Each month is a commit of its own, so a restart goes on where the last run stopped. The readings
-    are scanned once for all these months, plus one horizon so that labels see across the last end.
+    Each month is a commit of its own, so a restart goes on where the last run stopped.
     """
     matrix = StoredTable(readings.sparkSession, folder, Period.MONTH.partitioning(gather=False), target)
     matrix.check_definition()
     missing = {date.fromisoformat(name) for name in matrix.partitions_of(utilization) - matrix.partitions}
-    months = sorted(missing | {Period.MONTH.first_day(day) for day in rebuild})
+    pending = iter(sorted(missing | {Period.MONTH.first_day(day) for day in rebuild}))
     ledger = day_ledger(readings, utilization, interruptions, target)
-    if not months:
-        no_rows = with_figures(labelled_days(ledger, target.horizon_days), utilization).limit(0)
-        return matrix if matrix.exists else matrix.replace(no_rows)
-
-    last_needed = add_days(Period.MONTH.last_day(months[-1]), target.horizon_days)
-    days = labelled_days(ledger.where(F.col("timeid").between(months[0], last_needed)), target.horizon_days)
-    rows = staged(with_figures(days, utilization).withColumn("month", month_of("timeid")), "backfill", "month")
-    for month in months:
-        matrix.replace(rows.where(F.col("month") == month).drop("month"), [month.isoformat()])
+
+    while months := list(islice(pending, months_per_scan)):
+        days = staged(_label_months(ledger, months[0], months[-1], target.horizon_days), "backfill-days", "month")
+        for month in months:
+            figures = utilization.where(F.col("timeid").between(month, Period.MONTH.last_day(month)))
+            rows = with_figures(days.where(F.col("month") == month).drop("month"), figures)
+            matrix.replace(rows, [month.isoformat()])
+    if not matrix.exists:
+        matrix.replace(build_matrix(readings, utilization, interruptions, target).limit(0))
     return matrix
+
+
+def _label_months(ledger: DataFrame, first: date, last: date, horizon_days: int) -> DataFrame:
+    """The labelled days of a span of months. One more horizon is read, so that labels see past its end."""
+    needed = F.col("timeid").between(first, add_days(Period.MONTH.last_day(last), horizon_days))
+    return labelled_days(ledger.where(needed), horizon_days).withColumn("month", month_of("timeid"))

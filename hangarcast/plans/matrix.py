@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.domain import DEFAULT_TARGET, KEY, Target
-from hangarcast.incremental.backfill import backfill_matrix
+from hangarcast.incremental.backfill import MONTHS_PER_SCAN, backfill_matrix
 from hangarcast.incremental.matrix import MatrixStore
 from hangarcast.operators.joins import lookup
 from hangarcast.operators.label_checks import monthly_balance
@@ -71,8 +71,9 @@ def matrix_monthly_backfill(
     output: str | None = None,
     target: Target = DEFAULT_TARGET,
     rebuild: Sequence[date] = (),
+    months_per_scan: int = MONTHS_PER_SCAN,
 ) -> DataFrame:
     """Build the stored matrix's missing months, and report the size and label balance of every month."""
     sources = FleetTables(spark, data_dir).matrix_sources
-    matrix = backfill_matrix(*sources, output_folder(spark, output, "monthly-matrix"), target, rebuild)
-    return monthly_balance(matrix.read())
+    folder = output_folder(spark, output, "monthly-matrix")
+    return monthly_balance(backfill_matrix(*sources, folder, target, rebuild, months_per_scan).read())

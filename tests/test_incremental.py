@@ -141,3 +141,8 @@ def test_backfill_resumes_and_rebuilds_single_months(spark, awkward, tables, tmp
     rebuilt = backfill_matrix(*tables.matrix_sources, folder, rebuild=[date(2024, 3, 15)])
     assert_same(rebuilt.read(), run_sql(awkward, common_sql.MATRIX))
     assert [month for month, files in files_by_month().items() if complete[month] != files] == ["2024-03-01"]
+
+
+def test_labels_see_across_the_ends_of_separately_scanned_months(awkward, tables, tmp_path):
+    matrix = backfill_matrix(*tables.matrix_sources, str(tmp_path), months_per_scan=1)
+    assert_same(matrix.read(), run_sql(awkward, common_sql.MATRIX))
