@@ -2,11 +2,12 @@
 
 `weights` is the intercept and then one weight per feature. In a tree, a row starts at node 1 and
 goes from node n to 2n if its feature is at most the threshold, else to 2n + 1. The score of trees
-is the mean of the positive shares of the leaves reached.
+is the mean of the positive shares of the leaves reached. Features are numbered as in the model's
+`features`, or in the standard order where a table has no such column.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, fields
 from typing import Any
 
 import numpy as np
@@ -27,6 +28,10 @@ from hangarcast.sources.schemas import TREE_NODE
 from hangarcast.sources.stored_table import read_table
 
 
+def with_feature_order(models: DataFrame) -> DataFrame:
+    return models if "features" in models.columns else models.withColumn("features", F.lit(list(FEATURES)))
+
+
 @dataclass(frozen=True)
 class SavedModel:
     """One saved model, loaded and ready to score."""
@@ -35,25 +40,20 @@ class SavedModel:
     family: str
     name: str | None
     version: int | None
+    features: list[str]
     weights: list[float]
     nodes: pd.DataFrame
 
-    @staticmethod
-    def columns() -> list[str | Column]:
-        """What to select from a table of models for `from_row`; nodes travel as one array per field."""
-        fields = [F.col("nodes")[name].alias(name) for name in TREE_NODE.names]
-        return ["run_id", "family", "name", "version", "weights", *fields]
-
     @classmethod
-    def from_row(cls, row: Row) -> "SavedModel":
-        nodes = pd.DataFrame({name: row[name] for name in TREE_NODE.names})
-        return cls(row.run_id, row.family, row.name, row.version, row.weights, nodes)
+    def each_of(cls, models: DataFrame) -> Iterator["SavedModel"]:
+        """Load the models of a table one after another."""
+        return map(cls._from_row, cls._for_transfer(models).toLocalIterator())
 
     @classmethod
     def first_of(cls, models: DataFrame) -> "SavedModel | None":
         """Load the model of a table that holds at most one."""
-        row = models.select(*cls.columns()).first()
-        return None if row is None else cls.from_row(row)
+        row = cls._for_transfer(models).first()
+        return None if row is None else cls._from_row(row)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SavedModel | None":
@@ -62,11 +62,21 @@ class SavedModel:
 
     def score(self) -> Column:
         """The probability of label 1 for a row's features, null if any of them is."""
-        features = [F.col(name).cast("double") for name in FEATURES]
+        features = [F.col(name).cast("double") for name in self.features]
         if self.nodes.empty:
             intercept, *weights = self.weights
             return logistic(sum((weight * x for weight, x in zip(weights, features)), F.lit(intercept)))
-        return F.when(is_complete(), _tree_scorer(self.nodes)(*features))
+        return F.when(is_complete(self.features), _tree_scorer(self.nodes)(*features))
+
+    @staticmethod
+    def _for_transfer(models: DataFrame) -> DataFrame:
+        """Nodes travel as one array per field, which is far quicker than an object per node."""
+        by_field = F.struct(*(F.col("nodes")[name].alias(name) for name in TREE_NODE.names))
+        return with_feature_order(models).withColumn("nodes", by_field).select(*(f.name for f in fields(SavedModel)))
+
+    @classmethod
+    def _from_row(cls, row: Row) -> "SavedModel":
+        return cls(**row.asDict() | {"nodes": pd.DataFrame(row.nodes.asDict())})
 
 
 def _tree_scorer(nodes: pd.DataFrame) -> Callable[..., Column]:
@@ -103,19 +113,21 @@ def _tree_scorer(nodes: pd.DataFrame) -> Callable[..., Column]:
     return tree_score
 
 
-def export(spark: SparkSession, pipeline: PipelineModel, saved_at: str) -> dict[str, Any]:
-    """The `weights` and `nodes` of a fitted pipeline that has been saved at `saved_at`.
-
-    MLlib doesn't show tree nodes to Python, so they are read from the saved copy.
-    """
-    classifier = pipeline.stages[-1]
+def export(spark: SparkSession, pipeline: PipelineModel, saved_at: str) -> dict[str, list]:
+    """The `features`, `weights` and `nodes` of a fitted pipeline that has been saved at `saved_at`."""
+    assembler, classifier = pipeline.stages
+    parts = {"features": assembler.getInputCols(), "weights": [], "nodes": []}
     if isinstance(classifier, LogisticRegressionModel):
-        return {"weights": [classifier.intercept, *classifier.coefficients.toArray().tolist()], "nodes": []}
-    if not isinstance(classifier, (DecisionTreeClassificationModel, RandomForestClassificationModel)):
-        raise TypeError(f"a {type(classifier).__name__} can't be stated as weights or averaged trees")
+        return parts | {"weights": [classifier.intercept, *classifier.coefficients.toArray().tolist()]}
+    if isinstance(classifier, (DecisionTreeClassificationModel, RandomForestClassificationModel)):
+        # MLlib doesn't show tree nodes to Python, so they are read from the saved copy.
+        return parts | {"nodes": _tree_nodes(spark.read.parquet(f"{saved_at}/stages/1_{classifier.uid}/data"))}
+    raise TypeError(f"a {type(classifier).__name__} can't be stated as weights or averaged trees")
+
 
-    saved = spark.read.parquet(f"{saved_at}/stages/{len(pipeline.stages) - 1}_{classifier.uid}/data")
-    if isinstance(classifier, RandomForestClassificationModel):
+def _tree_nodes(saved: DataFrame) -> list[dict[str, Any]]:
+    """Our nodes from those that MLlib saved. Their number is bounded by depth and trees, not by the data."""
+    if "nodeData" in saved.columns:
         saved = saved.select("treeID", "nodeData.*")
     else:
         saved = saved.withColumn("treeID", F.lit(0))
@@ -137,4 +149,4 @@ def export(spark: SparkSession, pipeline: PipelineModel, saved_at: str) -> dict[
         node["node"] = numbers.get((node["tree"], node["id"]), 1)
         numbers[node["tree"], node["leftChild"]] = 2 * node["node"]
         numbers[node["tree"], node["rightChild"]] = 2 * node["node"] + 1
-    return {"weights": [], "nodes": nodes}
+    return nodes

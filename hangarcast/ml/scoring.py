@@ -42,8 +42,7 @@ def classify_with_each(rows: DataFrame, models: DataFrame, nodes_per_pass: int =
 
 def _load_in_groups(models: DataFrame, nodes_per_pass: int) -> Iterator[list[SavedModel]]:
     group: list[SavedModel] = []
-    for row in models.select(*SavedModel.columns()).toLocalIterator():
-        model = SavedModel.from_row(row)
+    for model in SavedModel.each_of(models):
         is_full = len(group) == MODELS_PER_PASS or sum(len(m.nodes) for m in (*group, model)) > nodes_per_pass
         if group and is_full:
             yield group

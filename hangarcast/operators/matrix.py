@@ -5,6 +5,7 @@ aircraft therefore holds no more rows than the calendar has days, however often
 repeat it. The figures, whose repeats are kept, are joined on last.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -117,6 +118,6 @@ def build_settled_matrix(
     return with_figures(days.select(*KEY, "sensor_avg", settled.alias("settled_label")), utilization)
 
 
-def is_complete() -> Column:
+def is_complete(features: Sequence[str] = FEATURES) -> Column:
     """Whether a row has every feature, and so can be learned from and scored."""
-    return reduce(lambda a, b: a & b, (F.col(name).isNotNull() for name in FEATURES))
+    return reduce(lambda a, b: a & b, (F.col(name).isNotNull() for name in features))

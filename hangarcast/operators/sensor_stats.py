@@ -1,6 +1,6 @@
 """How the sensor behaves: per flight, per month, against its own past and around interruptions."""
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from hangarcast.domain import KEY
@@ -153,6 +153,11 @@ def weekly_activity(readings: DataFrame) -> DataFrame:
         .groupBy("period_name")
         .agg(
             F.sum("readings").alias("readings"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+            *(_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
         )
     )
+
+
+def _estimate(sketch: Column) -> Column:
+    """A sketch that was never merged estimates from the order of its updates; merged with itself it doesn't."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

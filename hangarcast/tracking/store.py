@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-from hangarcast.ml.saved_model import SavedModel, export
+from hangarcast.ml.saved_model import SavedModel, export, with_feature_order
 from hangarcast.parallel import map_concurrently, run_concurrently
 from hangarcast.sources.schemas import SAVED_MODELS
 from hangarcast.sources.stored_table import StoredTable
@@ -15,8 +16,10 @@ from hangarcast.tracking import model_reports
 from hangarcast.tracking.history import Run, RunHistory
 from hangarcast.tracking.run_reports import FINAL
 
-MODEL_COLUMNS = ("run_id", "family", "weights", "nodes")
-VERSION_COLUMNS = ("run_id", "name", "version")
+MODELS = StructType([SAVED_MODELS[name] for name in ("run_id", "family", "weights", "nodes")]).add(
+    "features", ArrayType(StringType())
+)
+VERSIONS = StructType([SAVED_MODELS[name] for name in ("run_id", "name", "version")])
 
 
 class ModelRegistry:
@@ -28,23 +31,23 @@ class ModelRegistry:
         self._versions = StoredTable(spark, f"{folder}/versions")
 
     def models(self) -> DataFrame:
-        return self._read(self._models, MODEL_COLUMNS)
+        return self._read(self._models, MODELS)
 
     def versions(self) -> DataFrame:
-        return self._read(self._versions, VERSION_COLUMNS)
+        return self._read(self._versions, VERSIONS)
 
     def read(self) -> DataFrame:
         """Every model with its name and version, which are null until it is registered."""
-        return self.models().join(self.versions(), "run_id", "left").select(*SAVED_MODELS.names)
+        return self.models().join(self.versions(), "run_id", "left").select(*SAVED_MODELS.names, "features")
 
     def append(self, models: DataFrame) -> None:
         """Take over the rows of a table of saved models that aren't here yet, with their versions."""
-        new_models = models.select(*MODEL_COLUMNS).join(self.models(), "run_id", "left_anti")
-        self._models.append(new_models)
+        contents = with_feature_order(models).select(*MODELS.names)
+        self._models.append(contents.join(self.models(), "run_id", "left_anti"))
         self._versions.append(model_reports.registered_versions(models).join(self.versions(), "run_id", "left_anti"))
 
     def save(self, *fitted: tuple[Run, PipelineModel]) -> None:
-        """Save each run's pipeline, which holds its feature order, and add it to the table of models."""
+        """Save each run's pipeline, and add it with its feature order to the table of models."""
 
         def save_one(item: tuple[Run, PipelineModel]) -> dict:
             run, pipeline = item
@@ -53,7 +56,7 @@ class ModelRegistry:
             return {"run_id": run.run_id, "family": run.family, **export(self.spark, pipeline, path)}
 
         rows = map_concurrently(self.spark, save_one, fitted)
-        self._models.append(local_rows(self.spark, rows, SAVED_MODELS).select(*MODEL_COLUMNS))
+        self._models.append(local_rows(self.spark, rows, MODELS))
 
     def pipeline_path(self, run_id: str) -> str:
         """Where `PipelineModel.load` finds a model that was fitted here."""
@@ -83,8 +86,8 @@ class ModelRegistry:
             raise LookupError(f"no model {name!r} of version {version or 'any'} in {self.folder}")
         return SavedModel.first_of(self.read().where(F.col("run_id") == found.run_id))
 
-    def _read(self, table: StoredTable, columns: tuple[str, ...]) -> DataFrame:
-        return table.read() if table.exists else local_rows(self.spark, [], SAVED_MODELS).select(*columns)
+    def _read(self, table: StoredTable, schema: StructType) -> DataFrame:
+        return table.read() if table.exists else local_rows(self.spark, [], schema)
 
 
 class ModelStore:

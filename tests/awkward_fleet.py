@@ -76,8 +76,8 @@ FOREST = [
 ]
 
 
-def tables() -> dict[str, list[dict]]:
-    chance = random.Random(5)
+def tables(seed: int = 5) -> dict[str, list[dict]]:
+    chance = random.Random(seed)
 
     def moment(days: int = 75) -> str:
         return str(datetime(2024, 2, 20) + timedelta(microseconds=chance.randrange(days * 86_400 * 10**6)))

@@ -22,6 +22,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        # On tables this small, building and compiling plans takes most of the time.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         # Far from UTC and with daylight saving, so that a dependence on the time zone shows.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()

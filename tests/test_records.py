@@ -1,13 +1,16 @@
 """What the jobs on the run history and the registry store, also when they are repeated."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from hangarcast.ml.saved_model import SavedModel
 from hangarcast.plans import records, records_sql, scoring
+from hangarcast.sources.schemas import SAVED_MODELS
 from hangarcast.sources.stored_table import read_table
-from hangarcast.sources.tables import FleetTables
+from hangarcast.sources.tables import FleetTables, local_rows
 from hangarcast.tracking.store import ModelStore
 from tests.compare import assert_same, rows_of, run_sql
+from tests.tables import logistic_model
 
 
 @pytest.fixture
@@ -62,6 +65,13 @@ def test_the_best_model_is_delivered_ready_to_score(spark, awkward, tmp_path):
     assert rows_of(on_the_thresholds.select(model.score())) == [(None,), (pytest.approx((2 / 4 + 1 / 4 + 2 / 10) / 3),)]
 
 
+def test_a_model_is_scored_in_its_own_feature_order(spark, store):
+    model = local_rows(spark, [logistic_model("reordered", [0.0, 1.0, 0.0], "small", 1)], SAVED_MODELS)
+    store.registry.append(model.withColumn("features", F.lit(["sensor_avg", "flighthours"])))
+    row = spark.sql("SELECT 9D AS flighthours, 0D AS sensor_avg")
+    assert rows_of(row.select(store.registry.load("small").score())) == [(0.5,)]
+
+
 @pytest.mark.parametrize("job", [scoring.runtime_classify, scoring.batch_score])
 def test_a_rerun_replaces_the_predictions(spark, awkward, tmp_path, job):
     first = job(spark, awkward, tmp_path)

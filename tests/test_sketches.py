@@ -1,11 +1,17 @@
 """Estimates stay within their bounds of the exact values."""
 
+from datetime import date
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hangarcast.domain import FEATURES
+from hangarcast.functions.calendar import wall_clock
+from hangarcast.operators.sensor_stats import weekly_activity
 from hangarcast.plans import common_sql, exploration
-from tests.compare import run_sql
+from hangarcast.sources.tables import FleetTables
+from tests.compare import assert_same, run_sql
 
 
 @pytest.fixture(params=["medium_fleet", "awkward", "empty"])
@@ -64,3 +70,9 @@ def test_fleet_activity(spark, data_dir):
         assert estimate.readings == true["readings"]
         for name in ("aircraft", "flights", "aircraft_days"):
             assert estimate[name] == pytest.approx(true[name], rel=0.05, abs=2)
+
+
+def test_repeats_and_layout_never_change_the_activity_estimates(spark, medium_fleet):
+    readings = FleetTables(spark, medium_fleet).readings.withColumn("date", wall_clock(date(2024, 3, 4)))
+    doubled = weekly_activity(readings.union(readings).repartition(3))
+    assert_same(doubled, weekly_activity(readings).withColumn("readings", 2 * F.col("readings")))
