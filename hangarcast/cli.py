@@ -54,7 +54,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
             parser.add_argument("--horizon-days", type=int, default=DEFAULT_TARGET.horizon_days, help=_SHOW_DEFAULT)
         else:
             is_list = get_origin(parameter.annotation) is Sequence
-            kind = get_args(parameter.annotation)[0] if is_list else parameter.annotation
+            kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
             parser.add_argument(
                 f"--{name.replace('_', '-')}",
                 type=kind.fromisoformat if kind in (date, datetime) else kind,

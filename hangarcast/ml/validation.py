@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.domain import DEFAULT_SEED
-from hangarcast.functions.calendar import month_of
 from hangarcast.ml.families import Family
 from hangarcast.ml.fitting import fit, spread_for_fitting, with_score
 from hangarcast.operators.joins import union_all
@@ -54,13 +53,13 @@ def walk_forward(rows: DataFrame, family: Family, horizon_days: int, seed: int =
     Months that have no such rows of both labels are left out.
     """
     rows = spread_for_fitting(rows, family.rows_worth_a_task)
-    months = month_of("timeid").alias("month"), month_of(F.date_add("timeid", horizon_days)).alias("settled")
-    counts = rows.groupBy(*months, "label").agg(F.count("*").alias("rows")).collect()
+    counts_by_day = rows.groupBy("timeid", "label").count().collect()
     holdouts = []
-    for month in sorted({row.month for row in counts}):
-        known = sum((Counter({row.label: row.rows}) for row in counts if row.settled < month), Counter())
+    for month in sorted({Period.MONTH.first_day(day) for day, _, _ in counts_by_day}):
+        first_unsettled = add_days(month, -horizon_days)
+        known = sum((Counter({label: n}) for day, label, n in counts_by_day if day < first_unsettled), Counter())
         if len(known) == 2:
-            training = rows.where(F.col("timeid") < add_days(month, -horizon_days))
+            training = rows.where(F.col("timeid") < first_unsettled)
             held_out = rows.where(F.col("timeid").between(month, Period.MONTH.last_day(month)))
             holdouts.append(_Holdout(training, _with_train_rows(held_out, known.total())))
     return _score_holdouts(family, holdouts or [_Holdout(None, _with_train_rows(rows.limit(0), 0))], seed)

@@ -1,4 +1,7 @@
-"""Keeping the run history and the model registry in order, and learning from them."""
+"""Keeping the run history and the model registry in order, and learning from them.
+
+Reports read the fleet's tables, or with `store` the output of a training job.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,22 +12,22 @@ from hangarcast.sources.stored_table import write_table
 from hangarcast.sources.tables import FleetTables
 from hangarcast.sources.workspace import output_folder
 from hangarcast.tracking import model_reports, run_reports
-from hangarcast.tracking.store import ModelStore
+from hangarcast.tracking.store import ModelStore, training_records
 
 
-def best_trial_params(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_trial_params(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Recover the winning parameters of every search from the run history."""
-    return run_reports.best_trials(FleetTables(spark, data_dir).runs)
+    return run_reports.best_trials(training_records(FleetTables(spark, data_dir), store).runs)
 
 
-def tuning_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def tuning_progress(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Show how much each further trial has gained across all searches, to choose a trial budget."""
-    return run_reports.progress_by_trial(FleetTables(spark, data_dir).runs)
+    return run_reports.progress_by_trial(training_records(FleetTables(spark, data_dir), store).runs)
 
 
-def hyperparameter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def hyperparameter_effects(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Show which stretch of each parameter's range has scored best, to narrow the search."""
-    return run_reports.effects_by_range_quarter(FleetTables(spark, data_dir).runs)
+    return run_reports.effects_by_range_quarter(training_records(FleetTables(spark, data_dir), store).runs)
 
 
 def run_log(spark: SparkSession, data_dir: str, output: str | None = None, increments: int = 2) -> DataFrame:
@@ -35,9 +38,9 @@ def run_log(spark: SparkSession, data_dir: str, output: str | None = None, incre
     return run_reports.nested_listing(history.read())
 
 
-def best_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_run(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Show the best final run of all time with its parameters, whether or not it saved a model."""
-    return run_reports.best_final_run(FleetTables(spark, data_dir).runs).select(
+    return run_reports.best_final_run(training_records(FleetTables(spark, data_dir), store).runs).select(
         "run_id", "batch_id", "run_name", "area_under_pr", *run_reports.parameter_columns()
     )
 
@@ -83,17 +86,19 @@ def model_register(spark: SparkSession, data_dir: str, output: str | None = None
     return versions.join(is_new, "run_id").join(latest, "run_id", "left").fillna(False, ["is_latest"])
 
 
-def load_best_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_best_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, store: str | None = None
+) -> DataFrame:
     """Deliver the model of the best run that saved one to `output`, and describe it.
 
     `SavedModel.load(spark, output)` then gives it ready to score, with no need for the run history.
     """
-    tables = FleetTables(spark, data_dir)
-    best = model_reports.best_saved_model(tables.runs, tables.models)
+    records = training_records(FleetTables(spark, data_dir), store)
+    best = model_reports.best_saved_model(records.runs, records.models)
     delivered = write_table(best, output_folder(spark, output, "best-model"))
     return delivered.select("run_id", "family", "name", "version", "area_under_pr", *model_reports.shape_columns())
 
 
-def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_feature_importance(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Show which features every saved tree and forest relies on."""
-    return model_reports.feature_importance(FleetTables(spark, data_dir).models)
+    return model_reports.feature_importance(training_records(FleetTables(spark, data_dir), store).models)

@@ -1,4 +1,7 @@
-"""Applying saved models, without any training."""
+"""Applying saved models, without any training.
+
+The models come from the fleet's tables, or with `store` from the output of a training job.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,35 +16,42 @@ from hangarcast.sources.stored_table import write_table
 from hangarcast.sources.tables import FleetTables
 from hangarcast.sources.workspace import output_folder
 from hangarcast.tracking.model_reports import best_saved_model, latest_models, latest_versions, registered_versions
+from hangarcast.tracking.store import training_records
 
 
-def runtime_classify(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def runtime_classify(
+    spark: SparkSession, data_dir: str, output: str | None = None, store: str | None = None
+) -> DataFrame:
     """Flag the aircraft-days of newly landed files, which have no label yet, with the best saved model."""
     tables = FleetTables(spark, data_dir)
-    model = SavedModel.first_of(best_saved_model(tables.runs, tables.models))
+    records = training_records(tables, store)
+    model = SavedModel.first_of(best_saved_model(records.runs, records.models))
     scored = classify(feature_rows(readings_of(tables.files), tables.utilization), model)
     predictions = scored.select(*KEY, *FIGURES, "sensor_avg", "run_id", "score", "prediction")
     return write_table(predictions, output_folder(spark, output, "predictions"))
 
 
-def batch_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def batch_score(spark: SparkSession, data_dir: str, output: str | None = None, store: str | None = None) -> DataFrame:
     """Score the whole history of complete aircraft-days with the latest version of each registered model."""
     tables = FleetTables(spark, data_dir)
     rows = feature_rows(tables.readings, tables.utilization).where(is_complete())
-    scored = classify_with_each(rows, latest_models(tables.models))
+    scored = classify_with_each(rows, latest_models(training_records(tables, store).models))
     predictions = scored.select("name", "version", *KEY, "score", "prediction")
     return write_table(predictions, output_folder(spark, output, "batch-scores"))
 
 
-def registered_model_comparison(spark: SparkSession, data_dir: str, target: Target = DEFAULT_TARGET) -> DataFrame:
+def registered_model_comparison(
+    spark: SparkSession, data_dir: str, target: Target = DEFAULT_TARGET, store: str | None = None
+) -> DataFrame:
     """Measure the latest registered models on the same rows; their recorded areas came from different splits."""
-    tables, model = FleetTables(spark, data_dir), ["name", "version"]
+    tables, identity = FleetTables(spark, data_dir), ["name", "version"]
+    models = training_records(tables, store).models
     rows = build_matrix(*tables.matrix_sources, target).where(is_complete())
-    scored = classify_with_each(rows, latest_models(tables.models))
-    measured = exact_areas(with_rounded_score(scored), model)
+    scored = classify_with_each(rows, latest_models(models))
+    measured = exact_areas(with_rounded_score(scored), identity)
     return (
-        latest_versions(registered_versions(tables.models))
-        .join(measured.withColumnRenamed("scored_rows", "complete_rows"), model, "left")
+        latest_versions(registered_versions(models))
+        .join(measured.withColumnRenamed("scored_rows", "complete_rows"), identity, "left")
         .fillna(0, ["complete_rows", "positives"])
-        .select(*model, "complete_rows", "positives", "area_under_roc", "area_under_pr")
+        .select(*identity, "complete_rows", "positives", "area_under_roc", "area_under_pr")
     )

@@ -14,6 +14,7 @@ from hangarcast.sources.tables import FleetStreams, FleetTables
 from hangarcast.sources.workspace import output_folder
 from hangarcast.streaming import alerts, classification, labels, sensors
 from hangarcast.tracking.model_reports import best_saved_model
+from hangarcast.tracking.store import training_records
 
 
 def stream_sensor_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -61,12 +62,17 @@ def stream_training_matrix(
 
 
 def stream_runtime_classify(
-    spark: SparkSession, data_dir: str, output: str | None = None, period: Period = Period.MONTH
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    store: str | None = None,
+    period: Period = Period.MONTH,
 ) -> DataFrame:
     """Classify aircraft-days with the best saved model, revising a day as more of its flights land."""
     folder = output_folder(spark, output, "streamed-predictions")
     tables, files = FleetTables(spark, data_dir), FleetStreams(spark, data_dir).files
-    model = best_saved_model(tables.runs, tables.models)
+    records = training_records(tables, store)
+    model = best_saved_model(records.runs, records.models)
     classification.keep_predictions(files, tables.utilization, model, folder, period).awaitTermination()
     return StoredTable(spark, f"{folder}/predictions").read()
 

@@ -1,6 +1,6 @@
 """Training batches that tune, compare, record and register models. Their `output` is a `ModelStore`."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast import workflow
@@ -16,7 +16,7 @@ from hangarcast.sources.workspace import output_folder
 from hangarcast.tracking import run_reports
 from hangarcast.tracking.history import Batch
 from hangarcast.tracking.run_reports import TUNING, WINNER_RUN
-from hangarcast.tracking.store import ModelStore
+from hangarcast.tracking.store import ModelStore, training_records
 from hangarcast.tuning import selection
 from hangarcast.tuning.candidates import best_points, promise_grid
 from hangarcast.tuning.promotion import challenge_champion
@@ -110,31 +110,35 @@ def tune_model(
     target: Target = DEFAULT_TARGET,
     trials: int = 4,
     seed: int = DEFAULT_SEED,
+    batch_id: str | None = None,
 ) -> DataFrame:
-    """Search each family's parameters, later trials guided by earlier ones, and mark the best of each."""
-    sets, batch = _sets(FleetTables(spark, data_dir), target, seed), Batch(_store(spark, output).history)
+    """Search each family's parameters, later trials guided by earlier ones, and mark the best of each.
+
+    With the `batch_id` of an earlier search in `output`, that search goes on until it has `trials` each.
+    """
+    sets = _sets(FleetTables(spark, data_dir), target, seed)
+    batch = Batch(_store(spark, output).history, batch_id)
     tune(sets, batch, trials)
-    # This batch is new, so a window holds `trials` rows.
-    family = Window.partitionBy("family")
-    return _with_sizes(batch.finished_trials(), sets).select(
+    return _with_sizes(run_reports.trial_listing(batch.finished_trials()), sets).select(
         "family",
-        F.row_number().over(family.orderBy("seq")).alias("trial"),
+        "trial",
         "complete_rows",
         *run_reports.parameter_columns(),
         *AREAS,
         (-F.col("area_under_pr")).alias("loss"),
-        (F.row_number().over(family.orderBy(*run_reports.best_first())) == 1).alias("is_best"),
+        "is_best",
     )
 
 
-def bayesian_next_candidates(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Propose each family's most promising parameters, judging by all recorded trials.
+def bayesian_next_candidates(spark: SparkSession, data_dir: str, store: str | None = None, count: int = 5) -> DataFrame:
+    """Propose each family's most promising parameters, going by all recorded trials.
 
-    `promise` is the log of how much denser the best quarter of trials is there than the rest. Earlier
-    batches saw other data, so a point stays a candidate even if `times_tried` is not 0.
+    `promise` is the log of how much denser the best quarter of trials is there than the rest. Promising
+    points that nobody has tried come first; the others stay candidates, as earlier batches saw other data.
     """
-    grid = promise_grid(run_reports.trials(FleetTables(spark, data_dir).runs))
-    return best_points(grid, F.col("promise"), count).select(
+    grid = promise_grid(run_reports.trials(training_records(FleetTables(spark, data_dir), store).runs))
+    is_fresh = (F.col("times_tried") == 0) & (F.col("promise") > 0)
+    return best_points(grid, F.struct(is_fresh, "promise"), count).select(
         "family", "place", *run_reports.parameter_columns(), "promise", "times_tried"
     )
 

@@ -11,7 +11,7 @@ from hangarcast.ml.saved_model import SavedModel, export, with_feature_order
 from hangarcast.parallel import map_concurrently, run_concurrently
 from hangarcast.sources.schemas import SAVED_MODELS
 from hangarcast.sources.stored_table import StoredTable
-from hangarcast.sources.tables import local_rows
+from hangarcast.sources.tables import FleetTables, local_rows
 from hangarcast.tracking import model_reports
 from hangarcast.tracking.history import Run, RunHistory
 from hangarcast.tracking.run_reports import FINAL
@@ -98,6 +98,14 @@ class ModelStore:
         self.history = RunHistory(spark, f"{folder}/runs")
         self.registry = ModelRegistry(spark, folder)
 
+    @property
+    def runs(self) -> DataFrame:
+        return self.history.read()
+
+    @property
+    def models(self) -> DataFrame:
+        return self.registry.read()
+
     def adopt(self, runs: DataFrame, models: DataFrame) -> "ModelStore":
         """Copy in earlier runs and models, leaving their tables unchanged. Doing so again adds nothing."""
         run_concurrently(self.spark, partial(self.history.append, runs), partial(self.registry.append, models))
@@ -110,5 +118,9 @@ class ModelStore:
 
     def best_model(self, measured_only: bool = True) -> SavedModel | None:
         """The model of the best final run that saved one."""
-        runs, models = self.history.read(FINAL), self.registry.read()
-        return SavedModel.first_of(model_reports.best_saved_model(runs, models, measured_only))
+        return SavedModel.first_of(model_reports.best_saved_model(self.history.read(FINAL), self.models, measured_only))
+
+
+def training_records(tables: FleetTables, store: str | None) -> ModelStore | FleetTables:
+    """Where a job finds `runs` and `models`: in the folder `store` if one is named, else in the fleet's tables."""
+    return tables if store is None else ModelStore(tables.spark, str(store))

@@ -77,3 +77,10 @@ def test_a_rerun_replaces_the_predictions(spark, awkward, tmp_path, job):
     first = job(spark, awkward, tmp_path)
     job(spark, awkward, tmp_path)
     assert_same(read_table(spark, tmp_path), first)
+
+
+@pytest.mark.parametrize("job", [records.tuning_progress, records.load_best_model, scoring.batch_score])
+def test_a_store_can_stand_in_for_the_tables_it_adopted(spark, awkward, tmp_path, store, job):
+    tables = FleetTables(spark, awkward)
+    store.adopt(tables.runs, tables.models)
+    assert_same(job(spark, awkward, store=tmp_path), job(spark, awkward))

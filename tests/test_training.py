@@ -13,7 +13,7 @@ from hangarcast.domain import KEY
 from hangarcast.ml.families import FAMILIES, PARAMETERS, Family, Parameter
 from hangarcast.ml.fitting import measure
 from hangarcast.ml.scoring import classify
-from hangarcast.plans import common_sql, training
+from hangarcast.plans import common_sql, scoring, training
 from hangarcast.sources.schemas import MODEL_RUNS
 from hangarcast.sources.tables import FleetTables, local_rows
 from hangarcast.tracking.history import Batch
@@ -84,13 +84,15 @@ def test_train_and_select(spark, medium_fleet, medium_matrix, tmp_path, fits):
     assert sum(row.best_model for row in result.values()) == (tagged.run_id in names)
 
 
-def test_a_better_refit_takes_the_tag(spark, small_fleet, tmp_path):
+def test_a_better_refit_takes_the_tag_and_classifies(spark, small_fleet, tmp_path):
     weak = [run("weak", "final", "zzz", 1, "decision_tree", 0.01, best_model=True)]
     result = training.train_and_select(spark, fleet_with(small_fleet, tmp_path, model_runs=weak), tmp_path).collect()
     assert [row.version for row in result] == [1, 1, 1]
     assert [row.area_under_pr for row in result if row.best_model] == [max(row.area_under_pr for row in result)]
     (tagged,) = ModelStore(spark, str(tmp_path)).history.read().where("best_model").collect()
     assert tagged.batch_id > "zzz"
+    classified = scoring.runtime_classify(spark, small_fleet, store=tmp_path)
+    assert rows_of(classified.select("run_id").distinct()) == [(tagged.run_id,)]
 
 
 def test_without_interruptions_no_area_is_defined_and_no_run_wins(spark, small_fleet, tmp_path):
@@ -98,9 +100,10 @@ def test_without_interruptions_no_area_is_defined_and_no_run_wins(spark, small_f
     assert rows_of(result.select("area_under_pr", "area_under_roc", "best_model")) == [(None, None, False)] * 3
 
 
-def test_an_empty_matrix_is_refused_with_a_reason(spark, empty):
+@pytest.mark.parametrize("job", [training.train_and_select, training.refit_and_compare])
+def test_an_empty_matrix_is_refused_with_a_reason(spark, tmp_path, job):
     with pytest.raises(ValueError, match="too few rows"):
-        training.train_and_select(spark, empty)
+        job(spark, write_tables(tmp_path, model_runs=stopped_search()))
 
 
 def test_train_and_publish_winner(spark, medium_fleet, tmp_path):
@@ -137,6 +140,13 @@ def test_tune_model(spark, medium_fleet, medium_matrix, fits):
             assert_in_range(family, tried)
 
 
+def test_a_named_search_goes_on_with_a_larger_budget(spark, small_fleet, tmp_path, fits):
+    first = training.tune_model(spark, small_fleet, tmp_path, trials=1, batch_id="monday")
+    second = training.tune_model(spark, small_fleet, tmp_path, trials=2, batch_id="monday")
+    assert len(fits) == second.count() == 6
+    assert_same(second.where("trial = 1").drop("is_best"), first.drop("is_best"))
+
+
 def test_any_probabilistic_classifier_can_be_tuned(spark, medium_matrix, tmp_path):
     stages = Parameter("maxIter", "max_iter", 1, 3, whole=True)
     boosted = Family("boosted_trees", GBTClassifier, (stages,), {"maxIter": 2})
