@@ -49,7 +49,7 @@ class Family:
     estimator: type[Estimator]
     parameters: tuple[Parameter, ...]
     defaults: Params
-    rows_worth_a_task: int = 5_000
+    rows_worth_a_task: int = 10_000
 
     def classifier(self, params: Params, seed: int) -> Estimator:
         """The estimator for recorded `params`: absent or null ones take defaults, foreign ones are ignored."""

@@ -32,7 +32,7 @@ class Areas(NamedTuple):
 def spread_for_fitting(rows: DataFrame, rows_worth_a_task: int) -> DataFrame:
     """Compute `rows` once, into partitions of equal size, for the many passes that fitting makes.
 
-    Every pass waits for its slowest task, and a join leaves all repeats of an aircraft-day together.
+    Every pass waits for its slowest task, and a join may leave all repeats of an aircraft-day together.
     """
     rows = checkpointed(rows)
     count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
