@@ -1,4 +1,4 @@
-"""Small files and listings on any storage that Spark can reach. Nothing here deletes."""
+"""Small files and listings on any storage that Spark can reach."""
 
 import uuid
 
@@ -35,3 +35,7 @@ class FileSystem:
             stream.close()
         if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
             raise FileExistsError(f"another job wrote {path} first")
+
+    def remove(self, folder: str) -> None:
+        """Delete a folder. Only for one that the running job has itself named and made."""
+        self._hadoop.delete(self._path(folder), True)

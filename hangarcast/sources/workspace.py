@@ -6,7 +6,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hangarcast.sources.filesystem import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _choosing_folder = threading.Lock()
 
@@ -43,7 +46,35 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Like `checkpointed`, as Parquet: readers can skip columns and partitions, and Spark knows the size."""
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    return _written(rows, new_folder(rows.sparkSession, purpose), partition_by)
+
+
+def _written(rows: DataFrame, path: str, partition_by: tuple[str, ...]) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+class Scratch:
+    """A new folder for the tables that one step of a job needs only until it ends.
+
+    Leaving the `with` block removes the folder, so whatever outlives the step must be written elsewhere first.
+    Inside the block Spark drops the shuffle files of a query as soon as its result is written.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, purpose)
+
+    def __enter__(self) -> "Scratch":
+        self._cleans_already = self._spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+        self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        return self
+
+    def __exit__(self, *_) -> None:
+        if not self._cleans_already:
+            self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
+        FileSystem(self._spark, self._folder).remove(self._folder)
+
+    def stage(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Like `staged`, for the length of the block."""
+        return _written(rows, f"{self._folder}/{uuid.uuid4().hex}", partition_by)
