@@ -73,15 +73,13 @@ def _words(chunks: np.ndarray, vocabulary: Vocabulary) -> tuple[list[str], np.nd
     """The distinct words, and each chunk as a sequence of word numbers. Special tokens take the first numbers."""
     specials = list(vocabulary.special_ids)
     spelled = "|".join(map(regex.escape, sorted(specials, key=len, reverse=True))) or "(?!)"
-    split_specials, find_words = regex.compile(f"({spelled})").split, regex.compile(vocabulary.word_pattern).findall
+    split_specials, find_words = regex.compile(f"({spelled})").split, vocabulary.splitter.words
     number_of, numbers, bounds = {}, [], [0]
     for chunk in chunks:
         for place, part in enumerate(split_specials(chunk)):
             if place % 2:
                 numbers.append(specials.index(part))
                 continue
-            for normalize in vocabulary.normalizers:
-                part = normalize(part)
             for word in find_words(part):
                 numbers.append(number_of.setdefault(word, len(specials) + len(number_of)))
         bounds.append(len(numbers))

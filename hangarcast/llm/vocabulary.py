@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from hangarcast.llm.merge_tree import Merges
 
@@ -17,6 +18,31 @@ from hangarcast.llm.merge_tree import Merges
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# Up to here, the end of the Latin blocks, all versions of Unicode agree on letters, cases and normal forms.
+LAST_SETTLED_CHARACTER = "\u024f"
+
+
+@dataclass(frozen=True)
+class WordSplitter:
+    """Normalises a text and cuts it into the words within which pairs merge.
+
+    Beyond the Latin script the outcome depends on the version of the Unicode tables, so there the steps of the
+    tokenizers library decide.
+    """
+
+    steps: tuple[Callable[[str], str], ...]
+    pattern: regex.Pattern
+    normalizer: normalizers.Normalizer | None
+    pre_tokenizer: pre_tokenizers.PreTokenizer
+
+    def words(self, text: str) -> list[str]:
+        if text.isascii() or max(text) <= LAST_SETTLED_CHARACTER:
+            for step in self.steps:
+                text = step(text)
+            return self.pattern.findall(text)
+        text = text if self.normalizer is None else self.normalizer.normalize_str(text)
+        return [text[start:end] for _, (start, end) in self.pre_tokenizer.pre_tokenize_str(text)]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -27,8 +53,7 @@ class Vocabulary:
     """
 
     special_ids: dict[str, int]
-    normalizers: tuple[Callable[[str], str], ...]
-    word_pattern: str
+    splitter: WordSplitter
     byte_ids: np.ndarray
     merges: Merges
     pieces: pa.Array
@@ -47,10 +72,11 @@ class Vocabulary:
         ids, alphabet = model["vocab"], _byte_alphabet()
         special_ids = {token["content"]: token["id"] for token in added}
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        steps = tuple(map(_normalizer, _steps(spec["normalizer"], "normalizers")))
+        pattern, library = _word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers")), Tokenizer.from_file(str(path))
         return cls(
             special_ids,
-            tuple(map(_normalizer, _steps(spec["normalizer"], "normalizers"))),
-            _word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers")),
+            WordSplitter(steps, regex.compile(pattern), library.normalizer, library.pre_tokenizer),
             np.array([[ids[letter + end] for letter in alphabet] for end in ("", model["end_of_word_suffix"] or "")]),
             Merges.of([(ids[left], ids[right], ids[left + right]) for left, right in pairs]),
             *_decoding(spec["decoder"], ids | special_ids),
