@@ -41,7 +41,7 @@ class IMatch:
 
     min_idf: float = math.log(5)
     max_idf: float = math.log(10_000)
-    subsets: int = 64
+    subsets: int = 96
     decay: float = 0.9
     min_terms: int = 5
     seed: int = 0
