@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 SLICE_SIZE = 2**21
 
@@ -25,7 +26,7 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     return map(slice, [0, *cuts.tolist()], [*cuts.tolist(), len(values)])
 
 
-def sliced_udf(function: Callable[..., pa.Array], returns: str, size: int = SLICE_SIZE) -> Callable[..., Column]:
+def sliced_udf(function: Callable[..., pa.Array], returns: str | DataType, size: int = SLICE_SIZE) -> Callable[..., Column]:
     """An Arrow UDF that calls `function` on `slices` of its arguments, measured on the first."""
 
     def evaluate(*columns: pa.Array) -> pa.Array:
@@ -47,5 +48,6 @@ def with_fields(rows: DataFrame, struct: Column, packed_row: str | None = None)
     If `packed_row` names a struct column, its fields are the columns to add to, and all others go.
     """
     holder = f"_{uuid.uuid4().hex}"
-    rows = rows.select(f"{packed_row}.*" if packed_row else "*", struct.alias(holder))
+    rows = rows.withColumn(holder, struct)
+    rows = rows.select(f"{packed_row}.*", holder) if packed_row else rows
     return rows.withColumns({name: F.col(holder)[name] for name in rows.schema[holder].dataType.names}).drop(holder)
