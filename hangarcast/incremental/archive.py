@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hangarcast.operators.joins import lookup
 from hangarcast.sources.periods import Period
 from hangarcast.sources.stored_table import StoredTable
-from hangarcast.sources.workspace import staged
+from hangarcast.sources.workspace import Scratch, staged
 
 
 class SensorArchive:
@@ -22,22 +22,22 @@ class SensorArchive:
         An archive that is still empty starts as `initial`. Later merges rewrite only the periods that
         gain or lose rows. Returns each delivered file with its `outcome`, `replaced` or `inserted`.
         """
-        delivered = staged(delivered, "delivered-readings")
-        # Once written, the names have a known size, and Spark broadcasts them only if that is small.
-        names = staged(delivered.select("file_name").distinct(), "delivered-files")
-        stored = self.table.read() if self.table.exists else initial
-        stored_files = stored.select("file_name", "landed_at").distinct()
-        replaced = staged(stored_files.join(names, "file_name"), "replaced-files")
-
-        touched = None
-        if self.table.exists:
-            touched = self.table.partitions_of(replaced.select("landed_at").union(delivered.select("landed_at")))
-            stored = self.table.read(touched)
-        kept = lookup(stored, replaced, ["file_name"], "left_anti")
-        self.table.replace(delivered.unionByName(kept), touched)
-
-        outcomes = replaced.select("file_name", F.lit("replaced").alias("outcome")).distinct()
-        return names.join(outcomes, "file_name", "left").fillna("inserted", ["outcome"])
+        with Scratch(delivered.sparkSession, "delivery") as scratch:
+            delivered = scratch.stage(delivered)
+            # Once written, the names have a known size, and Spark broadcasts them only if that is small.
+            names = scratch.stage(delivered.select("file_name").distinct())
+            stored = self.table.read() if self.table.exists else initial
+            replaced = scratch.stage(stored.select("file_name", "landed_at").distinct().join(names, "file_name"))
+
+            touched = None
+            if self.table.exists:
+                touched = self.table.partitions_of(replaced.select("landed_at").union(delivered.select("landed_at")))
+                stored = self.table.read(touched)
+            kept = lookup(stored, replaced, ["file_name"], "left_anti")
+            self.table.replace(delivered.unionByName(kept), touched)
+
+            outcomes = replaced.select("file_name", F.lit("replaced").alias("outcome")).distinct()
+            return staged(names.join(outcomes, "file_name", "left").fillna("inserted", ["outcome"]), "outcomes")
 
     def summary(self, outcomes: DataFrame) -> DataFrame:
         """One row per stored file; those that `outcomes` doesn't name were `kept`."""

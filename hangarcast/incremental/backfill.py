@@ -12,7 +12,7 @@ from hangarcast.functions.calendar import month_of
 from hangarcast.operators.matrix import build_matrix, day_ledger, labelled_days, with_figures
 from hangarcast.sources.periods import Period, add_days
 from hangarcast.sources.stored_table import StoredTable
-from hangarcast.sources.workspace import staged
+from hangarcast.sources.workspace import Scratch
 
 # Months that share one scan of the readings. Where these are stored in time order, so that a scan
 # skips the other months, 1 costs hardly more and loses the least work in a stop.
@@ -39,11 +39,12 @@ def backfill_matrix(
     ledger = day_ledger(readings, utilization, interruptions, target)
 
     while months := list(islice(pending, months_per_scan)):
-        days = staged(_label_months(ledger, months[0], months[-1], target.horizon_days), "backfill-days", "month")
-        for month in months:
-            figures = utilization.where(F.col("timeid").between(month, Period.MONTH.last_day(month)))
-            rows = with_figures(days.where(F.col("month") == month).drop("month"), figures)
-            matrix.replace(rows, [month.isoformat()])
+        with Scratch(readings.sparkSession, "backfill-days") as scratch:
+            days = scratch.stage(_label_months(ledger, months[0], months[-1], target.horizon_days), "month")
+            for month in months:
+                figures = utilization.where(F.col("timeid").between(month, Period.MONTH.last_day(month)))
+                rows = with_figures(days.where(F.col("month") == month).drop("month"), figures)
+                matrix.replace(rows, [month.isoformat()])
     if not matrix.exists:
         matrix.replace(build_matrix(readings, utilization, interruptions, target).limit(0))
     return matrix

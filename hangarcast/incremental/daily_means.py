@@ -11,7 +11,7 @@ from hangarcast.operators.sensor_days import add_totals, daily_totals
 from hangarcast.parallel import run_concurrently
 from hangarcast.sources.periods import Period
 from hangarcast.sources.stored_table import StoredTable
-from hangarcast.sources.workspace import checkpointed, staged
+from hangarcast.sources.workspace import Scratch, staged
 
 FILE_DAY = (*KEY, "file_name")
 
@@ -31,29 +31,31 @@ class DailyMeanStore:
         """Fill a new store from the readings loaded so far."""
         if self.means.exists and self.shares.exists:
             return
-        shares = checkpointed(daily_totals(readings, FILE_DAY))
-        means = add_totals(shares).select(*KEY, "readings", "sensor_avg")
-        run_concurrently(
-            readings.sparkSession, partial(self.means.replace, means), partial(self.shares.replace, shares)
-        )
+        with Scratch(readings.sparkSession, "file-shares") as scratch:
+            shares = scratch.stage(daily_totals(readings, FILE_DAY))
+            means = add_totals(shares).select(*KEY, "readings", "sensor_avg")
+            run_concurrently(
+                readings.sparkSession, partial(self.means.replace, means), partial(self.shares.replace, shares)
+            )
 
     def apply(self, delivered: DataFrame) -> DataFrame:
         """Add the `delivered` readings and withdraw earlier ones of the same files.
 
         Returns each aircraft-day that gained or lost a reading, with its count and mean before and after.
         """
-        added = staged(daily_totals(delivered, FILE_DAY), "added-shares")
-        withdrawn = staged(lookup(self.shares.read(), added, ["file_name"], "left_semi"), "withdrawn-shares")
-        shrinking = self.shares.partitions_of(withdrawn)
-        touched = shrinking | self.shares.partitions_of(added)
-
-        def kept(partitions: set[str]) -> DataFrame:
-            return lookup(self.shares.read(partitions), withdrawn, ["file_name"], "left_anti")
-
-        days = checkpointed(_before_and_after(kept(touched), withdrawn, added))
-        self.means.replace(days.where(F.col("readings") > 0).select(*KEY, "readings", "sensor_avg"), touched)
-        self.shares.replace(added.unionByName(kept(shrinking)), shrinking)
-        return days.where("is_changed").drop("is_changed")
+        with Scratch(delivered.sparkSession, "changed-shares") as scratch:
+            added = scratch.stage(daily_totals(delivered, FILE_DAY))
+            withdrawn = scratch.stage(lookup(self.shares.read(), added, ["file_name"], "left_semi"))
+            shrinking = self.shares.partitions_of(withdrawn)
+            touched = shrinking | self.shares.partitions_of(added)
+
+            def kept(partitions: set[str]) -> DataFrame:
+                return lookup(self.shares.read(partitions), withdrawn, ["file_name"], "left_anti")
+
+            days = scratch.stage(_before_and_after(kept(touched), withdrawn, added))
+            self.means.replace(days.where(F.col("readings") > 0).select(*KEY, "readings", "sensor_avg"), touched)
+            self.shares.replace(added.unionByName(kept(shrinking)), shrinking)
+            return staged(days.where("is_changed").drop("is_changed"), "changed-days")
 
 
 def _before_and_after(kept: DataFrame, withdrawn: DataFrame, added: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small files and listings on any storage that Spark can reach."""
+"""Small files, listings and moves on any storage that Spark can reach."""
 
 import uuid
 
@@ -6,20 +6,22 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system that holds `path`."""
+    """The files in and below the folder `root`. All paths are relative to it."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.root = str(root).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
-        return self._hadoop.exists(self._path(path))
+        return self._hadoop.exists(self._at(path))
 
     def glob(self, pattern: str) -> list[str]:
-        return [status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern)) or ()]
+        found = [status.getPath().toString() for status in self._hadoop.globStatus(self._at(pattern)) or ()]
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found]
 
     def read_text(self, path: str) -> str:
-        stream = self._hadoop.open(self._path(path))
+        stream = self._hadoop.open(self._at(path))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -27,15 +29,31 @@ class FileSystem:
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all, and never in place of another."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
+        draft = self._at(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._hadoop.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
-            raise FileExistsError(f"another job wrote {path} first")
-
-    def remove(self, folder: str) -> None:
-        """Delete a folder. Only for one that the running job has itself named and made."""
-        self._hadoop.delete(self._path(folder), True)
+        if self.exists(path) or not self._hadoop.rename(draft, self._at(path)):
+            raise FileExistsError(f"another job wrote {self.root}/{path} first")
+
+    def move(self, source: str, target: str) -> None:
+        """Move a file or folder, unless an earlier attempt has done so."""
+        if self.exists(source):
+            self._hadoop.mkdirs(self._at(target).getParent())
+            if not self._hadoop.rename(self._at(source), self._at(target)) and self.exists(source):
+                raise OSError(f"can't move {source} to {target} in {self.root}")
+
+    def move_contents(self, source: str, target: str) -> None:
+        """Move what isn't hidden from one folder into another, merging the subfolders that both have."""
+        for path in self.glob(f"{source}/[^_.]*"):
+            place = f"{target}/{path.rpartition('/')[2]}"
+            (self.move_contents if self.exists(place) else self.move)(path, place)
+
+    def remove(self, path: str) -> None:
+        """Delete a file or folder. Only for one that the running job has itself named and made."""
+        self._hadoop.delete(self._at(path), True)
+
+    def _at(self, path: str):
+        return self._hadoop_path(f"{self.root}/{path}")

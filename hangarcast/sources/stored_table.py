@@ -1,52 +1,45 @@
-"""Parquet outputs that a job can update safely.
+"""Plain Parquet folders that a job can update safely.
 
-Overwriting a Parquet folder destroys the old rows before the new ones exist, and a job can't
-overwrite what it is reading. So each write goes to folders of its own, and a small file then
-names the folders that make up the table:
+Overwriting a folder destroys the old rows before the new ones exist, and a job can't overwrite what it is reading. So
+a write goes to `_staged`, a note in `_commits` makes it final, and only then do its files take the place of those that
+it replaces. Whoever opens the table next completes an exchange that a stop cut short.
 
-    matrix/month=2024-03-01/write=w000002-9f3c01ab/part-*.parquet
-    matrix/_commits/000002.json
-
-A job that stops midway leaves the previous table in force, and a DataFrame keeps showing the rows
-it was opened on. Nothing is ever deleted; `superseded_folders` lists what a clean-up may take.
-A table has one writer at a time.
+Replaced files are deleted if the same `StoredTable` object wrote them. Those of earlier runs are kept in `_retired`,
+where no reader looks. A table has one writer at a time.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hangarcast.sources.filesystem import FileSystem
-from hangarcast.sources.workspace import checkpointed
+from hangarcast.sources.workspace import Scratch
 
-# How far a table has got through its input: a micro-batch number, a cut-off time, a batch's name.
-Position = int | str | None
+# How far a table has got through its input: a micro-batch number, a batch's name, or a cut-off time for each source.
+Position = int | str | dict[str, str] | None
 
 
 class Partitioning(NamedTuple):
-    """Folders called `name=value`. The name must differ from those of the table's columns.
-
-    With `gather`, rows are shuffled into a few well-filled files per folder before they are written.
-    """
+    """Folders called `name=value`; no column may have that name. `gather` shuffles rows into few files per folder."""
 
     name: str
     value: Column
     gather: bool = True
 
 
-@dataclass(frozen=True)
-class _Commit:
+class _Commit(NamedTuple):
     number: int = 0
     schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[str, str | None] = {}
     position: Position = None
     definition: str = ""
+    staging: str = ""
+    replaced: list[str] = []
 
 
 class StoredTable:
@@ -59,12 +52,10 @@ class StoredTable:
     def __init__(
         self, spark: SparkSession, path: str, partitioning: Partitioning | None = None, built_for: object = None
     ) -> None:
-        self.spark = spark
-        self.path = str(path).rstrip("/")
-        self.partitioning = partitioning
+        self.spark, self.path, self.partitioning = spark, str(path).rstrip("/"), partitioning
         self._definition = f"partitioning={partitioning and partitioning.name}, built_for={built_for}"
         self._files = FileSystem(spark, self.path)
-        self._last_seen = _Commit()
+        self._last_seen, self._written, self._publishing = _Commit(), set(), threading.Lock()
 
     @property
     def exists(self) -> bool:
@@ -87,21 +78,23 @@ class StoredTable:
             raise ValueError(f"{self.path} has {stored.definition} and can't be updated with {self._definition}")
 
     def is_behind(self, position: Position) -> bool:
-        """Whether the input up to `position` has yet to be written; false when it is replayed."""
+        """Whether some input up to `position` has yet to be written; false when it is replayed."""
         self.check_definition()
-        return self.position is None or self.position < position
+        if isinstance(stored := self.position, dict):
+            return any(stored[source] < position[source] for source in position)
+        return stored is None or stored < position
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of the whole table or of some partitions."""
+        """The current rows, of the whole table or of some partitions. They can be read until they are replaced."""
         commit = self._latest()
         if commit.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        chosen = commit.folders if partitions is None else partitions
-        paths = [f"{self.path}/{folder}" for name in chosen for folder in commit.folders.get(name, ())]
+        folders = map(commit.folders.get, commit.folders if partitions is None else partitions)
+        paths = [f"{self.path}/{folder or 'part-*'}" for folder in folders if folder is not None]
         return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that `rows` fall in: a short list, such as the months of a calendar."""
+        """The partitions that `rows` fall in: a short list, such as the days of a calendar."""
         return {row[0] for row in rows.select(self.partitioning.value.cast("string")).distinct().collect()}
 
     def append(self, rows: DataFrame, position: Position = None) -> "StoredTable":
@@ -111,81 +104,73 @@ class StoredTable:
         self, rows: DataFrame, partitions: Collection[str] | None = None, position: Position = None
     ) -> "StoredTable":
         """Put `rows` in the place of the whole table, or of the given partitions; to others they are added."""
-        previous = self._latest()
+        previous, staging = self._latest(), f"_staged/{uuid.uuid4().hex}"
         if partitions is not None:
             self.check_definition()
-        folders = {} if partitions is None else {**previous.folders, **{name: [] for name in partitions}}
-        for name, folder in self._write(rows, previous.number + 1).items():
-            folders[name] = [*folders.get(name, ()), folder]
-        commit = _Commit(previous.number + 1, rows.schema.jsonValue(), folders, position, self._definition)
-        self._files.publish_text(self._commit_path(commit.number), json.dumps(asdict(commit)))
-        self._last_seen = commit
+        emptied = map(previous.folders.get, previous.folders if partitions is None else partitions)
+        replaced = [file for folder in emptied if folder is not None for file in self._files.glob(f"{folder}part-*")]
+        folders = {} if partitions is None else previous.folders | dict.fromkeys(partitions)
+        folders |= self._write(rows, staging)
+        number, schema = previous.number + 1, rows.schema.jsonValue()
+        commit = _Commit(number, schema, folders, position, self._definition, staging, replaced)
+        self._files.publish_text(self._commit_path(number), json.dumps(commit._asdict()))
+        self._latest()
         return self
 
     def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        position: Position = None,
-        touched: Collection[str] | None = None,
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], position: Position = None
     ) -> "StoredTable":
-        """Upsert: `combine` reduces the new rows and the stored rows of their partitions to one per key.
-
-        A caller that already has `partitions_of(rows)` can pass them as `touched`.
-        """
+        """Upsert: `combine` reduces the new rows and the stored rows of their partitions to one per key."""
         if not self.exists:
             return self.replace(combine(rows), position=position)
-        if touched is None:
-            rows = checkpointed(rows)
+        with Scratch(self.spark, "merged-rows") as scratch:
+            rows = scratch.stage(rows)
             touched = self.partitions_of(rows)
-        return self.replace(combine(self.read(touched).unionByName(rows)), touched, position)
+            return self.replace(combine(self.read(touched).unionByName(rows)), touched, position)
 
     def compact(self) -> "StoredTable":
-        """Rewrite the partitions that appends have scattered over several folders; rows and position stay."""
-        commit = self._latest()
-        scattered = [name for name, folders in commit.folders.items() if len(folders) > 1]
-        return self.replace(self.read(scattered), scattered, commit.position) if scattered else self
-
-    def superseded_folders(self) -> list[str]:
-        """Folders of replaced or stopped writes, which may go once no running job reads them."""
-        commit = self._latest()
-        current = tuple(folder for folders in commit.folders.values() for folder in folders)
-        written = [path for level in ("", "/*") for path in self._files.glob(f"{self.path}{level}/write=w*")]
-        return [path for path in written if not path.endswith(current) and _write_number(path) <= commit.number]
-
-    def _write(self, rows: DataFrame, number: int) -> dict[str, str]:
-        """Write `rows` to new folders and return these by partition."""
-        write_id = f"w{number:06d}-{uuid.uuid4().hex[:8]}"
-        if self.partitioning is None:
-            rows.write.parquet(f"{self.path}/write={write_id}")
-            return {"": f"write={write_id}"}
-        name, value, gather = self.partitioning
-        placed = rows.withColumns({name: value, "write": F.lit(write_id)})
-        if gather:
-            placed = placed.hint("rebalance", name)
-        placed.write.partitionBy(name, "write").mode("append").parquet(self.path)
-        parents = [path.split("/")[-2] for path in self._files.glob(f"{self.path}/{name}=*/write={write_id}")]
-        return {parent.removeprefix(f"{name}="): f"{parent}/write={write_id}" for parent in parents}
+        """Rewrite the small files that appends have left; rows and position stay."""
+        return self.replace(self.read(), self.partitions, self.position)
+
+    def _write(self, rows: DataFrame, staging: str) -> dict[str, str]:
+        """Write `rows` to `staging`, and tell the folder of each partition that has some."""
+        names = []
+        if self.partitioning is not None:
+            name, value, gather = self.partitioning
+            rows, names = rows.withColumn(name, value), [name]
+            rows = rows.hint("rebalance", name) if gather else rows
+        rows.write.partitionBy(*names).parquet(f"{self.path}/{staging}")
+        files = [file.removeprefix(f"{staging}/") for file in self._files.glob(f"{staging}/{'*/' * len(names)}part-*")]
+        self._written |= {staging, *files}
+        folders = {file.rpartition("part-")[0] for file in files}
+        return {folder.partition("=")[2].rstrip("/"): folder for folder in folders}
 
     def _latest(self) -> _Commit:
-        """Commits are numbered without gaps, so a few probes find the last one without a listing."""
-        commit, step = self._last_seen, 1
-        number = commit.number
-        while step:
-            if self._files.exists(self._commit_path(number + step)):
-                number, step = number + step, step * 2
+        """The last commit, with its files in place. Numbers have no gaps, so a few probes find it without a listing."""
+        with self._publishing:
+            number, step = self._last_seen.number, 1
+            while step:
+                found = self._files.exists(self._commit_path(number + step))
+                number, step = (number + step, step * 2) if found else (number, step // 2)
+            if number != self._last_seen.number:
+                commit = _Commit(**json.loads(self._files.read_text(self._commit_path(number))))
+                if self._files.exists(commit.staging):
+                    self._retire(*commit.replaced)
+                    self._files.move_contents(commit.staging, ".")
+                    self._retire(commit.staging)
+                self._last_seen = commit
+            return self._last_seen
+
+    def _retire(self, *paths: str) -> None:
+        for path in paths:
+            if path in self._written:
+                self._written.remove(path)
+                self._files.remove(path)
             else:
-                step //= 2
-        if number != commit.number:
-            commit = self._last_seen = _Commit(**json.loads(self._files.read_text(self._commit_path(number))))
-        return commit
+                self._files.move(path, f"_retired/{path}")
 
     def _commit_path(self, number: int) -> str:
-        return f"{self.path}/_commits/{number:06d}.json"
-
-
-def _write_number(folder: str) -> int:
-    return int(folder.rpartition("write=w")[2].partition("-")[0])
+        return f"_commits/{number:06d}.json"
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

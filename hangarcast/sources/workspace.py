@@ -50,31 +50,34 @@ def staged(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
 
 
 def _written(rows: DataFrame, path: str, partition_by: tuple[str, ...]) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    """Once rows are written, the shuffle files behind them are of no more use, and Spark is told to drop them."""
+    spark = rows.sparkSession
+    cleans_anyway = spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.partitionBy(*partition_by).parquet(path)
+    finally:
+        if not cleans_anyway:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 class Scratch:
     """A new folder for the tables that one step of a job needs only until it ends.
 
     Leaving the `with` block removes the folder, so whatever outlives the step must be written elsewhere first.
-    Inside the block Spark drops the shuffle files of a query as soon as its result is written.
     """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
-        self._spark = spark
-        self._folder = new_folder(spark, purpose)
+        self._spark, self._name = spark, f"{purpose}-{uuid.uuid4().hex}"
+        self._shared = FileSystem(spark, shared_folder(spark))
 
     def __enter__(self) -> "Scratch":
-        self._cleans_already = self._spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
-        self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
         return self
 
     def __exit__(self, *_) -> None:
-        if not self._cleans_already:
-            self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
-        FileSystem(self._spark, self._folder).remove(self._folder)
+        self._shared.remove(self._name)
 
     def stage(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Like `staged`, for the length of the block."""
-        return _written(rows, f"{self._folder}/{uuid.uuid4().hex}", partition_by)
+        return _written(rows, f"{self._shared.root}/{self._name}/{uuid.uuid4().hex}", partition_by)

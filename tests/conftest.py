@@ -84,7 +84,7 @@ def stopping_at(monkeypatch):
         publish, let_through = FileSystem.publish_text, iter(range(after_commits))
 
         def publish_or_stop(self, path, text):
-            stops = f"/{table}/_commits/" in path and next(let_through, None) is None
+            stops = f"/{table}/_commits/" in f"{self.root}/{path}" and next(let_through, None) is None
             if once_committed or not stops:
                 publish(self, path, text)
             if stops:

@@ -52,10 +52,29 @@ def test_a_partition_can_be_emptied(table, days):
     assert table.partitions == {"2024-01-01", "2024-02-01"}
 
 
-def test_an_open_dataframe_keeps_its_rows(table, days):
-    opened = table.read()
-    table.replace(days("2024-07-01"))
-    assert stored_days(opened) == ["2024-01-05", "2024-02-05"]
+@pytest.mark.parametrize("once_committed", [False, True])
+def test_a_plain_reader_sees_whole_commits_after_a_stop(spark, table, days, stopping_at, once_committed):
+    with stopping_at("figures", once_committed=once_committed):
+        table.replace(days("2024-02-20", "2024-07-01"))
+    assert stored_days(spark.read.parquet(table.path)) == ["2024-01-05", "2024-02-05"]
+    expected = ["2024-02-20", "2024-07-01"] if once_committed else ["2024-01-05", "2024-02-05"]
+    assert stored_days(read_table(spark, table.path)) == stored_days(spark.read.parquet(table.path)) == expected
+
+
+def test_an_exchange_of_files_that_was_cut_short_is_completed(spark, table, days, monkeypatch):
+    def stop(*_):
+        raise OSError("simulated stop")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(FileSystem, "move_contents", stop)
+        table.replace(days("2024-02-20"), ["2024-02-01"])
+    assert stored_days(read_table(spark, table.path)) == ["2024-01-05", "2024-02-20"]
+
+
+def test_a_running_job_keeps_one_copy_of_its_table(table, days):
+    for day in range(10, 14):
+        table.replace(days(f"2024-02-{day}"), ["2024-02-01"])
+    assert len(list(Path(table.path).rglob("*.parquet"))) == 2
 
 
 def test_a_stopped_write_changes_neither_rows_nor_position(table, days, stopping_at):
@@ -65,7 +84,7 @@ def test_a_stopped_write_changes_neither_rows_nor_position(table, days, stopping
     table.append(days("2024-02-06"), position=2)
     assert stored_days(table.read()) == ["2024-01-05", "2024-02-05", "2024-02-06"]
     assert table.is_behind(3) and not table.is_behind(2)
-    assert len(table.superseded_folders()) == 1
+    assert len(list(Path(table.path).glob("_staged/*"))) == 1
 
 
 def test_a_new_reader_finds_the_latest_of_many_commits(spark, table, days):
@@ -81,17 +100,16 @@ def test_compacting_keeps_rows_and_position(table, days):
     assert len(table.read().inputFiles()) == 2
 
 
-def test_nothing_in_the_output_folder_is_removed(spark, tmp_path, days):
+def test_nothing_that_an_earlier_run_left_in_the_folder_is_removed(spark, tmp_path, days):
     (tmp_path / "notes.txt").write_text("kept")
-    table = StoredTable(spark, tmp_path).replace(days("2024-01-05"))
-    before = set(tmp_path.rglob("*"))
-    table.replace(days("2024-01-06"))
-    assert before <= set(tmp_path.rglob("*"))
-    assert ["write=w000001" in folder for folder in table.superseded_folders()] == [True]
+    StoredTable(spark, tmp_path).replace(days("2024-01-05"))
+    assert stored_days(StoredTable(spark, tmp_path).replace(days("2024-01-06")).read()) == ["2024-01-06"]
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+    assert stored_days(spark.read.parquet(f"{tmp_path}/_retired/part-*")) == ["2024-01-05"]
 
 
 def test_a_commit_never_replaces_another(spark, tmp_path):
-    files, path = FileSystem(spark, str(tmp_path)), str(tmp_path / "000001.json")
+    files, path = FileSystem(spark, str(tmp_path)), "000001.json"
     files.publish_text(path, "first")
     with pytest.raises(FileExistsError):
         files.publish_text(path, "second")
@@ -128,6 +146,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in file for file in workspace.staged(spark.range(3), "numbers").inputFiles())
 
 
+def test_a_step_releases_its_scratch_tables_even_if_it_fails(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with pytest.raises(ZeroDivisionError), workspace.Scratch(spark, "step") as scratch:
+        assert scratch.stage(spark.range(3)).count() == 3 and set(shared.iterdir()) > before
+        raise ZeroDivisionError
+    assert set(shared.iterdir()) == before and spark.conf.get(workspace.SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
