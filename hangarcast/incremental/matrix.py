@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from hangarcast.operators.utilization import daily_figures
 from hangarcast.parallel import run_concurrently
 from hangarcast.sources.periods import Period
 from hangarcast.sources.stored_table import Position, StoredTable
-from hangarcast.sources.workspace import checkpointed
+from hangarcast.sources.workspace import Scratch
 
 
 class MatrixStore:
@@ -28,7 +28,7 @@ class MatrixStore:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, target: Target = DEFAULT_TARGET, period: Period = Period.MONTH
+        self, spark: SparkSession, folder: str, target: Target = DEFAULT_TARGET, period: Period = Period.DAY
     ) -> None:
         self.spark, self.target, self.period = spark, target, period
         self.ledger = StoredTable(spark, f"{folder}/ledger", period.partitioning(), target)
@@ -42,42 +42,53 @@ class MatrixStore:
         interruptions: DataFrame,
         cut_off: datetime | None = None,
     ) -> None:
-        """Take in the rows that arrived from the stored cut-off up to `cut_off`, by default all of them."""
+        """Take in the rows that arrived since the last refresh and before `cut_off`, by default all of them.
+
+        Each source has a cut-off of its own, which never passes its latest row, so one that lags behind the others
+        loses nothing. Within a source, rows must become visible in the order of their arrival times.
+        """
         sources = {"landed_at": readings, "loaded_at": utilization, "recorded_at": interruptions}
-        if cut_off is None:
-            landed, loaded, recorded = (rows.select(arrival) for arrival, rows in sources.items())
-            cut_off = just_after(landed.union(loaded).union(recorded)) or datetime.min
+        ends = run_concurrently(self.spark, *(partial(just_after, rows.select(time)) for time, rows in sources.items()))
+        position = {
+            time: min(end or datetime.min, cut_off or datetime.max).isoformat(timespec="microseconds")
+            for time, end in zip(sources, ends)
+        }
+        for reached in filter(None, (self.ledger.position, self.figures.position)):
+            position = {time: max(position[time], reached[time]) for time in sources}
 
-        def entries_since(position: Position) -> DataFrame:
-            since = None if position is None else datetime.fromisoformat(position)
-            arrived = [rows.where(within(arrival, since, cut_off)) for arrival, rows in sources.items()]
-            return ledger_entries(*arrived, self.target)
+        def arrived(time: str, since: Position) -> DataFrame:
+            start = None if since is None else datetime.fromisoformat(since[time])
+            return sources[time].where(within(time, start, datetime.fromisoformat(position[time])))
 
-        self.advance(cut_off.isoformat(timespec="microseconds"), entries_since)
+        self.advance(position, lambda since: ledger_entries(*(arrived(time, since) for time in sources), self.target))
 
     def advance(self, position: Position, entries_since: Callable[[Position], DataFrame]) -> None:
         """Bring all three tables to `position`, given the ledger entries between an earlier one and it."""
         if not self.matrix.is_behind(position):
             return
+        # Unless a stop came between them, the ledger and the matrix lack the same entries.
+        starts = [self.ledger.position, self.matrix.position]
 
         @cache
-        def changed_days(since: Position) -> DataFrame:
-            return checkpointed(add_entries(entries_since(since)))
+        def changed_days(start: int) -> DataFrame:
+            return scratch.stage(add_entries(entries_since(starts[start])))
 
         def update_ledger() -> None:
             if not self.ledger.exists:
                 self.ledger.replace(add_entries(entries_since(None)), position=position)
             elif self.ledger.is_behind(position):
-                changes = changed_days(self.ledger.position)
-                self.ledger.merge(changes, add_entries, position, self.ledger.partitions_of(changes))
+                touched = self.ledger.partitions_of(changed_days(0))
+                merged = add_entries(self.ledger.read(touched).unionByName(changed_days(0)))
+                self.ledger.replace(merged, touched, position)
 
         def update_figures() -> None:
             if self.figures.is_behind(position):
                 entries = entries_since(self.figures.position)
                 self.figures.append(daily_figures(entries.where(F.col("figure_rows") > 0)), position)
 
-        run_concurrently(self.spark, update_ledger, update_figures)
-        self._relabel(changed_days(self.matrix.position) if self.matrix.exists else None, position)
+        with Scratch(self.spark, "changed-days") as scratch:
+            run_concurrently(self.spark, update_ledger, update_figures)
+            self._relabel(changed_days(starts.index(starts[1])) if self.matrix.exists else None, position)
 
     def _relabel(self, changes: DataFrame | None, position: Position) -> None:
         """Rebuild the periods whose rows or labels `changes` can affect, or all of them."""

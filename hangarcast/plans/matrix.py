@@ -15,7 +15,7 @@ from hangarcast.operators.matrix import build_matrix, build_matrix_all_events, b
 from hangarcast.sources.periods import Period
 from hangarcast.sources.stored_table import write_table
 from hangarcast.sources.tables import FleetTables
-from hangarcast.sources.workspace import output_folder
+from hangarcast.sources.workspace import output_folder, staged
 
 # Where the first build of a refreshed matrix ends, unless the caller says otherwise.
 FIRST_CUT_OFF = datetime(2024, 5, 1)
@@ -50,7 +50,7 @@ def matrix_incremental_refresh(
     data_dir: str,
     output: str | None = None,
     target: Target = DEFAULT_TARGET,
-    period: Period = Period.MONTH,
+    period: Period = Period.DAY,
     first_cut_off: datetime = FIRST_CUT_OFF,
 ) -> DataFrame:
     """Apply the rows that arrived since the stored matrix's cut-off, and show each row beside its old values.
@@ -61,8 +61,9 @@ def matrix_incremental_refresh(
     store = MatrixStore(spark, output_folder(spark, output, "refreshed-matrix"), target, period)
     store.refresh(*sources, first_cut_off)
     before = store.matrix.read().select(*KEY, *(F.col(c).alias(f"{c}_before") for c in ("sensor_avg", "label")))
+    before = staged(before.distinct(), "matrix-before")
     store.refresh(*sources)
-    return lookup(store.matrix.read(), before.distinct(), KEY, "left")
+    return lookup(store.matrix.read(), before, KEY, "left")
 
 
 def matrix_monthly_backfill(

@@ -83,12 +83,28 @@ def test_a_stopped_refresh_can_be_followed_by_a_later_one(spark, awkward, tables
     store.refresh(*tables.matrix_sources, datetime(2024, 4, 10))
     with stopping_at(stopped_table):
         store.refresh(*tables.matrix_sources, datetime(2024, 5, 10))
-    assert store.matrix.position == "2024-04-10T00:00:00.000000"
+    assert set(store.matrix.position.values()) == {"2024-04-10T00:00:00.000000"}
     for _ in range(2):
         MatrixStore(spark, str(tmp_path)).refresh(*tables.matrix_sources)
         assert_same(store.matrix.read(), run_sql(awkward, common_sql.MATRIX))
 
 
+@pytest.mark.parametrize(("lagging", "cut_off"), [(0, None), (1, None), (2, None), (1, datetime(2024, 4, 20))])
+def test_a_source_that_lags_behind_the_others_loses_no_rows(spark, tmp_path, lagging, cut_off):
+    arrivals = {"2024-03-01": "2024-04-01", "2024-03-12": "2024-04-05", "2024-03-24": "2024-04-09"}
+    data_dir = write_tables(
+        tmp_path,
+        sensor_readings=[reading("XY-AAA", day, 1.0, landed=time) for day, time in arrivals.items()],
+        aircraft_utilization=[figures("XY-AAA", day, loaded=time) for day, time in arrivals.items()],
+        operation_interruption=[interruption("XY-AAA", day, recorded=time) for day, time in arrivals.items()],
+    )
+    sources, store = FleetTables(spark, data_dir).matrix_sources, MatrixStore(spark, str(tmp_path / "store"))
+    so_far = F.col(("landed_at", "loaded_at", "recorded_at")[lagging]) < "2024-04-02"
+    store.refresh(*(rows.where(so_far) if number == lagging else rows for number, rows in enumerate(sources)), cut_off)
+    store.refresh(*sources)
+    assert_same(store.matrix.read(), build_matrix(*sources))
+
+
 def test_refresh_with_a_horizon_longer_than_the_period(spark, tables, tmp_path):
     target = Target("2100", horizon_days=16)
     store = MatrixStore(spark, str(tmp_path), target, Period.WEEK)
@@ -97,14 +113,14 @@ def test_refresh_with_a_horizon_longer_than_the_period(spark, tables, tmp_path):
     assert_same(store.matrix.read(), build_matrix(*tables.matrix_sources, target))
 
 
-@pytest.mark.parametrize("other", [{"target": Target(horizon_days=3)}, {"period": Period.DAY}])
+@pytest.mark.parametrize("other", [{"target": Target(horizon_days=3)}, {"period": Period.MONTH}])
 def test_a_stored_matrix_refuses_updates_under_other_settings(spark, tables, tmp_path, other):
     MatrixStore(spark, str(tmp_path)).refresh(*tables.matrix_sources, datetime(2024, 4, 10))
     with pytest.raises(ValueError, match="can't be updated with"):
         MatrixStore(spark, str(tmp_path), **other).refresh(*tables.matrix_sources)
 
 
-def test_a_late_reading_labels_earlier_days_and_rewrites_only_their_months(spark, tmp_path):
+def test_a_late_reading_labels_earlier_days_and_rewrites_only_those(spark, tmp_path):
     days = ["2024-01-10", "2024-02-23", "2024-02-24", "2024-03-02"]
     arrivals = ["2024-04-01", "2024-04-01", "2024-04-01", "2024-05-02"]
     data_dir = write_tables(
@@ -116,10 +132,10 @@ def test_a_late_reading_labels_earlier_days_and_rewrites_only_their_months(spark
     sources, store = FleetTables(spark, data_dir).matrix_sources, MatrixStore(spark, str(tmp_path / "store"))
     store.refresh(*sources, datetime(2024, 5, 1))
     assert [row[-1] for row in rows_of(store.matrix.read())] == [0, 0, 0]
-    january = store.matrix.read(["2024-01-01"]).inputFiles()
+    before = {day: store.matrix.read([day]).inputFiles() for day in days}
     store.refresh(*sources)
     assert [row[-1] for row in rows_of(store.matrix.read())] == [0, 0, 1, 1]
-    assert store.matrix.read(["2024-01-01"]).inputFiles() == january
+    assert [day for day in days if store.matrix.read([day]).inputFiles() != before[day]] == days[2:]
 
 
 def test_backfill_resumes_and_rebuilds_single_months(spark, awkward, tables, tmp_path, stopping_at):
