@@ -13,8 +13,7 @@ from hangarcast.sources.stored_table import StoredTable
 from hangarcast.sources.tables import FleetStreams, FleetTables
 from hangarcast.sources.workspace import output_folder
 from hangarcast.streaming import alerts, classification, labels, sensors
-from hangarcast.tracking.model_reports import best_saved_model
-from hangarcast.tracking.store import training_records
+from hangarcast.tracking.store import model_in_use
 
 
 def stream_sensor_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -25,7 +24,7 @@ def stream_sensor_ingest(spark: SparkSession, data_dir: str, output: str | None
 
 
 def stream_daily_sensor_mean(
-    spark: SparkSession, data_dir: str, output: str | None = None, period: Period = Period.MONTH
+    spark: SparkSession, data_dir: str, output: str | None = None, period: Period = Period.DAY
 ) -> DataFrame:
     """Keep each aircraft's daily sensor mean current, however late its readings arrive."""
     folder = output_folder(spark, output, "streamed-means")
@@ -39,7 +38,7 @@ def stream_interruption_days(
     data_dir: str,
     output: str | None = None,
     target: Target = DEFAULT_TARGET,
-    period: Period = Period.MONTH,
+    period: Period = Period.DAY,
 ) -> DataFrame:
     """Announce each aircraft-day with an interruption exactly once, as reports come in late and repeated."""
     folder = output_folder(spark, output, "streamed-event-days")
@@ -53,7 +52,7 @@ def stream_training_matrix(
     data_dir: str,
     output: str | None = None,
     target: Target = DEFAULT_TARGET,
-    period: Period = Period.MONTH,
+    period: Period = Period.DAY,
 ) -> DataFrame:
     """Keep the labelled matrix current from three streams, revising means and labels after late rows."""
     folder = output_folder(spark, output, "streamed-matrix")
@@ -66,19 +65,18 @@ def stream_runtime_classify(
     data_dir: str,
     output: str | None = None,
     store: str | None = None,
-    period: Period = Period.MONTH,
+    period: Period = Period.DAY,
 ) -> DataFrame:
     """Classify aircraft-days with the best saved model, revising a day as more of its flights land."""
     folder = output_folder(spark, output, "streamed-predictions")
     tables, files = FleetTables(spark, data_dir), FleetStreams(spark, data_dir).files
-    records = training_records(tables, store)
-    model = best_saved_model(records.runs, records.models)
+    model = model_in_use(tables, store)
     classification.keep_predictions(files, tables.utilization, model, folder, period).awaitTermination()
     return StoredTable(spark, f"{folder}/predictions").read()
 
 
 def stream_alert_episodes(
-    spark: SparkSession, data_dir: str, output: str | None = None, gap_days: int = 7, period: Period = Period.MONTH
+    spark: SparkSession, data_dir: str, output: str | None = None, gap_days: int = 7, period: Period = Period.DAY
 ) -> DataFrame:
     """Group daily alerts into one episode per aircraft and stretch of risk, so that planners open one case."""
     folder = output_folder(spark, output, "alert-episodes")
@@ -91,7 +89,7 @@ def stream_alert_confirmations(
     data_dir: str,
     output: str | None = None,
     target: Target = DEFAULT_TARGET,
-    period: Period = Period.MONTH,
+    period: Period = Period.DAY,
 ) -> DataFrame:
     """Match alerts with interruption reports, whichever comes first, to show which alerts came true."""
     folder, streams = output_folder(spark, output, "alert-confirmations"), FleetStreams(spark, data_dir)

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Rows may be weeks late and must all count, which rules out watermarks. Rather than hold every
-aircraft-day in executor state for ever, a job merges each micro-batch into the periods of its
+aircraft-day in executor state for ever, a job merges each micro-batch into the days of its
 stored table that the batch touches. A table commits the batch's number together with its rows,
 so a batch that is replayed after a stop is applied exactly once. The numbers come from the
 checkpoint, so keep or discard a job's folder as a whole.

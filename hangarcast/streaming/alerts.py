@@ -10,7 +10,7 @@ from hangarcast.operators.alerts import confirm_alerts, daily_peaks, merge_episo
 from hangarcast.operators.events import spread_over_days, target_events
 from hangarcast.sources.periods import Period
 from hangarcast.sources.stored_table import StoredTable
-from hangarcast.sources.workspace import checkpointed
+from hangarcast.sources.workspace import Scratch
 from hangarcast.streaming.micro_batches import UNTIL_CAUGHT_UP, Trigger, for_each_batch
 
 ALERT = ["family", *KEY]
@@ -24,12 +24,12 @@ def keep_episodes(
     predictions: DataFrame,
     folder: str,
     gap_days: int = 7,
-    period: Period = Period.MONTH,
+    period: Period = Period.DAY,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Keep `folder/episodes` at one row per run of alert days that lie at most `gap_days` apart.
 
-    Episodes are stored by their last day, so a batch leaves alone those that ended well before it.
+    Episodes are stored by their last day, and a batch rewrites only the days that gain or lose one.
     The alert days are stored too, and committed last, to tell a repeated alert from a new one.
     """
     spark = predictions.sparkSession
@@ -39,18 +39,19 @@ def keep_episodes(
     def apply(batch: DataFrame, number: int) -> None:
         if not alert_days.is_behind(number):
             return
-        days = checkpointed(daily_peaks(batch))
-        known = alert_days.read(alert_days.partitions_of(days)) if alert_days.exists else days.limit(0)
-        seen = known.select(*ALERT, F.lit(0).cast("bigint").alias("alert_days"))
-        days = days.join(seen, ALERT, "left").fillna(1, ["alert_days"])
-        if episodes.is_behind(number):
-            _extend_episodes(episodes, days, gap_days, number)
-        alert_days.append(days.where(F.col("alert_days") == 1).select(*ALERT), number)
+        with Scratch(spark, "alert-days") as scratch:
+            days = scratch.stage(daily_peaks(batch))
+            known = alert_days.read(alert_days.partitions_of(days)) if alert_days.exists else days.limit(0)
+            seen = known.select(*ALERT, F.lit(0).cast("bigint").alias("alert_days"))
+            days = days.join(seen, ALERT, "left").fillna(1, ["alert_days"])
+            if episodes.is_behind(number):
+                _extend_episodes(episodes, days, gap_days, number, scratch)
+            alert_days.append(days.where(F.col("alert_days") == 1).select(*ALERT), number)
 
     return for_each_batch(_alerts(predictions), folder, apply, trigger)
 
 
-def _extend_episodes(episodes: StoredTable, days: DataFrame, gap_days: int, number: int) -> None:
+def _extend_episodes(episodes: StoredTable, days: DataFrame, gap_days: int, number: int, scratch: Scratch) -> None:
     stretches = days.select(
         "family",
         "aircraftid",
@@ -59,12 +60,16 @@ def _extend_episodes(episodes: StoredTable, days: DataFrame, gap_days: int, numb
         "alert_days",
         F.col("score").alias("peak_score"),
     )
-    within_reach = []
-    if episodes.exists:
-        earliest = episodes.partitions_of(days.select(F.date_sub("timeid", gap_days).alias("last_day")))
-        within_reach = [name for name in episodes.partitions if earliest and name >= min(earliest)]
-        stretches = episodes.read(within_reach).unionByName(stretches)
-    episodes.replace(merge_episodes(stretches, gap_days), within_reach, number)
+    if not episodes.exists:
+        episodes.replace(merge_episodes(stretches, gap_days), position=number)
+        return
+    earliest = episodes.partitions_of(days.select(F.date_sub("timeid", gap_days).alias("last_day")))
+    within_reach = episodes.read([name for name in episodes.partitions if earliest and name >= min(earliest)])
+    old = within_reach.join(days, ["family", "aircraftid"], "left_semi")
+    new = scratch.stage(merge_episodes(old.unionByName(stretches), gap_days))
+    gained, lost = new.subtract(old), old.subtract(new)
+    changed = episodes.partitions_of(gained.union(lost))
+    episodes.replace(episodes.read(changed).subtract(lost).union(gained), changed, number)
 
 
 def keep_confirmations(
@@ -72,7 +77,7 @@ def keep_confirmations(
     interruptions: DataFrame,
     folder: str,
     target: Target = DEFAULT_TARGET,
-    period: Period = Period.MONTH,
+    period: Period = Period.DAY,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Keep `folder/confirmations` at one row per alert, with the interruptions reported in its horizon."""
@@ -81,9 +86,11 @@ def keep_confirmations(
     confirmations = StoredTable(spark, f"{folder}/confirmations", period.partitioning(), target)
 
     def apply(batch: DataFrame, number: int) -> None:
-        if not confirmations.is_behind(number):
-            return
-        arrived = checkpointed(batch.distinct())
+        if confirmations.is_behind(number):
+            with Scratch(spark, "alerts-and-reports") as scratch:
+                confirm(scratch.stage(batch.distinct()), number)
+
+    def confirm(arrived: DataFrame, number: int) -> None:
         alerts = arrived.where(F.isnull("starttime")).select(*ALERT)
         reported = arrived.where(F.isnotnull("starttime")).select(*KEY, "starttime")
         if starts.is_behind(number):

@@ -1,5 +1,7 @@
 """Classifying aircraft-days while their flights are still landing."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,7 @@ from hangarcast.operators.sensor_lines import readings_of
 from hangarcast.operators.utilization import current_figures
 from hangarcast.sources.periods import Period
 from hangarcast.sources.stored_table import StoredTable
-from hangarcast.sources.workspace import checkpointed
+from hangarcast.sources.workspace import Scratch
 from hangarcast.streaming.micro_batches import UNTIL_CAUGHT_UP, Trigger, for_each_batch
 
 
@@ -21,30 +23,36 @@ def keep_predictions(
     utilization: DataFrame,
     best_model: DataFrame,
     folder: str,
-    period: Period = Period.MONTH,
+    period: Period = Period.DAY,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Keep `folder/predictions` at one current prediction per aircraft-day with readings and figures.
 
     Only `files` is a stream. The row of `best_model` is copied to `folder` at the first start that has
-    one and used from then on, so a restart never mixes the scores of two models.
+    one and used from then on, so a restart never mixes the scores of two models. That start also
+    scores the days that arrived while there was no model.
     """
     spark = files.sparkSession
     model = _pinned_model(StoredTable(spark, f"{folder}/model"), best_model)
     means = StoredTable(spark, f"{folder}/daily_means", period.partitioning())
     predictions = StoredTable(spark, f"{folder}/predictions", period.partitioning())
 
+    def score(partitions: Collection[str], number: int) -> None:
+        figures = current_figures(utilization.where(period.spanned_by(partitions, F.col("timeid"))))
+        scored = classify(means.read(partitions).join(figures, list(KEY)), model)
+        predictions.replace(scored.select(*KEY, "sensor_avg", "run_id", "score", "prediction"), partitions, number)
+
     def apply(batch: DataFrame, number: int) -> None:
         if not predictions.is_behind(number):
             return
-        arrived = checkpointed(daily_totals(batch))
-        touched = means.partitions_of(arrived)
-        if means.is_behind(number):
-            means.merge(arrived, add_totals, number, touched)
-        figures = current_figures(utilization.where(period.spanned_by(touched, F.col("timeid"))))
-        scored = classify(means.read(touched).join(figures, list(KEY)), model)
-        predictions.replace(scored.select(*KEY, "sensor_avg", "run_id", "score", "prediction"), touched, number)
-
+        with Scratch(spark, "landed-days") as scratch:
+            arrived = scratch.stage(daily_totals(batch))
+            if means.is_behind(number):
+                means.merge(arrived, add_totals, number)
+            score(means.partitions_of(arrived), number)
+
+    if model is not None and predictions.exists and predictions.read().isEmpty():
+        score(means.partitions, predictions.position)
     return for_each_batch(readings_of(files).drop("file_name"), folder, apply, trigger)
 
 

@@ -9,7 +9,7 @@ from hangarcast.operators.events import event_days, of_subsystem
 from hangarcast.operators.matrix import ledger_entries
 from hangarcast.sources.periods import Period
 from hangarcast.sources.stored_table import StoredTable
-from hangarcast.sources.workspace import checkpointed
+from hangarcast.sources.workspace import Scratch
 from hangarcast.streaming.micro_batches import UNTIL_CAUGHT_UP, Trigger, for_each_batch
 
 
@@ -17,7 +17,7 @@ def announce_event_days(
     interruptions: DataFrame,
     folder: str,
     target: Target = DEFAULT_TARGET,
-    period: Period = Period.MONTH,
+    period: Period = Period.DAY,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Append each event day to `folder/event_days` when it is first reported, and never again."""
@@ -27,10 +27,11 @@ def announce_event_days(
         if not announced.is_behind(number):
             return
         days = event_days(batch, target)
-        if announced.exists:
-            days = checkpointed(days)
-            days = days.join(announced.read(announced.partitions_of(days)), list(KEY), "left_anti")
-        announced.append(days, number)
+        with Scratch(announced.spark, "event-days") as scratch:
+            if announced.exists:
+                days = scratch.stage(days)
+                days = days.join(announced.read(announced.partitions_of(days)), list(KEY), "left_anti")
+            announced.append(days, number)
 
     reports = of_subsystem(interruptions, target.subsystem).select("aircraftregistration", "starttime", "subsystem")
     return for_each_batch(reports, folder, apply, trigger)
@@ -42,7 +43,7 @@ def keep_matrix(
     interruptions: DataFrame,
     folder: str,
     target: Target = DEFAULT_TARGET,
-    period: Period = Period.MONTH,
+    period: Period = Period.DAY,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Keep `folder/matrix` equal to the matrix of everything received, whichever stream runs ahead.

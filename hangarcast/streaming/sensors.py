@@ -16,7 +16,7 @@ def ingest_files(files: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_
 
 
 def keep_daily_means(
-    readings: DataFrame, folder: str, period: Period = Period.MONTH, trigger: Trigger = UNTIL_CAUGHT_UP
+    readings: DataFrame, folder: str, period: Period = Period.DAY, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep `folder/daily_means` at one current row per aircraft-day."""
     means = StoredTable(readings.sparkSession, f"{folder}/daily_means", period.partitioning())

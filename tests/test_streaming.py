@@ -108,3 +108,24 @@ def test_a_restart_keeps_the_model_and_revises_the_day(spark, tmp_path):
     reported = [figures("XY-AAA", "2024-06-01")]
     assert classify_after("first", 0.6, 50, aircraft_utilization=reported) == [(50.0, "first", 0)]
     assert classify_after("better", 0.9, 80) == [(65.0, "first", 1)]
+
+
+def test_days_that_arrived_before_any_model_are_scored_once_there_is_one(spark, tmp_path):
+    landed = [sensor_file("1-XY-AAA.csv", "date;value\n2024-06-01 10:00:00;80\n")]
+    reported = [figures("XY-AAA", "2024-06-01")]
+    data_dir = write_tables(tmp_path / "data", sensor_files=landed, aircraft_utilization=reported)
+    assert streams.stream_runtime_classify(spark, data_dir, tmp_path / "output").isEmpty()
+    model = logistic_model("first", [-60.0, 0.0, 0.0, 0.0, 1.0])
+    runs = [run("first", "final", "b1", 1, model["family"], 0.6)]
+    write_tables(tmp_path / "data", model_runs=runs, saved_models=[model])
+    stored = streams.stream_runtime_classify(spark, data_dir, tmp_path / "output")
+    assert rows_of(stored.select("sensor_avg", "run_id", "prediction")) == [(80.0, "first", 1)]
+
+
+def test_a_late_alert_leaves_later_episodes_where_they_are(spark, tmp_path):
+    def files_after(*days):
+        data_dir = write_tables(tmp_path / "data", prediction_log=[logged_score("XY-AAA", day, 0.9) for day in days])
+        return set(streams.stream_alert_episodes(spark, data_dir, tmp_path / "output").inputFiles())
+
+    before = files_after("2024-01-10", "2024-01-25", "2024-03-01")
+    assert ["day=2024-01-10" in file for file in before - files_after("2024-01-08")] == [True]
