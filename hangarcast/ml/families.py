@@ -1,11 +1,11 @@
-"""The three classifier families and the ranges in which their parameters are searched."""
+"""The classifier families and the ranges in which their parameters are searched."""
 
 import random
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
 
 Params = Mapping[str, float]
 
@@ -40,16 +40,12 @@ PARAMETERS = (MAX_DEPTH, MAX_BINS, NUM_TREES, REG_PARAM, ELASTIC_NET, MAX_ITER)
 
 @dataclass(frozen=True)
 class Family:
-    """A kind of classifier, with what is tuned for it and the values used without tuning.
-
-    `rows_worth_a_task` is the least number of rows on which its work outweighs starting a task.
-    """
+    """A kind of MLlib classifier with probabilities, what is tuned for it, and the values used without tuning."""
 
     name: str
     estimator: type[Estimator]
     parameters: tuple[Parameter, ...]
     defaults: Params
-    rows_worth_a_task: int = 10_000
 
     def classifier(self, params: Params, seed: int) -> Estimator:
         """The estimator for recorded `params`: absent or null ones take defaults, foreign ones are ignored."""
@@ -74,8 +70,15 @@ LOGISTIC_REGRESSION = Family(
     LogisticRegression,
     (REG_PARAM, ELASTIC_NET, MAX_ITER),
     {"regParam": 0.01, "elasticNetParam": 0.5, "maxIter": 24},
-    rows_worth_a_task=50_000,
 )
 
 # In the order in which they are recorded, which also settles ties between them.
 FAMILIES: Mapping[str, Family] = {f.name: f for f in (DECISION_TREE, RANDOM_FOREST, LOGISTIC_REGRESSION)}
+
+# Not searched unless a caller asks for it.
+BOOSTED_TREES = Family(
+    "boosted_trees",
+    GBTClassifier,
+    (Parameter("maxDepth", "max_depth", 2, 6, whole=True), MAX_ITER),
+    {"maxDepth": 3, "maxIter": 20},
+)

@@ -1,6 +1,7 @@
 """Fitting one MLlib pipeline, scoring rows with it and measuring the scores."""
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,24 +21,37 @@ BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # Fitting holds some hundred bytes per row in memory, far more than a row takes in a file.
 MOST_ROWS_PER_TASK = 1_000_000
+# Each task adds to the cost of every pass, so their number grows only with the square root of the rows beyond these.
+ROWS_OF_A_LONE_TASK = 4_000
 
 SCORE_DECIMALS = 9
 
+# The loss of rows with a `score` and a `label`, lower being better; None if it is undefined.
+Objective = Callable[[DataFrame], float | None]
+
 
 class Areas(NamedTuple):
     area_under_pr: float | None = None
     area_under_roc: float | None = None
 
 
-def spread_for_fitting(rows: DataFrame, rows_worth_a_task: int) -> DataFrame:
-    """Compute `rows` once, into partitions of equal size, for the many passes that fitting makes.
+def spread_for_fitting(rows: DataFrame) -> DataFrame:
+    """Write `rows` once, in partitions of equal size, for the many passes that fitting makes.
 
-    Every pass waits for its slowest task, and a join may leave all repeats of an aircraft-day together.
+    A forest samples by partition and position, so both follow from the rows' values alone: neither the cores nor the
+    layout of the input change a model. The repeats of a row are dealt out in turn, however many they are.
     """
-    rows = checkpointed(rows)
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(count // rows_worth_a_task, cores), math.ceil(count / MOST_ROWS_PER_TASK))
-    return checkpointed(rows.repartition(tasks)) if tasks > 1 else rows
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_repeats")).persist()
+    try:
+        count = distinct.agg(F.zeroifnull(F.sum("_repeats"))).first()[0]
+        tasks = max(math.isqrt(count // ROWS_OF_A_LONE_TASK), math.ceil(count / MOST_ROWS_PER_TASK), 1)
+        dealt = distinct.withColumn("_turn", F.expr(f"explode(sequence(0, least(_repeats, {tasks}) - 1))"))
+        task = ((F.pmod(F.xxhash64(*rows.columns), F.lit(tasks)) + F.col("_turn")) % tasks).cast("int")
+        laid = dealt.repartitionById(tasks, task).sortWithinPartitions(*rows.columns)
+        copies = F.expr(f"explode(sequence(_turn, _repeats - 1, {tasks}))")
+        return checkpointed(laid.withColumn("_copy", copies).select(*rows.columns))
+    finally:
+        distinct.unpersist()
 
 
 def fit(family: Family, rows: DataFrame, params: Params | None = None, seed: int = DEFAULT_SEED) -> PipelineModel:
@@ -69,3 +83,8 @@ def measure(scored: DataFrame) -> Areas:
     measured = exact_areas(scored.select(F.lit(0).alias("model"), "score", "label"), ["model"])
     found = measured.select(*Areas._fields).collect()
     return Areas(*found[0]) if found else Areas()
+
+
+def brier_score(scored: DataFrame) -> float | None:
+    """An `Objective`: the mean squared distance of the scores from the labels."""
+    return scored.agg(F.avg((F.col("score") - F.col("label")) ** 2)).first()[0]

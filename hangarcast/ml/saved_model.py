@@ -3,11 +3,13 @@
 `weights` is the intercept and then one weight per feature. In a tree, a row starts at node 1 and
 goes from node n to 2n if its feature is at most the threshold, else to 2n + 1. The score of trees
 is the mean of the positive shares of the leaves reached. Features are numbered as in the model's
-`features`, or in the standard order where a table has no such column.
+`features`, or in the standard order where a table has no such column. Any other classifier has
+neither weights nor nodes, and is scored by the MLlib pipeline saved at its `pipeline_path`.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, fields
+from functools import cached_property, reduce
 from typing import Any
 
 import numpy as np
@@ -18,18 +20,19 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
     RandomForestClassificationModel,
 )
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.domain import FEATURES
 from hangarcast.functions.numeric import logistic
-from hangarcast.operators.matrix import is_complete
 from hangarcast.sources.schemas import TREE_NODE
 from hangarcast.sources.stored_table import read_table
 
 
-def with_feature_order(models: DataFrame) -> DataFrame:
-    return models if "features" in models.columns else models.withColumn("features", F.lit(list(FEATURES)))
+def with_optional_columns(models: DataFrame) -> DataFrame:
+    defaults = {"features": F.lit(list(FEATURES)), "pipeline_path": F.lit(None).cast("string")}
+    return models.select("*", *(value.alias(name) for name, value in defaults.items() if name not in models.columns))
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,7 @@ class SavedModel:
     features: list[str]
     weights: list[float]
     nodes: pd.DataFrame
+    pipeline_path: str | None
 
     @classmethod
     def each_of(cls, models: DataFrame) -> Iterator["SavedModel"]:
@@ -60,19 +64,41 @@ class SavedModel:
         """Load the model of a stored table that holds at most one."""
         return cls.first_of(read_table(spark, path))
 
-    def score(self) -> Column:
-        """The probability of label 1 for a row's features, null if any of them is."""
-        features = [F.col(name).cast("double") for name in self.features]
+    def score(self, values: Mapping[str, Column] | None = None) -> Column:
+        """The probability of label 1 by weights or trees; null if a feature is. `values` stand in for columns."""
+        features, is_complete = self._inputs(values)
         if self.nodes.empty:
             intercept, *weights = self.weights
             return logistic(sum((weight * x for weight, x in zip(weights, features)), F.lit(intercept)))
-        return F.when(is_complete(self.features), _tree_scorer(self.nodes)(*features))
+        return F.when(is_complete, self._tree_score(*features))
+
+    def with_score(self, rows: DataFrame, name: str, values: Mapping[str, Column] | None = None) -> DataFrame:
+        """Add `score` as the column `name`, for a classifier of any kind."""
+        if self.weights or not self.nodes.empty:
+            return rows.withColumn(name, self.score(values))
+        features, is_complete = self._inputs(values)
+        vectors = rows.withColumn("_vector", array_to_vector(F.array(*map(F.zeroifnull, features))))
+        score = F.when(is_complete, vector_to_array(F.col("_probability"))[1])
+        return self._classifier.transform(vectors).select(*rows.columns, score.alias(name))
+
+    def _inputs(self, values: Mapping[str, Column] | None) -> tuple[list[Column], Column]:
+        features = [(values or {}).get(name, F.col(name)).cast("double") for name in self.features]
+        return features, reduce(lambda a, b: a & b, map(F.isnotnull, features))
+
+    @cached_property
+    def _tree_score(self) -> Callable[..., Column]:
+        return _tree_scorer(self.nodes)
+
+    @cached_property
+    def _classifier(self):
+        classifier = PipelineModel.load(self.pipeline_path).stages[-1].setFeaturesCol("_vector")
+        return classifier.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
 
     @staticmethod
     def _for_transfer(models: DataFrame) -> DataFrame:
         """Nodes travel as one array per field, which is far quicker than an object per node."""
         by_field = F.struct(*(F.col("nodes")[name].alias(name) for name in TREE_NODE.names))
-        return with_feature_order(models).withColumn("nodes", by_field).select(*(f.name for f in fields(SavedModel)))
+        return with_optional_columns(models.withColumn("nodes", by_field)).select(*(f.name for f in fields(SavedModel)))
 
     @classmethod
     def _from_row(cls, row: Row) -> "SavedModel":
@@ -116,13 +142,13 @@ def _tree_scorer(nodes: pd.DataFrame) -> Callable[..., Column]:
 def export(spark: SparkSession, pipeline: PipelineModel, saved_at: str) -> dict[str, list]:
     """The `features`, `weights` and `nodes` of a fitted pipeline that has been saved at `saved_at`."""
     assembler, classifier = pipeline.stages
-    parts = {"features": assembler.getInputCols(), "weights": [], "nodes": []}
+    parts = {"features": assembler.getInputCols(), "weights": [], "nodes": [], "pipeline_path": saved_at}
     if isinstance(classifier, LogisticRegressionModel):
         return parts | {"weights": [classifier.intercept, *classifier.coefficients.toArray().tolist()]}
     if isinstance(classifier, (DecisionTreeClassificationModel, RandomForestClassificationModel)):
         # MLlib doesn't show tree nodes to Python, so they are read from the saved copy.
         return parts | {"nodes": _tree_nodes(spark.read.parquet(f"{saved_at}/stages/1_{classifier.uid}/data"))}
-    raise TypeError(f"a {type(classifier).__name__} can't be stated as weights or averaged trees")
+    return parts
 
 
 def _tree_nodes(saved: DataFrame) -> list[dict[str, Any]]:

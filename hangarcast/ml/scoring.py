@@ -1,13 +1,12 @@
 """Applying saved models to feature rows."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.ml.fitting import with_prediction
 from hangarcast.ml.saved_model import SavedModel
 from hangarcast.operators.joins import union_all
+from hangarcast.sources.workspace import staged
 
 # The tree nodes and the models that one pass sends to every executor: some 40 MB at most. A forest
 # within the search ranges has up to 100,303 nodes. Models beyond these bounds get further passes.
@@ -15,18 +14,22 @@ NODES_PER_PASS = 1_000_000
 MODELS_PER_PASS = 32
 
 
-def _scored_by(model: SavedModel | None) -> Column:
+def _scored_by(model: SavedModel | None, score: Column) -> Column:
     identity = {"run_id": "string", "family": "string", "name": "string", "version": "bigint"}
     return F.struct(
         *(F.lit(getattr(model, field, None)).cast(kind).alias(field) for field, kind in identity.items()),
-        (F.lit(None).cast("double") if model is None else model.score()).alias("score"),
+        score.cast("double").alias("score"),
     )
 
 
 def _apply(rows: DataFrame, models: list[SavedModel]) -> DataFrame:
     if not models:
-        return rows.select("*", F.inline(F.array(_scored_by(None)))).limit(0)
-    return rows.select("*", F.inline(F.array(*map(_scored_by, models))))
+        return rows.select("*", F.inline(F.array(_scored_by(None, F.lit(None))))).limit(0)
+    scored, results = rows, []
+    for number, model in enumerate(models):
+        scored = model.with_score(scored, f"_score_{number}")
+        results.append(_scored_by(model, F.col(f"_score_{number}")))
+    return scored.select(*rows.columns, F.inline(F.array(*results)))
 
 
 def classify(rows: DataFrame, model: SavedModel | None) -> DataFrame:
@@ -35,17 +38,15 @@ def classify(rows: DataFrame, model: SavedModel | None) -> DataFrame:
 
 
 def classify_with_each(rows: DataFrame, models: DataFrame, nodes_per_pass: int = NODES_PER_PASS) -> DataFrame:
-    """Like `classify`, with one output row per row and model of a table of models."""
-    passes = [_apply(rows, group) for group in _load_in_groups(models, nodes_per_pass)]
-    return with_prediction(union_all(passes))
-
+    """Like `classify`, with one output row per row and model of a table of models.
 
-def _load_in_groups(models: DataFrame, nodes_per_pass: int) -> Iterator[list[SavedModel]]:
-    group: list[SavedModel] = []
+    A full pass is written before the next models are loaded, so only those of one pass are ever held in memory.
+    """
+    passes, group = [], []
     for model in SavedModel.each_of(models):
         is_full = len(group) == MODELS_PER_PASS or sum(len(m.nodes) for m in (*group, model)) > nodes_per_pass
         if group and is_full:
-            yield group
+            passes.append(staged(_apply(rows, group), "scores"))
             group = []
         group.append(model)
-    yield group
+    return with_prediction(union_all([*passes, _apply(rows, group)]))

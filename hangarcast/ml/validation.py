@@ -18,7 +18,7 @@ from hangarcast.operators.joins import union_all
 from hangarcast.operators.splits import assign_folds
 from hangarcast.parallel import map_concurrently
 from hangarcast.sources.periods import Period, add_days
-from hangarcast.sources.workspace import checkpointed
+from hangarcast.sources.workspace import Scratch
 
 
 class _Holdout(NamedTuple):
@@ -37,7 +37,8 @@ def _score_holdouts(family: Family, holdouts: Sequence[_Holdout], seed: int) ->
 
 def cross_validate(rows: DataFrame, family: Family, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add `fold`, and `score` from a model fitted on the other folds; null if those lack a label."""
-    folded = spread_for_fitting(assign_folds(checkpointed(rows), folds, seed), family.rows_worth_a_task)
+    with Scratch(rows.sparkSession, "unfolded-rows") as scratch:
+        folded = spread_for_fitting(assign_folds(scratch.stage(rows), folds, seed))
     present = folded.select("fold", "label").distinct().collect()
     holdouts = []
     for fold in range(1, folds + 1):
@@ -52,7 +53,7 @@ def walk_forward(rows: DataFrame, family: Family, horizon_days: int, seed: int =
 
     Months that have no such rows of both labels are left out.
     """
-    rows = spread_for_fitting(rows, family.rows_worth_a_task)
+    rows = spread_for_fitting(rows)
     counts_by_day = rows.groupBy("timeid", "label").count().collect()
     holdouts = []
     for month in sorted({Period.MONTH.first_day(day) for day, _, _ in counts_by_day}):

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +9,13 @@ from hangarcast.domain import DEFAULT_SEED, DEFAULT_TARGET, KEY, MATRIX_COLUMNS,
 from hangarcast.ml import logistic, validation, vectors
 from hangarcast.ml.families import DECISION_TREE, LOGISTIC_REGRESSION, RANDOM_FOREST, Family
 from hangarcast.ml.fitting import fit, spread_for_fitting, with_prediction, with_score
+from hangarcast.ml.pipelines import load_pipeline, save_pipeline
 from hangarcast.operators import splits
 from hangarcast.operators.matrix import build_matrix, feature_rows, is_complete
 from hangarcast.parallel import run_concurrently
 from hangarcast.sources.stored_table import Partitioning, StoredTable, write_table
 from hangarcast.sources.tables import FleetTables
-from hangarcast.sources.workspace import checkpointed, output_folder
+from hangarcast.sources.workspace import Scratch, output_folder
 
 
 def _matrix(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
@@ -32,12 +32,13 @@ def feature_vector(
 ) -> DataFrame:
     """Store complete rows as `vectors` and the others as `incomplete`, and show both with entries unpacked."""
     folder = output_folder(spark, output, "feature-vectors")
-    matrix = checkpointed(_matrix(spark, data_dir, target))
-    packed, incomplete = run_concurrently(
-        spark,
-        lambda: write_table(vectors.packed_rows(matrix), f"{folder}/vectors"),
-        lambda: write_table(vectors.incomplete_rows(matrix), f"{folder}/incomplete"),
-    )
+    with Scratch(spark, "matrix") as scratch:
+        matrix = scratch.stage(_matrix(spark, data_dir, target))
+        packed, incomplete = run_concurrently(
+            spark,
+            lambda: write_table(vectors.packed_rows(matrix), f"{folder}/vectors"),
+            lambda: write_table(vectors.incomplete_rows(matrix), f"{folder}/incomplete"),
+        )
     set_aside = incomplete.select(*KEY, "label", "missing_feature")
     return vectors.unpacked(packed).unionByName(set_aside, allowMissingColumns=True)
 
@@ -72,12 +73,12 @@ def aircraft_holdout_split(
 
 def _fit_and_score(matrix: DataFrame, family: Family, output: str | None, seed: int) -> DataFrame:
     """Fit on 80% of the complete rows, save the pipeline, and score all of them with the reloaded copy."""
-    rows = spread_for_fitting(splits.split_train_test(matrix.where(is_complete()), seed), family.rows_worth_a_task)
+    rows = spread_for_fitting(splits.split_train_test(matrix.where(is_complete()), seed))
     training, model = rows.where(F.col("split_name") == "train"), None
     if not training.isEmpty():
-        path = output_folder(matrix.sparkSession, output, family.name)
-        fit(family, training, seed=seed).save(path)
-        model = PipelineModel.load(path)
+        folder = output_folder(matrix.sparkSession, output, family.name)
+        save_pipeline(matrix.sparkSession, fit(family, training, seed=seed), folder)
+        model = load_pipeline(matrix.sparkSession, folder)
     return with_prediction(with_score(model, rows))
 
 
@@ -88,7 +89,7 @@ def decision_tree(
     target: Target = DEFAULT_TARGET,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Fit a decision tree, save it in the new folder `output`, and score training and held-out days."""
+    """Fit a decision tree, save it in `output`, and score training and held-out days."""
     return _fit_and_score(_matrix(spark, data_dir, target), DECISION_TREE, output, seed)
 
 
@@ -99,7 +100,7 @@ def random_forest(
     target: Target = DEFAULT_TARGET,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Fit a random forest, save it in the new folder `output`, and score training and held-out days."""
+    """Fit a random forest, save it in `output`, and score training and held-out days."""
     return _fit_and_score(_matrix(spark, data_dir, target), RANDOM_FOREST, output, seed)
 
 
@@ -110,7 +111,7 @@ def logistic_regression(
     target: Target = DEFAULT_TARGET,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Fit an elastic-net model, save it in the new folder `output`, and score training and held-out days."""
+    """Fit an elastic-net model, save it in `output`, and score training and held-out days."""
     return _fit_and_score(_matrix(spark, data_dir, target), LOGISTIC_REGRESSION, output, seed)
 
 
