@@ -12,7 +12,7 @@ from hangarcast.sources.stored_table import write_table
 from hangarcast.sources.tables import FleetTables
 from hangarcast.sources.workspace import output_folder
 from hangarcast.tracking import model_reports, run_reports
-from hangarcast.tracking.store import ModelStore, training_records
+from hangarcast.tracking.store import ModelStore, model_in_use, training_records
 
 
 def best_trial_params(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -89,12 +89,11 @@ def model_register(spark: SparkSession, data_dir: str, output: str | None = None
 def load_best_model(
     spark: SparkSession, data_dir: str, output: str | None = None, store: str | None = None
 ) -> DataFrame:
-    """Deliver the model of the best run that saved one to `output`, and describe it.
+    """Deliver the promoted model, or else that of the best run that saved one, to `output`, and describe it.
 
     `SavedModel.load(spark, output)` then gives it ready to score, with no need for the run history.
     """
-    records = training_records(FleetTables(spark, data_dir), store)
-    best = model_reports.best_saved_model(records.runs, records.models)
+    best = model_in_use(FleetTables(spark, data_dir), store)
     delivered = write_table(best, output_folder(spark, output, "best-model"))
     return delivered.select("run_id", "family", "name", "version", "area_under_pr", *model_reports.shape_columns())
 

@@ -2,23 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hangarcast import workflow
 from hangarcast.domain import DEFAULT_SEED, DEFAULT_TARGET, Target
-from hangarcast.ml.families import FAMILIES, RANDOM_FOREST
+from hangarcast.ml.families import BOOSTED_TREES, FAMILIES, RANDOM_FOREST
+from hangarcast.ml.fitting import brier_score
 from hangarcast.operators.matrix import build_matrix, is_complete
 from hangarcast.operators.sensor_lines import readings_of
 from hangarcast.parallel import run_concurrently
 from hangarcast.settings import Settings
 from hangarcast.sources.stored_table import read_table
-from hangarcast.sources.tables import FleetTables
+from hangarcast.sources.tables import FleetTables, local_rows
 from hangarcast.sources.workspace import output_folder
 from hangarcast.tracking import run_reports
 from hangarcast.tracking.history import Batch
 from hangarcast.tracking.run_reports import TUNING, WINNER_RUN
 from hangarcast.tracking.store import ModelStore, training_records
 from hangarcast.tuning import selection
-from hangarcast.tuning.candidates import best_points, promise_grid
+from hangarcast.tuning.candidates import Surrogate
 from hangarcast.tuning.promotion import challenge_champion
 from hangarcast.tuning.search import TrainingSets, refit, tune
 
@@ -49,7 +51,7 @@ def train_and_select(
     """Tune, refit and register the three families, and tag the best run of all time."""
     tables, store = FleetTables(spark, data_dir), _store(spark, output)
     sets, batch = run_concurrently(
-        spark, lambda: _sets(tables, target, seed), lambda: Batch(store.adopt(tables.runs, tables.models).history)
+        spark, lambda: _sets(tables, target, seed), lambda: Batch(store.adopt(tables).history)
     )
     selection.train_every_family(sets, store, batch, trials)
     selection.register_and_tag(store, batch)
@@ -130,17 +132,37 @@ def tune_model(
     )
 
 
+def tune_custom_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    target: Target = DEFAULT_TARGET,
+    trials: int = 3,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Tune boosted trees by their Brier score, register the refit, and list the scores of every run.
+
+    `selection.train_classifier` does the same for a classifier and an objective of your own.
+    """
+    sets = _sets(FleetTables(spark, data_dir), target, seed)
+    return selection.train_classifier(sets, _store(spark, output), BOOSTED_TREES, brier_score, trials)
+
+
 def bayesian_next_candidates(spark: SparkSession, data_dir: str, store: str | None = None, count: int = 5) -> DataFrame:
     """Propose each family's most promising parameters, going by all recorded trials.
 
     `promise` is the log of how much denser the best quarter of trials is there than the rest. Promising
     points that nobody has tried come first; the others stay candidates, as earlier batches saw other data.
     """
-    grid = promise_grid(run_reports.trials(training_records(FleetTables(spark, data_dir), store).runs))
-    is_fresh = (F.col("times_tried") == 0) & (F.col("promise") > 0)
-    return best_points(grid, F.struct(is_fresh, "promise"), count).select(
-        "family", "place", *run_reports.parameter_columns(), "promise", "times_tried"
-    )
+    surrogate = Surrogate(run_reports.trials(training_records(FleetTables(spark, data_dir), store).runs))
+    proposals = [
+        {"family": family, "place": place, **proposal._asdict()}
+        for family in FAMILIES
+        for place, proposal in enumerate(surrogate.most_promising(family, count), start=1)
+    ]
+    schema = "family string, place int, params map<string, double>, promise double, times_tried bigint"
+    rows = local_rows(spark, proposals, StructType.fromDDL(schema))
+    return rows.select("family", "place", *run_reports.parameter_columns(), "promise", "times_tried")
 
 
 def tuning_resume(
@@ -206,8 +228,8 @@ def retrain_and_promote(
     holdout_days: int = 28,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Fit a new forest, and register it only if it beats the best saved model on the most recent days."""
+    """Fit a new forest, and put it in use only if it beats the model in use on the most recent days."""
     tables = FleetTables(spark, data_dir)
     complete = build_matrix(*tables.matrix_sources, target).where(is_complete())
-    store = _store(spark, output).adopt(tables.runs, tables.models)
+    store = _store(spark, output).adopt(tables)
     return challenge_champion(complete, store, RANDOM_FOREST, holdout_days, target.horizon_days, seed).as_rows(spark)

@@ -1,5 +1,6 @@
 """The stored history of runs, and the batch that is adding to it."""
 
+import hashlib
 import threading
 import uuid
 from collections.abc import Mapping
@@ -7,16 +8,20 @@ from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hangarcast.ml.families import FAMILIES, Family, Params
+from hangarcast.ml.fitting import Objective
 from hangarcast.sources.schemas import MODEL_RUNS
 from hangarcast.sources.stored_table import Partitioning, StoredTable
 from hangarcast.sources.tables import local_rows
 from hangarcast.tracking import run_reports
 from hangarcast.tracking.run_reports import FINAL, TUNING
 
+RUNS = StructType(list(MODEL_RUNS)).add("loss", "double")
+
 
 @dataclass(frozen=True)
 class Run:
@@ -35,9 +40,12 @@ class Run:
     area_under_pr: float | None = None
     area_under_roc: float | None = None
     best_model: bool = False
+    loss: float | None = None
 
-    def finished(self, area_under_pr: float | None = None, area_under_roc: float | None = None) -> "Run":
-        return replace(self, status="finished", area_under_pr=area_under_pr, area_under_roc=area_under_roc)
+    def finished(
+        self, area_under_pr: float | None = None, area_under_roc: float | None = None, loss: float | None = None
+    ) -> "Run":
+        return replace(self, status="finished", area_under_pr=area_under_pr, area_under_roc=area_under_roc, loss=loss)
 
     def failed(self) -> "Run":
         return replace(self, status="failed")
@@ -47,40 +55,52 @@ class Run:
 
 
 class RunHistory:
-    """Runs in one folder per experiment. Threads of one job may write to it at the same time."""
+    """Runs in one folder per experiment. Threads of one job may write to it at the same time.
+
+    Until they end, a batch's runs lie in a folder of their own, so that ending them rewrites nothing else.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.table = StoredTable(spark, folder, Partitioning("experiment_name", F.col("experiment"), gather=False))
+        open_batch = F.when(F.col("status") == "running", F.concat(F.lit("open-"), F.md5("batch_id")))
+        section = F.concat_ws("-", "experiment", open_batch)
+        self.table = StoredTable(spark, folder, Partitioning("experiment_name", section, gather=False))
         self._writing = threading.Lock()
 
     def read(self, experiment: str | None = None) -> DataFrame:
+        return self.read_with_losses(experiment).drop("loss")
+
+    def read_with_losses(self, experiment: str | None = None) -> DataFrame:
         if not self.table.exists:
-            return local_rows(self.spark, [], MODEL_RUNS)
-        return self.table.read(None if experiment is None else [experiment])
+            return local_rows(self.spark, [], RUNS)
+        sections = sorted(self.table.partitions)
+        return self.table.read([name for name in sections if experiment in (None, name.partition("-open-")[0])])
 
     def append(self, runs: DataFrame) -> None:
         """Add the runs whose ids the history lacks, so that a replay adds nothing."""
         with self._writing:
-            self.table.append(runs.join(self.read(), "run_id", "left_anti").select(*MODEL_RUNS.names))
+            self.table.append(run_reports.with_loss(runs).join(self.read(), "run_id", "left_anti").select(*RUNS.names))
 
     def record(self, *runs: Run) -> None:
         """Add runs of this job, in one commit."""
-        rows = local_rows(self.spark, map(asdict, runs), MODEL_RUNS)
+        rows = local_rows(self.spark, map(asdict, runs), RUNS).coalesce(1)
         with self._writing:
             self.table.append(rows)
 
-    def update(self, experiment: str, changes: Mapping[str, Column]) -> None:
-        """Give new values to columns of one experiment's runs. This also compacts its small files."""
+    def close(self, experiment: str, batch_id: str) -> None:
+        """End a batch's running runs: those that hold others have finished, and nested ones have failed."""
+        section = [f"{experiment}-open-{hashlib.md5(batch_id.encode()).hexdigest()}"]
+        ended = F.when(F.isnull("parent_run_id"), "finished").otherwise("failed")
         with self._writing:
-            self.table.replace(self.read(experiment).withColumns(dict(changes)), [experiment])
+            self.table.replace(self.table.read(section).withColumn("status", ended), section)
 
     def retag(self) -> None:
         """Tag the best final run of all time, and no other run."""
         best = run_reports.best_final_run(self.read(FINAL)).select("run_id").first()
         deserved = F.col("run_id").eqNullSafe(None if best is None else best.run_id)
-        for experiment in self.table.partitions_of(self.read().where(F.col("best_model") != deserved)):
-            self.update(experiment, {"best_model": deserved})
+        with self._writing:
+            if stale := self.table.partitions_of(self.read().where(F.col("best_model") != deserved)):
+                self.table.replace(self.table.read(stale).withColumn("best_model", deserved), stale)
 
 
 class Search(NamedTuple):
@@ -92,12 +112,19 @@ class Search(NamedTuple):
 
 
 class Batch:
-    """One invocation of training on `families`. Without a `batch_id` it is new, and sorts after all others."""
+    """One invocation of training on `families`. Without a `batch_id` it is new, and sorts after all others.
+
+    Its searches minimise `objective`, by default minus the area under the precision-recall curve.
+    """
 
     def __init__(
-        self, history: RunHistory, batch_id: str | None = None, families: Mapping[str, Family] = FAMILIES
+        self,
+        history: RunHistory,
+        batch_id: str | None = None,
+        families: Mapping[str, Family] = FAMILIES,
+        objective: Objective | None = None,
     ) -> None:
-        self.history, self.families = history, families
+        self.history, self.families, self.objective = history, families, objective
         is_own = F.col("batch_id").eqNullSafe(batch_id)
         self.predecessor, self._last_seq = (
             history.read()
@@ -129,7 +156,7 @@ class Batch:
         )
 
     def runs(self, experiment: str | None = None) -> DataFrame:
-        return self.history.read(experiment).where(F.col("batch_id") == self.batch_id)
+        return self.history.read_with_losses(experiment).where(F.col("batch_id") == self.batch_id)
 
     def trials(self) -> DataFrame:
         return run_reports.trials(self.runs(TUNING)).where(F.col("family").isin(*self.families))
@@ -142,7 +169,9 @@ class Batch:
 
     def best_params(self) -> dict[str, Params]:
         """The parameters of each family's best finished trial."""
-        return dict(run_reports.leading_runs(self.finished_trials(), ["family"]).select("family", "params").collect())
+        trials = run_reports.with_loss(self.finished_trials())
+        order = F.struct(F.isnull("loss"), "loss", "seq", "run_id")
+        return dict(trials.groupBy("family").agg(F.min_by("params", order)).collect())
 
     def open_searches(self) -> dict[str, Search]:
         """Find each family's search, and record a run for those that haven't begun."""
@@ -167,9 +196,7 @@ class Batch:
 
     def close_searches(self) -> None:
         """Mark the searches as finished, and trials that an earlier stop cut short as failed."""
-        is_open = (F.col("batch_id") == self.batch_id) & (F.col("status") == "running")
-        closed = F.when(F.isnull("parent_run_id"), "finished").otherwise("failed")
-        self.history.update(TUNING, {"status": F.when(is_open, closed).otherwise(F.col("status"))})
+        self.history.close(TUNING, self.batch_id)
 
 
 def _now() -> datetime:

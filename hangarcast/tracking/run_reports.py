@@ -29,6 +29,12 @@ def _has_area() -> Column:
     return F.isnotnull("area_under_pr") & ~F.isnan("area_under_pr")
 
 
+def with_loss(runs: DataFrame) -> DataFrame:
+    """Give each run its `loss`: the recorded one, or else minus its area. Null if it went unmeasured."""
+    recorded = [nan_to_null("loss")] if "loss" in runs.columns else []
+    return runs.withColumn("loss", F.coalesce(*recorded, -nan_to_null("area_under_pr")))
+
+
 def trials(runs: DataFrame) -> DataFrame:
     return runs.where((F.col("experiment") == TUNING) & F.isnotnull("parent_run_id") & F.isnotnull("family"))
 

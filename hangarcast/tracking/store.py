@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from hangarcast.ml.saved_model import SavedModel, export, with_feature_order
+from hangarcast.ml.saved_model import SavedModel, export, with_optional_columns
 from hangarcast.parallel import map_concurrently, run_concurrently
+from hangarcast.sources.filesystem import FileSystem
 from hangarcast.sources.schemas import SAVED_MODELS
 from hangarcast.sources.stored_table import StoredTable
 from hangarcast.sources.tables import FleetTables, local_rows
@@ -16,12 +17,27 @@ from hangarcast.tracking import model_reports
 from hangarcast.tracking.history import Run, RunHistory
 from hangarcast.tracking.run_reports import FINAL
 
-MODELS = StructType([SAVED_MODELS[name] for name in ("run_id", "family", "weights", "nodes")]).add(
-    "features", ArrayType(StringType())
+MODELS = (
+    StructType([SAVED_MODELS[name] for name in ("run_id", "family", "weights", "nodes")])
+    .add("features", ArrayType(StringType()))
+    .add("pipeline_path", StringType())
 )
 VERSIONS = StructType([SAVED_MODELS[name] for name in ("run_id", "name", "version")])
 
 
+class _Journal:
+    """A short list of texts that only grows, as numbered files in a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._files = FileSystem(spark, folder)
+
+    def entries(self) -> list[str]:
+        return [self._files.read_text(name) for name in sorted(self._files.glob("*.txt"))]
+
+    def add(self, text: str) -> None:
+        self._files.publish_text(f"{len(self._files.glob('*.txt')):06d}.txt", text)
+
+
 class ModelRegistry:
     """Saved models and their versions. Both tables only grow, so a version never changes its meaning."""
 
@@ -29,21 +45,36 @@ class ModelRegistry:
         self.spark, self.folder = spark, folder
         self._models = StoredTable(spark, f"{folder}/models")
         self._versions = StoredTable(spark, f"{folder}/versions")
+        self._linked_tables = _Journal(spark, f"{folder}/linked_tables")
 
     def models(self) -> DataFrame:
-        return self._read(self._models, MODELS)
+        models = self._read(self._models, MODELS)
+        for path in self._linked_tables.entries():
+            linked = with_optional_columns(self.spark.read.schema(SAVED_MODELS).parquet(path))
+            models = models.unionByName(linked.select(*MODELS.names).join(models, "run_id", "left_anti"))
+        return models
 
     def versions(self) -> DataFrame:
         return self._read(self._versions, VERSIONS)
 
     def read(self) -> DataFrame:
         """Every model with its name and version, which are null until it is registered."""
-        return self.models().join(self.versions(), "run_id", "left").select(*SAVED_MODELS.names, "features")
+        named = self.models().join(self.versions(), "run_id", "left")
+        return named.select(*SAVED_MODELS.names, "features", "pipeline_path")
 
     def append(self, models: DataFrame) -> None:
         """Take over the rows of a table of saved models that aren't here yet, with their versions."""
-        contents = with_feature_order(models).select(*MODELS.names)
+        contents = with_optional_columns(models).select(*MODELS.names)
         self._models.append(contents.join(self.models(), "run_id", "left_anti"))
+        self._take_over_versions(models)
+
+    def link(self, path: str) -> None:
+        """Like `append` for the table at `path`, but its models are read where they are, so it has to stay there."""
+        if path not in self._linked_tables.entries():
+            self._linked_tables.add(path)
+        self._take_over_versions(self.spark.read.schema(SAVED_MODELS).parquet(path))
+
+    def _take_over_versions(self, models: DataFrame) -> None:
         self._versions.append(model_reports.registered_versions(models).join(self.versions(), "run_id", "left_anti"))
 
     def save(self, *fitted: tuple[Run, PipelineModel]) -> None:
@@ -56,7 +87,7 @@ class ModelRegistry:
             return {"run_id": run.run_id, "family": run.family, **export(self.spark, pipeline, path)}
 
         rows = map_concurrently(self.spark, save_one, fitted)
-        self._models.append(local_rows(self.spark, rows, MODELS))
+        self._models.append(local_rows(self.spark, rows, MODELS).coalesce(1))
 
     def pipeline_path(self, run_id: str) -> str:
         """Where `PipelineModel.load` finds a model that was fitted here."""
@@ -97,6 +128,7 @@ class ModelStore:
         self.spark = spark
         self.history = RunHistory(spark, f"{folder}/runs")
         self.registry = ModelRegistry(spark, folder)
+        self._promotions = _Journal(spark, f"{folder}/promotions")
 
     @property
     def runs(self) -> DataFrame:
@@ -106,9 +138,10 @@ class ModelStore:
     def models(self) -> DataFrame:
         return self.registry.read()
 
-    def adopt(self, runs: DataFrame, models: DataFrame) -> "ModelStore":
-        """Copy in earlier runs and models, leaving their tables unchanged. Doing so again adds nothing."""
-        run_concurrently(self.spark, partial(self.history.append, runs), partial(self.registry.append, models))
+    def adopt(self, tables: FleetTables) -> "ModelStore":
+        """Copy in earlier runs and link their models, leaving both tables unchanged. Doing so again adds nothing."""
+        link = partial(self.registry.link, tables.path("saved_models"))
+        run_concurrently(self.spark, partial(self.history.append, tables.runs), link)
         return self
 
     def save_and_record(self, *fitted: tuple[Run, PipelineModel]) -> None:
@@ -116,11 +149,29 @@ class ModelStore:
         self.registry.save(*fitted)
         self.history.record(*(run for run, _ in fitted))
 
+    def promote(self, run_id: str) -> None:
+        """Put a run's saved model in use until the next promotion, whatever areas other runs record."""
+        self._promotions.add(run_id)
+
+    def model_in_use(self, measured_only: bool = True) -> DataFrame:
+        """The model promoted last, or else that of the best final run that saved one: one row, or none."""
+        runs = self.history.read(FINAL)
+        if promoted := self._promotions.entries():
+            runs, measured_only = runs.where(F.col("run_id") == promoted[-1]), False
+        return model_reports.best_saved_model(runs, self.models, measured_only)
+
     def best_model(self, measured_only: bool = True) -> SavedModel | None:
-        """The model of the best final run that saved one."""
-        return SavedModel.first_of(model_reports.best_saved_model(self.history.read(FINAL), self.models, measured_only))
+        """The model in use, ready to score."""
+        return SavedModel.first_of(self.model_in_use(measured_only))
 
 
 def training_records(tables: FleetTables, store: str | None) -> ModelStore | FleetTables:
     """Where a job finds `runs` and `models`: in the folder `store` if one is named, else in the fleet's tables."""
     return tables if store is None else ModelStore(tables.spark, str(store))
+
+
+def model_in_use(tables: FleetTables, store: str | None) -> DataFrame:
+    """The model that classifies, from the same place: one row, or none."""
+    if store is None:
+        return model_reports.best_saved_model(tables.runs, tables.models)
+    return ModelStore(tables.spark, str(store)).model_in_use()

@@ -3,127 +3,164 @@
 The first candidates of a search are uniform draws. Later ones follow the Parzen-estimator form of
 Bayesian optimisation (Bergstra et al., 2011): trials are divided into the best quarter and the
 rest, and expected improvement is highest where the best are dense and the rest are sparse. Spark
-counts the trials per cell of each parameter's range, so any amount of history is reduced to a few
-hundred numbers, and then ranks every point of the resulting grid.
+reduces any amount of history to histograms of each parameter. These only shape the densities:
+candidates take any value of their ranges.
 """
 
+import itertools
 import math
 import random
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hangarcast.functions.numeric import unit_hash
 from hangarcast.ml.families import FAMILIES, Family, Parameter, Params
-from hangarcast.operators.joins import union_all
-from hangarcast.tracking.run_reports import usable_trials
+from hangarcast.tracking.run_reports import with_loss
 
 BEST_SHARE = 0.25
-CONTINUOUS_CELLS = 32
+HISTOGRAM_CELLS = 128
 
-# How far a search strays from the most promising point: 0 never, 1 in proportion to the density ratio.
-EXPLORATION = 0.5
-
-# Trials per cell, by family, parameter number and whether they are among the family's best.
-CellCounts = dict[tuple[str, int, bool], dict[int, int]]
-
-
-def uniform_candidates(family: Family, count: int, salt: str) -> list[Params]:
-    """Different uniform draws from the search ranges, with whole-number parameters truncated."""
-    generator = random.Random(f"{family.name}:{salt}")
-    drawn: list[Params] = []
-    while len(drawn) < min(count, math.prod(map(_cell_count, family.parameters))):
-        params = {parameter.name: parameter.draw(generator) for parameter in family.parameters}
-        if params not in drawn:
-            drawn.append(params)
-    return drawn
-
-
-def guided_candidates(
-    trials: DataFrame, count: int, salt: str, families: Mapping[str, Family] = FAMILIES
-) -> dict[str, list[Params]]:
-    """Up to `count` points per family that `trials` haven't covered, drawn with a bias to the promising."""
-    noise = -F.log(-F.log(unit_hash("family", "point", salt=salt)))
-    untried = promise_grid(trials, families).where(F.col("times_tried") == 0)
-    chosen = best_points(untried, F.col("promise") + EXPLORATION * noise, count).collect()
-    chosen.sort(key=lambda row: row.place)
-    return {name: [row.params for row in chosen if row.family == name] for name in families}
+# Proposals are chosen from all points of a space of up to so many, and else from so many uniform draws.
+POOL_SIZE = 4096
 
+# How far a search strays from the most promising point: 0 never, 1 in proportion to the density ratio.
+EXPLORATION = 0.25
 
-def best_points(grid: DataFrame, merit: Column, count: int) -> DataFrame:
-    """The `count` points of each family with the highest `merit`, numbered by `place`."""
-    by_merit = Window.partitionBy("family").orderBy(merit.desc(), "point")
-    return grid.withColumn("place", F.row_number().over(by_merit)).where(F.col("place") <= count)
-
-
-def promise_grid(trials: DataFrame, families: Mapping[str, Family] = FAMILIES) -> DataFrame:
-    """Every grid `point` of every family: its `params`, `times_tried` and `promise`, the log density ratio."""
-    placed = trials.where(F.col("family").isin(*families)).withColumn("point", _point_of_trial(families))
-    counts = _count_by_cell(usable_trials(placed))
-    grids = [_family_grid(trials.sparkSession, family, counts) for family in families.values()]
-    tried = placed.groupBy("family", "point").agg(F.count("*").alias("times_tried"))
-    return union_all(grids).join(tried, ["family", "point"], "left").fillna(0, ["times_tried"])
-
+# The distance, as a share of each range, within which a proposal makes further ones less attractive.
+SPACING = 0.2
 
-def _cell_count(parameter: Parameter) -> int:
-    return parameter.high - parameter.low if parameter.whole else CONTINUOUS_CELLS
 
+class SearchSpaceExhausted(ValueError):
+    """A family has fewer untried points than trials were asked for."""
 
-def _cell_width(parameter: Parameter) -> float:
-    return (parameter.high - parameter.low) / _cell_count(parameter)
 
+class Proposal(NamedTuple):
+    """`promise` is the log of how much denser the best trials are at `params` than the rest."""
 
-def _point_of_trial(families: Mapping[str, Family]) -> Column:
-    """The cell of each of the family's parameters; null for one that is absent or out of range."""
+    params: Params
+    promise: float
+    times_tried: int
 
-    def cell(parameter: Parameter) -> Column:
-        value = F.col("params")[parameter.name]
-        in_range = (value >= parameter.low) & (value < parameter.high)
-        return F.when(in_range, F.floor((value - parameter.low) / _cell_width(parameter)).cast("int"))
 
+def uniform_candidates(family: Family, count: int, salt: str) -> list[Params]:
+    """Different uniform draws from the search ranges, with whole-number parameters truncated."""
+    if count > _space_size(family):
+        raise SearchSpaceExhausted(f"{family.name} has only {_space_size(family)} different settings")
+    generator, drawn = random.Random(f"{family.name}:{salt}"), {}
+    while len(drawn) < count:
+        params = {parameter.name: parameter.draw(generator) for parameter in family.parameters}
+        drawn[tuple(params.values())] = params
+    return list(drawn.values())
+
+
+class Surrogate:
+    """What a table of trials says about where the good parameters of `families` lie."""
+
+    def __init__(self, trials: DataFrame, families: Mapping[str, Family] = FAMILIES) -> None:
+        self.families = families
+        trials = with_loss(trials.where(F.col("family").isin(*families)))
+        self._histograms = _histograms(trials.where(F.isnotnull("loss")), families)
+        # Only whole-number points can be hit twice, and there are no more of them than their ranges allow.
+        finite = {name: family for name, family in families.items() if math.isfinite(_space_size(family))}
+        points = trials.where(F.col("family").isin(*finite)).groupBy("family", _per_parameter(families, _value))
+        tried = points.agg(F.count("*"), F.count("loss")).collect()
+        self._tried = {(name, tuple(point)): (times, measured) for name, point, times, measured in tried}
+
+    def next_trials(self, name: str, count: int, salt: str, taken: Sequence[Params] = ()) -> list[Params]:
+        """`count` points that are neither measured nor `taken`, drawn with a bias to the promising.
+
+        A point whose trials all went unmeasured is offered again once there is no other.
+        """
+        pool, promise, times, measured = self._pool(name, salt, count + len(taken))
+        generator = np.random.default_rng(random.Random(f"{name}:{salt}").getrandbits(64))
+        is_open = (measured == 0) & np.array([params not in taken for params in pool])
+        if is_open.sum() < count:
+            raise SearchSpaceExhausted(f"{name} has only {is_open.sum()} untried settings left")
+        merit = promise + EXPLORATION * generator.gumbel(size=len(pool))
+        picks = _spread(self.families[name], pool, merit, [is_open & (times == 0), is_open], count)
+        return [pool[pick] for pick in picks]
+
+    def most_promising(self, name: str, count: int) -> list[Proposal]:
+        """The best points, spread apart. Promising ones that nobody has tried come first."""
+        pool, promise, times, _ = self._pool(name, "proposals", count)
+        picks = _spread(self.families[name], pool, promise, [(times == 0) & (promise > 0), times >= 0], count)
+        return [Proposal(pool[pick], float(promise[pick]), int(times[pick])) for pick in picks]
+
+    def _pool(self, name: str, salt: str, at_least: int) -> tuple[list[Params], np.ndarray, np.ndarray, np.ndarray]:
+        """Candidates, with their promise and how often each was tried and measured."""
+        family = self.families[name]
+        size = POOL_SIZE + at_least + sum(tried == name for tried, _ in self._tried)
+        if _space_size(family) <= 2 * size:
+            points = itertools.product(*(range(p.low, p.high) for p in family.parameters))
+            pool = [{p.name: value for p, value in zip(family.parameters, point)} for point in points]
+        else:
+            pool = uniform_candidates(family, size, f"pool:{salt}")
+        promise = np.zeros(len(pool))
+        for number, places in enumerate(_in_unit_cube(family, pool).T):
+            best, rest = (_density(self._histograms[name, number, side], places) for side in (True, False))
+            promise += np.log(best / rest)
+        times, measured = np.array([self._tried.get((name, tuple(params.values())), (0, 0)) for params in pool]).T
+        return pool, promise, times, measured
+
+
+def _space_size(family: Family) -> float:
+    return math.prod(p.high - p.low if p.whole else math.inf for p in family.parameters)
+
+
+def _value(parameter: Parameter) -> Column:
+    """A trial's value; null if it is absent or out of range."""
+    value = F.col("params")[parameter.name]
+    return F.when((value >= parameter.low) & (value < parameter.high), F.floor(value) if parameter.whole else value)
+
+
+def _place(parameter: Parameter, value):
+    """Where a value, or a column of them, lies in its range: from 0 to 1. A whole number is the middle of its step."""
+    return (value + 0.5 * parameter.whole - parameter.low) / (parameter.high - parameter.low)
+
+
+def _in_unit_cube(family: Family, pool: list[Params]) -> np.ndarray:
+    return np.column_stack([_place(p, np.array([params[p.name] for params in pool])) for p in family.parameters])
+
+
+def _per_parameter(families: Mapping[str, Family], column) -> Column:
     return F.coalesce(
-        *(F.when(F.col("family") == f.name, F.array(*map(cell, f.parameters))) for f in families.values())
+        *(F.when(F.col("family") == f.name, F.array(*map(column, f.parameters))) for f in families.values())
     )
 
 
-def _count_by_cell(usable: DataFrame) -> CellCounts:
-    bars = usable.groupBy("family").agg(F.percentile_approx("area_under_pr", 1 - BEST_SHARE).alias("bar"))
+def _histograms(measured: DataFrame, families: Mapping[str, Family]) -> dict[tuple[str, int, bool], np.ndarray]:
+    """Trials per cell, by family, parameter number and whether they are among the family's best."""
+    bars = measured.groupBy("family").agg(F.percentile_approx("loss", BEST_SHARE).alias("bar"))
+    cell = _per_parameter(families, lambda p: F.floor(_place(p, _value(p)) * HISTOGRAM_CELLS))
     # The broadcast side has one row per family that is searched.
-    cells = (
-        usable.join(F.broadcast(bars), "family")
-        .select("family", (F.col("area_under_pr") >= F.col("bar")).alias("is_best"), F.posexplode("point"))
-        .where(F.col("col").isNotNull())
+    cells = measured.join(F.broadcast(bars), "family").select(
+        "family", (F.col("loss") <= F.col("bar")).alias("is_best"), F.posexplode(cell).alias("number", "cell")
     )
-    counts = defaultdict(dict)
-    for family, number, is_best, cell, count in cells.groupBy("family", "pos", "is_best", "col").count().collect():
-        counts[family, number, is_best][cell] = count
-    return counts
+    histograms = defaultdict(lambda: np.zeros(HISTOGRAM_CELLS))
+    for *key, cell, count in cells.dropna().groupBy("family", "number", "is_best", "cell").count().collect():
+        histograms[tuple(key)][min(cell, HISTOGRAM_CELLS - 1)] += count
+    return histograms
 
 
-def _density(counts: dict[int, int], cells: int) -> np.ndarray:
+def _density(counts: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Gaussian smoothing of the counts, plus one trial's worth of uniform prior."""
-    observed = np.array([counts.get(cell, 0) for cell in range(cells)])
-    bandwidth = cells / 4 * max(observed.sum(), 1) ** -0.2
-    kernel = np.exp(-0.5 * (np.subtract.outer(np.arange(cells), np.arange(cells)) / bandwidth) ** 2)
-    return (kernel / kernel.sum(axis=0) @ observed + 1 / cells) / (observed.sum() + 1)
-
-
-def _family_grid(spark: SparkSession, family: Family, counts: CellCounts) -> DataFrame:
-    grid, cells, params, promise = spark.range(0, 1, numPartitions=1), [], [], F.lit(0.0)
-    for number, parameter in enumerate(family.parameters):
-        best, rest = (_density(counts[family.name, number, side], _cell_count(parameter)) for side in (True, False))
-        cell, ratio = f"cell_{number}", f"log_ratio_{number}"
-        grid = grid.select("*", F.posexplode(F.lit(np.log(best / rest))).alias(cell, ratio))
-        middle = 0.0 if parameter.whole else 0.5
-        params += [F.lit(parameter.name), parameter.low + (F.col(cell) + middle) * _cell_width(parameter)]
-        cells.append(cell)
-        promise += F.col(ratio)
-    return grid.select(
-        F.lit(family.name).alias("family"),
-        F.array(*cells).alias("point"),
-        F.create_map(*params).alias("params"),
-        promise.alias("promise"),
-    )
+    centres = (np.arange(HISTOGRAM_CELLS) + 0.5) / HISTOGRAM_CELLS
+    bandwidth = max(counts.sum(), 1) ** -0.2 / 4
+    kernel = np.exp(-0.5 * (np.subtract.outer(centres, centres) / bandwidth) ** 2)
+    return np.interp(places, centres, (kernel / kernel.mean(axis=0) @ counts + 1) / (counts.sum() + 1))
+
+
+def _spread(family: Family, pool: list[Params], merit: np.ndarray, tiers: list[np.ndarray], count: int) -> list[int]:
+    """Pick by merit, from each tier only once those before are used up. Each pick lowers the merit around it."""
+    cube, is_free, picks = _in_unit_cube(family, pool), np.ones(len(pool), bool), []
+    for tier in tiers:
+        while len(picks) < count and len(choices := np.flatnonzero(tier & is_free)):
+            picks.append(pick := int(choices[merit[choices].argmax()]))
+            is_free[pick] = False
+            closeness = np.exp(-0.5 * np.square((cube - cube[pick]) / SPACING).sum(axis=1))
+            merit = merit + np.log1p(-0.999 * closeness)
+    return picks

@@ -38,12 +38,12 @@ class Contest(NamedTuple):
 def challenge_champion(
     rows: DataFrame, store: ModelStore, family: Family, holdout_days: int, horizon_days: int, seed: int = DEFAULT_SEED
 ) -> Contest:
-    """Fit a challenger, and register it if it beats the best saved model on the last `holdout_days` of `rows`.
+    """Fit a challenger, and put it in use if it beats the model in use on the last `holdout_days` of `rows`.
 
     Training stops one horizon short of the holdout, so no training label has seen the holdout's events.
     The challenger's run is recorded either way.
     """
-    rows = spread_for_fitting(rows, family.rows_worth_a_task)
+    rows = spread_for_fitting(rows)
     age = F.datediff(F.lit(rows.agg(F.max("timeid")).first()[0]), "timeid")
     in_holdout, in_training = age < holdout_days, age >= holdout_days + horizon_days
     train_rows, holdout_rows = rows.agg(F.count_if(in_training), F.count_if(in_holdout)).first()
@@ -67,6 +67,7 @@ def challenge_champion(
     if promoted:
         store.save_and_record((run, model))
         store.registry.register(batch.refits())
+        store.promote(run.run_id)
     else:
         store.history.record(run)
     return Contest(

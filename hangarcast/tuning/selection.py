@@ -2,11 +2,16 @@
 
 import math
 
-from hangarcast.parallel import run_concurrently
-from hangarcast.tracking.history import Batch
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hangarcast.ml.families import Family
+from hangarcast.ml.fitting import Objective, with_score
+from hangarcast.operators.joins import union_all
+from hangarcast.tracking.history import Batch, Run
 from hangarcast.tracking.run_reports import FINAL, REFITS_RUN, WINNER_RUN
 from hangarcast.tracking.store import ModelStore
-from hangarcast.tuning.search import Refit, TrainingSets, refit, tune
+from hangarcast.tuning.search import Fitted, TrainingSets, refit, tune
 
 
 def train_every_family(sets: TrainingSets, store: ModelStore, batch: Batch, trials: int) -> None:
@@ -17,7 +22,8 @@ def train_every_family(sets: TrainingSets, store: ModelStore, batch: Batch, tria
 
 def register_and_tag(store: ModelStore, batch: Batch) -> None:
     """Register the batch's refits and tag the best run of all time. Doing so again changes nothing."""
-    run_concurrently(store.spark, lambda: store.registry.register(batch.refits()), store.history.retag)
+    store.registry.register(batch.refits())
+    store.history.retag()
 
 
 def train_and_publish(sets: TrainingSets, store: ModelStore, batch: Batch, trials: int) -> str:
@@ -33,5 +39,31 @@ def train_and_publish(sets: TrainingSets, store: ModelStore, batch: Batch, trial
     return best.family
 
 
-def _merit(fitted: Refit) -> float:
+def train_classifier(
+    sets: TrainingSets, store: ModelStore, family: Family, objective: Objective | None, trials: int
+) -> DataFrame:
+    """Tune any classifier under any objective, then refit it, and register it under its name.
+
+    Returns the validation rows as each trial scored them, and all rows as the registered model scores them once it is
+    loaded again. Each row has the `run_number`, the parameters and the `loss` of its run.
+    """
+    batch, tried = Batch(store.history, families={family.name: family}, objective=objective), []
+    tune(sets, batch, trials, on_trial=tried.append)
+    (final,) = refit(sets, batch, batch.best_params())
+    store.save_and_record(final)
+    register_and_tag(store, batch)
+    version = store.registry.versions().where(F.col("run_id") == final.run.run_id).first().version
+
+    def described(number: int, run: Run, scored: DataFrame) -> DataFrame:
+        parameters = [F.lit(p.coerce(run.params[p.name])).alias(p.column) for p in family.parameters]
+        loss = F.lit(run.loss).cast("double").alias("loss")
+        return scored.select(F.lit(number).alias("run_number"), *parameters, loss, "*")
+
+    reloaded = store.registry.load(family.name, version)
+    runs = [(run, with_score(pipeline, sets.rows("validation"))) for run, pipeline in tried]
+    runs.append((final.run, reloaded.with_score(sets.rows("fit", "validation", "test"), "score")))
+    return union_all(described(number, *run) for number, run in enumerate(runs, start=1))
+
+
+def _merit(fitted: Fitted) -> float:
     return -math.inf if fitted.run.area_under_pr is None else fitted.run.area_under_pr

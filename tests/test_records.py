@@ -4,13 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hangarcast.ml.saved_model import SavedModel
-from hangarcast.plans import records, records_sql, scoring
-from hangarcast.sources.schemas import SAVED_MODELS
-from hangarcast.sources.stored_table import read_table
+from hangarcast.plans import matrix, records, records_sql, scoring
+from hangarcast.sources.schemas import MODEL_RUNS, SAVED_MODELS
 from hangarcast.sources.tables import FleetTables, local_rows
+from hangarcast.tracking.history import Batch
 from hangarcast.tracking.store import ModelStore
 from tests.compare import assert_same, rows_of, run_sql
-from tests.tables import logistic_model
+from tests.tables import logistic_model, run
 
 
 @pytest.fixture
@@ -24,7 +24,20 @@ def test_replayed_runs_are_stored_once_and_whole(spark, awkward, tmp_path, store
     for _ in range(2):
         assert_same(records.run_log(spark, awkward, tmp_path), run_sql(awkward, records_sql.RUN_LOG))
     assert_same(store.history.read(), runs)
-    assert {path.name for path in tmp_path.glob("runs/*=*")} == {"experiment_name=tuning", "experiment_name=final"}
+    assert {path.name.partition("-open-")[0] for path in tmp_path.glob("runs/*=*")} == {
+        "experiment_name=tuning",
+        "experiment_name=final",
+    }
+
+
+def test_closing_a_search_rewrites_no_other_batch(spark, store):
+    others = [run("done", "tuning", "b1", 1), run("stopped", "tuning", "b2", 1, status="running")]
+    store.history.append(local_rows(spark, others, MODEL_RUNS))
+    before, batch = set(store.runs.inputFiles()), Batch(store.history)
+    batch.open_searches()
+    batch.close_searches()
+    assert before < set(store.runs.inputFiles())
+    assert rows_of(store.runs.groupBy("status").count()) == [("finished", 4), ("running", 1)]
 
 
 def test_stale_tags_are_cleared_in_every_experiment(spark, awkward, tmp_path, store):
@@ -72,15 +85,15 @@ def test_a_model_is_scored_in_its_own_feature_order(spark, store):
     assert rows_of(row.select(store.registry.load("small").score())) == [(0.5,)]
 
 
-@pytest.mark.parametrize("job", [scoring.runtime_classify, scoring.batch_score])
-def test_a_rerun_replaces_the_predictions(spark, awkward, tmp_path, job):
-    first = job(spark, awkward, tmp_path)
+@pytest.mark.parametrize("job", [scoring.runtime_classify, scoring.batch_score, matrix.training_matrix])
+def test_a_rerun_replaces_the_output_for_any_reader(spark, awkward, tmp_path, job):
+    first = job(spark, awkward, tmp_path).toArrow()
     job(spark, awkward, tmp_path)
-    assert_same(read_table(spark, tmp_path), first)
+    assert_same(spark.read.parquet(str(tmp_path)), first)
 
 
 @pytest.mark.parametrize("job", [records.tuning_progress, records.load_best_model, scoring.batch_score])
 def test_a_store_can_stand_in_for_the_tables_it_adopted(spark, awkward, tmp_path, store, job):
-    tables = FleetTables(spark, awkward)
-    store.adopt(tables.runs, tables.models)
+    store.adopt(FleetTables(spark, awkward))
+    assert not (tmp_path / "models").exists()
     assert_same(job(spark, awkward, store=tmp_path), job(spark, awkward))

@@ -1,15 +1,17 @@
 """Training batches: what they choose, what they record, and what they do after a stop."""
 
 import json
+import math
 import random
 from collections import Counter
 from datetime import timedelta
+from itertools import combinations
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from hangarcast.domain import KEY
+from hangarcast.domain import FEATURES, KEY
 from hangarcast.ml.families import FAMILIES, PARAMETERS, Family, Parameter
 from hangarcast.ml.fitting import measure
 from hangarcast.ml.scoring import classify
@@ -19,7 +21,7 @@ from hangarcast.sources.tables import FleetTables, local_rows
 from hangarcast.tracking.history import Batch
 from hangarcast.tracking.store import ModelStore
 from hangarcast.tuning import search
-from hangarcast.tuning.candidates import guided_candidates, uniform_candidates
+from hangarcast.tuning.candidates import SearchSpaceExhausted, Surrogate, uniform_candidates
 from hangarcast.tuning.search import TrainingSets
 from tests.compare import assert_same, roc_area, rows_of, run_sql
 from tests.tables import logistic_model, run, write_tables
@@ -147,11 +149,34 @@ def test_a_named_search_goes_on_with_a_larger_budget(spark, small_fleet, tmp_pat
     assert_same(second.where("trial = 1").drop("is_best"), first.drop("is_best"))
 
 
-def test_any_probabilistic_classifier_can_be_tuned(spark, medium_matrix, tmp_path):
+def test_without_fit_rows_trials_end_unmeasured(spark, empty):
+    result = training.tune_model(spark, empty, trials=3)
+    outcomes = result.select("trial", "area_under_pr", "is_best").distinct()
+    assert rows_of(outcomes) == [(1, None, True), (2, None, False), (3, None, False)]
+    assert result.drop("trial", "is_best").distinct().count() == 9
+
+
+def test_another_classifier_is_tuned_by_its_objective_and_then_classifies(spark, small_fleet, tmp_path):
+    rows = training.tune_custom_classifier(spark, small_fleet, tmp_path).toPandas()
+    runs = rows.groupby("run_number")[["max_depth", "max_iter", "loss"]].first()
+    judged = rows[rows["split_name"] == rows["run_number"].map(lambda number: "test" if number == 4 else "validation")]
+    errors = (judged["score"] - judged["label"]) ** 2
+    assert list(runs["loss"]) == pytest.approx(list(errors.groupby(judged["run_number"]).mean()))
+    assert list(runs.loc[4])[:2] == list(runs.loc[runs["loss"][:3].idxmin()])[:2]
+
+    store = ModelStore(spark, str(tmp_path))
+    assert rows_of(store.history.read_with_losses("final").select("loss")) == [(runs["loss"][4],)]
+    assert rows_of(store.models.select("name", "version")) == [("boosted_trees", 1)]
+    classified = scoring.runtime_classify(spark, small_fleet, store=tmp_path).toPandas()
+    assert len(classified) > 0 and (classified["score"].isna() == classified[list(FEATURES)].isna().any(axis=1)).all()
+
+
+def test_a_search_that_runs_out_of_settings_says_so(spark, medium_matrix, tmp_path):
     stages = Parameter("maxIter", "max_iter", 1, 3, whole=True)
     boosted = Family("boosted_trees", GBTClassifier, (stages,), {"maxIter": 2})
     batch = Batch(ModelStore(spark, str(tmp_path)).history, families={boosted.name: boosted})
-    search.tune(TrainingSets(spark.createDataFrame(medium_matrix).coalesce(1)), batch, budget=3, wave_size=1)
+    with pytest.raises(SearchSpaceExhausted):
+        search.tune(TrainingSets(spark.createDataFrame(medium_matrix).coalesce(1)), batch, budget=3, wave_size=1)
     assert rows_of(batch.finished_trials().select("params.maxIter")) == [(1.0,), (2.0,)]
 
 
@@ -243,6 +268,11 @@ def test_promotion_needs_a_worse_champion(spark, medium_fleet, medium_matrix, tm
     assert rows_of(store.registry.read().select("version")) == [(4,), (5,)] * has_champion
     if has_champion:
         assert store.registry.load("random_forest", 4).run_id == "old"
+        challenger = store.registry.load("random_forest").run_id
+        classified = scoring.runtime_classify(spark, data_dir, store=tmp_path)
+        assert rows_of(classified.select("run_id").distinct()) == [(challenger,)]
+        again = training.retrain_and_promote(spark, data_dir, tmp_path).first()
+        assert (again.champion_run_id, again.promoted) == (challenger, False)
 
 
 def test_a_stronger_champion_stays(spark, medium_fleet, tmp_path, monkeypatch):
@@ -285,7 +315,9 @@ def is_in_lowest_third(family: str, value: float) -> bool:
 
 def test_guided_candidates_are_new_and_near_the_best_trials(spark):
     trials = trials_favouring_low_first_parameters()
-    for family, candidates in guided_candidates(local_rows(spark, trials, MODEL_RUNS), 6, "salt").items():
+    surrogate = Surrogate(local_rows(spark, trials, MODEL_RUNS))
+    for family in FAMILIES:
+        candidates = surrogate.next_trials(family, 6, "salt")
         assert len(set(map(str, candidates))) == 6
         for params in candidates:
             assert_in_range(family, params)
@@ -293,12 +325,34 @@ def test_guided_candidates_are_new_and_near_the_best_trials(spark):
             assert is_in_lowest_third(family, params[FAMILIES[family].parameters[0].name])
 
 
+def test_guided_values_reach_the_ends_of_continuous_ranges(spark):
+    surrogate = Surrogate(local_rows(spark, trials_favouring_low_first_parameters(), MODEL_RUNS))
+    penalties = [surrogate.next_trials("logistic_regression", 1, str(salt))[0]["regParam"] for salt in range(30)]
+    assert len(set(penalties)) == 30 and min(penalties) < 1 / 64
+
+
+def test_unmeasured_trials_block_no_setting(spark):
+    settings = [{"maxDepth": depth, "maxBins": bins} for depth in range(3, 11) for bins in range(8, 64)]
+    trials = [
+        run(str(n), "tuning", "b1", n, "decision_tree", 0.5 if n < 3 else None, parent_run_id="p", params=params)
+        for n, params in enumerate(settings)
+    ]
+    surrogate = Surrogate(local_rows(spark, trials, MODEL_RUNS))
+    assert sorted(surrogate.next_trials("decision_tree", 445, "salt"), key=settings.index) == settings[3:]
+    with pytest.raises(SearchSpaceExhausted):
+        surrogate.next_trials("decision_tree", 446, "salt")
+
+
 def test_proposals_find_the_best_region(spark, tmp_path):
     data_dir = write_tables(tmp_path, model_runs=trials_favouring_low_first_parameters())
     proposals = training.bayesian_next_candidates(spark, data_dir, count=3).collect()
     assert sorted((row.family, row.place) for row in proposals) == [(f, p) for f in sorted(FAMILIES) for p in (1, 2, 3)]
     for row in proposals:
         assert row.promise > 0 and is_in_lowest_third(row.family, row[FAMILIES[row.family].parameters[0].column])
+    for name, family in FAMILIES.items():
+        own = [row for row in proposals if row.family == name]
+        places = [[row[p.column] / (p.high - p.low) for p in family.parameters] for row in own]
+        assert min(math.dist(a, b) for a, b in combinations(places, 2)) > 0.15
 
 
 @pytest.mark.parametrize("fleet", ["awkward", "empty"])
