@@ -81,7 +81,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _session() -> SparkSession:
     """The master, memory and shared folder come from spark-submit or the cluster's defaults."""
-    return SparkSession.builder.appName("hangarcast").config("spark.ui.enabled", "false").getOrCreate()
+    options = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    return SparkSession.builder.appName("hangarcast").config(map=options).getOrCreate()
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -22,6 +22,13 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def land(folder: Path, files: list[dict]) -> None:
+    """Write rows of `sensor_files` as real files."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for file in files:
+        (folder / file["file_name"]).write_bytes(file["content"].encode())
+
+
 def _time(text: str | None) -> datetime | None:
     return None if text is None else datetime.fromisoformat(text)
 

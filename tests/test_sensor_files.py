@@ -1,10 +1,13 @@
 """Reading flight files from a table and from a folder. The files are made up and damaged on purpose."""
 
+import os
 from datetime import date, datetime
 
 import pytest
 
+from hangarcast import workflow
 from hangarcast.incremental.sensor_load import SensorLoad
+from hangarcast.operators.sensor_columns import infer_columns, wide_readings
 from hangarcast.operators.sensor_lines import flight_readings, readings_of, rejected_lines_of
 from hangarcast.plans import ingest
 from hangarcast.sources.schemas import SENSOR_FILES
@@ -13,17 +16,11 @@ from hangarcast.sources.tables import local_rows
 from hangarcast.streaming.sensors import ingest_files
 from tests.awkward_fleet import DAMAGED_FILES
 from tests.compare import assert_same, rows_of
-from tests.tables import sensor_file
+from tests.tables import land, sensor_file
 
 LISTED_FILES = [file for file in DAMAGED_FILES if not file["file_name"].startswith((".", "_"))]
 
 
-def land(folder, files):
-    folder.mkdir(parents=True, exist_ok=True)
-    for file in files:
-        (folder / file["file_name"]).write_bytes(file["content"].encode())
-
-
 def test_each_data_line_is_a_reading_or_rejected_with_its_place(spark):
     lines = [
         "",
@@ -49,11 +46,55 @@ def test_each_data_line_is_a_reading_or_rejected_with_its_place(spark):
     ]
 
 
-def test_a_folder_reads_like_a_table_of_the_same_files(spark, tmp_path):
-    land(tmp_path / "monday", LISTED_FILES[::2])
-    land(tmp_path, LISTED_FILES[1::2])
-    from_table = flight_readings(local_rows(spark, LISTED_FILES, SENSOR_FILES))
-    assert_same(flight_readings(SensorFolder(str(tmp_path)).read(spark)), from_table)
+def test_a_folder_reads_like_a_table_of_the_same_files_whatever_their_names(spark, tmp_path):
+    names = ["_u-XY-AAA.csv", ".d-XY-AAA.csv", "a:b-XY-AAA.csv", "größe 航班-XY-AAA.csv"]
+    files = DAMAGED_FILES + [sensor_file(name, "date;value\n2024-03-05 10:00:00;1\n") for name in names]
+    land(tmp_path / "monday", files[::2])
+    land(tmp_path, files[1::2])
+    from_folder = flight_readings(SensorFolder(str(tmp_path)).read(spark))
+    assert_same(from_folder, flight_readings(local_rows(spark, files, SENSOR_FILES)))
+    assert {row.file_name for row in from_folder.collect()} > set(names)
+
+
+def test_of_a_redelivered_file_only_the_latest_counts(spark, tmp_path):
+    for folder, value, landed in (("b", 10, 1_000), ("a", 30, 2_000)):
+        land(tmp_path / folder, [sensor_file("1-XY-AAA.csv", f"date;value\n2024-03-05 10:00:00;{value}\n")])
+        os.utime(tmp_path / folder / "1-XY-AAA.csv", (landed, landed))
+    assert rows_of(readings_of(SensorFolder(str(tmp_path)).read(spark)).select("value")) == [(30.0,)]
+
+
+def test_a_stream_refuses_a_folder_of_which_it_would_skip_files(spark, tmp_path):
+    land(tmp_path, [sensor_file("_u-XY-AAA.csv", "date;value")])
+    with pytest.raises(ValueError, match="a stream can't read"):
+        SensorFolder(str(tmp_path)).stream(spark)
+
+
+def test_all_columns_are_matched_by_name_and_none_is_lost(spark, tmp_path):
+    time = datetime(2024, 3, 5, 10)
+    files = [
+        sensor_file(
+            "1-XY-AAA.csv", f"date;value;Temp;temp;;temp;file_name\n{time};1;7;1;x;2.5;\n{time};ERR;hot;1;x;2;"
+        ),
+        sensor_file("2-XY-BBB.csv", f"\r\nvalue;Temp;date\r\n;-8;{time}\r\n"),
+    ]
+    land(tmp_path / "landing", files)
+    for _ in range(2):
+        fields = workflow.load_all_columns(spark, SensorFolder(str(tmp_path / "landing")), str(tmp_path / "readings"))
+    assert rows_of(fields.where("file_name = '2-XY-BBB.csv'").drop("file_name")) == [
+        (3, 1, "value", "double", None, None, None, None),
+        (3, 2, "Temp", "bigint", -8, None, None, None),
+        (3, 3, "date", "timestamp", None, None, time, None),
+    ]
+    stored = spark.read.parquet(str(tmp_path / "readings"))
+    names = ["aircraftid", "date", "value", "temp", "temp_2", "temp_3", "unnamed", "file_name_2"]
+    assert rows_of(stored.select(*names)) == [
+        ("XY-AAA", time, 1.0, 1.0, 2.5, 7, "x", None),
+        ("XY-BBB", time, None, None, None, -8, None, None),
+    ]
+
+    table = local_rows(spark, files[1:], SENSOR_FILES)
+    assert wide_readings(table, infer_columns(table), max_columns=2).first().other_fields == {"1:value": ""}
+    assert wide_readings(table.limit(0), infer_columns(table.limit(0))).isEmpty()
 
 
 def test_the_pattern_chooses_the_files(spark, tmp_path):

@@ -59,6 +59,15 @@ def test_a_run_that_keeps_stopping_repeats_and_doubles_nothing(spark, settings,
     assert rows_of(store.registry.read().select("version")) == [(1,)] * 3
 
 
+@pytest.mark.parametrize("other", [Target("2100"), Target(horizon_days=3)])
+def test_a_batch_is_refused_for_another_target(spark, settings, other):
+    settings = replace(settings, stages=("prepare",))
+    workflow.run(spark, settings)
+    with pytest.raises(SettingsError, match="choose another batch_id"):
+        workflow.run(spark, replace(settings, target=other))
+    assert workflow.run(spark, replace(settings, target=other, batch_id="2024-07-02")) == {"prepare": True}
+
+
 def test_each_stage_runs_alone_from_stored_outputs(spark, settings):
     with pytest.raises(FileNotFoundError, match="run the train stage first"):
         workflow.run(spark, replace(settings, stages=("classify",)))
