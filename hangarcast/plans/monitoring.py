@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast.domain import DEFAULT_TARGET, Target
 from hangarcast.operators import alerts, curves
+from hangarcast.operators.input_audit import audit_inputs
 from hangarcast.sources.tables import FleetTables
 
 BY_FAMILY = ("family",)
@@ -55,3 +56,9 @@ def interruption_warning_lead(spark: SparkSession, data_dir: str, target: Target
 def daily_riskiest_aircraft(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """List each day's riskiest aircraft per model, as the inspection list for maintenance planners."""
     return alerts.riskiest_per_day(FleetTables(spark, data_dir).predictions, places)
+
+
+def prediction_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the features as each logged prediction knew them, to find missing, late or since restated inputs."""
+    tables = FleetTables(spark, data_dir)
+    return audit_inputs(tables.predictions, tables.readings, tables.utilization)

@@ -4,8 +4,10 @@ The models come from the fleet's tables, or with `store` from the output of a tr
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hangarcast.domain import DEFAULT_TARGET, FIGURES, KEY, Target
+from hangarcast.domain import DEFAULT_TARGET, FEATURES, FIGURES, KEY, Target
+from hangarcast.ml.explanation import explain, typical_day
 from hangarcast.ml.fitting import with_rounded_score
 from hangarcast.ml.saved_model import SavedModel
 from hangarcast.ml.scoring import classify, classify_with_each
@@ -14,9 +16,9 @@ from hangarcast.operators.matrix import build_matrix, feature_rows, is_complete
 from hangarcast.operators.sensor_lines import readings_of
 from hangarcast.sources.stored_table import write_table
 from hangarcast.sources.tables import FleetTables
-from hangarcast.sources.workspace import output_folder
-from hangarcast.tracking.model_reports import best_saved_model, latest_models, latest_versions, registered_versions
-from hangarcast.tracking.store import training_records
+from hangarcast.sources.workspace import output_folder, staged
+from hangarcast.tracking.model_reports import latest_models, latest_versions, registered_versions
+from hangarcast.tracking.store import model_in_use, training_records
 
 
 def runtime_classify(
@@ -24,13 +26,26 @@ def runtime_classify(
 ) -> DataFrame:
     """Flag the aircraft-days of newly landed files, which have no label yet, with the best saved model."""
     tables = FleetTables(spark, data_dir)
-    records = training_records(tables, store)
-    model = SavedModel.first_of(best_saved_model(records.runs, records.models))
+    model = SavedModel.first_of(model_in_use(tables, store))
     scored = classify(feature_rows(readings_of(tables.files), tables.utilization), model)
     predictions = scored.select(*KEY, *FIGURES, "sensor_avg", "run_id", "score", "prediction")
     return write_table(predictions, output_folder(spark, output, "predictions"))
 
 
+def explain_predictions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Tell why each newly classified day got its score: how each feature moves it from that of a typical day."""
+    tables = FleetTables(spark, data_dir)
+    model = SavedModel.first_of(model_in_use(tables, store))
+    rows = feature_rows(readings_of(tables.files), tables.utilization).where(is_complete())
+    scores = ["score", "base_score", *(f"from_{feature}" for feature in FEATURES)]
+    if model is None:
+        explained = rows.limit(0).withColumns(dict.fromkeys(scores, F.lit(0.0)))
+    else:
+        rows = staged(rows, "classified-days")
+        explained = explain(rows, model, typical_day(rows))
+    return explained.select(*KEY, F.lit(model and model.run_id).cast("string").alias("run_id"), *scores)
+
+
 def batch_score(spark: SparkSession, data_dir: str, output: str | None = None, store: str | None = None) -> DataFrame:
     """Score the whole history of complete aircraft-days with the latest version of each registered model."""
     tables = FleetTables(spark, data_dir)
