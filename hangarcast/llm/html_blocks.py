@@ -7,11 +7,12 @@ from dataclasses import dataclass
 
 # Elements that begin and end a block of text.
 BLOCK_TAGS = frozenset(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot "
-    "th thead tr ul".split()
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table "
+    "tbody td tfoot th thead tr ul".split()
 )
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+CONTAINER_TAGS = frozenset("article center div main section td".split())
 # Elements without content; with content that is not markup; and with content that is not shown as text.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TAGS = "iframe noembed noframes noscript script style textarea title".split()
@@ -25,9 +26,9 @@ FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs "
     "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus "
-    "foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination "
-    "paywall popup promo recommended related replies reply respond search share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+    "foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice overlay pager "
+    "pagination paywall popup promo recommended related replies reply respond search share sharing side sidebar "
+    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 ARTICLE_TAGS = frozenset(("article", "main"))
 ARTICLE_WORDS = frozenset("article entry main post story".split())
@@ -51,18 +52,25 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 class Block:
     """A block's text, the share of it that lies in links, and what the markup around it says."""
 
+    number: int
     text: str
     link_density: float
     heading: str | None
     in_article: bool = False
     in_furniture: bool = False
+    container: "Element | None" = None
 
 
-@dataclass
-class _Element:
+@dataclass(eq=False)
+class Element:
+    """An element of the page, which holds the blocks from `first_block` up to `end_block`."""
+
     tag: str
-    first_block: int
+    attributes: str
     role: str | None
+    first_block: int
+    container: "Element | None"
+    end_block: int = 0
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -102,8 +110,8 @@ class _Reader:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self.regions: list[tuple[_Element, int]] = []
-        self.open: list[_Element] = []
+        self.regions: list[Element] = []
+        self.open: list[Element] = []
         self.tags, self.roles = Counter(), Counter()
         self.parts: list[str] = []
         self.link_chars, self.in_link, self.after_break = 0, False, False
@@ -132,7 +140,7 @@ class _Reader:
         role = _role(tag, attributes, self.roles["article"] > 0)
         # Inline elements matter only where they hide text.
         if tag in BLOCK_TAGS or role or self.tags[tag]:
-            self.open.append(_Element(tag, len(self.blocks), role))
+            self.open.append(Element(tag, attributes.strip(), role, len(self.blocks), self._container()))
             self.tags[tag] += 1
             self.roles[role] += 1
 
@@ -152,6 +160,12 @@ class _Reader:
         _mark_regions(self.blocks, self.regions)
         return self.blocks
 
+    def _container(self) -> Element | None:
+        """The innermost open element of a kind that groups paragraphs."""
+        if not self.open:
+            return None
+        return self.open[-1] if self.open[-1].tag in CONTAINER_TAGS else self.open[-1].container
+
     def _line_break(self) -> None:
         """One break is white space; two in a row part paragraphs."""
         if self.after_break:
@@ -162,29 +176,32 @@ class _Reader:
     def _end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
             tag = self.open[-1].tag if self.open else None
-            self.blocks.append(Block(text, self.link_chars / len(text), tag if tag in HEADING_TAGS else None))
+            heading, links = tag if tag in HEADING_TAGS else None, self.link_chars / len(text)
+            container = self.open[-1].container if self.open else None
+            self.blocks.append(Block(len(self.blocks), text, links, heading, container=container))
         self.parts, self.link_chars = [], 0
 
     def _close_innermost(self) -> str:
         element = self.open.pop()
+        element.end_block = len(self.blocks)
         self.tags[element.tag] -= 1
         self.roles[element.role] -= 1
         if element.role in ("furniture", "article"):
-            self.regions.append((element, len(self.blocks)))
+            self.regions.append(element)
         if element.role == "furniture" or element.tag in ("li", "td"):
             self.in_link = False  # a link that was left open doesn't spread over the page
         return element.tag
 
 
-def _mark_regions(blocks: list[Block], regions: list[tuple[_Element, int]]) -> None:
+def _mark_regions(blocks: list[Block], regions: list[Element]) -> None:
     """Tell each block in what it lies. Furniture around the title and most of the prose is only a page's frame."""
     prose, titles = [0.0], [0]
     for block in blocks:
         prose.append(prose[-1] + len(block.text) * (1 - block.link_density))
         titles.append(titles[-1] + (block.heading == "h1"))
     changes = {"furniture": Counter(), "article": Counter()}
-    for element, end in regions:
-        first = element.first_block
+    for element in regions:
+        first, end = element.first_block, element.end_block
         is_frame = titles[end] > titles[first] and end - first > 1 and prose[end] - prose[first] > 0.7 * prose[-1]
         if element.role == "article" or not is_frame:
             changes[element.role][first] += 1

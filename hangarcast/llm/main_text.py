@@ -48,16 +48,15 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page.
 
     Blocks that the markup names as menus, adverts, comments and the like are bad whatever they say, and don't count
-    as neighbours. Where the markup names the article, what lies outside is bad too and the article's edges are good.
+    as neighbours. Where the markup shows the article's extent, what lies outside is bad too and its edges are good.
     """
     blocks = [block for block in page_blocks(page) if not block.in_furniture]
-    marked = _marks_its_article(blocks)
-    if marked:
-        blocks = [block for block in blocks if block.in_article]
-    verdicts = [judge_alone(block, rules, marked) for block in blocks]
-    if not marked:
-        verdicts = _with_an_anchor(blocks, verdicts, rules)
-    verdicts = judge_by_neighbours(verdicts, [block.heading is not None for block in blocks], GOOD if marked else BAD)
+    article = _named_article(blocks) or _titled_container(blocks, rules)
+    if article:
+        blocks, verdicts = article, [judge_alone(block, rules, in_article=True) for block in article]
+    else:
+        verdicts = _with_an_anchor(blocks, [judge_alone(block, rules) for block in blocks], rules)
+    verdicts = judge_by_neighbours(verdicts, [block.heading is not None for block in blocks], GOOD if article else BAD)
     return "\n\n".join(block.text for block, verdict in zip(blocks, verdicts) if verdict == GOOD)
 
 
@@ -112,12 +111,36 @@ def _prose_length(block: Block) -> float:
     return len(block.text) * (1 - block.link_density)
 
 
-def _marks_its_article(blocks: list[Block]) -> bool:
-    """Whether what is marked as an article is more than a teaser: half the prose, or a title with some text."""
+def _named_article(blocks: list[Block]) -> list[Block]:
+    """The blocks marked as an article, if they are more than a teaser: half the prose, or a title with some text."""
     inside = [block for block in blocks if block.in_article]
     share = sum(map(_prose_length, inside)) / (sum(map(_prose_length, blocks)) or 1)
-    headings = {block.heading for block in inside}
-    return share >= 0.5 or {"h1", None} <= headings and share >= 0.1
+    has_title = any(block.heading == "h1" for block in inside)
+    if share < (0.1 if has_title and len(inside) > 1 else 0.5):
+        return []
+    above = [block for block in blocks if block.heading == "h1" and block.number == inside[0].number - 1]
+    return inside if has_title else above + inside
+
+
+def _titled_container(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """The blocks from the title to the end of the unnamed element in which its paragraphs stand side by side.
+
+    That element has to hold a third of the prose below the title, and no good block may follow in one just like it.
+    """
+    title = next((place for place, block in enumerate(blocks) if block.heading == "h1"), len(blocks))
+    prose = [block for block in blocks[title + 1 :] if judge_alone(block, rules) in (GOOD, NEAR_GOOD)]
+    container = prose[0].container if prose else None
+    if container is None or container.first_block > blocks[title].number + 1:
+        return []
+    beyond = [block for block in prose if block.number >= container.end_block]
+    kind = container.tag, container.attributes, container.container
+    is_continued = any(c and (c.tag, c.attributes, c.container) == kind for c in (block.container for block in beyond))
+    if is_continued or 3 * sum(map(_prose_length, beyond)) > 2 * sum(map(_prose_length, prose)):
+        return []
+    inside = [block for block in blocks[title:] if block.number < container.end_block]
+    # An element that also holds menus is the frame of the page.
+    is_frame = sum(block.link_density > rules.max_article_link_density for block in inside) > 2
+    return [] if is_frame or container.first_block < blocks[title].number - 2 else inside
 
 
 def _with_an_anchor(blocks: list[Block], verdicts: list[str], rules: BlockRules) -> list[str]:

@@ -10,11 +10,12 @@ from hangarcast.llm.main_text import BAD, GOOD, NEAR_GOOD, SHORT, extract_main_t
 from tests.compare import rows_of
 from tests.llm.samples import table
 
-FIRST = "The harbour was closed for most of the week, and the boats that were in it had to wait for the storm. " * 2 + "So."
-SECOND = "It is not the first time that this has happened, but it was the longest of all the stops on record. " * 2 + "Yes."
-REMARK = "I was there at the time and I have to say that it was not as bad as they would have you believe. " * 2 + "Really."
+FIRST = " ".join(["The harbour was closed for most of the week, and the boats in it had to wait for the storm."] * 3)
+SECOND = " ".join(["It is not the first time that this has happened, but it was the longest stop on record."] * 3)
+REMARK = " ".join(["I was there at the time and I have to say that it was not as bad as they would have it."] * 3)
 MENU = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "Sport")) + "</ul>"
 BODY = f"<h1>Storm</h1><p>{FIRST}</p><p>Nobody was hurt.</p><h2>Before</h2><p>{SECOND}</p>"
+SECOND_PART = '</div><div class="part"><h2>'
 ARTICLE = f"Storm\n\n{FIRST}\n\nNobody was hurt.\n\nBefore\n\n{SECOND}"
 
 
@@ -28,6 +29,8 @@ ARTICLE = f"Storm\n\n{FIRST}\n\nNobody was hurt.\n\nBefore\n\n{SECOND}"
         f"<article>{BODY.replace('<h2>', f'<div class=ad>{REMARK}</div><h2>')}{MENU}<form><p>{REMARK}</form></article>",
         f'<body class="sidebar"><form id="page">{MENU}<div class="post has-comments">{BODY}</div></form>',
         f'<article><header><h1>Storm</h1></header>{BODY[14:]}<p hidden>{REMARK}<p style="display: none">{REMARK}',
+        f'<h1>Storm</h1><div class="entry">{BODY[14:]}</div>{MENU}',
+        f'{MENU}<div class="part">{BODY.replace("<h2>", SECOND_PART)}</div>{MENU}',
         f"<title>{REMARK}</title><SCRIPT>a = '</p><p>{REMARK}'</SCRIPT><!-- <p>{REMARK} -->{BODY}<style>{REMARK}",
     ],
 )
@@ -35,6 +38,11 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == ARTICLE
 
 
+def test_an_unnamed_container_bounds_the_article():
+    page = f'<div class="a">{REMARK}</div>{MENU}<div class="b">{BODY}<p>The end.</div><div class="c"><p>{REMARK}</div>'
+    assert main_text(page) == f"{ARTICLE}\n\nThe end."
+
+
 def test_text_is_decoded_once_and_inline_markup_leaves_no_trace():
     page = '<article><p title="a > b"> Fish &amp;amp; <b>ch</b>ips\n\t&#x41;&euro;&nbsp; 1 < 2<br>x<br> <br>y</article>'
     assert main_text(page) == "Fish &amp; chips A€ 1 < 2 x\n\ny"
