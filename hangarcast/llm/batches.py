@@ -26,7 +26,9 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     return map(slice, [0, *cuts.tolist()], [*cuts.tolist(), len(values)])
 
 
-def sliced_udf(function: Callable[..., pa.Array], returns: str | DataType, size: int = SLICE_SIZE) -> Callable[..., Column]:
+def sliced_udf(
+    function: Callable[..., pa.Array], returns: str | DataType, size: int = SLICE_SIZE
+) -> Callable[..., Column]:
     """An Arrow UDF that calls `function` on `slices` of its arguments, measured on the first."""
 
     def evaluate(*columns: pa.Array) -> pa.Array:

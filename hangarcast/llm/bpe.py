@@ -18,7 +18,9 @@ from hangarcast.llm.vocabulary import Vocabulary
 ENCODING_SLICE = 2**23
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", ids_column: str = "token_ids") -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", ids_column: str = "token_ids"
+) -> DataFrame:
     """Add the ids of each whole text, in place of any column of that name.
 
     Nothing is added, cut off or padded; a special token that is spelled out in the text gets its id. A null or empty
@@ -28,7 +30,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", i
     return docs.withColumn(ids_column, encoded(text_or_empty(text_column)))
 
 
-def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids", text_column: str = "decoded") -> DataFrame:
+def decode(
+    rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids", text_column: str = "decoded"
+) -> DataFrame:
     """Add the text of each list of ids, special tokens included, in place of any column of that name.
 
     A null or empty list gives the empty text. Null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
@@ -59,7 +63,7 @@ def decode_ids(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
 
 
 def _chunk_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Cut between texts and before each space that follows something other than white space. No word spans such a cut."""
+    """Cut between texts and before each space that doesn't follow white space. No word spans such a cut."""
     spaces = np.flatnonzero(data == 32)
     last, second, third = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
     # In UTF-8, white space beyond ASCII has two bytes that begin with C2, or three that begin with E1 to E3.

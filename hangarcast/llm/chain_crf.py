@@ -10,7 +10,7 @@ from hangarcast.llm.optimize import minimize
 
 @dataclass(frozen=True)
 class ChainCrf:
-    """A labelling scores `weights` times the features of each item labelled 1, plus `transitions[a, b]` for each step."""
+    """A labelling scores `weights` times the features of each item labelled 1, plus `transitions` for each step."""
 
     weights: np.ndarray
     transitions: np.ndarray
@@ -42,7 +42,8 @@ class ChainCrf:
     def fit(cls, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, penalty: float) -> "ChainCrf":
         """Maximise the likelihood of the labelled chains, less a squared penalty."""
         follows = np.flatnonzero(np.arange(len(labels)) > bounds[ragged.owners(bounds)])
-        observed = np.concatenate([labels @ features, np.bincount(2 * labels[follows - 1] + labels[follows], minlength=4)])
+        steps = np.bincount(2 * labels[follows - 1] + labels[follows], minlength=4)
+        observed = np.concatenate([labels @ features, steps])
 
         def unpack(parameters: np.ndarray) -> ChainCrf:
             return cls(parameters[:-4], parameters[-4:].reshape(2, 2))

@@ -22,7 +22,8 @@ def sign_code(vector: str | Column) -> Column:
     def pack(vectors: pa.Array) -> pa.Array:
         signs = pc.greater(vectors.flatten(), 0).fill_null(False).to_numpy(zero_copy_only=False)
         bounds = ragged.bounds_of(vectors.value_lengths().fill_null(0)).tolist()
-        return pa.array([np.packbits(signs[start:end]).tobytes() or None for start, end in pairwise(bounds)], pa.binary())
+        codes = [np.packbits(signs[start:end]).tobytes() or None for start, end in pairwise(bounds)]
+        return pa.array(codes, pa.binary())
 
     return sliced_udf(pack, "binary")(vector)
 
@@ -57,11 +58,13 @@ def nearest_codes(
     rows, row_count, row_width = usable(rows)
     queries, query_count, query_width = usable(queries)
     blocks = max(math.ceil(query_count / block_queries), 1)
-    shards = max(math.ceil(row_count / shard_rows), math.ceil(rows.sparkSession.sparkContext.defaultParallelism / blocks))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    shards = max(math.ceil(row_count / shard_rows), math.ceil(cores / blocks))
 
     def dealt(frame: DataFrame, own: str, own_count: int, other: str, other_count: int):
         frame = frame.withColumn(own, F.pmod(F.xxhash64("id", "code"), F.lit(own_count)).cast("int"))
-        return frame.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))).groupBy("shard", "block")
+        copies = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))
+        return frame.withColumn(other, copies).groupBy("shard", "block")
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_shard(shard, block, k, max(row_width, query_width))
@@ -69,7 +72,7 @@ def nearest_codes(
     tasks = dealt(rows, "shard", shards, "block", blocks).cogroup(dealt(queries, "block", blocks, "shard", shards))
     found = tasks.applyInArrow(search, "query_id long, query_code binary, neighbour_id long, distance int")
     rank = F.row_number().over(Window.partitionBy("query_id", "query_code").orderBy("distance", "neighbour_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "neighbour_id", "distance")
+    return found.select("query_id", rank.alias("rank"), "neighbour_id", "distance").where(F.col("rank") <= k)
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, width: int) -> pa.Table:

@@ -57,7 +57,7 @@ class _HashArray:
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """From order 1 up: each n-gram's discounted probability, and the weight that each context leaves to the order below."""
+    """From order 1 up: each n-gram's discounted probability, and what each context leaves to the order below."""
 
     levels: tuple[tuple[_HashArray, _HashArray], ...]
 

@@ -58,13 +58,14 @@ def fit_languages(
     Rejection is calibrated on a tenth of the texts, with models of the other nine. Each text shows the excess of a
     known language under its own model, and that of an unknown one under the best of the others.
     """
-    labelled = docs.select(F.col(language_column).cast("string").alias("lang"), text_or_empty(text_column).alias("text"))
+    labelled = docs.select(F.col(language_column).cast("string"), text_or_empty(text_column)).toDF("lang", "text")
     # Copies of a text fall on the same side.
     kept_out = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
     labelled = labelled.where(F.col("lang").isNotNull()).withColumn("kept_out", kept_out)
 
     counts = _frequent_grams(labelled, max_grams)
-    excess, is_right, texts = zip(*CALIBRATION_PRIOR, *_excesses(labelled.where("kept_out"), _models(counts, "kept_in")))
+    observed = _excesses(labelled.where("kept_out"), _models(counts, "kept_in"))
+    excess, is_right, texts = zip(*CALIBRATION_PRIOR, *observed)
     intercept, slope = fit_calibration(np.array(excess), np.array(is_right), np.array(texts, float))
     return replace(_models(counts, "count"), intercept=intercept, slope=slope)
 

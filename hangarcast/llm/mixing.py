@@ -94,7 +94,7 @@ def mixed_documents(
     Texts stay whole: the one document in which a source's target ends counts if half of it is taken. Of rows with
     the same id, source and text, one stands for all.
     """
-    key = F.struct(F.col(id_column).alias("id"), F.col(source_column).alias("source"), F.xxhash64(text_column).alias("text"))
+    key = F.struct(id_column, source_column, F.xxhash64(text_column).alias(text_column))
     usage = mix_sources(docs, recipe, key, source_column, text_column).usage().where(F.col("taken") > 0)
     copies = usage.select("id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
     rows = docs.select(key.alias("id"), F.struct("*").alias("row")).dropDuplicates(["id"])
@@ -127,7 +127,8 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """
     limit = F.when(F.col("weight") > 0, F.col("source_size") * recipe.max_epochs).otherwise(0)
     order = [F.try_divide("limit", "weight"), "source"]
-    filling = with_running_totals(sources.withColumn("limit", limit), ["all"], order, ["limit", "weight", "source_size"])
+    sums = ["limit", "weight", "source_size"]
+    filling = with_running_totals(sources.withColumn("limit", limit), ["all"], order, sums)
     left_over = F.col("source_size_total") * float(recipe.budget) - F.col("limit_before")
     level = filling.agg(F.max(F.try_divide(left_over, F.col("weight_total") - F.col("weight_before")))).first()[0]
     target = F.least(F.col("limit").cast("double"), F.col("weight") * (level or 0.0))

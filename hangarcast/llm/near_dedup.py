@@ -115,7 +115,8 @@ def drop_near_duplicates(
     """The rows that `near_duplicates` keeps, with all their columns. Of rows that share an id, one stays."""
     kept = near_duplicates(docs, minhash, id_column, text_column).where("kept").select(F.col(id_column).alias("id"))
     named = docs.where(F.col(id_column).isNotNull())
-    rows = named.groupBy(F.col(id_column).alias("id")).agg(F.min_by(F.struct("*"), F.xxhash64(text_column)).alias("row"))
+    one_row = F.min_by(F.struct("*"), F.xxhash64(text_column))
+    rows = named.groupBy(F.col(id_column).alias("id")).agg(one_row.alias("row"))
     return rows.join(kept, "id", "left_semi").select("row.*").union(docs.where(F.col(id_column).isNull()))
 
 

@@ -59,7 +59,7 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, weights: np.ndarray,
 
 
 def fit_calibration(values: np.ndarray, outcomes: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope of the log odds of a true outcome, with targets softened against overfitting (Platt, 1999)."""
+    """Intercept and slope of the log odds of a true outcome, fitted to softened targets (Platt, 1999)."""
     true, false = counts[outcomes].sum(), counts[~outcomes].sum()
     targets = np.where(outcomes, (true + 1) / (true + 2), 1 / (false + 2))
     intercept, slope = fit_logistic(np.column_stack([np.ones(len(values)), values]), targets, counts, 1e-4)

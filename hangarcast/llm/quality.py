@@ -62,7 +62,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
     """Add three columns, in place of any of the same names. They depend on the text alone.
 
     `line_scores` has the probability of being good for each line that isn't blank, and `good_share` is their mean by
-    length. `score` is the probability of label 1 that follows from it. A null or blank text has no lines and a share of 0.
+    length. `score` is the probability of label 1 that follows from it. A null or blank text has no lines and a share
+    of 0, and repeated rows get equal scores.
     """
 
     def score(texts: pa.Array) -> pa.Array:

@@ -85,7 +85,8 @@ def test_the_sample_corpus(spark, corpus_dir, corpus):
         texts = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
         return len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in texts)
 
-    assert rows_of(jobs.token_digests(spark, corpus_dir)) == sorted((doc, *digests(row.text)) for doc, row in corpus.items())
+    expected = sorted((doc, *digests(row.text)) for doc, row in corpus.items())
+    assert rows_of(jobs.token_digests(spark, corpus_dir)) == expected
 
 
 def test_odd_rows_make_the_round_trip(spark):

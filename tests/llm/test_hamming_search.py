@@ -14,10 +14,13 @@ CODES = "id long, code binary"
 
 
 def by_all_pairs(rows: dict[int, int], queries: dict[int, int], k: int) -> list[tuple]:
+    def nearest(code: int) -> list[tuple[int, int]]:
+        return sorted(((code ^ other).bit_count(), row) for row, other in rows.items())[:k]
+
     return [
         (query, rank, row, distance)
         for query, code in sorted(queries.items())
-        for rank, (distance, row) in enumerate(sorted(((code ^ c).bit_count(), r) for r, c in rows.items())[:k], start=1)
+        for rank, (distance, row) in enumerate(nearest(code), start=1)
     ]
 
 
@@ -46,7 +49,7 @@ def test_a_search_stops_once_its_distances_are_covered(monkeypatch):
 
 
 def test_odd_rows(spark):
-    vectors = [(1, [1.0, -1.0]), (1, [1.0, -1.0]), (2, None), (3, []), (None, [1.0]), (4, [None, float("nan")] + [1.0] * 8)]
+    vectors = [*[(1, [1.0, -1.0])] * 2, (2, None), (3, []), (None, [1.0]), (4, [None, float("nan")] + [1.0] * 8)]
     rows = table(spark, vectors, "id long, distance array<double>").withColumn("code", sign_code("distance"))
     assert rows_of(nearest_codes(rows, rows, 5)) == [(1, 1, 1, 0), (1, 2, 4, 9), (4, 1, 4, 0), (4, 2, 1, 9)]
     nothing = table(spark, [], CODES)

@@ -41,4 +41,5 @@ def test_groups_are_those_of_all_candidate_pairs_even_in_tiny_blocks(spark):
 def test_the_threshold_is_reached_exactly(spark):
     pairs = [(list(range(17)), list(range(20))), (list(range(1, 18)), list(range(21))), ([1], [1]), ([1], [2])]
     rows = table(spark, pairs, "a array<int>, b array<int>")
-    assert [row[0] for row in rows.select(jaccard_at_least(rows.a, rows.b, 0.85)).collect()] == [True, False, True, False]
+    reached = rows.select(jaccard_at_least(rows.a, rows.b, 0.85))
+    assert [row[0] for row in reached.collect()] == [True, False, True, False]

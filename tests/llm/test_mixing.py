@@ -26,7 +26,8 @@ def reshared(sizes: dict, weights: dict, budget: float) -> dict:
 
 def test_the_sample_corpus(spark, corpus_dir, corpus):
     rows = jobs.source_mix(spark, corpus_dir).collect()
-    assert {row.doc_id: row.size for row in rows} == {doc: len(row.text.encode().split()) for doc, row in corpus.items()}
+    words = {doc: len(row.text.encode().split()) for doc, row in corpus.items()}
+    assert {row.doc_id: row.size for row in rows} == words
     sizes, taken = Counter(), Counter()
     for row in rows:
         sizes[row.source] += row.size
@@ -58,7 +59,7 @@ def test_blocks_are_full_and_every_stretch_has_the_weights(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, "B", "a b"), (1, "B", "a b"), (2, "a", None), (3, "a", " "), (None, "é", "x " * 50_000), (4, None, "c d")]
+    rows = [*[(1, "B", "a b")] * 2, (2, "a", None), (3, "a", " "), (None, "é", "x " * 50_000), (4, None, "c d")]
     docs = table(spark, [(*row, -1) for row in rows], f"{DOCUMENTS}, size int")
     # B, a, é and null weigh 5, 2, 1 and 5; all but é reach twice their size.
     assert rows_of(mix_sources(docs, jobs.TRAINING_RECIPE).usage()) == [
@@ -71,7 +72,8 @@ def test_odd_rows(spark):
 
 
 def test_a_table_of_weights_chooses_and_repeats_whole_rows(spark):
-    docs = table(spark, [(doc, ("web", "books", "spam", None)[doc % 4], prose(10, doc)) for doc in range(40)], DOCUMENTS)
+    sources = ("web", "books", "spam", None)
+    docs = table(spark, [(doc, sources[doc % 4], prose(10, doc)) for doc in range(40)], DOCUMENTS)
     weights = table(spark, [("web", 1.0), ("books", 6.0), (None, 1.0)], "source string, weight double")
     mixed = mixed_documents(docs, Recipe(weights, budget=0.75, max_epochs=2))
     assert Counter(row.source for row in mixed.collect()) == {"books": 20, "web": 5, None: 5}

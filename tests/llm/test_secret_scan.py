@@ -79,5 +79,6 @@ def test_odd_rows(spark):
     filler = prose(200_000, "long")
     rows = [(1, None, 1), (2, "", None), *[(None, "0" * 16, 1)] * 2, (3, f"{filler} {'0' * 16}", 1)]
     found = scan_secrets(table(spark, rows, "doc_id long, text string, spans int"))
-    assert rows_of(found.select("doc_id", "spans.end")) == [*[(None, [16])] * 2, (1, []), (2, []), (3, [len(filler) + 17])]
+    expected = [*[(None, [16])] * 2, (1, []), (2, []), (3, [len(filler) + 17])]
+    assert rows_of(found.select("doc_id", "spans.end")) == expected
     assert scan_secrets(table(spark, [])).isEmpty()
