@@ -29,7 +29,6 @@ WEIGHT_COLUMNS = ("intercept", *(f"w_{name}" for name in FEATURES))
 
 # One pass sends this many weight vectors to the executors; further models get further passes.
 MODELS_PER_PASS = 256
-ROWS_WORTH_A_TASK = 10_000
 MAX_PASSES = 100
 
 _IS_PENALISED = np.array([0.0] + [1.0] * len(FEATURES))
@@ -38,7 +37,7 @@ _UPPER_TRIANGLE = np.triu_indices(len(WEIGHT_COLUMNS))
 
 def regularization_path(matrix: DataFrame, reg_params: Sequence[float], elastic_nets: Sequence[float]) -> DataFrame:
     """One model of the matrix's label for each combination of penalty strength and L1 share."""
-    rows = spread_for_fitting(matrix.where(is_complete()).select(*FEATURES, "label"), ROWS_WORTH_A_TASK)
+    rows = spread_for_fitting(matrix.where(is_complete()).select(*FEATURES, "label"))
     penalties = [
         F.struct(F.lit(float(strength)).alias("reg_param"), F.lit(float(mix)).alias("elastic_net"))
         for strength, mix in product(reg_params, elastic_nets)
@@ -61,7 +60,7 @@ def models_by_subsystem(
         .agg(F.sum("positives").alias("positives"), sums.alias("positive_sums"))
         .withColumns({"reg_param": F.lit(reg_param), "elastic_net": F.lit(0.0)})
     )
-    fitted = fit_logistic_models(spread_for_fitting(complete.select(*FEATURES), ROWS_WORTH_A_TASK), problems)
+    fitted = fit_logistic_models(spread_for_fitting(complete.select(*FEATURES)), problems)
     return fitted.select("subsystem", "complete_rows", "positives", "objective", *WEIGHT_COLUMNS)
 
 
