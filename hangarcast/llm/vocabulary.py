@@ -31,7 +31,7 @@ class WordSplitter:
     """
 
     steps: tuple[Callable[[str], str], ...]
-    pattern: regex.Pattern
+    pattern: "regex.Pattern"  # quoted, as the class itself can't be pickled
     normalizer: normalizers.Normalizer | None
     pre_tokenizer: pre_tokenizers.PreTokenizer
 
