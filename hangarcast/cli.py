@@ -10,7 +10,7 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hangarcast import workflow
+from hangarcast import session, workflow
 from hangarcast.domain import DEFAULT_TARGET, Target
 from hangarcast.plans import (
     exploration,
@@ -81,8 +81,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _session() -> SparkSession:
     """The master, memory and shared folder come from spark-submit or the cluster's defaults."""
-    options = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
-    return SparkSession.builder.appName("hangarcast").config(map=options).getOrCreate()
+    return SparkSession.builder.appName("hangarcast").config(map=session.OPTIONS).getOrCreate()
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -1,7 +1,7 @@
 """A stored matrix that takes in late readings, figures and interruptions."""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,8 @@ class MatrixStore:
     ) -> None:
         self.spark, self.target, self.period = spark, target, period
         self.ledger = StoredTable(spark, f"{folder}/ledger", period.partitioning(), target)
-        self.figures = StoredTable(spark, f"{folder}/figures", period.partitioning())
+        # Figures are only ever added, so long periods cost no rewriting.
+        self.figures = StoredTable(spark, f"{folder}/figures", Period.MONTH.partitioning())
         self.matrix = StoredTable(spark, f"{folder}/matrix", period.partitioning(), target)
 
     def refresh(
@@ -93,8 +94,11 @@ class MatrixStore:
     def _relabel(self, changes: DataFrame | None, position: Position) -> None:
         """Rebuild the periods whose rows or labels `changes` can affect, or all of them."""
         horizon, stale, needed = self.target.horizon_days, None, None
-        if changes is not None:
+        if changes is None:
+            figures = self.figures.read()
+        else:
             stale = self.matrix.partitions_of(spread_over_days(changes.select("timeid"), -horizon, 0))
             needed = self.period.extended(stale, horizon)
-        days = labelled_days(self.ledger.read(needed), horizon)
-        self.matrix.replace(with_figures(days, self.figures.read(stale)), stale, position)
+            is_stale = self.matrix.partitioning.value.isin(*map(date.fromisoformat, stale))
+            figures = self.figures.read(self.period.months(stale)).where(is_stale)
+        self.matrix.replace(with_figures(labelled_days(self.ledger.read(needed), horizon), figures), stale, position)

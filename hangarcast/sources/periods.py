@@ -43,6 +43,11 @@ class Period(StrEnum):
         ends = [self.last_day(date.fromisoformat(name)) for name in partitions]
         return {self.first_day(add_days(end, offset)).isoformat() for end in ends for offset in range(days + 1)}
 
+    def months(self, partitions: Iterable[str]) -> set[str]:
+        """The months that the partitions overlap."""
+        firsts = list(map(date.fromisoformat, partitions))
+        return {day.replace(day=1).isoformat() for day in (*firsts, *map(self.last_day, firsts))}
+
     def spanned_by(self, partitions: Collection[str], day: Column) -> Column:
         """Whether `day` lies from the first to the last of the partitions, as a filter that scans can use."""
         if not partitions:
