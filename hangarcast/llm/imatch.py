@@ -7,7 +7,7 @@ only the hashes of the subsets that hold a term which it adds or removes.
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hangarcast.llm import ragged
-from hangarcast.llm.batches import sliced_udf, slices, text_or_empty, with_fields
+from hangarcast.llm.batches import record, sliced_udf, slices, text_or_empty, with_fields
 from hangarcast.operators.joins import lookup
 from hangarcast.sources.workspace import staged
 
@@ -62,7 +63,7 @@ class IMatch:
 
 
 def build_lexicon(docs: DataFrame, imatch: IMatch = IMatch(), text_column: str = "text") -> DataFrame:
-    """The lexicon of a corpus, as 64-bit hashes in the column `term`. Null, empty and repeated texts count as documents."""
+    """The lexicon, as 64-bit hashes in the column `term`. Null, empty and repeated texts count as documents."""
     texts = docs.select(text_or_empty(text_column).alias("text"))
     counts = texts.mapInArrow(_count_terms, "term long, documents long").groupBy("term")
     idf = F.log(F.lit(docs.count()) / F.sum("documents"))
@@ -70,23 +71,37 @@ def build_lexicon(docs: DataFrame, imatch: IMatch = IMatch(), text_column: str =
     return staged(in_band.select("term"), "lexicon")
 
 
-def with_fingerprint(
+def with_fingerprints(
     docs: DataFrame,
     lexicon: DataFrame,
     imatch: IMatch = IMatch(),
-    text_column: str = "text",
-    fingerprint_column: str = "fingerprint",
+    columns: Mapping[str, str] | None = None,
     max_shipped_terms: int = MAX_SHIPPED_TERMS,
 ) -> DataFrame:
-    """Add each text's fingerprint, in place of any column of that name. Equal texts get equal fingerprints.
+    """Add the fingerprints of text columns, in place of columns of the same names. Equal texts get equal ones.
 
-    A fingerprint is hexadecimal hashes joined by "-": 128 bits for the whole lexicon, then 32 for each subset, or
-    nothing where the text has no term of the subset. A null text is the empty one.
+    `columns` names the fingerprint of each text column; by default that of `text` is `fingerprint`. A fingerprint is
+    hexadecimal hashes joined by "-": 128 bits for the whole lexicon, then 32 for each subset, or nothing where the text
+    has no term of the subset. A null text is the empty one.
     """
-    text = text_or_empty(text_column)
-    if lexicon.count() <= max_shipped_terms:
-        terms = np.sort(lexicon.toArrow()["term"].to_numpy().view(np.uint64))
-        return docs.withColumn(fingerprint_column, sliced_udf(lambda t: _fingerprints(t, terms, imatch), "string")(text))
+    columns = columns or {"text": "fingerprint"}
+    if lexicon.count() > max_shipped_terms:
+        for text_column, name in columns.items():
+            docs = _by_join(docs, lexicon, imatch, text_or_empty(text_column), name)
+        return docs
+    terms = np.sort(lexicon.toArrow()["term"].to_numpy().view(np.uint64))
+
+    def fingerprint(*texts: pa.Array) -> pa.Array:
+        encoded = pa.concat_arrays(texts).dictionary_encode()
+        prints, count = _fingerprints(encoded.dictionary, terms, imatch).take(encoded.indices), len(texts[0])
+        return record(**{name: prints.slice(place * count, count) for place, name in enumerate(columns.values())})
+
+    returns = StructType([StructField(name, StringType()) for name in columns.values()])
+    return with_fields(docs, sliced_udf(fingerprint, returns)(*map(text_or_empty, columns)))
+
+
+def _by_join(docs: DataFrame, lexicon: DataFrame, imatch: IMatch, text: Column, name: str) -> DataFrame:
+    """Each distinct text is joined with the lexicon term by term, and then carries its own part of it."""
 
     def term_lists(texts: pa.Array) -> pa.Array:
         terms, bounds = _distinct_terms(texts)
@@ -102,7 +117,7 @@ def with_fingerprint(
     distinct = distinct.join(known.groupBy("key").agg(F.collect_list("term").alias("terms")), "key", "left")
     prints = distinct.select("key", sliced_udf(from_own_terms, "string")("text", "terms").alias("print"))
     joined = lookup(docs.select(key, F.struct("*").alias("row")), prints, ["key"])
-    return with_fields(joined, F.struct(F.col("print").alias(fingerprint_column)), packed_row="row")
+    return with_fields(joined, F.struct(F.col("print").alias(name)), packed_row="row")
 
 
 def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
