@@ -59,7 +59,8 @@ def describe_lines(texts: pa.Array) -> Lines:
         counts.append(len(own))
     points, bounds = ragged.code_points(lines)
     lengths = np.diff(bounds)
-    columns = [np.log1p(lengths), *_character_features(points, bounds), *_word_features(lines, lengths), repeats]
+    # Length levels off, so that a very long line can't outweigh all its other features.
+    columns = [lengths / (lengths + 40), *_character_features(points, bounds), *_word_features(lines, lengths), repeats]
     return Lines(np.column_stack(columns), lengths, ragged.bounds_of(counts))
 
 

@@ -33,7 +33,7 @@ def fit_quality(
     labels: DataFrame,
     max_documents: int = 5_000,
     max_lines: int = 100_000,
-    penalty: float = 1.0,
+    penalty: float = 10.0,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "quality",
