@@ -58,3 +58,26 @@ FROM (SELECT * FROM prediction_log WHERE score IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY family, timeid, aircraftid ORDER BY scored_at DESC, score DESC) = 1)
 QUALIFY place <= 10
 """
+
+_LATEST_FIGURES = """
+first(struct_pack(flightcycles, flighthours, delayedminutes)
+      ORDER BY loaded_at DESC, flightcycles DESC NULLS LAST, flighthours DESC NULLS LAST,
+               delayedminutes DESC NULLS LAST)
+"""
+
+PREDICTION_INPUT_AUDIT = f"""
+WITH logged AS (SELECT DISTINCT family, aircraftid, timeid, scored_at FROM prediction_log),
+levels AS (
+    SELECT logged.*, count(*) FILTER (landed_at <= scored_at) AS known_readings,
+           count(*) FILTER (landed_at > scored_at) AS late_readings,
+           avg(value) FILTER (landed_at <= scored_at) AS sensor_avg, avg(value) AS final_sensor_avg
+    FROM logged LEFT JOIN sensor_readings r ON r.aircraftid = logged.aircraftid AND r.date::DATE = logged.timeid
+    GROUP BY ALL),
+loads AS (
+    SELECT logged.*, {_LATEST_FIGURES} FILTER (loaded_at <= scored_at) AS known, {_LATEST_FIGURES} AS latest
+    FROM logged LEFT JOIN aircraft_utilization USING (aircraftid, timeid) GROUP BY ALL)
+SELECT levels.*, known.*,
+       CASE WHEN known IS NULL THEN 'missing' WHEN known IS DISTINCT FROM latest THEN 'restated' ELSE 'current' END
+           AS figures_status
+FROM levels JOIN loads USING (family, aircraftid, timeid, scored_at)
+"""
