@@ -20,14 +20,14 @@ class LineSimilarity:
 
     Shingles are dealt into `bins` by hash, and each bin takes its minimum under each of the `permutations`. That gives
     `bins * permutations` minima for the work of `permutations`. Each permutation makes two bands, from a half of the
-    bins each. The defaults find 99.5% of the pairs at similarity 0.8 and 99.99% at 0.9. More bins make fewer false
-    candidates in a very large corpus, and need more permutations for the same recall.
+    bins each. The defaults find 99.8% of the pairs at similarity 0.8 (99% among lines of a few words) and nearly all
+    from 0.85 on. More bins make fewer false candidates in a very large corpus, and need more permutations.
     """
 
     threshold: float = 0.8
     shingle_chars: int = 8
     bins: int = 8
-    permutations: int = 5
+    permutations: int = 6
     seed: int = 0
 
     def __post_init__(self) -> None:
