@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from hangarcast.llm.batches import with_fields
 from hangarcast.llm.linking import Comparison, jaccard_at_least, similar_groups
+from hangarcast.operators.joins import lookup
 from hangarcast.sources.workspace import Scratch, staged
 
+SHINGLES_PER_ROW = 20
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -48,7 +51,9 @@ def dedup_lines(
     result; different texts under one id are ordered by their hash.
     """
     document = F.struct(
-        F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("name"), F.xxhash64(text_column).alias("text")
+        F.col(id_column).isNull().alias("unnamed"),
+        F.col(id_column).alias("name"),
+        F.xxhash64(text_column).alias("text"),
     )
     lines = docs.select(document.alias("document"), F.split(text_column, "\n").alias("lines"))
     lines = lines.select("document", F.posexplode("lines").alias("number", "line"))
@@ -76,38 +81,41 @@ def _is_blank() -> Column:
 
 def _line_groups(lines: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
     """`id`, the hash of a line, and `component` for each line that is linked to a different one."""
-    distinct = lines.select(F.xxhash64("line").alias("id"), F.col("line").alias("content")).dropDuplicates(["id"])
+    lines = lines.select(F.xxhash64("line").alias("id"), F.col("line").alias("content"))
     comparison = Comparison(
-        attach=lambda items: items.join(distinct, "id").withColumn("content", _fixed_width("content")),
-        unpack=lambda line: _shingle_set(line, similarity),
+        attach=lambda items: lookup(lines, items, ["id"]).distinct(),
+        unpack=lambda rows: _as_shingle_sets(rows, similarity),
         similar=lambda a, b: jaccard_at_least(a, b, similarity.threshold),
     )
-    return similar_groups(scratch.stage(line_bands(distinct, similarity)), comparison, scratch)
-
+    return similar_groups(scratch.stage(line_bands(lines.dropDuplicates(["id"]), similarity)), comparison, scratch)
 
-def _fixed_width(line: str) -> Column:
-    """The line in two bytes a character; cutting a shingle out of UTF-8 would scan the line from its start."""
-    return F.encode(F.make_valid_utf8(line), "UTF-16LE")
 
+def _hashed_shingles(lines: DataFrame, similarity: LineSimilarity, at_once: int) -> tuple[DataFrame, list[Column]]:
+    """A row for each run of `at_once` shingles of the line in `content`, and their 64-bit hashes.
 
-def _shingle_starts(line: Column, similarity: LineSimilarity) -> Column:
-    last = F.greatest(F.length(line) - 2 * similarity.shingle_chars + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(2))
-
+    Rows stay in generated code, while `transform` would interpret its function once for each character.
+    """
+    # Cutting a shingle out of UTF-8 would scan the line from its start, so characters get two bytes each.
+    lines = lines.withColumn("content", F.encode(F.make_valid_utf8("content"), "UTF-16LE"))
+    width = 2 * similarity.shingle_chars
+    lines = lines.withColumn("last", F.greatest(F.length("content") - width + 1, F.lit(1)))
+    runs = lines.withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(2 * at_once))))
+    starts = (F.least(F.col("start") + 2 * step, "last") for step in range(at_once))
+    return runs, [F.xxhash64(F.substring("content", start, width)) for start in starts]
 
-def _shingle_set(line: Column, similarity: LineSimilarity) -> Column:
-    def shingle(start: Column) -> Column:
-        # Set functions hash strings, but would compare binary values pair by pair.
-        return F.substring(line, start, 2 * similarity.shingle_chars).cast("string")
 
-    return F.array_distinct(F.transform(_shingle_starts(line, similarity), shingle))
+def _as_shingle_sets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The rows with the set of its shingles in place of the line in `content`."""
+    runs, hashes = _hashed_shingles(lines, similarity, SHINGLES_PER_ROW)
+    others = lines.drop("content").columns
+    runs = runs.select(*others, F.array(*hashes).alias("hashes"))
+    return runs.groupBy(*others).agg(F.array_distinct(F.flatten(F.collect_list("hashes"))).alias("content"))
 
 
 def line_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """`id` and `bands` of lines (`id`, `content`). If they are partitioned by id, no shingle is shuffled."""
-    encoded = lines.select("id", _fixed_width("content").alias("line"))
-    starts = encoded.select("id", "line", F.explode(_shingle_starts(F.col("line"), similarity)).alias("start"))
-    hashed = starts.select("id", F.xxhash64(F.substring("line", "start", 2 * similarity.shingle_chars)).alias("hash"))
+    shingles, (shingle_hash,) = _hashed_shingles(lines, similarity, 1)
+    hashed = shingles.select("id", shingle_hash.alias("hash"))
 
     draw, turn = random.Random(similarity.seed), 56 // similarity.permutations
     minima, bands = [], []

@@ -27,13 +27,13 @@ BLOCK_ITEMS = 256
 class Comparison:
     """How to confirm a candidate pair.
 
-    `attach` adds the column `content` to rows with an `id`. Contents are what gets shuffled; `unpack` turns one
-    into the value that `similar` compares.
+    `attach` adds the column `content` to rows with an `id`. Contents are what gets shuffled; after the last shuffle
+    `unpack` turns them into the values that `similar` compares.
     """
 
     attach: Callable[[DataFrame], DataFrame]
     similar: Callable[[Column, Column], Column]
-    unpack: Callable[[Column], Column] = lambda content: content
+    unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 def jaccard_at_least(a: Column, b: Column, threshold: float) -> Column:
@@ -52,11 +52,11 @@ def similar_groups(
     The result lasts as long as `scratch`, and `block_items` doesn't change it.
     """
     items = scratch.stage(comparison.attach(_candidates(signatures, scratch)))
-    families = scratch.stage(connected_components(_links_to_leaders(items, comparison), scratch))
-    placed = scratch.stage(_dealt_into_blocks(items, families, block_items, scratch))
+    followed = scratch.stage(_links_to_leaders(items, comparison, block_items))
+    placed = scratch.stage(_dealt_into_blocks(items, followed, block_items, scratch))
     tiles = scratch.stage(_unsettled_tiles(placed, scratch))
-    contents = items.join(placed.select("id", "component"), "id")
-    return connected_components(families.toDF("a", "b").union(_links_in_tiles(tiles, contents, comparison)), scratch)
+    contents = items.join(placed.select("id", "group"), "id")
+    return connected_components(followed.union(_links_in_tiles(tiles, contents, comparison)), scratch)
 
 
 def _candidates(signatures: DataFrame, scratch: Scratch) -> DataFrame:
@@ -70,51 +70,68 @@ def _candidates(signatures: DataFrame, scratch: Scratch) -> DataFrame:
     return by_item.agg(F.collect_list("bucket").alias("buckets"), F.max("head")["id"].alias("leader"))
 
 
-def _unpacked(content: str, comparison: Comparison) -> Column:
-    # As a generator's output the value is computed once; a plain column would be copied into each test of it.
-    return F.explode(F.array(comparison.unpack(F.col(content))))
+def _in_blocks(rows: DataFrame, pool: str, block_items: int) -> DataFrame:
+    """Add the `pool_size` of each value of `pool`, and a `block` that has about `block_items` of its rows at most."""
+    sized = lookup(rows, rows.groupBy(pool).agg(F.count("*").alias("pool_size")), [pool])
+    blocks = F.ceil(F.col("pool_size") / block_items)
+    return sized.withColumn("block", F.xxhash64(pool, F.pmod(F.xxhash64("id"), blocks)))
 
 
-def _links_to_leaders(items: DataFrame, comparison: Comparison) -> DataFrame:
-    followers = items.where(F.col("id") != F.col("leader")).select("id", "leader", "content").toDF("a", "b", "own")
-    pairs = followers.join(items.select("id", "content").toDF("b", "leading"), "b")
-    pairs = pairs.withColumn("own", _unpacked("own", comparison))
-    pairs = pairs.withColumn("leading", _unpacked("leading", comparison))
-    return pairs.where(comparison.similar(F.col("own"), F.col("leading"))).select("a", "b")
+def _confirmed(left: DataFrame, right: DataFrame, comparison: Comparison, undecided: Column) -> DataFrame:
+    """The `undecided` pairs of a row `left` and a row `right` in the same `tile` that are similar."""
+    left, right = (comparison.unpack(side.repartition("tile")) for side in (left, right))
+    pairs = left.alias("left").join(right.alias("right").hint("merge"), "tile")
+    return pairs.where(undecided & comparison.similar(F.col("left.content"), F.col("right.content")))
 
 
-def _dealt_into_blocks(items: DataFrame, families: DataFrame, block_items: int, scratch: Scratch) -> DataFrame:
-    """Give a large family blocks of its own; all other items share blocks with those that have the same leader."""
-    sizes = families.groupBy("component").agg(F.count("*").alias("family_size"))
-    known = items.select("id", "leader", "buckets").distinct().join(lookup(families, sizes, ["component"]), "id", "left")
-    known = known.withColumns({"component": F.coalesce("component", "id"), "family_size": F.zeroifnull("family_size")})
-    is_large = F.col("family_size") >= block_items
-    pool = F.xxhash64(is_large, F.when(is_large, F.col("component")).otherwise(F.col("leader")))
-    pooled = scratch.stage(known.withColumn("pool", pool))
-    pools = pooled.groupBy("pool").agg(F.ceil(F.count("*") / block_items).alias("blocks"))
-    block = F.xxhash64("pool", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    return lookup(pooled, pools, ["pool"]).select("id", "buckets", "component", "family_size", block.alias("block"))
+def _links_to_leaders(items: DataFrame, comparison: Comparison, block_items: int) -> DataFrame:
+    """Links from items `a` to their leaders `b`. A leader is sent once to each block of its followers."""
+    followers = _in_blocks(items.where(F.col("id") != F.col("leader")), "leader", block_items)
+    followers = followers.withColumnRenamed("block", "tile")
+    leaders = followers.select("tile", F.col("leader").alias("id")).distinct().join(items, "id")
+    sides = (side.select("tile", "id", "content") for side in (followers, leaders))
+    return _confirmed(*sides, comparison, F.lit(True)).select("left.id", "right.id").toDF("a", "b").distinct()
+
+
+def _dealt_into_blocks(items: DataFrame, followed: DataFrame, block_items: int, scratch: Scratch) -> DataFrame:
+    """Add the `group` that each item is known to be in, its `group_size`, and a `block`.
+
+    A large group gets blocks of its own; all other items share blocks with those that have the same leader.
+    """
+    known = items.select("id", "leader", "buckets").distinct().join(followed.toDF("id", "parent"), "id", "left")
+    known = known.join(followed.toDF("parent", "grandparent"), "parent", "left")
+    known = known.select("id", "leader", "buckets", F.coalesce("grandparent", "parent", "id").alias("group"))
+    sized = lookup(known, known.groupBy("group").agg(F.count("*").alias("group_size")), ["group"])
+    is_large = F.col("group_size") >= block_items
+    pool = F.xxhash64(is_large, F.when(is_large, F.col("group")).otherwise(F.col("leader")))
+    return _in_blocks(scratch.stage(sized.withColumn("pool", pool)), "pool", block_items)
 
 
 def _unsettled_tiles(placed: DataFrame, scratch: Scratch) -> DataFrame:
-    """The pairs of blocks that meet in a bucket with several groups, and on either side the items concerned."""
+    """Each pair of blocks that meet in a bucket with several groups, as a `tile` with the ids `left` and `right`."""
     cells = scratch.stage(
         placed.withColumn("bucket", F.explode("buckets"))
         .groupBy("bucket", "block")
         .agg(
             F.collect_list("id").alias("ids"),
-            F.when(F.min("component") == F.max("component"), F.min("component")).alias("sole_group"),
-            F.max("family_size").alias("family_size"),
+            F.when(F.min("group") == F.max("group"), F.min("group")).alias("sole_group"),
+            F.max("group_size").alias("group_size"),
+            F.when(F.min("leader") == F.max("leader"), F.min("leader")).alias("sole_leader"),
         )
     )
     # A pair of different groups has an end outside the bucket's largest, whose cells thus never meet each other.
-    largest = cells.groupBy("bucket").agg(F.max(F.struct("family_size", "sole_group"))["sole_group"].alias("largest"))
-    cell = F.struct("block", "ids", "sole_group")
+    largest = cells.groupBy("bucket").agg(F.max(F.struct("group_size", "sole_group"))["sole_group"].alias("largest"))
     outside = lookup(cells, largest, ["bucket"]).where(_may_differ("sole_group", "largest"))
-    pairs = outside.select("bucket", cell.alias("one")).join(cells.select("bucket", cell.alias("other")), "bucket")
-    pairs = pairs.where(_may_differ("one.sole_group", "other.sole_group"))
+    cell = F.struct("block", "ids", "sole_group")
+    is_compared = (F.size("ids") - F.zeroifnull(F.array_contains("ids", F.col("sole_leader")).cast("int"))) <= 1
+    pairs = outside.select("bucket", cell.alias("one"), is_compared.alias("is_compared"))
+    pairs = pairs.join(cells.select("bucket", cell.alias("other")), "bucket").where(
+        _may_differ("one.sole_group", "other.sole_group")
+        & ~(F.col("is_compared") & (F.col("one.block") == F.col("other.block")))
+    )
     pairs = pairs.select(F.least("one", "other").alias("left"), F.greatest("one", "other").alias("right"))
-    return pairs.groupBy(F.col("left.block").alias("left_block"), F.col("right.block").alias("right_block")).agg(
+    tile, is_one_block = F.xxhash64("left.block", "right.block"), F.col("left.block") == F.col("right.block")
+    return pairs.groupBy(tile.alias("tile"), is_one_block.alias("is_one_block")).agg(
         *(F.array_distinct(F.flatten(F.collect_list(f"{side}.ids"))).alias(side) for side in ("left", "right"))
     )
 
@@ -124,21 +141,16 @@ def _may_differ(a: str, b: str) -> Column:
 
 
 def _links_in_tiles(tiles: DataFrame, contents: DataFrame, comparison: Comparison) -> DataFrame:
-    """Confirmed links between groups."""
-    tile = ["left_block", "right_block"]
-
-    def seated(side: str) -> DataFrame:
-        seats = tiles.select(*tile, F.explode(side).alias("id")).join(contents, "id").repartition(*tile)
-        seats = seats.withColumn("content", _unpacked("content", comparison))
-        return seats.select(*tile, *(F.col(name).alias(f"{side}_{name}") for name in contents.columns))
-
-    pairs = seated("left").join(seated("right").hint("merge"), tile)
+    """Links between groups."""
+    sides = (
+        tiles.select("tile", "is_one_block", F.explode(side).alias("id")).join(contents, "id")
+        for side in ("left", "right")
+    )
     undecided = (
-        ((F.col("left_block") != F.col("right_block")) | (F.col("left_id") < F.col("right_id")))
-        & (F.col("left_component") != F.col("right_component"))
-        & (F.col("left_leader") != F.col("right_id"))
-        & (F.col("right_leader") != F.col("left_id"))
-        & F.arrays_overlap("left_buckets", "right_buckets")
+        (~F.col("left.is_one_block") | (F.col("left.id") < F.col("right.id")))
+        & (F.col("left.group") != F.col("right.group"))
+        & (F.col("left.leader") != F.col("right.id"))
+        & (F.col("right.leader") != F.col("left.id"))
+        & F.arrays_overlap("left.buckets", "right.buckets")
     )
-    linked = pairs.where(undecided & comparison.similar(F.col("left_content"), F.col("right_content")))
-    return linked.select(F.col("left_component").alias("a"), F.col("right_component").alias("b")).distinct()
+    return _confirmed(*sides, comparison, undecided).select("left.group", "right.group").toDF("a", "b").distinct()

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from hangarcast.sources.workspace import Scratch
 
+LINKS_PER_FILE = 50_000
+
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """`id` and `component`, the smallest id within its reach, for each id that a link `(a, b)` joins to another.
@@ -17,8 +19,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """
     links = links.where(F.col("a") != F.col("b"))
     forest = scratch.stage(links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")))
+    files = forest.count() // LINKS_PER_FILE + 1
     while True:
-        parents = scratch.stage(forest.groupBy("high").agg(F.min("low").alias("parent")))
+        parents = scratch.stage(forest.groupBy("high").agg(F.min("low").alias("parent")).coalesce(files))
         ends = forest.join(parents, "high").join(parents.toDF("low", "above"), "low", "left")
         is_tree_link = F.col("low") == F.col("parent")
         one, other = F.when(is_tree_link, F.col("high")).otherwise(F.col("parent")), F.coalesce("above", "low")
@@ -26,6 +29,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
             ends.where(one != other)
             .groupBy(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
             .agg(F.bool_or(~is_tree_link | F.col("above").isNotNull()).alias("moved"))
+            .coalesce(files)
         )
         if forest.where("moved").isEmpty():
             members = forest.select(F.col("high").alias("id"), F.col("low").alias("component"))
