@@ -6,11 +6,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 SLICE_SIZE = 2**21
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty(text: str | Column) -> Column:
@@ -39,6 +40,15 @@ def sliced_udf(
     return F.arrow_udf(evaluate, returns).asNondeterministic()
 
 
+def limit_batches(spark: SparkSession, most_bytes: int) -> None:
+    """Have the session send smaller batches to Python, unless its user has chosen a size.
+
+    A UDF answers a whole batch at once, so slices alone don't bound one whose result is larger than its input.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, most_bytes)
+
+
 def record(**fields) -> pa.StructArray:
     """A struct array from Arrow or NumPy arrays of equal length."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

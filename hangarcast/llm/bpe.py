@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.llm import ragged
-from hangarcast.llm.batches import sliced_udf, text_or_empty
+from hangarcast.llm.batches import limit_batches, sliced_udf, text_or_empty
 from hangarcast.llm.merge_tree import merge_words
 from hangarcast.llm.vocabulary import Vocabulary
 
-# Each distinct word of a slice is merged once, so larger slices save work.
-ENCODING_SLICE = 2**23
+# Each distinct word of a batch is merged once, so larger batches save work, but take some thirty times their size.
+BATCH_BYTES = 2**22
 
 
 def encode(
@@ -26,7 +26,8 @@ def encode(
     Nothing is added, cut off or padded; a special token that is spelled out in the text gets its id. A null or empty
     text has no ids, and equal texts have equal ids.
     """
-    encoded = sliced_udf(partial(encode_texts, vocabulary=vocabulary), "array<int>", ENCODING_SLICE)
+    limit_batches(docs.sparkSession, BATCH_BYTES)
+    encoded = sliced_udf(partial(encode_texts, vocabulary=vocabulary), "array<int>", 2 * BATCH_BYTES)
     return docs.withColumn(ids_column, encoded(text_or_empty(text_column)))
 
 
@@ -37,6 +38,7 @@ def decode(
 
     A null or empty list gives the empty text. Null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
     """
+    limit_batches(rows.sparkSession, BATCH_BYTES)
     decoded = sliced_udf(partial(decode_ids, vocabulary=vocabulary), "string")
     return rows.withColumn(text_column, decoded(F.col(ids_column)))
 
