@@ -72,7 +72,8 @@ def dedup_lines(
         n_lines.alias("n_lines"),
         (n_lines - F.size("numbers")).alias("n_removed"),
     )
-    return with_fields(joined, outcome, packed_row="row")
+    # Without a generator, a later filter on the text would be pushed in here and split it again for each line.
+    return with_fields(joined, F.explode(F.array(outcome)), packed_row="row")
 
 
 def _is_blank() -> Column:

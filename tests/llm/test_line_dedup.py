@@ -72,6 +72,13 @@ def test_no_rows(spark):
     assert dedup_lines(table(spark, [])).isEmpty()
 
 
+def test_a_text_of_very_many_lines_is_split_once_even_under_a_filter(spark):
+    docs = workspace.staged(table(spark, [(1, "same\n" + "\n" * 50_000 + "same")]), "many-lines")
+    result = dedup_lines(docs).where(F.col("text").rlike(r"\S"))
+    assert physical_plan(result).count("split(") == 1
+    assert rows_of(result.select("n_lines", "n_removed")) == [(50_002, 1)]
+
+
 @pytest.mark.parametrize("length", [27, 107, 507])
 def test_bands_find_nearly_all_pairs_at_the_threshold_and_no_strangers(spark, length):
     wholes = [prose(length, (length, pair))[:length] for pair in range(600)]
