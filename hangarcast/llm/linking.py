@@ -41,7 +41,9 @@ def jaccard_at_least(a: Column, b: Column, threshold: float) -> Column:
     part, whole = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
     size_a, size_b = F.size(a).cast("long"), F.size(b).cast("long")
     sizes_allow = F.least(size_a, size_b) * whole >= F.greatest(size_a, size_b) * part
-    return sizes_allow & (F.size(F.array_intersect(a, b)).cast("long") * (whole + part) >= (size_a + size_b) * part)
+    # Similar sets have a small difference, which is far cheaper to build than their intersection.
+    shared = size_a - F.size(F.array_except(a, b))
+    return sizes_allow & (shared * (whole + part) >= (size_a + size_b) * part)
 
 
 def similar_groups(
