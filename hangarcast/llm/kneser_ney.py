@@ -1,19 +1,24 @@
-"""Character language models with interpolated Kneser-Ney smoothing, held in sorted arrays of hashes.
+"""Character language models with interpolated Kneser-Ney smoothing, held in sorted arrays of hashes or in tables.
 
 An n-gram is a number with 16 bits for each symbol, the latest lowest. Symbols are letters in lower case, one gap for
 each run of other characters, and a padding before the start of a text.
 """
 
 import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hangarcast.llm import ragged
+from hangarcast.operators.joins import lookup
 
 ORDER, SYMBOL_BITS = 4, 16
 PADDING, GAP = 0, 1
+DISCOUNT = 0.75
 
 
 def _symbol(character: str) -> int:
@@ -62,7 +67,7 @@ class CharacterModel:
     levels: tuple[tuple[_HashArray, _HashArray], ...]
 
     @classmethod
-    def from_counts(cls, grams: np.ndarray, counts: np.ndarray, discount: float = 0.75) -> "CharacterModel":
+    def from_counts(cls, grams: np.ndarray, counts: np.ndarray, discount: float = DISCOUNT) -> "CharacterModel":
         """Build the model from distinct n-grams of the highest order and how often each occurs."""
         levels = []
         for order in range(ORDER, 0, -1):
@@ -81,3 +86,39 @@ class CharacterModel:
             suffixes = _suffixes(grams, order)
             probability = direct[suffixes] + left_over[suffixes >> SYMBOL_BITS] * probability
         return -np.log2(probability)
+
+
+def _suffix(gram: str, order: int) -> Column:
+    # Spark's numbers are signed, so the mask of all 64 bits is -1.
+    return F.col(gram).bitwiseAND(-1 if order == ORDER else 2 ** (SYMBOL_BITS * order) - 1)
+
+
+@dataclass(frozen=True)
+class ModelTables:
+    """A `CharacterModel` for each `lang`, of any size. From order 1 up: the counts of n-grams and of their contexts."""
+
+    levels: tuple[tuple[DataFrame, DataFrame], ...]
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, store: Callable[[DataFrame], DataFrame]) -> "ModelTables":
+        """Build the models from the `count` of each `lang` and `gram` of the highest order. `store` writes a table."""
+        levels, grams = [], counts.select("lang", F.col("gram").alias("suffix"), F.col("count").alias("seen"))
+        context = F.shiftrightunsigned("suffix", SYMBOL_BITS).alias("context")
+        for order in range(ORDER, 0, -1):
+            grams = store(grams)
+            contexts = grams.groupBy("lang", context).agg(F.sum("seen").alias("total"), F.count("*").alias("followers"))
+            levels.append((grams, store(contexts)))
+            grams = grams.groupBy("lang", _suffix("suffix", order - 1).alias("suffix")).agg(F.count("*").alias("seen"))
+        return cls(tuple(reversed(levels)))
+
+    def with_bits(self, rows: DataFrame) -> DataFrame:
+        """Add the `bits` of each row's `gram` under the model of its `lang`."""
+        columns, rows = rows.columns, rows.withColumn("probability", F.lit(2.0**-SYMBOL_BITS))
+        direct = F.coalesce((F.col("seen") - DISCOUNT) / F.col("total"), F.lit(0.0))
+        left_over = F.coalesce(DISCOUNT * F.col("followers") / F.col("total"), F.lit(1.0))
+        for order, (grams, contexts) in enumerate(self.levels, start=1):
+            suffix = _suffix("gram", order)
+            rows = rows.withColumns({"suffix": suffix, "context": F.shiftrightunsigned(suffix, SYMBOL_BITS)})
+            rows = lookup(lookup(rows, grams, ["lang", "suffix"], "left"), contexts, ["lang", "context"], "left")
+            rows = rows.select(*columns, (direct + left_over * F.col("probability")).alias("probability"))
+        return rows.select(*columns, (-F.log2("probability")).alias("bits"))

@@ -1,6 +1,6 @@
 """Language identification: the character model under which a text has the lowest cross-entropy names its language."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from hangarcast.llm import ragged
 from hangarcast.llm.batches import record, sliced_udf, slices, text_or_empty, with_fields
-from hangarcast.llm.kneser_ney import CharacterModel, character_grams
+from hangarcast.llm.kneser_ney import CharacterModel, ModelTables, character_grams
 from hangarcast.llm.optimize import fit_calibration, sigmoid
 from hangarcast.operators.joins import lookup
-from hangarcast.sources.workspace import Scratch
+from hangarcast.sources.workspace import Scratch, staged
 
 UNDETERMINED = "und"
+# Models of up to so many n-grams in all travel with the tasks. Larger ones are joined.
+MAX_SHIPPED_GRAMS = 2_000_000
 
 # One text in so many is kept out of the models on which rejection is calibrated.
 CALIBRATION_FOLDS = 10
@@ -29,17 +31,18 @@ class LanguageModels:
     """A model for each language, with its usual cross-entropy in bits a symbol.
 
     A text's excess is its cross-entropy under a model less that usual figure. The log odds that it is in the model's
-    language are `intercept + slope * excess`.
+    language are `intercept + slope * excess`. Models of more than `max_grams` n-grams in all are tables.
     """
 
     languages: tuple[str, ...]
-    models: tuple[CharacterModel, ...]
+    models: tuple[CharacterModel, ...] | ModelTables
     usual_bits: np.ndarray
     intercept: float = 0.0
     slope: float = 0.0
+    max_grams: int = MAX_SHIPPED_GRAMS
 
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Bits a symbol by text and language, and each text's number of symbols."""
+        """Bits a symbol by text and language, and each text's number of symbols, from models held in arrays."""
         grams, bounds = character_grams(texts)
         encoded, lengths = pa.array(grams).dictionary_encode(), np.diff(bounds)
         distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
@@ -48,12 +51,12 @@ class LanguageModels:
 
 
 def fit_languages(
-    docs: DataFrame, max_grams: int = 2_000_000, text_column: str = "text", language_column: str = "lang"
+    docs: DataFrame, max_grams: int = MAX_SHIPPED_GRAMS, text_column: str = "text", language_column: str = "lang"
 ) -> LanguageModels:
     """Learn a model of each language from the n-grams of all texts whose language is not null.
 
-    The models travel to every task, so together they keep at most `max_grams` n-grams: those that are most frequent
-    within their language. Rarer ones are predicted from their shorter endings.
+    The models keep every n-gram. `max_grams` only bounds how many travel to each task: larger models stay in tables
+    in the shared folder and are joined, with the same results up to rounding.
 
     Rejection is calibrated on a tenth of the texts, with models of the other nine. Each text shows the excess of a
     known language under its own model, and that of an unknown one under the best of the others.
@@ -63,11 +66,18 @@ def fit_languages(
     kept_out = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
     labelled = labelled.where(F.col("lang").isNotNull()).withColumn("kept_out", kept_out)
 
-    counts = _frequent_grams(labelled, max_grams)
-    observed = _excesses(labelled.where("kept_out"), _models(counts, "kept_in"))
+    with Scratch(docs.sparkSession, "character-grams") as scratch:
+        counts = scratch.stage(_gram_counts(labelled))
+        if counts.count() > max_grams:
+            trial = _table_models(counts, "kept_in", max_grams, scratch.stage)
+            final = _table_models(counts, "count", max_grams, lambda rows: staged(rows, "language-models"))
+        else:
+            collected = counts.toArrow()
+            trial, final = _models(collected, "kept_in"), _models(collected, "count")
+        observed = _excesses(labelled.where("kept_out"), trial)
     excess, is_right, texts = zip(*CALIBRATION_PRIOR, *observed)
     intercept, slope = fit_calibration(np.array(excess), np.array(is_right), np.array(texts, float))
-    return replace(_models(counts, "count"), intercept=intercept, slope=slope)
+    return replace(final, intercept=intercept, slope=slope)
 
 
 def identify_languages(
@@ -80,15 +90,15 @@ def identify_languages(
     or a language that wasn't learned. `score` is that chance times the language's share of the likelihood of all.
     A null text, one without a letter, and any text if nothing was learned, is "und", has score 0 and is rejected.
     """
+    languages, usual_bits, intercept, slope = models.languages, models.usual_bits, models.intercept, models.slope
 
-    def identify(texts: pa.Array) -> pa.Array:
-        entropies, lengths = models.cross_entropies(texts)
+    def identify(entropies: np.ndarray, lengths: np.ndarray, texts: pa.Array) -> pa.Array:
         best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
-        confidence = sigmoid(models.intercept + models.slope * (lowest - models.usual_bits[best]))
+        confidence = sigmoid(intercept + slope * (lowest - usual_bits[best]))
         share = 1 / np.exp2((lowest[:, None] - entropies) * lengths[:, None]).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         return record(
-            lang_pred=pa.array([UNDETERMINED, *models.languages]).take((best + 1) * has_letter),
+            lang_pred=pa.array([UNDETERMINED, *languages]).take((best + 1) * has_letter),
             cross_entropy=pa.array(lowest, mask=~has_letter),
             score=confidence * share * has_letter,
             rejected=(confidence < min_confidence) | ~has_letter,
@@ -96,8 +106,73 @@ def identify_languages(
 
     if not models.languages:
         return with_fields(docs, _undetermined())
-    identified = sliced_udf(identify, "lang_pred string, cross_entropy double, score double, rejected boolean")
-    return with_fields(docs, identified(text_or_empty(text_column)))
+    returns = "lang_pred string, cross_entropy double, score double, rejected boolean"
+    return _with_measures(docs, models, identify, returns, text_column)
+
+
+def _with_measures(
+    docs: DataFrame, models: LanguageModels, measure: Callable[..., pa.Array], returns: str, *columns: str
+) -> DataFrame:
+    """Add the fields of `measure(cross-entropies, numbers of symbols, *columns)`. The first column is the text."""
+
+    def from_texts(*values: pa.Array) -> pa.Array:
+        return measure(*models.cross_entropies(values[0]), *values)
+
+    def from_totals(*values: pa.Array) -> pa.Array:
+        *values, bits, symbols = values
+        totals, lengths = bits.flatten().to_numpy().reshape(len(bits), -1), symbols.to_numpy()
+        return measure(totals / np.maximum(lengths, 1)[:, None], lengths, *values)
+
+    if not isinstance(models.models, ModelTables):
+        return with_fields(docs, sliced_udf(from_texts, returns)(*map(text_or_empty, columns)))
+    text = text_or_empty(columns[0])
+    key = F.unhex(F.sha2(text, 256)).alias("key")
+    totals = _total_bits(docs.select(key, text.alias("text")), models)
+    joined = lookup(docs.select(key, F.struct("*").alias("row")), totals, ["key"])
+    values = [text_or_empty(f"row.{column}") for column in columns]
+    return with_fields(joined, sliced_udf(from_totals, returns)(*values, "bits", "symbols"), packed_row="row")
+
+
+def _total_bits(texts: DataFrame, models: LanguageModels) -> DataFrame:
+    """For each `key`, the `bits` of its `text` by language and its number of `symbols`, from models held in tables.
+
+    The bits of the texts' commonest n-grams travel with the tasks, which keeps most occurrences out of the shuffle.
+    Those of all the others are joined.
+    """
+    width = len(models.languages)
+    with Scratch(texts.sparkSession, "gram-bits") as scratch:
+        bits = scratch.stage(_gram_bits(texts, models))
+        common = bits.orderBy(F.desc("count"), "gram").limit(models.max_grams // width).toArrow().sort_by("gram")
+        shipped = common["gram"].to_numpy()
+        # A last row of zeros stands for the n-grams that are joined.
+        shipped_bits = np.append(pc.list_flatten(common["bits"]).to_numpy(), np.zeros(width)).reshape(-1, width)
+
+        def split(values: pa.Array) -> pa.Array:
+            grams, bounds = character_grams(values)
+            encoded = pa.array(grams.view(np.int64)).dictionary_encode()
+            places = ragged.find(shipped, encoded.dictionary.to_numpy()).take(encoded.indices.to_numpy())
+            sums = np.column_stack([ragged.sums(column.take(places), bounds) for column in shipped_bits.T])
+            return record(
+                bits=ragged.as_lists(sums.ravel(), width * np.arange(len(bounds))),
+                symbols=np.diff(bounds),
+                rest=ragged.as_lists(*ragged.keep(grams.view(np.int64), bounds, places == len(shipped))),
+            )
+
+        part = sliced_udf(split, "bits array<double>, symbols long, rest array<long>")("text").alias("part")
+        parts = scratch.stage(texts.select("key", part).dropDuplicates(["key"]).select("key", "part.*"))
+        rest = lookup(parts.select("key", F.explode("rest").alias("gram")), bits, ["gram"])
+        terms = parts.drop("rest").unionByName(rest.select("key", "bits"), allowMissingColumns=True)
+        sums = F.array(*(F.sum(F.col("bits")[place]) for place in range(width)))
+        return staged(terms.groupBy("key").agg(sums.alias("bits"), F.sum("symbols").alias("symbols")), "text-bits")
+
+
+def _gram_bits(texts: DataFrame, models: LanguageModels) -> DataFrame:
+    """Each `gram` of the texts, its `count` in them and its `bits` by language."""
+    alike = texts.select(F.lit(UNDETERMINED).alias("lang"), "text", F.lit(False).alias("kept_out"))
+    languages = F.posexplode(F.lit(list(models.languages))).alias("place", "lang")
+    scored = models.models.with_bits(_gram_counts(alike).select("gram", "count", languages))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "bits")))
+    return scored.groupBy("gram", "count").agg(in_order["bits"].alias("bits"))
 
 
 def _undetermined() -> Column:
@@ -116,14 +191,11 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(labels | {"gram": grams, "count": counts})
 
 
-def _frequent_grams(labelled: DataFrame, max_grams: int) -> pa.Table:
+def _gram_counts(labelled: DataFrame) -> DataFrame:
     """`lang`, `gram`, its `count` in all texts, and its count in those `kept_in` for the calibration's models."""
     partial = labelled.mapInArrow(_count_grams, "lang string, kept_out boolean, gram long, count long")
     kept_in = F.sum(F.when(F.col("kept_out"), 0).otherwise(F.col("count"))).alias("kept_in")
-    with Scratch(labelled.sparkSession, "character-grams") as scratch:
-        counts = scratch.stage(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"), kept_in))
-        shares = lookup(counts, counts.groupBy("lang").agg(F.sum("count").alias("total")), ["lang"])
-        return shares.orderBy((F.col("count") / F.col("total")).desc(), "lang", "gram").limit(max_grams).toArrow()
+    return partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"), kept_in)
 
 
 def _models(counts: pa.Table, column: str) -> LanguageModels:
@@ -137,23 +209,34 @@ def _models(counts: pa.Table, column: str) -> LanguageModels:
     return LanguageModels(tuple(languages), tuple(models), np.array(usual_bits))
 
 
+def _table_models(
+    counts: DataFrame, column: str, max_grams: int, store: Callable[[DataFrame], DataFrame]
+) -> LanguageModels:
+    counts = counts.select("lang", "gram", F.col(column).alias("count")).where(F.col("count") > 0)
+    tables = ModelTables.from_counts(counts, store)
+    mean = F.sum(F.col("bits") * F.col("count")) / F.sum("count")
+    usual_bits = dict(tables.with_bits(counts).groupBy("lang").agg(mean).collect())
+    languages = tuple(sorted(usual_bits))
+    return LanguageModels(languages, tables, np.array([usual_bits[name] for name in languages]), max_grams=max_grams)
+
+
 def _excesses(kept_out: DataFrame, models: LanguageModels) -> list[tuple[float, bool, int]]:
     """A histogram, in steps of a hundredth of a bit, of the excess under the right and under the best wrong model."""
     if not models.languages:
         return []
+    known, usual_bits = models.languages, models.usual_bits
 
-    def measure(texts: pa.Array, languages: pa.Array) -> pa.Array:
-        entropies, lengths = models.cross_entropies(texts)
-        own = pc.index_in(languages, pa.array(models.languages, languages.type)).fill_null(-1).to_numpy()
-        is_own = np.arange(len(models.languages)) == own[:, None]
+    def measure(entropies: np.ndarray, lengths: np.ndarray, _: pa.Array, languages: pa.Array) -> pa.Array:
+        own = pc.index_in(languages, pa.array(known, languages.type)).fill_null(-1).to_numpy()
+        is_own = np.arange(len(known)) == own[:, None]
 
         def excess(among: np.ndarray) -> pa.Array:
             allowed = np.where(among, entropies, np.inf)
-            values = allowed.min(axis=1) - models.usual_bits[allowed.argmin(axis=1)]
+            values = allowed.min(axis=1) - usual_bits[allowed.argmin(axis=1)]
             return pa.array(values, mask=np.isinf(values) | (lengths == 0))
 
         return record(right=excess(is_own), wrong=excess(~is_own))
 
-    measured = kept_out.select(sliced_udf(measure, "right double, wrong double")("text", "lang").alias("excess"))
-    outcomes = measured.selectExpr("stack(2, excess.right, true, excess.wrong, false) AS (bits, is_right)").dropna()
+    measured = _with_measures(kept_out, models, measure, "right double, wrong double", "text", "lang")
+    outcomes = measured.selectExpr("stack(2, `right`, true, wrong, false) AS (bits, is_right)").dropna()
     return sorted(map(tuple, outcomes.groupBy(F.round("bits", 2), "is_right").count().collect()))

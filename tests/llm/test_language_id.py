@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hangarcast.llm import jobs
 from hangarcast.llm.kneser_ney import CharacterModel, character_grams
 from hangarcast.llm.language_id import fit_languages, identify_languages
-from tests.compare import rows_of
+from tests.compare import assert_same, rows_of
 from tests.llm.samples import prose, table
 
 TRAINING = "the cat sat on the mat and then the rat ran at the cat"
@@ -92,3 +92,26 @@ def test_little_or_no_training_and_ties(spark, training, expected):
     models = fit_languages(table(spark, training, "lang string, text string"))
     row = identify_languages(table(spark, [(1, "the cat sat")]), models).first()
     assert (row.lang_pred, row.rejected) == (expected, expected == "und")
+
+
+def test_models_too_large_to_ship_give_the_same_results(spark, small_fleet):
+    schema = "doc_id long, lang string, text string"
+    # Made up for the test: rare letters, of which the Hangul ones set an n-gram's highest bit, and gibberish.
+    rare = table(spark, [(-1, "en", "þorn 한국어 문장 𝒜"), (-2, "ko", "한국어 문장 하나 한국어")], schema)
+    odd = [None, "", "12 + 3", prose(50, "gibberish"), "Привет", "þ 한국어", TRAINING, TRAINING]
+    docs = jobs.read_table(spark, small_fleet, "documents").select(*rare.columns).union(rare)
+    docs = docs.union(table(spark, [(None, None, text) for text in odd], schema))
+    docs = docs.withColumns({name: F.lit(0) for name in ("key", "row", "bits", "score")})
+
+    shipped, joined = fit_languages(docs), fit_languages(docs, max_grams=50)
+    assert joined.languages == shipped.languages
+    assert joined.usual_bits == pytest.approx(shipped.usual_bits, rel=1e-9)
+    assert (joined.intercept, joined.slope) == pytest.approx((shipped.intercept, shipped.slope), rel=1e-9)
+    assert_same(identify_languages(docs, joined), identify_languages(docs, shipped))
+
+
+def test_a_tie_with_nothing_shipped(spark):
+    models = fit_languages(table(spark, [("b", TRAINING), ("a", TRAINING)], "lang string, text string"), max_grams=0)
+    row = identify_languages(table(spark, [(1, "the cat sat")]), models).first()
+    assert (row.lang_pred, row.rejected) == ("a", False)
+    assert identify_languages(table(spark, []), models).isEmpty()
