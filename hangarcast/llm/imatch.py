@@ -37,7 +37,8 @@ class IMatch:
     ln(documents / documents with the term) lies in `[min_idf, max_idf]`: by default, those in one document of 5 to one
     of 10,000. Subset i, from 1, takes each with probability `decay ** i`. The first subsets thus survive the change of
     a word, and the last ones that of most of a long text. A text with fewer than `min_terms` terms in the lexicon gets
-    its first hash from all its terms, so that unrelated short texts don't share it.
+    every hash from all its terms. So unrelated short texts don't share the first, and near copies stay alike when they
+    are so many that their terms are too common for the lexicon.
     """
 
     min_idf: float = math.log(5)
@@ -52,7 +53,7 @@ class IMatch:
             raise ValueError("the band must not be empty, decay must lie in (0, 1) and subsets must not be negative")
 
     def likeness(self, a: str | Column, b: str | Column) -> Column:
-        """An estimate, from two fingerprints, of the Jaccard similarity of the lexicon terms; 1 if they are equal.
+        """An estimate, from two fingerprints, of the Jaccard similarity of the terms that count; 1 if they are equal.
 
         A subset agrees if it holds a shared term and no other. With ever thinner subsets, the number that do so is
         on average log(1 - similarity) / log(decay), whatever the length of the texts.
@@ -137,10 +138,11 @@ def _fingerprints(texts: pa.Array, lexicon: np.ndarray, imatch: IMatch) -> pa.Ar
     in_lexicon = (ragged.find(lexicon, distinct) < len(lexicon))[places]
 
     has_few = ragged.sums(in_lexicon, bounds) < imatch.min_terms
-    data, cuts = _packed(*ragged.keep(terms, bounds, in_lexicon | has_few[ragged.owners(bounds)]))
+    counted = in_lexicon | has_few[ragged.owners(bounds)]
+    data, cuts = _packed(*ragged.keep(terms, bounds, counted))
     hashes = [[xxhash.xxh3_128_hexdigest(data[start:end]) for start, end in cuts]]
 
-    places, bounds = ragged.keep(places, bounds, in_lexicon)
+    places, bounds = ragged.keep(places, bounds, counted)
     for number in range(1, imatch.subsets + 1):
         salt = xxhash.xxh3_64_intdigest(f"{imatch.seed} {number}".encode())
         drawn = ragged.scrambled(distinct ^ np.uint64(salt)) < int(imatch.decay**number * 2**64)
