@@ -55,8 +55,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `token_ids` and their number, `n_tokens`, in place of the text. Every row stays; a null text has no ids."""
-    return bpe.encode(docs, load_vocabulary()).withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Encode each text and decode it again. Every row stays; a null text has no ids and decodes to the empty text.
+
+    In place of the text come `token_ids`, their number `n_tokens`, and `decoded_sha256`, the digest of what they spell.
+    """
+    vocabulary = load_vocabulary()
+    encoded = bpe.encode(docs, vocabulary).withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    decoded = bpe.decode(encoded, vocabulary, text_column="decoded_sha256")
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded_sha256", 256))
 
 
 STAGES = [

@@ -1,12 +1,15 @@
 """The stages, one after another."""
 
+import hashlib
+import os
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from hangarcast.llm.jobs import read_table
+from hangarcast.llm.jobs import VOCABULARY_FILE, read_table
 from hangarcast.sources.workspace import staged
 from tests.llm.samples import prose, table
 
@@ -55,7 +58,14 @@ def test_the_mix_is_tokenized(outputs):
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 
 
+def test_the_tokens_are_decoded_again(outputs):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    texts = [tokenizer.decode(row.token_ids, skip_special_tokens=False) for row in outputs[-1]]
+    assert [row.decoded_sha256 for row in outputs[-1]] == [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+
+
 def test_an_empty_corpus_runs_through(spark, small_fleet, tmp_path):
     read_table(spark, small_fleet, "documents").limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.isEmpty() and result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens"]
+    assert result.isEmpty()
+    assert result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens", "decoded_sha256"]
