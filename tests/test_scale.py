@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from hangarcast.incremental.archive import SensorArchive
 from hangarcast.operators.matrix import build_matrix
 from hangarcast.operators.ordered import numbered, with_running_totals
 from hangarcast.plans import monitoring, records
@@ -42,6 +43,18 @@ def test_an_aircraft_day_with_most_of_the_figures_is_split_over_tasks(spark, sma
     assert "skew=true" in physical_plan(matrix)
 
 
+def test_the_archive_writes_readings_without_holding_and_sorting_them(spark, tmp_path):
+    landed_at = F.make_date(F.lit(2024), F.col("id") % 12 + 1, F.lit(1)).cast("timestamp_ntz")
+    readings = spark.range(240).select(F.col("id").cast("string").alias("file_name"), landed_at.alias("landed_at"))
+    table, options = SensorArchive(spark, str(tmp_path)).table, spark.conf.getAll
+    table.replace(readings)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan and "Exchange" not in plan
+    assert spark.conf.getAll == options and len(table.partitions) == 12
+    assert_same(table.read(), readings)
+
+
 def test_running_totals_spread_a_hot_group_and_equal_a_plain_window(spark, configure):
     configure(AS_IF_LARGE)
     group = F.when(F.col("id") % 10 < 9, 0).otherwise(F.col("id") % 700)
