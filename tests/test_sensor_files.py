@@ -63,6 +63,28 @@ def test_of_a_redelivered_file_only_the_latest_counts(spark, tmp_path):
     assert rows_of(readings_of(SensorFolder(str(tmp_path)).read(spark)).select("value")) == [(30.0,)]
 
 
+def test_a_folder_of_any_depth_is_listed_by_tasks(spark, tmp_path, monkeypatch):
+    files = [sensor_file(f"{number}-XY-AAA.csv", f"date;value\n2024-03-05 10:00:00;{number}") for number in range(30)]
+    for start, folder in enumerate(("", "june", "july.csv/week/day")):
+        land(tmp_path / folder, files[start::3])
+    sent, create = [], spark.createDataFrame
+
+    def spy(rows, schema):
+        sent.append(len(rows))
+        return create(rows, schema)
+
+    monkeypatch.setattr(spark, "createDataFrame", spy)
+    found = SensorFolder(str(tmp_path)).read(spark).select("file_name", "content")
+    assert rows_of(found) == sorted((file["file_name"], file["content"]) for file in files)
+    assert sum(sent) <= 1
+
+
+def test_an_empty_folder_has_no_files_and_a_missing_one_is_refused(spark, tmp_path):
+    assert SensorFolder(str(tmp_path)).read(spark).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        SensorFolder(str(tmp_path / "missing")).read(spark)
+
+
 def test_a_stream_refuses_a_folder_of_which_it_would_skip_files(spark, tmp_path):
     land(tmp_path, [sensor_file("_u-XY-AAA.csv", "date;value")])
     with pytest.raises(ValueError, match="a stream can't read"):
