@@ -6,7 +6,8 @@ that comparing all candidates would give, but most comparisons are spared:
 1. Each item is compared with one leader, the best connected item in its buckets. That joins a family of near copies,
    however large, in as many comparisons as it has members.
 2. Buckets that still hold several groups are settled exactly. Items are dealt into blocks of bounded size, and a task
-   takes a pair of blocks and compares those of their candidates that are in different groups.
+   takes a pair of blocks and compares those of their candidates that are in different groups. An item meets many others
+   here, so a `Screen` can rule out pairs first.
 """
 
 from collections.abc import Callable
@@ -23,6 +24,17 @@ from hangarcast.sources.workspace import Scratch
 BLOCK_ITEMS = 256
 
 
+@dataclass(frozen=True)
+class Screen:
+    """A cheap test that every similar pair passes.
+
+    `outline` reduces rows with `id` and `content` to `id` and `outline`, once for each id. `allows` tests two outlines.
+    """
+
+    outline: Callable[[DataFrame], DataFrame]
+    allows: Callable[[Column, Column], Column]
+
+
 @dataclass(frozen=True)
 class Comparison:
     """How to confirm a candidate pair.
@@ -34,6 +46,7 @@ class Comparison:
     attach: Callable[[DataFrame], DataFrame]
     similar: Callable[[Column, Column], Column]
     unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    screen: Screen | None = None
 
 
 def jaccard_at_least(a: Column, b: Column, threshold: float) -> Column:
@@ -58,6 +71,10 @@ def similar_groups(
     placed = scratch.stage(_dealt_into_blocks(items, followed, block_items, scratch))
     tiles = scratch.stage(_unsettled_tiles(placed, scratch))
     contents = items.join(placed.select("id", "group"), "id")
+    if comparison.screen:
+        in_tiles = tiles.select(F.explode(F.concat("left", "right")).alias("id")).distinct()
+        contents = scratch.stage(contents.join(in_tiles, "id"))
+        contents = scratch.stage(contents.join(comparison.screen.outline(contents), "id"))
     return connected_components(followed.union(_links_in_tiles(tiles, contents, comparison)), scratch)
 
 
@@ -155,4 +172,6 @@ def _links_in_tiles(tiles: DataFrame, contents: DataFrame, comparison: Compariso
         & (F.col("right.leader") != F.col("left.id"))
         & F.arrays_overlap("left.buckets", "right.buckets")
     )
+    if comparison.screen:
+        undecided &= comparison.screen.allows(F.col("left.outline"), F.col("right.outline"))
     return _confirmed(*sides, comparison, undecided).select("left.group", "right.group").toDF("a", "b").distinct()

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from hangarcast.llm.line_dedup import LineSimilarity, dedup_lines, line_bands
+from hangarcast.llm.line_dedup import LineSimilarity, bitmap_screen, dedup_lines, line_bands
 from hangarcast.sources import workspace
 from tests.compare import physical_plan, rows_of
 from tests.llm.samples import edited, prose, reaches, smallest_reachable, table
@@ -90,6 +90,18 @@ def test_bands_find_nearly_all_pairs_at_the_threshold_and_no_strangers(spark, le
     assert met <= {(pair, pair + 600) for pair in range(600)} and len(met) >= 0.985 * 600
 
 
+def test_the_screen_passes_every_similar_pair_and_rules_out_distant_ones(spark):
+    wholes = [prose(length, length)[:length] for length in (12, 27, 107, 507, 5007)]
+    lines = [*wholes, *(line[: len(line) - (len(line) - 7) // 5] for line in wholes), "ab" * 9, "ab" * 900, "é"]
+    lines += [edited(prose(60, "base"), edits, edits) for edits in range(20)]
+    screen, sets = bitmap_screen(LineSimilarity()), list(map(shingles, lines))
+    outlines = workspace.staged(screen.outline(table(spark, enumerate(lines), "id long, content string")), "outlines")
+    pairs = outlines.toDF("a", "one").crossJoin(outlines.toDF("b", "other"))
+    allowed = set(rows_of(pairs.where(screen.allows(F.col("one"), F.col("other"))).select("a", "b")))
+    assert allowed >= {(a, b) for a in range(len(sets)) for b in range(len(sets)) if reaches(sets[a], sets[b], 80)}
+    assert all(reaches(sets[a], sets[b], 65) for a, b in allowed if len(lines[a]) + len(lines[b]) < 1200)
+
+
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="power of two"):
         LineSimilarity(bins=6)
