@@ -30,6 +30,20 @@ def test_replayed_runs_are_stored_once_and_whole(spark, awkward, tmp_path, store
     }
 
 
+def test_stopped_batches_that_are_taken_over_share_a_folder_and_end_one_by_one(spark, store, tmp_path):
+    stopped = [run(f"search-{n}", "tuning", f"b{n}", 1, status="running", best_model=n == 3) for n in range(40)]
+    store.history.append(local_rows(spark, stopped, MODEL_RUNS))
+    assert len(list(tmp_path.glob("runs/*=*"))) == 1
+
+    resumed = Batch(store.history, "b7")
+    store.history.record(resumed.new_run("tuning", "trial", parent_run_id="search-7"))
+    resumed.close_searches()
+    ended = store.runs.where("status != 'running'").select("batch_id", "seq", "status")
+    assert rows_of(ended) == [("b7", 1, "finished"), ("b7", 2, "failed")]
+    store.history.retag()
+    assert rows_of(store.runs.groupBy("best_model").count()) == [(False, 41)]
+
+
 def test_closing_a_search_rewrites_no_other_batch(spark, store):
     others = [run("done", "tuning", "b1", 1), run("stopped", "tuning", "b2", 1, status="running")]
     store.history.append(local_rows(spark, others, MODEL_RUNS))
