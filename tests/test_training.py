@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hangarcast.domain import FEATURES, KEY
 from hangarcast.ml.families import FAMILIES, PARAMETERS, Family, Parameter
-from hangarcast.ml.fitting import measure
+from hangarcast.ml.fitting import measure, with_score
 from hangarcast.ml.scoring import classify
 from hangarcast.plans import common_sql, scoring, training
 from hangarcast.sources.schemas import MODEL_RUNS
@@ -23,7 +23,7 @@ from hangarcast.tracking.store import ModelStore
 from hangarcast.tuning import search
 from hangarcast.tuning.candidates import SearchSpaceExhausted, Surrogate, uniform_candidates
 from hangarcast.tuning.search import TrainingSets
-from tests.compare import assert_same, roc_area, rows_of, run_sql
+from tests.compare import assert_same, physical_plan, roc_area, rows_of, run_sql
 from tests.tables import logistic_model, run, write_tables
 
 
@@ -57,6 +57,23 @@ def fits(monkeypatch):
     return seen
 
 
+def test_fits_share_cached_vectors_and_give_the_same_model(spark, medium_matrix, tmp_path, monkeypatch):
+    seen, fit = [], search.fit
+
+    def spy(family, rows, *arguments):
+        seen.append((rows, physical_plan(rows)))
+        return fit(family, rows, *arguments)
+
+    monkeypatch.setattr(search, "fit", spy)
+    sets, params = TrainingSets(spark.createDataFrame(medium_matrix)), {"numTrees": 5, "maxDepth": 3}
+    (final,) = search.refit(sets, Batch(ModelStore(spark, str(tmp_path)).history), {"random_forest": params})
+    ((rows, plan),) = seen
+    assert "InMemoryTableScan" in plan and "InMemoryTableScan" not in physical_plan(rows.select(*KEY))
+
+    plain = fit(FAMILIES["random_forest"], sets.rows("fit", "validation"), params, sets.seed)
+    assert rows_of(with_score(final.pipeline, sets.rows("test"))) == rows_of(with_score(plain, sets.rows("test")))
+
+
 def test_train_and_select(spark, medium_fleet, medium_matrix, tmp_path, fits):
     result = {row.family: row for row in training.train_and_select(spark, medium_fleet, tmp_path).collect()}
     store, earlier = ModelStore(spark, str(tmp_path)), FleetTables(spark, medium_fleet)
