@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hangarcast.llm.union_find import connected_components
-from hangarcast.operators.joins import lookup
+from hangarcast.operators.joins import lookup, sifted
 from hangarcast.sources.workspace import Scratch
 
 BLOCK_ITEMS = 256
@@ -66,7 +66,14 @@ def similar_groups(
 
     The result lasts as long as `scratch`, and `block_items` doesn't change it.
     """
-    items = scratch.stage(comparison.attach(_candidates(signatures, scratch)))
+    return confirmed_groups(find_candidates(signatures, scratch), comparison, scratch, block_items)
+
+
+def confirmed_groups(
+    candidates: DataFrame, comparison: Comparison, scratch: Scratch, block_items: int = BLOCK_ITEMS
+) -> DataFrame:
+    """Like `similar_groups`, from the result of `find_candidates`."""
+    items = scratch.stage(comparison.attach(candidates))
     followed = scratch.stage(_links_to_leaders(items, comparison, block_items))
     placed = scratch.stage(_dealt_into_blocks(items, followed, block_items, scratch))
     tiles = scratch.stage(_unsettled_tiles(placed, scratch))
@@ -75,14 +82,14 @@ def similar_groups(
         in_tiles = tiles.select(F.explode(F.concat("left", "right")).alias("id")).distinct()
         contents = scratch.stage(contents.join(in_tiles, "id"))
         contents = scratch.stage(contents.join(comparison.screen.outline(contents), "id"))
-    return connected_components(followed.union(_links_in_tiles(tiles, contents, comparison)), scratch)
+    return connected_components(followed.union(_links_in_tiles(tiles, contents, comparison, scratch)), scratch)
 
 
-def _candidates(signatures: DataFrame, scratch: Scratch) -> DataFrame:
+def find_candidates(signatures: DataFrame, scratch: Scratch) -> DataFrame:
     """The items that share a bucket with another: `id`, those `buckets`, and the `leader` to be compared with."""
     entries = signatures.select("id", F.explode("bands").alias("bucket"))
     shared = scratch.stage(entries.groupBy("bucket").count().where(F.col("count") > 1))
-    members = scratch.stage(entries.join(shared, "bucket"))
+    members = scratch.stage(sifted(entries, shared, ["bucket"]).join(shared, "bucket"))
     ranked = members.withColumn("degree", F.sum("count").over(Window.partitionBy("id")))
     heads = ranked.groupBy("bucket").agg(F.max(F.struct("degree", "id")).alias("head"))
     by_item = lookup(members, heads, ["bucket"]).groupBy("id")
@@ -159,7 +166,14 @@ def _may_differ(a: str, b: str) -> Column:
     return F.coalesce(F.col(a) != F.col(b), F.lit(True))
 
 
-def _links_in_tiles(tiles: DataFrame, contents: DataFrame, comparison: Comparison) -> DataFrame:
+def _with_a_partner(left: DataFrame, right: DataFrame, undecided: Column, scratch: Scratch) -> list[DataFrame]:
+    """The rows of each side that are in an `undecided` pair of their `tile`. Only those are worth unpacking."""
+    paired = (F.col("left.tile") == F.col("right.tile")) & undecided
+    left = scratch.stage(left.alias("left").join(right.alias("right").hint("merge"), paired, "left_semi"))
+    return [left, right.alias("right").join(left.alias("left").hint("merge"), paired, "left_semi")]
+
+
+def _links_in_tiles(tiles: DataFrame, contents: DataFrame, comparison: Comparison, scratch: Scratch) -> DataFrame:
     """Links between groups."""
     sides = (
         tiles.select("tile", "is_one_block", F.explode(side).alias("id")).join(contents, "id")
@@ -174,4 +188,5 @@ def _links_in_tiles(tiles: DataFrame, contents: DataFrame, comparison: Compariso
     )
     if comparison.screen:
         undecided &= comparison.screen.allows(F.col("left.outline"), F.col("right.outline"))
+        sides = _with_a_partner(*sides, undecided, scratch)
     return _confirmed(*sides, comparison, undecided).select("left.group", "right.group").toDF("a", "b").distinct()

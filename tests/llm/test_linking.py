@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from hangarcast.llm.linking import Comparison, jaccard_at_least, similar_groups
+from hangarcast.llm.linking import Comparison, Screen, jaccard_at_least, similar_groups
 from hangarcast.llm.union_find import connected_components
 from hangarcast.sources.workspace import Scratch
 from tests.llm.samples import smallest_reachable, table
@@ -38,6 +38,25 @@ def test_groups_are_those_of_all_candidate_pairs_even_in_tiny_blocks(spark):
     assert {i: found.get(i, i) for i in items} == smallest_reachable(items, linked)
 
 
+def test_an_item_that_the_screen_leaves_no_partner_is_not_unpacked_in_a_tile(spark):
+    items = [(number, place, [0]) for number, place in enumerate([10, 12, 500, 700, 900])]
+    rows = table(spark, items, "id long, content long, bands array<long>")
+
+    def is_near(a, b):
+        return F.abs(a - b) <= 5
+
+    def unpack(side):
+        if "outline" in side.columns:
+            unpacked.update(row.id for row in side.collect())
+        return side
+
+    unpacked, screen = set(), Screen(lambda side: side.select("id", F.col("content").alias("outline")), is_near)
+    comparison = Comparison(lambda ids: ids.join(rows.drop("bands"), "id"), is_near, unpack, screen)
+    with Scratch(spark, "test") as scratch:
+        assert dict(similar_groups(rows, comparison, scratch).collect()) == {0: 0, 1: 0}
+    assert unpacked == {0, 1}
+
+
 def test_the_threshold_is_reached_exactly(spark):
     pairs = [(list(range(17)), list(range(20))), (list(range(1, 18)), list(range(21))), ([1], [1]), ([1], [2])]
     rows = table(spark, pairs, "a array<int>, b array<int>")

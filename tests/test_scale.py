@@ -5,12 +5,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hangarcast.incremental.archive import SensorArchive
+from hangarcast.operators.joins import sifted
 from hangarcast.operators.matrix import build_matrix
 from hangarcast.operators.ordered import numbered, with_running_totals
 from hangarcast.plans import monitoring, records
 from hangarcast.sources.tables import FleetStreams, FleetTables
 from hangarcast.streaming.micro_batches import UNTIL_CAUGHT_UP, for_each_batch
-from tests.compare import assert_same, physical_plan
+from tests.compare import assert_same, physical_plan, rows_of
 
 # Makes Spark treat a few megabytes as it would treat terabytes.
 AS_IF_LARGE = {
@@ -21,6 +22,14 @@ AS_IF_LARGE = {
 }
 
 
+@pytest.mark.parametrize(("most_words", "most_rows"), [(1000, 2_000), (16, 9_000), (1, 20_000)])
+def test_a_sieve_of_any_size_loses_no_match(spark, most_words, most_rows):
+    rows, table = spark.range(-10_000, 10_000), spark.range(-10_000, 10_000, 50)
+    passed = rows_of(sifted(rows, table, ["id"], most_words))
+    assert set(passed) >= set(rows_of(table)) and len(set(passed)) == len(passed) <= most_rows
+    assert sifted(rows, table.limit(0), ["id"], most_words).isEmpty()
+
+
 def test_the_matrix_reads_the_readings_once_and_only_what_it_needs(spark, small_fleet):
     plan = physical_plan(build_matrix(*FleetTables(spark, small_fleet).matrix_sources))
     assert plan.count("sensor_readings.parquet") == 1
