@@ -6,8 +6,11 @@ that comparing all candidates would give, but most comparisons are spared:
 1. Each item is compared with one leader, the best connected item in its buckets. That joins a family of near copies,
    however large, in as many comparisons as it has members.
 2. Buckets that still hold several groups are settled exactly. Items are dealt into blocks of bounded size, and a task
-   takes a pair of blocks and compares those of their candidates that are in different groups. An item meets many others
-   here, so a `Screen` can rule out pairs first.
+   takes a pair of blocks, a tile, and compares those of their candidates that are in different groups.
+
+An item of a large family is in many tiles. With a `Screen`, tiles hold only outlines at first, and an item is unpacked
+once for all its tiles, if it has a partner in any. Before that, an item that missed its leader tries a deputy, the
+nearest item in one block of the family, so that a single link spares its comparisons with all the other members.
 """
 
 from collections.abc import Callable
@@ -29,18 +32,20 @@ class Screen:
     """A cheap test that every similar pair passes.
 
     `outline` reduces rows with `id` and `content` to `id` and `outline`, once for each id. `allows` tests two outlines.
+    `distance` orders the pairs that pass, the likeliest first, and affects only speed.
     """
 
     outline: Callable[[DataFrame], DataFrame]
     allows: Callable[[Column, Column], Column]
+    distance: Callable[[Column, Column], Column] = lambda a, b: F.lit(0)
 
 
 @dataclass(frozen=True)
 class Comparison:
     """How to confirm a candidate pair.
 
-    `attach` adds the column `content` to rows with an `id`. Contents are what gets shuffled; after the last shuffle
-    `unpack` turns them into the values that `similar` compares.
+    `attach` adds the column `content` to rows with an `id`. `unpack` turns contents into the values that `similar`
+    compares, which may be much larger.
     """
 
     attach: Callable[[DataFrame], DataFrame]
@@ -77,12 +82,13 @@ def confirmed_groups(
     followed = scratch.stage(_links_to_leaders(items, comparison, block_items))
     placed = scratch.stage(_dealt_into_blocks(items, followed, block_items, scratch))
     tiles = scratch.stage(_unsettled_tiles(placed, scratch))
-    contents = items.join(placed.select("id", "group"), "id")
     if comparison.screen:
-        in_tiles = tiles.select(F.explode(F.concat("left", "right")).alias("id")).distinct()
-        contents = scratch.stage(contents.join(in_tiles, "id"))
-        contents = scratch.stage(contents.join(comparison.screen.outline(contents), "id"))
-    return connected_components(followed.union(_links_in_tiles(tiles, contents, comparison, scratch)), scratch)
+        links = _screened_links(tiles, items, placed, comparison, block_items, scratch)
+    else:
+        contents = items.join(placed.select("id", "group"), "id")
+        left, right = (comparison.unpack(side.join(contents, "id").repartition("tile")) for side in _sides(tiles))
+        links = _links_in_tiles(left, right, comparison, _is_undecided())
+    return connected_components(followed.union(links), scratch)
 
 
 def find_candidates(signatures: DataFrame, scratch: Scratch) -> DataFrame:
@@ -103,11 +109,13 @@ def _in_blocks(rows: DataFrame, pool: str, block_items: int) -> DataFrame:
     return sized.withColumn("block", F.xxhash64(pool, F.pmod(F.xxhash64("id"), blocks)))
 
 
-def _confirmed(left: DataFrame, right: DataFrame, comparison: Comparison, undecided: Column) -> DataFrame:
-    """The `undecided` pairs of a row `left` and a row `right` in the same `tile` that are similar."""
-    left, right = (comparison.unpack(side.repartition("tile")) for side in (left, right))
-    pairs = left.alias("left").join(right.alias("right").hint("merge"), "tile")
-    return pairs.where(undecided & comparison.similar(F.col("left.content"), F.col("right.content")))
+def _pairs(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
+    """The pairs of a row `left` and a row `right` in the same `tile` that meet `condition`."""
+    return left.alias("left").join(right.alias("right").hint("merge"), "tile").where(condition)
+
+
+def _both(column: str) -> tuple[Column, Column]:
+    return F.col(f"left.{column}"), F.col(f"right.{column}")
 
 
 def _links_to_leaders(items: DataFrame, comparison: Comparison, block_items: int) -> DataFrame:
@@ -115,8 +123,9 @@ def _links_to_leaders(items: DataFrame, comparison: Comparison, block_items: int
     followers = _in_blocks(items.where(F.col("id") != F.col("leader")), "leader", block_items)
     followers = followers.withColumnRenamed("block", "tile")
     leaders = followers.select("tile", F.col("leader").alias("id")).distinct().join(items, "id")
-    sides = (side.select("tile", "id", "content") for side in (followers, leaders))
-    return _confirmed(*sides, comparison, F.lit(True)).select("left.id", "right.id").toDF("a", "b").distinct()
+    sides = (side.select("tile", "id", "content").repartition("tile") for side in (followers, leaders))
+    similar = _pairs(*map(comparison.unpack, sides), comparison.similar(*_both("content")))
+    return similar.select(*_both("id")).toDF("a", "b").distinct()
 
 
 def _dealt_into_blocks(items: DataFrame, followed: DataFrame, block_items: int, scratch: Scratch) -> DataFrame:
@@ -166,27 +175,82 @@ def _may_differ(a: str, b: str) -> Column:
     return F.coalesce(F.col(a) != F.col(b), F.lit(True))
 
 
-def _with_a_partner(left: DataFrame, right: DataFrame, undecided: Column, scratch: Scratch) -> list[DataFrame]:
-    """The rows of each side that are in an `undecided` pair of their `tile`. Only those are worth unpacking."""
-    paired = (F.col("left.tile") == F.col("right.tile")) & undecided
-    left = scratch.stage(left.alias("left").join(right.alias("right").hint("merge"), paired, "left_semi"))
-    return [left, right.alias("right").join(left.alias("left").hint("merge"), paired, "left_semi")]
+def _sides(tiles: DataFrame) -> list[DataFrame]:
+    return [tiles.select("tile", "is_one_block", F.explode(side).alias("id")) for side in ("left", "right")]
 
 
-def _links_in_tiles(tiles: DataFrame, contents: DataFrame, comparison: Comparison, scratch: Scratch) -> DataFrame:
-    """Links between groups."""
-    sides = (
-        tiles.select("tile", "is_one_block", F.explode(side).alias("id")).join(contents, "id")
-        for side in ("left", "right")
-    )
-    undecided = (
-        (~F.col("left.is_one_block") | (F.col("left.id") < F.col("right.id")))
-        & (F.col("left.group") != F.col("right.group"))
-        & (F.col("left.leader") != F.col("right.id"))
+def _is_untried() -> Column:
+    """Whether `left` and `right` are candidates of which neither leads the other."""
+    return (
+        (F.col("left.leader") != F.col("right.id"))
         & (F.col("right.leader") != F.col("left.id"))
-        & F.arrays_overlap("left.buckets", "right.buckets")
+        & F.arrays_overlap(*_both("buckets"))
     )
-    if comparison.screen:
-        undecided &= comparison.screen.allows(F.col("left.outline"), F.col("right.outline"))
-        sides = _with_a_partner(*sides, undecided, scratch)
-    return _confirmed(*sides, comparison, undecided).select("left.group", "right.group").toDF("a", "b").distinct()
+
+
+def _is_undecided() -> Column:
+    is_ordered = ~F.col("left.is_one_block") | (F.col("left.id") < F.col("right.id"))
+    return is_ordered & (F.col("left.group") != F.col("right.group")) & _is_untried()
+
+
+def _links_in_tiles(left: DataFrame, right: DataFrame, comparison: Comparison, undecided: Column) -> DataFrame:
+    """Links between groups, from the unpacked sides of the tiles."""
+    similar = _pairs(left, right, undecided & comparison.similar(*_both("content")))
+    return similar.select(*_both("group")).toDF("a", "b").distinct()
+
+
+def _screened_links(
+    tiles: DataFrame, items: DataFrame, placed: DataFrame, comparison: Comparison, block_items: int, scratch: Scratch
+) -> DataFrame:
+    """Links that settle the `tiles`. How often an item is unpacked doesn't depend on how many of them it is in."""
+    in_tiles = tiles.select(F.explode(F.concat("left", "right")).alias("id")).distinct()
+    contents = scratch.stage(items.select("id", "content").join(in_tiles, "id"))
+    outlined = scratch.stage(placed.join(comparison.screen.outline(contents), "id"))
+    adopted = _links_to_deputies(outlined, contents, comparison, block_items, scratch)
+    outlined = outlined.join(adopted.toDF("group", "larger"), "group", "left")
+    outlined = outlined.select("id", "leader", "buckets", F.coalesce("larger", "group").alias("group"), "outline")
+
+    undecided = _is_undecided() & comparison.screen.allows(*_both("outline"))
+    left, right = _with_a_partner(tiles, outlined, undecided, scratch)
+    wanted = outlined.join(left.union(right).select("id").distinct(), "id").join(contents, "id")
+    unpacked = scratch.stage(comparison.unpack(wanted.repartition("id")))
+    return adopted.union(_links_in_tiles(left.join(unpacked, "id"), right.join(unpacked, "id"), comparison, undecided))
+
+
+def _links_to_deputies(
+    outlined: DataFrame, contents: DataFrame, comparison: Comparison, block_items: int, scratch: Scratch
+) -> DataFrame:
+    """Links from small groups `a` to larger ones `b`, from one comparison at most for each small group."""
+    deputies = scratch.stage(_deputies(outlined, comparison.screen, block_items))
+    if deputies.isEmpty():
+        return deputies.select("a", "b")
+    items = contents.join(deputies.select("id", F.col("deputy").alias("leader")), "id", "left")
+    confirmed = _links_to_leaders(items, comparison, block_items).select(F.col("a").alias("id"))
+    return scratch.stage(deputies.join(confirmed, "id").select("a", "b"))
+
+
+def _deputies(outlined: DataFrame, screen: Screen, block_items: int) -> DataFrame:
+    """For small groups `a`, the likeliest pair of a member `id` and a `deputy` in a larger group `b`.
+
+    Where a leader's followers fill several blocks, all of them look in the same one, which is of their largest group.
+    """
+    blocks = outlined.groupBy("leader", "block").agg(F.max("group_size").alias("size"))
+    panels = blocks.groupBy("leader").agg(F.max(F.struct("size", "block")).alias("panel"), F.count("*").alias("blocks"))
+    seats = blocks.where(F.col("size") < block_items).join(panels.where(F.col("blocks") > 1), "leader")
+    left, right = (
+        seats.select(F.col("block").alias("tile"), block).join(outlined, "block") for block in ("block", "panel.block")
+    )
+    is_larger = F.struct("left.group_size", "left.group") < F.struct("right.group_size", "right.group")
+    pairs = _pairs(left, right, is_larger & _is_untried() & screen.allows(*_both("outline")))
+    pair = F.struct("left.id", F.col("right.id").alias("deputy"), F.col("right.group").alias("b"))
+    rank = F.struct(-F.col("right.group_size"), screen.distance(*_both("outline")), pair)
+    return pairs.groupBy(F.col("left.group").alias("a")).agg(F.min_by(pair, rank).alias("pair")).select("a", "pair.*")
+
+
+def _with_a_partner(tiles: DataFrame, outlined: DataFrame, undecided: Column, scratch: Scratch) -> list[DataFrame]:
+    """The rows of each side that are in an `undecided` pair of their `tile`. Only those are worth unpacking."""
+    left, right = (side.join(outlined, "id") for side in _sides(tiles))
+    paired, kept = (F.col("left.tile") == F.col("right.tile")) & undecided, ["tile", "is_one_block", "id"]
+    left = scratch.stage(left.alias("left").join(right.alias("right").hint("merge"), paired, "left_semi"))
+    right = right.alias("right").join(left.alias("left").hint("merge"), paired, "left_semi")
+    return [left.select(kept), scratch.stage(right.select(kept))]

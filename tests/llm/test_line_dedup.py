@@ -102,6 +102,17 @@ def test_the_screen_passes_every_similar_pair_and_rules_out_distant_ones(spark):
     assert all(reaches(sets[a], sets[b], 65) for a, b in allowed if len(lines[a]) + len(lines[b]) < 1200)
 
 
+def test_the_screen_tells_apart_the_near_copies_of_a_long_line(spark):
+    base = prose(150, "family")
+    lines = [base, f"{base} {base}", *(edited(base, copy % 12, copy) for copy in range(60))]
+    screen, sets = bitmap_screen(LineSimilarity()), list(map(shingles, lines))
+    outlines = workspace.staged(screen.outline(table(spark, enumerate(lines), "id long, content string")), "outlines")
+    pairs = outlines.toDF("a", "one").crossJoin(outlines.toDF("b", "other"))
+    allowed = set(rows_of(pairs.where(screen.allows(F.col("one"), F.col("other"))).select("a", "b")))
+    assert allowed >= {(a, b) for a in range(len(sets)) for b in range(len(sets)) if reaches(sets[a], sets[b], 80)}
+    assert all(reaches(sets[a], sets[b], 75) for a, b in allowed)
+
+
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="power of two"):
         LineSimilarity(bins=6)

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from hangarcast.llm.linking import Comparison, Screen, jaccard_at_least, similar_groups
@@ -57,6 +58,30 @@ def test_an_item_that_the_screen_leaves_no_partner_is_not_unpacked_in_a_tile(spa
     assert unpacked == {0, 1}
 
 
+@pytest.mark.parametrize("is_misled", [False, True])
+def test_a_family_of_many_blocks_is_unpacked_in_proportion_to_its_size(spark, is_misled):
+    # Points on a line. The last leads; those at 8 and 10 reach it through others, and those at 16 only pass the screen.
+    places = [16] * 20 + [8, 10] * 20 + [3, 4, 5] * 30 + [0]
+    items = [(number, place, [0]) for number, place in enumerate(places)]
+    rows = table(spark, items, "id long, content long, bands array<long>")
+
+    def unpack(side):
+        unpacked.append(side.count())
+        return side
+
+    unpacked = []
+    screen = Screen(
+        outline=lambda side: side.select("id", F.col("content").alias("outline")),
+        allows=lambda a, b: F.abs(a - b) <= 12,
+        distance=lambda a, b: -F.abs(a - b) if is_misled else F.abs(a - b),
+    )
+    comparison = Comparison(lambda ids: ids.join(rows, "id"), lambda a, b: F.abs(a - b) <= 5, unpack, screen)
+    with Scratch(spark, "test") as scratch:
+        found = dict(similar_groups(rows, comparison, scratch, block_items=8).collect())
+    assert found == smallest_reachable(range(len(places)), lambda a, b: abs(places[a] - places[b]) <= 5)
+    assert sum(unpacked) <= 3 * len(places)
+
+
 def test_the_threshold_is_reached_exactly(spark):
     pairs = [(list(range(17)), list(range(20))), (list(range(1, 18)), list(range(21))), ([1], [1]), ([1], [2])]
     rows = table(spark, pairs, "a array<int>, b array<int>")
