@@ -214,7 +214,9 @@ def _screened_links(
     left, right = _with_a_partner(tiles, outlined, undecided, scratch)
     wanted = outlined.join(left.union(right).select("id").distinct(), "id").join(contents, "id")
     unpacked = scratch.stage(comparison.unpack(wanted.repartition("id")))
-    return adopted.union(_links_in_tiles(left.join(unpacked, "id"), right.join(unpacked, "id"), comparison, undecided))
+    # Tiles are of bounded size. Dealing them explicitly keeps Spark from splitting both sides as if they were skewed.
+    left, right = (side.join(unpacked, "id").repartition("tile") for side in (left, right))
+    return adopted.union(_links_in_tiles(left, right, comparison, undecided))
 
 
 def _links_to_deputies(
