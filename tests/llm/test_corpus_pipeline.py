@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from hangarcast.llm import line_dedup
 from hangarcast.llm.jobs import VOCABULARY_FILE, read_table
 from hangarcast.sources.workspace import staged
-from tests.llm.samples import prose, table
+from tests.llm.samples import edited, prose, table
+from tests.llm.test_line_dedup import by_all_pairs
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +51,21 @@ def test_no_line_is_left_twice(outputs):
     assert max(lines.values()) == 1 and all(row.n_chars == len(row.text) for row in outputs[2])
 
 
+def test_a_large_family_of_lines_is_shingled_in_proportion_to_its_size(spark, small_fleet, monkeypatch):
+    texts = [(doc, edited(prose(60, "family"), (1, 1, 2, 3)[doc % 4], doc)) for doc in range(1500)]
+    docs = table(spark, texts).withColumn("n_chars", F.length("text"))
+    shingled, as_sets = [], line_dedup._as_shingle_sets
+
+    def spy(lines, similarity):
+        shingled.append(lines.count())
+        return as_sets(lines, similarity)
+
+    monkeypatch.setattr(line_dedup, "_as_shingle_sets", spy)
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, small_fleet).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept)) == [(doc, text) for doc, text in by_all_pairs(texts) if text]
+    assert sum(shingled) <= 3 * len(texts)
+
+
 def test_the_mix_is_tokenized(outputs):
     kept, mixed, encoded = outputs[3:]
     size_before, size_after = (sum(len(row.text.split()) for row in rows) for rows in (kept, mixed))
