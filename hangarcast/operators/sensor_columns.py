Stop redoing header and field work on every sensor line

Symptom: sensor_all_columns_load took far more CPU than parsing and writing its readings needs.
Evidence: Every line rebuilt its header's keys and a map of its fields, was split up to four times, and had date and value parsed again after its check. Writing the wide table alone took 25 JVM CPU seconds.
Fix: Match a header once for its file, and reuse the fields, date and value that checking a line has produced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1178 -> 735 s, shuffle 0.22 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.28 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 69 -> 38 MB; at 6 GB of input CPU 7539 -> 4032 s, shuffle 1.32 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 1.69 GB, longest task 84 -> 134 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1056 -> 672 s, shuffle 0.22 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.28 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 69 -> 38 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.functions.text import as_number, as_time
-from hangarcast.operators.sensor_lines import SEPARATOR, data_lines
+from hangarcast.operators.sensor_lines import data_lines
 
 # The types that a column can take, narrowest first, each with how a field is read as one; null if it can't be.
 READERS = {
@@ -15,12 +15,14 @@ READERS = {
     "timestamp": as_time,
     "string": lambda field: F.nullif(field, F.lit("")),
 }
+# The columns that checking a line has read already, each with the type that it was read as.
+PARSED = {"date": "timestamp", "value": "double"}
 LINE_COLUMNS = ("file_name", "aircraftid", "line_number")
 OTHER_FIELDS = "other_fields"
 
 
-def _valid_lines(files: DataFrame) -> DataFrame:
-    return data_lines(files).where(F.col("reason").isNull()).withColumn("fields", F.split("line_text", SEPARATOR))
+def _valid_lines(files: DataFrame, **per_file: Column) -> DataFrame:
+    return data_lines(files, **per_file).where(F.col("reason").isNull())
 
 
 def _repeat_number(name: Column, place: Column) -> Column:
@@ -28,8 +30,9 @@ def _repeat_number(name: Column, place: Column) -> Column:
     return place + 1 - F.size(F.array_remove(F.slice("column_names", 1, place + 1), name))
 
 
-def _fields(files: DataFrame) -> DataFrame:
-    fields = _valid_lines(files).select(*LINE_COLUMNS, "column_names", F.posexplode("fields").alias("place", "field"))
+def _fields(files: DataFrame, **per_file: Column) -> DataFrame:
+    # Every line has a field. For a plain `posexplode`, Spark would make sure of that by splitting the line again.
+    fields = _valid_lines(files, **per_file).select("*", F.posexplode_outer("fields").alias("place", "field"))
     return fields.withColumn("column_name", F.get("column_names", "place"))
 
 
@@ -39,24 +42,26 @@ def infer_columns(files: DataFrame) -> DataFrame:
     That is the narrowest type that holds all its non-empty fields in all readings; `value` is always a double.
     """
     field, name = F.col("field"), F.col("column_name")
-    holds = [F.when(F.bool_and(F.when(field != "", read(field).isNotNull())), kind) for kind, read in READERS.items()]
+    known = [F.when(name == parsed, kind) for parsed, kind in PARSED.items()]
+    is_unread = ~name.isin(*PARSED) & (field != "")
+    holds = [F.when(F.bool_and(F.when(is_unread, read(field).isNotNull())), kind) for kind, read in READERS.items()]
     return (
-        _fields(files)
+        _fields(files, repeat_numbers=F.transform("column_names", _repeat_number))
         .groupBy("column_name")
         .agg(
             F.count("*").alias("fields"),
-            F.max(_repeat_number(name, F.col("place"))).alias("repeats"),
-            F.coalesce(F.when(name == "value", "double"), *holds, F.lit("string")).alias("column_type"),
+            F.max(F.get("repeat_numbers", "place")).alias("repeats"),
+            F.coalesce(*known, *holds, F.lit("string")).alias("column_type"),
         )
     )
 
 
 def typed_fields(files: DataFrame, columns: DataFrame) -> DataFrame:
     """One row per reading and field, whose value is in the column for its type; an empty field has none."""
-    values = [
-        F.when(F.col("column_type") == kind, read(F.col("field"))).alias(f"{kind}_value")
-        for kind, read in READERS.items()
-    ]
+    read_as = {kind: read(F.col("field")) for kind, read in READERS.items()}
+    for name, kind in PARSED.items():
+        read_as[kind] = F.when(F.col("column_name") == name, F.col(name)).otherwise(read_as[kind])
+    values = [F.when(F.col("column_type") == kind, value).alias(f"{kind}_value") for kind, value in read_as.items()]
     number = (F.col("place") + 1).alias("column_number")
     fields = _fields(files).join(columns, "column_name")
     return fields.select("file_name", "line_number", number, "column_name", "column_type", *values)
@@ -71,17 +76,32 @@ def wide_readings(files: DataFrame, columns: DataFrame, max_columns: int = 500)
     """
     repeats = columns.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
     chosen = repeats.orderBy(F.desc("fields"), "column_name", "repeat").limit(max_columns).collect()
-    keys = F.transform("column_names", lambda name, place: F.concat_ws(":", _repeat_number(name, place), name))
-    lines = _valid_lines(files).withColumn("by_key", F.map_from_arrays(keys, "fields"))
-
-    typed, taken = {}, {*LINE_COLUMNS, OTHER_FIELDS}
-    for column in sorted(chosen, key=lambda column: _plain_name(column.column_name) != column.column_name):
-        key, name = f"{column.repeat}:{column.column_name}", _free_name(_plain_name(column.column_name), taken)
-        value = READERS[column.column_type](F.col("by_key")[key])
-        typed[key] = value.alias(name, metadata={"comment": column.column_name})
+    chosen.sort(key=lambda column: _plain_name(column.column_name) != column.column_name)
+    chosen_keys = F.lit([f"{column.repeat}:{column.column_name}" for column in chosen]).cast("array<string>")
+    lines = _valid_lines(
+        files,
+        keys=F.transform("column_names", lambda name, place: F.concat_ws(":", _repeat_number(name, place), name)),
+        chosen_places=_places(chosen_keys),
+        other_keys=F.array_except("keys", chosen_keys),
+        other_places=_places(F.col("other_keys")),
+    )
+
+    typed, taken = [], {*LINE_COLUMNS, OTHER_FIELDS}
+    for number, column in enumerate(chosen):
+        if column.repeat == 1 and PARSED.get(column.column_name) == column.column_type:
+            value = F.col(column.column_name)
+        else:
+            value = READERS[column.column_type](F.get("fields", F.get("chosen_places", number)))
+        name = _free_name(_plain_name(column.column_name), taken)
+        typed.append(value.alias(name, metadata={"comment": column.column_name}))
         taken.add(name)
-    others = F.map_filter("by_key", lambda key, _: ~key.isin(*typed))
-    return lines.select(*LINE_COLUMNS, *typed.values(), others.alias(OTHER_FIELDS))
+    others = F.map_from_arrays("other_keys", F.transform("other_places", lambda place: F.get("fields", place)))
+    return lines.select(*LINE_COLUMNS, *typed, others.alias(OTHER_FIELDS))
+
+
+def _places(wanted: Column) -> Column:
+    """Where each of the `wanted` keys stands among the `keys` of a header, from 0; -1 if it isn't there."""
+    return F.transform(wanted, lambda key: F.array_position("keys", key).cast("int") - 1)
 
 
 def _plain_name(header: str) -> str:

@@ -21,14 +21,16 @@ def sensor_files_only(files: DataFrame) -> DataFrame:
     return files.where(is_sensor_file(F.col("file_name")))
 
 
-def split_lines(files: DataFrame) -> DataFrame:
+def split_lines(files: DataFrame, **per_file: Column) -> DataFrame:
     """One row per line of each file, with the file's `header` and the header's `column_names`.
 
     `role` is `header`, `data`, or null for an empty line. An empty file has one empty line.
+    `per_file` adds columns, in order, that follow from the header and are worked out once for all lines of a file.
+    They are null for a file without a valid header or without data lines, whose first line may be junk of any length.
     """
     header = F.get(F.array_remove("lines", ""), 0)
     line = F.col("line_text")
-    return (
+    files = (
         files.withColumn("lines", F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n"))
         .withColumns({"aircraftid": aircraft_id(F.col("file_name")), "header": header})
         .withColumns(
@@ -38,7 +40,12 @@ def split_lines(files: DataFrame) -> DataFrame:
             }
         )
         .withColumns({"date_field": _only_field("date"), "value_field": _only_field("value")})
-        .select("*", F.posexplode_outer("lines").alias("line_index", "line_text"))
+    )
+    has_data = has_valid_header() & (F.size(F.array_remove("lines", "")) > 1)
+    for name, column in per_file.items():
+        files = files.withColumn(name, F.when(has_data, column))
+    return (
+        files.select("*", F.posexplode_outer("lines").alias("line_index", "line_text"))
         .withColumn("line_number", F.col("line_index").cast("bigint") + 1)
         .withColumn(
             "role", F.when(F.col("line_number") == F.col("header_line"), "header").when(line != "", "data")
@@ -59,7 +66,7 @@ def has_valid_header() -> Column:
 
 
 def parse_fields(lines: DataFrame) -> DataFrame:
-    """Add `date`, `value` and the `reason` why a line is no reading, which is null if it is one."""
+    """Add `fields`, `date`, `value` and the `reason` why a line is no reading, which is null if it is one."""
     reason = (
         F.when(~has_valid_header(), "bad_header")
         .when(F.size("fields") != F.size("column_names"), "field_count")
@@ -71,13 +78,13 @@ def parse_fields(lines: DataFrame) -> DataFrame:
         lines.withColumn("fields", F.split("line_text", SEPARATOR))
         .withColumns(typed)
         # Without a generator in between, Spark repeats the parsing inside each later filter.
-        .select(*lines.columns, F.inline(F.array(F.struct("date", "value", reason.alias("reason")))))
+        .select(*lines.columns, "fields", F.inline(F.array(F.struct("date", "value", reason.alias("reason")))))
     )
 
 
-def data_lines(files: DataFrame) -> DataFrame:
-    """The parsed data lines of the sensor files among `files`."""
-    return parse_fields(split_lines(sensor_files_only(files)).where(F.col("role") == "data"))
+def data_lines(files: DataFrame, **per_file: Column) -> DataFrame:
+    """The parsed data lines of the sensor files among `files`; `per_file` is as for `split_lines`."""
+    return parse_fields(split_lines(sensor_files_only(files), **per_file).where(F.col("role") == "data"))
 
 
 def readings_of(files: DataFrame) -> DataFrame:

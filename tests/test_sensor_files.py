@@ -7,15 +7,16 @@ import pytest
 
 from hangarcast import workflow
 from hangarcast.incremental.sensor_load import SensorLoad
-from hangarcast.operators.sensor_columns import infer_columns, wide_readings
+from hangarcast.operators.sensor_columns import infer_columns, typed_fields, wide_readings
 from hangarcast.operators.sensor_lines import flight_readings, readings_of, rejected_lines_of
 from hangarcast.plans import ingest
 from hangarcast.sources.schemas import SENSOR_FILES
 from hangarcast.sources.sensor_folder import SensorFolder
-from hangarcast.sources.tables import local_rows
+from hangarcast.sources.tables import FleetTables, local_rows
+from hangarcast.sources.workspace import staged
 from hangarcast.streaming.sensors import ingest_files
 from tests.awkward_fleet import DAMAGED_FILES
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_same, physical_plan, rows_of
 from tests.tables import land, sensor_file
 
 LISTED_FILES = [file for file in DAMAGED_FILES if not file["file_name"].startswith((".", "_"))]
@@ -119,6 +120,45 @@ def test_all_columns_are_matched_by_name_and_none_is_lost(spark, tmp_path):
     assert wide_readings(table.limit(0), infer_columns(table.limit(0))).isEmpty()
 
 
+def test_a_header_is_matched_once_for_its_file_and_a_line_is_split_once(spark, awkward):
+    files = FleetTables(spark, awkward).files
+    columns = staged(infer_columns(files), "columns")
+    for rows in (infer_columns(files), wide_readings(files, columns), typed_fields(files, columns)):
+        _, per_line = physical_plan(rows).split("posexplode(lines")
+        assert per_line.count("split(line_text") == 1
+        assert "slice(" not in per_line and "array_position(" not in per_line
+
+
+def test_odd_and_repeated_files_keep_their_fields_beyond_the_typed_columns(spark):
+    time = datetime(2024, 3, 5, 10)
+    twice = sensor_file("1-XY-AAA.csv", f"a;date;a;value;;z\n1;{time};2.5;;{time};\n1;never;hot;3;;")
+    files = [
+        twice,
+        twice,
+        sensor_file("2-XY-BBB.csv", f"value;z;date;a\n7;x;{time};"),
+        sensor_file("3-XY-BBB.csv", ";" * 200_000 + f"\n{time};1"),
+        sensor_file("4-XY-BBB.csv", "date;value" + ";" * 200_000),
+        sensor_file("5-XY-BBB.csv", ""),
+        sensor_file("6-XY-BBB.csv", None),
+        sensor_file(None, twice["content"]),
+    ]
+    table = local_rows(spark, files, SENSOR_FILES)
+    columns = infer_columns(table)
+    assert rows_of(columns) == [
+        ("", 2, 1, "timestamp"),
+        ("a", 5, 2, "double"),
+        ("date", 3, 1, "timestamp"),
+        ("value", 3, 1, "double"),
+        ("z", 3, 1, "string"),
+    ]
+    assert typed_fields(table, columns).count() == 16
+    wide = wide_readings(table, columns, max_columns=3).orderBy("file_name")
+    assert [tuple(row) for row in wide.select("a", "a_2", "date", "other_fields").collect()] == [
+        *[(1.0, 2.5, time, {"1:value": "", "1:": str(time), "1:z": ""})] * 2,
+        (None, None, time, {"1:value": "7", "1:z": "x"}),
+    ]
+
+
 def test_the_pattern_chooses_the_files(spark, tmp_path):
     land(tmp_path, LISTED_FILES)
     chosen = SensorFolder(str(tmp_path), "*-ZZ-ZZZ.csv").read(spark)
