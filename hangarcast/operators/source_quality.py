@@ -12,6 +12,11 @@ from hangarcast.operators.utilization import known_aircraft
 
 HOURS_PER_DAY = 24
 
+# A task that tells so many identities apart holds about 100 MB.
+ROWS_PER_TASK = 500_000
+# Rows are counted in so many buckets, by the hash of their identity, to see where the very common ones are.
+BUCKETS = 1024
+
 
 def quality_report(readings: DataFrame, utilization: DataFrame, interruptions: DataFrame) -> DataFrame:
     """One row per source table and check, with the table's size and the number of failing rows."""
@@ -47,6 +52,22 @@ def _any_null(columns: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, (F.isnull(name) for name in columns))
 
 
+def _distinct(identities: DataFrame) -> DataFrame:
+    """Like `distinct`, for rows of which nearly all occur once.
+
+    Spark drops repeats before the shuffle too, so that a task would hold all that it scans. Here rows are shuffled
+    first, to as many tasks as their number needs. A very common row would then swamp one task, so the buckets that
+    have one are left to Spark's way.
+    """
+    bucket = F.pmod(F.xxhash64(*identities.columns), F.lit(BUCKETS))
+    sizes = dict(identities.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    is_crowded = bucket.isin([number for number, size in sizes.items() if size > total / BUCKETS + ROWS_PER_TASK])
+    tasks = max(total // ROWS_PER_TASK + 1, identities.sparkSession.sparkContext.defaultParallelism)
+    spread = identities.where(~is_crowded).repartition(tasks, *identities.columns)
+    return spread.distinct().union(identities.where(is_crowded).distinct())
+
+
 def _check_table(
     name: str,
     rows: DataFrame,
@@ -54,21 +75,14 @@ def _check_table(
     checks: Mapping[str, Column],
     known: DataFrame | None = None,
 ) -> DataFrame:
-    """Run all checks in one scan, rolling up from identity to aircraft to the table.
+    """Count the rows that fail each check, rolling up from aircraft to the table.
 
     Rows beyond the first of an `identity` count as `repeated`. With `known`, rows of other aircraft
     count as `unknown_aircraft`; that join sees one row per aircraft.
     """
-    names = [*checks, "repeated"]
-    per_aircraft = (
-        rows.groupBy(*identity)
-        .agg(
-            F.count("*").alias("total_rows"),
-            (F.count("*") - 1).alias("repeated"),
-            *(F.count_if(failing).alias(check) for check, failing in checks.items()),
-        )
-        .groupBy("aircraftid")
-        .agg(*(F.sum(column).alias(column) for column in ("total_rows", *names)))
+    names = [*checks]
+    per_aircraft = rows.groupBy("aircraftid").agg(
+        F.count("*").alias("total_rows"), *(F.count_if(failing).alias(check) for check, failing in checks.items())
     )
     if known is not None:
         names.append("unknown_aircraft")
@@ -76,8 +90,10 @@ def _check_table(
         per_aircraft = per_aircraft.join(known, "aircraftid", "left").withColumn(
             "unknown_aircraft", F.when(is_unknown, F.col("total_rows"))
         )
+    identities = _distinct(rows.select(*identity)).agg(F.count("*")).scalar()
     return (
         per_aircraft.agg(*(F.zeroifnull(F.sum(column)).alias(column) for column in ("total_rows", *names)))
-        .unpivot("total_rows", names, "check_name", "failing_rows")
+        .withColumn("repeated", F.col("total_rows") - F.zeroifnull(identities))
+        .unpivot("total_rows", [*names, "repeated"], "check_name", "failing_rows")
         .select(F.lit(name).alias("source_table"), "check_name", "total_rows", "failing_rows")
     )
