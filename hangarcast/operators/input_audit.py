Audit prediction inputs without joining the time line back

Symptom: prediction_input_audit shuffled over five times what it read.
Evidence: On 0.06 GB it wrote 326 MB and read 374 MB. The time line went through three large joins: to the carried totals of every aircraft-day, to the final figures, and back to the log for its family.
Fix: Put on the time line all that the result needs, for the logged period only. Totals are carried just for days at the edge of a range, so the only broadcasts by hint have at most two rows for each range.
Effect: at 1 GB of input CPU 729 -> 510 s, shuffle 3.61 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 755 -> 336 MB; at 6 GB of input CPU 2912 -> 1854 s, shuffle 21.65 -> 7.98 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.92 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 712 -> 486 s, shuffle 3.23 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.55 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 721 -> 302 MB.

@@ -7,6 +7,7 @@ from hangarcast.domain import FIGURES, KEY
 from hangarcast.operators.joins import lookup, union_all
 from hangarcast.operators.ordered import with_running_totals
 from hangarcast.operators.sensor_days import daily_totals
+from hangarcast.sources.workspace import checkpointed
 
 TOTALS = ("readings", "value_count", "value_sum")
 
@@ -15,26 +16,31 @@ def audit_inputs(predictions: DataFrame, readings: DataFrame, utilization: DataF
     """One row per family, aircraft-day and `scored_at`. A row that arrived at that very time counts as known.
 
     Arrivals and predictions of a day are put on one time line and added up along it, so the work is their sum and
-    not their product, however many a day has.
+    not their product, however many a day has. Days outside the period that the log covers are left out first.
     """
-    logged = predictions.select("family", *KEY, "scored_at").distinct()
-    load = F.max(F.struct("loaded_at", F.struct(*FIGURES).alias("figures")))
+    first_day, last_day = (predictions.agg(end("timeid")).scalar() for end in (F.min, F.max))
+    in_period = F.col("timeid").between(first_day, last_day)
+    landed = daily_totals(readings, [*KEY, "landed_at"]).where(in_period)
+    # Cutting the time line into ranges reads it more than once, and the log is its largest part.
+    logged = checkpointed(predictions.select("family", *KEY, "scored_at").dropna(subset=[*KEY, "scored_at"]).distinct())
     timeline = union_all(
         [
-            daily_totals(readings, [*KEY, "landed_at"]).select(*KEY, F.col("landed_at").alias("time"), *TOTALS),
-            utilization.groupBy(*KEY, F.col("loaded_at").alias("time")).agg(load.alias("load")),
-            logged.select(*KEY, F.col("scored_at").alias("time"), "scored_at").distinct(),
+            landed.select(*KEY, F.col("landed_at").alias("time"), *TOTALS),
+            _loads(utilization.where(in_period)),
+            logged.select(*KEY, F.col("scored_at").alias("time"), F.lit(True).alias("is_prediction"), "family"),
         ]
     )
-    then = with_running_totals(timeline, KEY, ["time", F.asc_nulls_first("scored_at")], TOTALS, ["load"])
-    then = lookup(then.where(F.isnotnull("scored_at")), utilization.groupBy(*KEY).agg(load.alias("final")), KEY, "left")
+    order = ["time", F.asc_nulls_first("is_prediction"), "family"]
+    then = with_running_totals(timeline, KEY, order, TOTALS, ["load"], many_groups=True)
     status = (
         F.when(F.isnull("load_before"), "missing")
-        .when(F.col("load_before.figures") != F.col("final.figures"), "restated")
+        .when(F.col("load_before.is_restated"), "restated")
         .otherwise("current")
     )
-    return logged.join(then, [*KEY, "scored_at"]).select(
-        *logged.columns,
+    return then.where("is_prediction").select(
+        "family",
+        *KEY,
+        F.col("time").alias("scored_at"),
         F.col("readings_before").alias("known_readings"),
         (F.zeroifnull("readings_total") - F.col("readings_before")).alias("late_readings"),
         F.try_divide("value_sum_before", "value_count_before").alias("sensor_avg"),
@@ -42,3 +48,12 @@ def audit_inputs(predictions: DataFrame, readings: DataFrame, utilization: DataF
         "load_before.figures.*",
         status.alias("figures_status"),
     )
+
+
+def _loads(utilization: DataFrame) -> DataFrame:
+    """Each aircraft-day's `load` at each `time`: its `figures`, and `is_restated` if the day's last load has others."""
+    latest = F.max(F.struct("loaded_at", *FIGURES)).dropFields("loaded_at")
+    reloaded = utilization.groupBy(*KEY).agg(latest.alias("final"), F.count("*").alias("rows")).where(F.col("rows") > 1)
+    loads = utilization.groupBy(*KEY, F.col("loaded_at").alias("time")).agg(F.max(F.struct(*FIGURES)).alias("figures"))
+    load = F.struct("time", "figures", (F.col("figures") != F.col("final")).alias("is_restated"))
+    return lookup(loads, reloaded, KEY, "left").select(*KEY, "time", load.alias("load"))

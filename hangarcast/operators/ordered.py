@@ -19,20 +19,25 @@ def with_running_totals(
     order: Sequence[str | Column],
     sums: Sequence[str] = (),
     peaks: Sequence[str] = (),
+    many_groups: bool = False,
 ) -> DataFrame:
     """Describe, for each row, the rows that precede it in its group.
 
     For each column `c` of `sums` this adds `c_before`, the sum over the earlier rows, and `c_total`,
     the sum over the group. For each of `peaks` it adds `c_before`, the highest earlier value or null.
     The columns in `by` must not be null, and `order` should leave no ties.
+
+    Set `many_groups` if the groups far outnumber the tasks. One more pass over the rows then finds the few groups that
+    may lie in several ranges, and totals are exchanged for those alone. The result is the same.
     """
     # Range bounds come from a sample, so they are fixed by a checkpoint before two plans rely on them.
     ranged = checkpointed(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
 
     group = Window.partitionBy(*by)
     earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    spanning = _of_opening_groups(ranged, by) if many_groups else ranged
     carried = (
-        ranged.groupBy(*by, "_range")
+        spanning.groupBy(*by, "_range")
         .agg(*(F.sum(c).alias(c) for c in sums), *(F.max(c).alias(c) for c in peaks))
         .select(
             *by,
@@ -43,10 +48,26 @@ def with_running_totals(
         )
     )
 
-    earlier = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_range = Window.partitionBy(*by, "_range")
+    earlier = in_range.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     before = {f"{c}_before": F.zeroifnull(f"{c}_before") + F.zeroifnull(F.sum(c).over(earlier)) for c in sums}
     before |= {f"{c}_before": F.greatest(f"{c}_before", F.max(c).over(earlier)) for c in peaks}
-    return ranged.join(carried, [*by, "_range"]).withColumns(before).drop("_range")
+    if not many_groups:
+        return ranged.join(carried, [*by, "_range"]).withColumns(before).drop("_range")
+
+    # As in `carried`, totals are added up before the rows are put in `order`, so that both round alike.
+    # That makes two sorts, so there are two tasks for each range.
+    own = {f"_{c}_total": F.sum(c).over(in_range) for c in sums}
+    summed = ranged.repartition(2 * ranged.rdd.getNumPartitions() or 1, *by, "_range").withColumns(own)
+    totals = {f"{c}_total": F.coalesce(f"{c}_total", f"_{c}_total") for c in sums}
+    # Only a range's first and last group can be in `carried`, so it has at most two rows for each range.
+    return summed.join(F.broadcast(carried), [*by, "_range"], "left").withColumns(totals | before).drop("_range", *own)
+
+
+def _of_opening_groups(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
+    """All rows of the groups that come first in some range. Any other group lies in a single range."""
+    opening = ranged.groupBy("_range").agg(F.min(F.struct(*by)).alias("group")).select("group.*")
+    return ranged.join(F.broadcast(opening), list(by), "left_semi")
 
 
 def numbered(
