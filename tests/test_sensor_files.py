@@ -120,6 +120,14 @@ def test_all_columns_are_matched_by_name_and_none_is_lost(spark, tmp_path):
     assert wide_readings(table.limit(0), infer_columns(table.limit(0))).isEmpty()
 
 
+def test_loading_all_columns_does_not_go_back_to_the_folder(spark, tmp_path):
+    land(tmp_path / "landing", [sensor_file("1-XY-AAA.csv", "date;value\n2024-03-05 10:00:00;1")])
+    fields = workflow.load_all_columns(spark, SensorFolder(str(tmp_path / "landing")), str(tmp_path / "readings"))
+    land(tmp_path / "landing", [sensor_file("1-XY-AAA.csv", "date;value\n2024-03-05 10:00:00;2")])
+    assert "MapInArrow" not in physical_plan(fields)
+    assert rows_of(fields.where("column_name = 'value'").select("double_value")) == [(1.0,)]
+
+
 def test_a_header_is_matched_once_for_its_file_and_a_line_is_split_once(spark, awkward):
     files = FleetTables(spark, awkward).files
     columns = staged(infer_columns(files), "columns")
